@@ -1,0 +1,121 @@
+"""The tables that only streams write: their own ``state``, and the ``live`` figures they serve."""
+
+from groundstop.functions.flights import scheduled_time
+from groundstop.schemas import (
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    FLIGHT_KEY,
+    FLIGHT_VERSION,
+    LONG,
+    RAW_FLIGHTS,
+    RAW_WEATHER,
+    READING_KEY,
+    READING_VALUES,
+    STAGED_FLIGHT_FIELDS,
+    STAMP,
+    TEXT,
+    TIMESTAMP,
+    Columns,
+    pick,
+)
+from groundstop.storage.catalog import FACT_INPUTS
+from groundstop.storage.table import TableSpec
+
+# The least that a report must carry to become a departure.
+_STATUS = (
+    "row_id",
+    *FLIGHT_KEY,
+    "origin_code",
+    "cancelled_flg",
+    "cancellation_code",
+    "weather_delay_min",
+    "processed_dttm",
+)
+RAW_STATUS: Columns = pick(RAW_FLIGHTS, *_STATUS)
+RAW_FACT_INPUTS: Columns = {name: kind for name, kind in RAW_FLIGHTS.items() if name in FACT_INPUTS}
+
+
+def _flight_status(name: str) -> TableSpec:
+    return TableSpec(
+        name,
+        pick(RAW_FLIGHTS | STAGED_FLIGHT_FIELDS, *_STATUS),
+        key=FLIGHT_KEY,
+        version=("processed_dttm", "row_id"),
+        dated_by=scheduled_time,
+    )
+
+
+FACT_FLIGHTS = TableSpec(
+    "state.fact_flights",
+    FACT_INPUTS,
+    key=FLIGHT_KEY,
+    version=FLIGHT_VERSION,
+    dated_by=scheduled_time,
+)
+
+COUNTED_FLIGHTS = _flight_status("state.counted_flights")
+DAILY_CANCELLATIONS = TableSpec(
+    "live.daily_cancellations",
+    {
+        "origin_code": TEXT,
+        "flight_date": DATE,
+        "departure_cnt": LONG,
+        "cancelled_cnt": LONG,
+        "weather_cnt": LONG,
+        "cancel_rate": DOUBLE,
+    },
+    key=("origin_code", "flight_date"),
+    dated_by="flight_date",
+)
+
+_STATION_STATE: Columns = RAW_WEATHER | {"last_precip_time": TIMESTAMP}
+STATION_READINGS = TableSpec(
+    "state.station_readings",
+    RAW_WEATHER,
+    key=READING_KEY,
+    version=("processed_dttm",),
+    dated_by="local_time",
+)
+STATION_PERIODS = TableSpec(
+    "state.station_periods", _STATION_STATE, key=READING_KEY, dated_by="local_time"
+)
+STATION_BOARD = TableSpec("live.station_conditions", _STATION_STATE)
+
+MATCHED_FLIGHTS = _flight_status("state.matched_flights")
+LOCAL_HISTORY = TableSpec(
+    "state.local_history",
+    {
+        "airport_rk": TEXT,
+        "valid_from_dttm": TIMESTAMP,
+        "valid_to_dttm": TIMESTAMP,
+        **pick(RAW_WEATHER, "local_time", *READING_VALUES, *STAMP),
+    },
+    key=("airport_rk", "valid_from_dttm"),
+    dated_by="valid_from_dttm",
+)
+WEATHER_MATCHES = TableSpec(
+    "live.cancellations_with_weather",
+    {
+        **pick(RAW_FLIGHTS, "row_id", "carrier_code", "carrier_flight_num", "origin_code"),
+        "sched_local": TIMESTAMP,
+        "reading_time": TIMESTAMP,
+        **pick(RAW_WEATHER, *READING_VALUES),
+        "has_precip": BOOLEAN,
+    },
+    dated_by="sched_local",
+)
+
+LOAD_MONITOR = TableSpec(
+    "live.load_monitor",
+    {
+        "feed": TEXT,
+        "interval_end": TIMESTAMP,
+        "row_cnt": LONG,
+        "untimed_cnt": LONG,
+        "late_cnt": LONG,
+        "min_event_time": TIMESTAMP,
+        "max_event_time": TIMESTAMP,
+    },
+    key=("feed", "interval_end"),
+)
