@@ -77,7 +77,7 @@ def _with_exposure(utc_departures: DataFrame, spans: DataFrame) -> DataFrame:
         .when(is_filled("tail_num") & is_recent, "knock_on")
         .otherwise("fair")
     )
-    return legs.where("bad_at_origin IS NOT NULL").withColumn("exposure", exposure)
+    return legs.where("origin_reading_time IS NOT NULL").withColumn("exposure", exposure)
 
 
 def _with_expected(cells: DataFrame) -> DataFrame:
