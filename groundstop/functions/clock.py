@@ -33,6 +33,11 @@ def just_before(moment: Column) -> Column:
     return moment - F.expr("INTERVAL 1 MICROSECOND")
 
 
+def just_after(moment: Column) -> Column:
+    """The first instant of a range that opens after ``moment``."""
+    return moment + F.expr("INTERVAL 1 MICROSECOND")
+
+
 def whole_minutes(start: Column, end: Column) -> Column:
     """Complete minutes from ``start`` to ``end``."""
     return (end - start).cast("interval minute").cast("long")
@@ -72,8 +77,9 @@ def real_timestamp(
     year: Column, month: Column, day: Column, hour: Column, minute: Column
 ) -> Column:
     """A timestamp from texts of digits; null unless the calendar and the clock have it."""
-    parts = [part.try_cast("int") for part in (year, month, day, hour, minute)]
-    return F.when(parts[0] > 0, F.try_make_timestamp_ntz(*parts, F.lit(0)))
+    dash = F.lit("-")
+    text = F.concat(year, dash, month, dash, day, F.lit(" "), hour, F.lit(":"), minute)
+    return F.when(year != "0000", text.try_cast("timestamp_ntz"))
 
 
 def utc_now() -> datetime:

@@ -27,7 +27,7 @@ ALL_REASONS = (*REASONS.values(), UNKNOWN_REASON)
 # On-time reporting counts a flight as late from this many minutes.
 LATE_MINUTES = 15
 
-_DATE_PATTERN = r"\d{1,2}/\d{1,2}/\d{4}"
+_OPENS_WITH_DATE = r"\A\d\d?/\d\d?/\d{4}(?: |\z)"
 _CLOCK_PATTERN = r"(?:[01]\d|2[0-3])[0-5]\d"
 
 
@@ -37,15 +37,14 @@ def parse_date_hhmm(date_text: Column, hhmm: Column) -> Column:
     Whatever follows the date's first space is ignored. Impossible dates and clock times,
     ``2400`` among them, give null.
     """
-    date = F.substring_index(date_text, " ", 1)
     moment = real_timestamp(
-        year=F.substring(date, -4, 4),
-        month=F.substring_index(date, "/", 1),
-        day=F.substring_index(F.substring_index(date, "/", 2), "/", -1),
+        year=F.substring(F.substring_index(date_text, " ", 1), -4, 4),
+        month=F.substring_index(date_text, "/", 1),
+        day=F.substring_index(F.substring_index(date_text, "/", 2), "/", -1),
         hour=F.substring(hhmm, 1, 2),
         minute=F.substring(hhmm, 3, 2),
     )
-    return F.when(matches(date, _DATE_PATTERN) & matches(hhmm, _CLOCK_PATTERN), moment)
+    return F.when(date_text.rlike(_OPENS_WITH_DATE) & matches(hhmm, _CLOCK_PATTERN), moment)
 
 
 def scheduled_time() -> Column:

@@ -65,15 +65,5 @@ def clock_state(local: Column, utc: Column, zone: Column) -> Column:
     )
 
 
-def next_time_shown(minute_of_day: Column, zone: Column, after_utc: Column) -> Column:
-    """The first UTC time after ``after_utc`` at which the zone's clock reaches a time of day."""
-    midnight = to_local(after_utc, zone).cast("date").cast("timestamp_ntz")
-    # The outer two days matter only where a clock change straddles midnight.
-    candidates = [
-        to_utc(midnight + minutes(minute_of_day + days * DAY), zone) for days in (-1, 0, 1, 2)
-    ]
-    return F.coalesce(*[F.when(candidate > after_utc, candidate) for candidate in candidates])
-
-
 def _offset(utc: Column, zone: Column) -> Column:
     return to_local(utc, zone) - utc

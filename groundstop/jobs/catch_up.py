@@ -17,11 +17,20 @@ from groundstop.storage.warehouse import Warehouse
 
 
 def catch_up_staging(warehouse: Warehouse, until: datetime) -> None:
-    """Stage all intervals that end by ``until`` and are not staged yet."""
+    """Stage all intervals that end by ``until`` and are not staged yet.
+
+    Progress stops at the newest load seen. A load that is still being written bears a stamp that
+    the clock has long passed when it appears, and would otherwise be skipped for good.
+    """
     table = warehouse[catalog.STG_FLIGHTS]
-    if (start := table.covered_until()) < until:
-        stage_flights(warehouse, Interval(start, until))
-        table.mark_covered(until)
+    if (start := table.covered_until()) >= until:
+        return
+    waiting = warehouse[catalog.ODS_FLIGHTS].read().where(Interval(start, until).holds())
+    (newest,) = waiting.agg(F.max("processed_dttm")).first()
+    if newest is not None:
+        end = Interval.around(newest).end
+        stage_flights(warehouse, Interval(start, end))
+        table.mark_covered(end)
 
 
 def catch_up_facts(warehouse: Warehouse, until: datetime = datetime.max) -> None:

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from groundstop.errors import KeyViolation
 from groundstop.functions.clock import as_text, timestamp
 from groundstop.operators.keys import differs, side_by_side, upsert
-from groundstop.plans.weather import HISTORY_ORDER, OPEN_END, close_intervals, history_listing
+from groundstop.plans.weather import (
+    HISTORY_ORDER,
+    OPEN_END,
+    close_intervals,
+    history_listing,
+    still_valid,
+)
 from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER
 from groundstop.storage.table import Table
 
@@ -22,7 +28,8 @@ def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
     if stored.periods and not rewritten:
         return rewritten
     if earlier := {period for period in stored.periods - rewritten if period < max(rewritten)}:
-        rewritten |= table.periods_of(_reaching_into(entries, stored.read(earlier), table))
+        unended = still_valid(stored.read(earlier), table.grain.start_of(min(rewritten)))
+        rewritten |= table.periods_of(_reaching_into(entries, unended, table))
     later = {period for period in stored.periods - rewritten if period > min(rewritten)}
 
     present = stored.read(rewritten).drop("valid_to_dttm")
@@ -34,7 +41,8 @@ def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
         .select(*table.spec.key, F.lit(True).alias("_fence"))
     )
     closed = close_intervals(merged.unionByName(fences, allowMissingColumns=True))
-    return table.replace_periods(rewritten, closed.where("_fence IS NULL"))
+    table.replace_periods(rewritten, closed.where("_fence IS NULL"))
+    return rewritten or table.snapshot().periods
 
 
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Refreshing the marts from the conformed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from groundstop.functions.clock import timestamp
 from groundstop.functions.flights import REASONS
 from groundstop.jobs.airports import stored_airports
 from groundstop.operators.keys import differs, side_by_side
-from groundstop.plans.marts import cancelled_base, cancelled_due_weather
+from groundstop.plans.dataset import Dataset, StoredDataset
+from groundstop.plans.marts import airport_dashboard, cancelled_base, cancelled_due_weather
 from groundstop.session import together
 from groundstop.storage import catalog
 from groundstop.storage.scratch import materialize
@@ -66,3 +67,15 @@ def refresh_marts(warehouse: Warehouse, reasons: Mapping[str, str] = REASONS) ->
         warehouse[catalog.DM_CANCELLED_BASE].read(), warehouse[catalog.DDS_WEATHER].read()
     )
     warehouse[catalog.DM_CANCELLED_DUE_WEATHER].replace(rows)
+
+
+def refresh_dashboard(
+    warehouse: Warehouse, focus: Sequence[str], source: Dataset | None = None
+) -> None:
+    """Replace ``dm.airport_dashboard`` with the monthly figures of some IATA codes.
+
+    They come from the warehouse's own staging tables unless a ``source`` is given.
+    """
+    data = source or StoredDataset(warehouse.spark, warehouse.root.path)
+    rows = airport_dashboard(data.departures, data.readings, data.airports, focus)
+    warehouse[catalog.DM_AIRPORT_DASHBOARD].replace(rows)

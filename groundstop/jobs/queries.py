@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from groundstop.functions.clock import RUN_LENGTH, Interval, timestamp, utc_now
 from groundstop.jobs import airports, catch_up, flights, full_run, marts, repairs, weather
 from groundstop.jobs.trial import trial_warehouse
-from groundstop.plans.dataset import Dataset
+from groundstop.plans.dataset import Dataset, open_dataset
 from groundstop.plans.facts import CANCELLED, COMPLETED, Fact, both_facts
-from groundstop.plans.marts import airport_dashboard
 from groundstop.plans.weather import history_listing
 from groundstop.schemas import (
     AIRPORT_FIELDS,
@@ -145,8 +144,7 @@ def warehouse_resume_after_stop(
     catch_up.catch_up_facts(stopped, stopped_at)
 
     resumed = Warehouse(spark, stopped.root.path)
-    (last_load,) = resumed[ODS_FLIGHTS].read().agg(F.max("processed_dttm")).first()
-    catch_up.catch_up(resumed, until=Interval.around(last_load or stopped_at).end)
+    catch_up.catch_up(resumed, until=EVERY_RUN.end)
     return catch_up.flight_census(resumed)
 
 
@@ -260,10 +258,9 @@ def focus_airport_dashboard(
     spark: SparkSession, data_dir: str, focus: Sequence[str] = ("QHB", "QNF", "QMV", "QDL")
 ) -> DataFrame:
     """The dashboard table of some airports: monthly disruption beside the observed weather."""
-    data = Dataset(spark, data_dir)
-    table = Warehouse.temporary(spark)[DM_AIRPORT_DASHBOARD]
-    table.replace(airport_dashboard(data.departures, data.readings, data.airports, focus))
-    return table.read()
+    warehouse = Warehouse.temporary(spark)
+    marts.refresh_dashboard(warehouse, focus, open_dataset(spark, data_dir))
+    return warehouse[DM_AIRPORT_DASHBOARD].read()
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

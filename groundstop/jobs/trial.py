@@ -49,7 +49,7 @@ def trial_warehouse(
         catalog.DDS_CANCELLED: lambda: CANCELLED.rows(data.placed_flights),
         catalog.REFUSED_STAGED_FLIGHTS: lambda: refused(data.placed_flights),
         catalog.STG_WEATHER: lambda: stamped(data.readings, staged_at),
-        catalog.DDS_WEATHER: lambda: stamped(data.history, staged_at + RUN_LENGTH),
+        catalog.DDS_WEATHER: lambda: stamped(data.history(), staged_at + RUN_LENGTH),
     }
 
     def fill(spec: TableSpec) -> None:

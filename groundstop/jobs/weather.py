@@ -20,13 +20,13 @@ from groundstop.storage.warehouse import Warehouse
 
 
 def clean_files(
-    warehouse: Warehouse, landing: str, loaded_at: datetime, airports: str = ""
+    warehouse: Warehouse, landing: str, loaded_at: datetime, stations: str = ""
 ) -> DataFrame:
     """Write six-field copies of the weather files for bulk loading, and return their lines.
 
-    ``airports`` lists ICAO codes separated by white space; by default all files are taken.
+    ``stations`` lists ICAO codes separated by white space; by default all files are taken.
     """
-    cleaned = weather_files.clean_lines(_station_lines(warehouse, landing, airports))
+    cleaned = weather_files.clean_lines(_station_lines(warehouse, landing, stations))
     too_short = stamped(refused(cleaned), loaded_at)
     together(
         warehouse.spark,
@@ -37,21 +37,21 @@ def clean_files(
 
 
 def quarantine_lines(
-    warehouse: Warehouse, landing: str, loaded_at: datetime, airports: str = ""
+    warehouse: Warehouse, landing: str, loaded_at: datetime, stations: str = ""
 ) -> None:
     """Record which lines a load of the weather files would refuse, without loading any."""
-    parsed = weather_files.parse_readings(_station_lines(warehouse, landing, airports))
+    parsed = weather_files.parse_readings(_station_lines(warehouse, landing, stations))
     _write_refused(warehouse, parsed, loaded_at)
 
 
 def load_raw_weather(
-    warehouse: Warehouse, landing: str, loaded_at: datetime, airports: str = ""
+    warehouse: Warehouse, landing: str, loaded_at: datetime, stations: str = ""
 ) -> None:
     """Replace ``ods.weather`` with the files' readings, one per station and time.
 
     Cleaned copies of the files are written too, and bad and repeated lines are quarantined.
     """
-    lines = _station_lines(warehouse, landing, airports)
+    lines = _station_lines(warehouse, landing, stations)
     parsed = weather_files.parse_readings(lines)
     readings = stamped(weather_files.latest_readings(parsed), loaded_at)
     together(
@@ -131,21 +131,21 @@ def repair_history(warehouse: Warehouse, raw: DataFrame, repaired_at: datetime)
 
 
 def files_to_history(
-    warehouse: Warehouse, landing: str, loaded_at: datetime, airports: str = ""
+    warehouse: Warehouse, landing: str, loaded_at: datetime, stations: str = ""
 ) -> datetime:
     """Carry delivered weather files into the history. Returns the stamp their rows bear there."""
     staging_run = Interval.around(loaded_at)
-    load_raw_weather(warehouse, landing, loaded_at, airports)
+    load_raw_weather(warehouse, landing, loaded_at, stations)
     stage_weather(warehouse, staging_run.end)
     update_history(warehouse, staging_run.following())
     return staging_run.following().end
 
 
-def _station_lines(warehouse: Warehouse, landing: str, airports: str) -> DataFrame:
-    names = weather_files.station_file_names(airports)
+def _station_lines(warehouse: Warehouse, landing: str, stations: str) -> DataFrame:
+    names = weather_files.station_file_names(stations)
     lines = read_lines(warehouse.spark, landing, WEATHER, names)
-    if airports.strip():
-        require_lines(lines, f"weather file for {airports}")
+    if stations.strip():
+        require_lines(lines, f"weather file for {stations}")
     return lines
 
 

@@ -8,7 +8,7 @@ weather plays no part. What exposed flights lose beyond that is put down to weat
 Weather that no station reports stays in the baseline, so the estimate errs on the low side.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import HOUR, minutes, slot_number
@@ -18,6 +18,7 @@ from groundstop.models.features import HAZARDS
 from groundstop.operators.ordered import with_neighbours
 from groundstop.plans.figures import figures
 from groundstop.plans.weather import with_weather_at_ends
+from groundstop.storage.scratch import materialize
 
 KNOCK_ON_HOURS = 12
 
@@ -31,7 +32,7 @@ def attributable_cancellations(utc_departures: DataFrame, spans: DataFrame) -> D
     Only departures with weather in force at their origin count. ``std_error`` is the sampling
     error of ``attributable_est``. The estimates are null in a month without a fair-weather flight.
     """
-    cells = (
+    cells = materialize(
         _with_exposure(utc_departures, spans)
         .groupBy("origin_code", "flight_month", "carrier_code", "exposure")
         .agg(*figures("departure_cnt", "cancelled_cnt", "weather_cnt"))
@@ -82,22 +83,19 @@ def _with_exposure(utc_departures: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _with_expected(cells: DataFrame) -> DataFrame:
     """Add the cancellations ``expected`` in fair weather: carrier's monthly rate times airport."""
+    expected = cells.withColumn("expected", F.col("departure_cnt"))
+    expected = _scaled_to_fit(expected, ["flight_month"], prior=0)
+    expected = _scaled_to_fit(expected, ["flight_month", "carrier_code"], PRIOR_CANCELLATIONS)
+    return _scaled_to_fit(expected, ["origin_code"], PRIOR_CANCELLATIONS)
 
-    def in_fair_weather(name: str, *group: str) -> Column:
-        fair = F.when(F.col("exposure") == "fair", F.col(name))
-        return or_zero(F.sum(fair).over(Window.partitionBy(*group)))
 
-    def adjusted_for(*group: str) -> Column:
-        observed, expected = (in_fair_weather(name, *group) for name in ("cancelled_cnt", "expected"))
-        factor = (observed + PRIOR_CANCELLATIONS) / (expected + PRIOR_CANCELLATIONS)
-        return F.col("expected") * factor
+def _scaled_to_fit(cells: DataFrame, group: list[str], prior: int) -> DataFrame:
+    """Scale ``expected`` so that in fair weather it matches each group's cancellations."""
 
-    monthly_rate = F.try_divide(
-        in_fair_weather("cancelled_cnt", "flight_month"),
-        in_fair_weather("departure_cnt", "flight_month"),
-    )
-    return (
-        cells.withColumn("expected", F.col("departure_cnt") * monthly_rate)
-        .withColumn("expected", adjusted_for("flight_month", "carrier_code"))
-        .withColumn("expected", adjusted_for("origin_code"))
-    )
+    def in_fair_weather(name: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("exposure") == "fair", F.col(name)))) + prior
+
+    factor = F.try_divide(in_fair_weather("cancelled_cnt"), in_fair_weather("expected"))
+    factors = cells.groupBy(*group).agg(factor.alias("factor"))
+    scaled = cells.join(factors, group).withColumn("expected", F.expr("expected * factor"))
+    return scaled.drop("factor")

@@ -1,4 +1,4 @@
-"""Each model as a function of a data folder."""
+"""Each model as a function of a data folder: a warehouse, or a folder of raw tables."""
 
 import logging
 from datetime import datetime
@@ -10,7 +10,7 @@ from groundstop.models.cancellation_risk import score_flights
 from groundstop.models.delay_regression import fit_delays
 from groundstop.models.reason_inference import infer_reasons
 from groundstop.models.regimes import assign_regimes
-from groundstop.plans.dataset import Dataset
+from groundstop.plans.dataset import open_dataset
 
 logger = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ def weather_cancellation_risk_model(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Later flights scored with the risk, learned from earlier ones, that weather cancels them."""
-    scored = score_flights(Dataset(spark, data_dir).observed_departures, train_before)
+    scored = score_flights(open_dataset(spark, data_dir).observed_departures, train_before)
     logger.info("cancellation risk on the flights from %s on: %s", train_before, scored.quality)
     return scored.rows
 
@@ -30,22 +30,22 @@ def cancellation_reason_inference(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """The likely reason for each later or unexplained cancellation, with its probability."""
-    scored = infer_reasons(Dataset(spark, data_dir).observed_departures, train_before)
+    scored = infer_reasons(open_dataset(spark, data_dir).observed_departures, train_before)
     logger.info("reasons for the cancellations from %s on: %s", train_before, scored.quality)
     return scored.rows
 
 
 def weather_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport, the minutes of departure delay that go with wind, frost and precipitation."""
-    return fit_delays(Dataset(spark, data_dir).observed_departures)
+    return fit_delays(open_dataset(spark, data_dir).observed_departures)
 
 
 def weather_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading sorted into one of six learned weather situations."""
-    return assign_regimes(Dataset(spark, data_dir).readings)
+    return assign_regimes(open_dataset(spark, data_dir).readings)
 
 
 def weather_attributable_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport and month, how many cancellations weather caused, whatever was stated."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return attributable_cancellations(data.utc_departures, data.reading_spans)

@@ -39,6 +39,20 @@ def upsert(
     return latest_per_key(both, key, [*version, "_incoming"]).drop("_incoming")
 
 
+def split_by_keys(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], broadcast: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key the batch may hold, and those whose key it does not.
+
+    Keys are compared by a 64-bit hash, so ``broadcast`` sends 8 bytes per batch row however long
+    they are. A collision merely puts a harmless row into the first part.
+    """
+    hashes = batch.select(F.xxhash64(*key).alias("_key_hash")).distinct()
+    hashes = F.broadcast(hashes) if broadcast else hashes
+    is_met = F.xxhash64(*key) == F.col("_key_hash")
+    return stored.join(hashes, is_met, "left_semi"), stored.join(hashes, is_met, "left_anti")
+
+
 def key_faults(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that hold a null or occur more than once, with their ``row_cnt``."""
     counts = rows.groupBy(*key).agg(F.count("*").alias("row_cnt"))

@@ -1,17 +1,22 @@
-"""The views of a data folder that reports start from."""
+"""The views that reports start from, over raw tables or over a stored warehouse."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from groundstop.errors import WarehouseError
 from groundstop.functions.clock import Interval
+from groundstop.functions.zones import Shift
 from groundstop.operators.keys import latest_per_key
 from groundstop.plans import airports, flights, weather
 from groundstop.plans.facts import Fact, place_flights
 from groundstop.plans.stamps import handed_on
+from groundstop.schemas import FLIGHT_VERSION
 from groundstop.sources.tables import read_raw
-from groundstop.storage.catalog import STG_FLIGHT_BATCHES
+from groundstop.storage import catalog
+from groundstop.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -25,6 +30,11 @@ class Dataset:
     data_dir: str
     loads: Interval | None = None
 
+    @property
+    def shift(self) -> Shift:
+        """How the facts and the history store their times."""
+        return Shift.UTC_TO_LOCAL
+
     @cached_property
     def raw_airports(self) -> DataFrame:
         """The airport list as loaded."""
@@ -33,12 +43,12 @@ class Dataset:
     @cached_property
     def raw_flights(self) -> DataFrame:
         """Every flight report of every load."""
-        return self._loaded("raw_flights")
+        return self._all_loads("raw_flights")
 
     @cached_property
     def raw_weather(self) -> DataFrame:
         """Every reading of every load."""
-        return self._loaded("raw_weather")
+        return self._all_loads("raw_weather")
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -52,8 +62,8 @@ class Dataset:
 
     @cached_property
     def flights(self) -> DataFrame:
-        """The current flights."""
-        return flights.current_flights(self.raw_flights)
+        """The current flights, with their lineage."""
+        return flights.with_lineage(flights.current_flights(self.raw_flights))
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -80,22 +90,73 @@ class Dataset:
         """The departures that have weather in force, with that reading."""
         return weather.with_weather_in_force(self.departures, self.reading_spans, "inner")
 
-    @cached_property
-    def history(self) -> DataFrame:
-        """The weather history of all readings."""
-        return weather.weather_history(self.raw_weather, self.airports)
-
     @cached_property
     def placed_flights(self) -> DataFrame:
         """Every version that a staging run hands on to the facts, placed and vetted."""
+        batches = catalog.STG_FLIGHT_BATCHES
         staged = flights.staged_rows(self.raw_flights)
-        winners = latest_per_key(staged, STG_FLIGHT_BATCHES.key, STG_FLIGHT_BATCHES.version)
+        winners = latest_per_key(staged, batches.key, batches.version)
         return place_flights(handed_on(winners), self.airports)
 
+    def history(self, shift: Shift | None = None) -> DataFrame:
+        """The weather history of all readings, by default on the same times as the facts."""
+        return weather.weather_history(self.raw_weather, self.airports, shift or self.shift)
+
     def fact(self, fact: Fact) -> DataFrame:
         """A flight fact as the five-minute loads leave it."""
         return latest_per_key(fact.rows(self.placed_flights), fact.table.key, fact.table.version)
 
-    def _loaded(self, name: str) -> DataFrame:
+    def _all_loads(self, name: str) -> DataFrame:
         rows = read_raw(self.spark, self.data_dir, name)
         return rows if self.loads is None else rows.where(self.loads.holds())
+
+
+class StoredDataset(Dataset):
+    """The same views over the warehouse in ``data_dir``.
+
+    Its tables already hold one row per key, so a report starts with a scan, not with a shuffle.
+    """
+
+    @property
+    def shift(self) -> Shift:
+        return self._warehouse.shift
+
+    @cached_property
+    def raw_airports(self) -> DataFrame:
+        return self._warehouse[catalog.ODS_AIRPORT].read()
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return self._warehouse[catalog.DDS_AIRPORT].read()
+
+    @cached_property
+    def flights(self) -> DataFrame:
+        # A report read from a file has no row_id, so a hash of where it stood names it.
+        row_id = F.coalesce("row_id", F.xxhash64(*FLIGHT_VERSION))
+        staged = self._warehouse[catalog.STG_FLIGHTS].read()
+        return staged.withColumns({"row_id": row_id, "processed_dttm": F.col("loaded_dttm")})
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return self._warehouse[catalog.STG_WEATHER].read()
+
+    def history(self, shift: Shift | None = None) -> DataFrame:
+        if shift in (None, self.shift):
+            return self._warehouse[catalog.DDS_WEATHER].read()
+        return weather.weather_history(self.readings, self.airports, shift)
+
+    def fact(self, fact: Fact) -> DataFrame:
+        return self._warehouse[fact.table].read()
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.data_dir)
+
+    def _all_loads(self, name: str) -> DataFrame:
+        raise WarehouseError(f"a warehouse keeps no earlier loads; this needs the table {name}")
+
+
+def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """The views over a folder that is either a warehouse or holds the raw tables."""
+    kind = StoredDataset if Warehouse.exists(spark, data_dir) else Dataset
+    return kind(spark, data_dir)

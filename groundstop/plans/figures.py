@@ -1,8 +1,11 @@
 """Aggregates over departures that mean the same in every report."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.functions.values import or_zero
+from groundstop.operators.intervals import join_covering
+
 _FIGURES = {
     "departure_cnt": "count(cancelled)",
     "cancelled_cnt": "count_if(cancelled)",
@@ -16,3 +19,21 @@ _FIGURES = {
 def figures(*names: str) -> list[Column]:
     """The named aggregates, for a ``groupBy`` over departures."""
     return [F.expr(_FIGURES[name]).alias(name) for name in names]
+
+
+def with_figures_during(
+    stretches: DataFrame, bounds: tuple[str, str], departures: DataFrame, *counts: str
+) -> DataFrame:
+    """Distinct stretches of local time at an ``iata_code``, with counts of the flights then due.
+
+    A stretch includes its start but not its end, and a null end is open. Flights are counted per
+    minute before the join, so a hub brings no more rows to it than the clock has minutes.
+    """
+    per_minute = departures.groupBy(F.col("origin_code").alias("iata_code"), "sched_local").agg(
+        *figures(*counts)
+    )
+    return (
+        join_covering(per_minute, stretches, ["iata_code"], "sched_local", bounds, "right")
+        .groupBy(*stretches.columns)
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
+    )

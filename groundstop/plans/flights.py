@@ -5,13 +5,13 @@ version. A *departure* is a current flight that has a scheduled time and an orig
 flown or cancelled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import interval_end, month_text
+from groundstop.functions.clock import DAY, interval_end, minutes, month_text
 from groundstop.functions.flights import cancellation_reason, minute_of_day, scheduled_time
 from groundstop.functions.values import any_null, any_of, is_true, to_int_half_even
-from groundstop.functions.zones import next_time_shown, to_local, to_utc
+from groundstop.functions.zones import to_local, to_utc
 from groundstop.operators.keys import latest_per_key
 from groundstop.operators.tuning import with_computed_once
 from groundstop.plans.airports import join_airport
@@ -31,15 +31,25 @@ def current_flights(raw: DataFrame) -> DataFrame:
     return latest_per_key(versions(raw), FLIGHT_KEY, LOAD_ORDER)
 
 
+def with_lineage(raw: DataFrame) -> DataFrame:
+    """The reports with all lineage columns; those that their source lacks are null."""
+    absent = {
+        name: F.lit(None).cast(kind)
+        for name, kind in FLIGHT_LINEAGE.items()
+        if name not in raw.columns
+    }
+    return raw.withColumns(absent | {"loaded_dttm": F.col("processed_dttm")})
+
+
 def staged_rows(raw: DataFrame) -> DataFrame:
     """The versions as staging takes them: with lineage, and stamped with their interval's end."""
     stamp = interval_end(F.col("loaded_dttm"))
-    return _with_lineage(versions(raw)).withColumn("processed_dttm", stamp)
+    return with_lineage(versions(raw)).withColumn("processed_dttm", stamp)
 
 
 def unkeyed_rows(raw: DataFrame) -> DataFrame:
     """The reports that staging refuses for a null in their key."""
-    return _with_lineage(raw.where(any_null(FLIGHT_KEY))).withColumn("problem", F.lit("null_key"))
+    return with_lineage(raw.where(any_null(FLIGHT_KEY))).withColumn("problem", F.lit("null_key"))
 
 
 def staging_warnings(raw: DataFrame) -> DataFrame:
@@ -90,21 +100,27 @@ def with_true_utc(departures: DataFrame, airports: DataFrame) -> DataFrame:
         {"iata_code": "dest_code", "time_zone": "dest_zone"},
         "left",
     )
+    leaving = zoned.withColumn("dep_utc", to_utc(F.col("sched_local"), F.col("time_zone")))
+    arrival_local = to_local(F.col("arr_utc"), F.col("dest_zone"))
+    return _with_arrival(leaving).withColumn("arr_local", arrival_local)
+
+
+def _with_arrival(flights: DataFrame) -> DataFrame:
+    """Add ``arr_utc``. Zone conversions are costly, so each is a column and evaluated once."""
+    leaves, zone = F.col("dep_utc"), F.col("dest_zone")
+    # When the destination's clock last showed the arrival time, as of the departure.
     arrival_minute = minute_of_day(F.col("scheduled_arr_tm"))
-    arrival = next_time_shown(F.col("_arrival_minute"), F.col("dest_zone"), F.col("dep_utc"))
-    return (
-        zoned.withColumn("dep_utc", to_utc(F.col("sched_local"), F.col("time_zone")))
-        .withColumn("_arrival_minute", arrival_minute)
-        .withColumn("arr_utc", arrival)
-        .withColumn("arr_local", to_local(F.col("arr_utc"), F.col("dest_zone")))
-        .drop("_arrival_minute")
-    )
+    day = (to_local(leaves, zone) - minutes(F.col("_minute"))).cast("date").cast("timestamp_ntz")
 
+    def days_later(count: int) -> Column:
+        return to_utc(F.col("_last_shown") + minutes(count * DAY), zone)
 
-def _with_lineage(raw: DataFrame) -> DataFrame:
-    absent = {
-        name: F.lit(None).cast(kind)
-        for name, kind in FLIGHT_LINEAGE.items()
-        if name not in raw.columns
-    }
-    return raw.withColumns(absent | {"loaded_dttm": F.col("processed_dttm")})
+    # As a rule the flight lands a day later. Around a clock change it can be a day off that.
+    early, usual = F.col("_early"), F.col("_usual")
+    arrival = F.when(early > leaves, early).when(usual > leaves, usual).otherwise(days_later(2))
+    return (
+        flights.withColumn("_minute", arrival_minute)
+        .withColumn("_last_shown", day + minutes(F.col("_minute")))
+        .withColumns({"_early": days_later(0), "_usual": days_later(1)})
+        .select(*flights.columns, arrival.alias("arr_utc"))
+    )

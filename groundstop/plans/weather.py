@@ -71,6 +71,11 @@ def weather_history(
     return close_intervals(latest_per_key(entries, DDS_WEATHER.key, HISTORY_ORDER))
 
 
+def still_valid(history: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that end after ``moment``. Parquet statistics let a scan skip the others."""
+    return history.where(F.col("valid_to_dttm") > timestamp(moment))
+
+
 def readings_without_airport(readings: DataFrame, airports: DataFrame) -> DataFrame:
     """The readings that the history refuses because their station is no usable airport."""
     return at_airports(readings, airports, "left_anti").withColumn("problem", F.lit("no_airport"))

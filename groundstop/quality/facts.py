@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from groundstop.functions.flights import DELAY_CAUSES, LATE_MINUTES, cause_sum
 from groundstop.functions.values import add_up, or_zero
+from groundstop.functions.zones import Shift
 from groundstop.operators.vetting import refused
 from groundstop.plans.facts import CANCELLED, place_flights
-from groundstop.plans.flights import LOAD_ORDER
+from groundstop.schemas import FLIGHT_VERSION
 
 
-def key_collisions(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def key_collisions(flights: DataFrame, airports: DataFrame, shift: Shift) -> DataFrame:
     """The keys of the cancelled fact that several current flights share, and which one is kept."""
     key = CANCELLED.table.key
     cancellations = (
-        place_flights(flights.where("cancelled_flg = 1"), airports)
+        place_flights(flights.where("cancelled_flg = 1"), airports, shift)
         .where("problem IS NULL")
         .withColumnsRenamed({"event_dttm": "sched_dttm_local", "origin_code": "origin_airport_dk"})
     )
     per_carrier = cancellations.groupBy(*key, "carrier_code").agg(
-        F.count("*").alias("flight_cnt"), F.max(F.struct(*LOAD_ORDER)).alias("latest")
+        F.count("*").alias("flight_cnt"), F.max(F.struct(*FLIGHT_VERSION)).alias("latest")
     )
     return (
         per_carrier.groupBy(*key)
@@ -56,3 +57,22 @@ def cause_mismatches(departures: DataFrame) -> DataFrame:
         known_sum.alias("known_sum_min"),
     )
     return refused(checked)
+
+
+def key_aliases(departures: DataFrame) -> DataFrame:
+    """The flights that staging holds more than once because their date is spelled in several ways.
+
+    Staging compares ``flight_dt`` as text, so a correction under another spelling replaces nothing
+    and the flight counts twice. The latest report shows which status is the true one.
+    """
+    latest = F.max(F.struct(*FLIGHT_VERSION, "cancelled"))
+    return (
+        departures.groupBy("carrier_code", "carrier_flight_num", "sched_local")
+        .agg(
+            F.count("*").alias("spelling_cnt"),
+            F.count_if("cancelled").alias("cancelled_cnt"),
+            latest["row_id"].alias("latest_row_id"),
+            latest["cancelled"].alias("latest_cancelled"),
+        )
+        .where("spelling_cnt > 1")
+    )

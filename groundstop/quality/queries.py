@@ -1,76 +1,112 @@
-"""Each data-quality report as a function of a data folder."""
+"""Each data-quality report as a function of a data folder.
+
+The reports on single loads need the raw tables. The others also take a warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.operators.vetting import accepted
-from groundstop.plans.dataset import Dataset
+from groundstop.plans.dataset import open_dataset
 from groundstop.quality import airports, facts, loads, weather
 from groundstop.sources.airport_file import parse_airports
-from groundstop.sources.landing import AIRPORTS, read_lines
+from groundstop.sources.landing import AIRPORTS, WEATHER, read_lines
+from groundstop.sources.weather_files import parse_readings, station_file_names
 
 
 def airport_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults in the airport list that would fail, drop or multiply rows in later loads."""
-    return airports.airport_faults(Dataset(spark, data_dir).raw_airports)
+    return airports.airport_faults(open_dataset(spark, data_dir).raw_airports)
+
 
+def airport_dimension_changes(
+    spark: SparkSession, data_dir: str, landing: str | None = None
+) -> DataFrame:
+    """What the newly delivered airport list would change, and how many flights that touches.
 
-def airport_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the newly delivered airport list would change, and how many flights that touches."""
-    data = Dataset(spark, data_dir)
-    delivered = accepted(parse_airports(read_lines(spark, data_dir, AIRPORTS)))
+    The list is looked for in ``data_dir`` unless a ``landing`` folder is given.
+    """
+    data = open_dataset(spark, data_dir)
+    delivered = accepted(parse_airports(read_lines(spark, landing or data_dir, AIRPORTS)))
     return airports.dimension_changes(data.raw_airports, delivered, data.flights)
 
 
 def orphan_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport codes in flights and readings that the dimension cannot resolve."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return airports.orphan_codes(data.flights, data.readings, data.dimension)
 
 
 def flights_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staging run: rows read, rejected, repeated, inserted, changed and sent unchanged."""
-    return loads.upsert_audit(Dataset(spark, data_dir).raw_flights)
+    return loads.upsert_audit(open_dataset(spark, data_dir).raw_flights)
 
 
 def flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column by column, what later reports changed about a flight."""
-    return loads.corrections(Dataset(spark, data_dir).raw_flights)
+    return loads.corrections(open_dataset(spark, data_dir).raw_flights)
 
 
 def flight_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated flight keys within a staging run."""
-    return loads.key_violations(Dataset(spark, data_dir).raw_flights)
+    return loads.key_violations(open_dataset(spark, data_dir).raw_flights)
 
 
 def flights_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load by load, where every raw flight row ends up on its way to the facts."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return loads.row_outcomes(data.raw_flights, data.airports)
 
 
 def flights_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of every flight load, to spot a delivery that has drifted."""
-    return loads.load_profile(Dataset(spark, data_dir).raw_flights)
+    return loads.load_profile(open_dataset(spark, data_dir).raw_flights)
 
 
 def cancelled_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations that overwrite each other because their fact's key has no carrier."""
-    data = Dataset(spark, data_dir)
-    return facts.key_collisions(data.flights, data.airports)
+    data = open_dataset(spark, data_dir)
+    return facts.key_collisions(data.flights, data.airports, data.shift)
+
+
+def flight_key_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights counted more than once because reports spell their date differently."""
+    return facts.key_aliases(open_dataset(spark, data_dir).departures)
 
 
 def delay_cause_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flown flights whose five delay causes make the fact's total delay null or misleading."""
-    return facts.cause_mismatches(Dataset(spark, data_dir).departures)
+    return facts.cause_mismatches(open_dataset(spark, data_dir).departures)
 
 
 def weather_shift_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that a clock change maps to one history key, under either zone shift."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return weather.shift_collisions(data.readings, data.airports)
 
 
 def weather_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station outages, during which a stale reading stays in force, and the flights affected."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return weather.reporting_gaps(data.readings, data.departures, data.airports)
+
+
+def weather_sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures and wind speeds that leap away from both neighbours, and the flights hit."""
+    data = open_dataset(spark, data_dir)
+    return weather.sensor_spikes(data.readings, data.departures, data.airports)
+
+
+def weather_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What later loads changed about a reading, and whether that overturns its verdict."""
+    return weather.revisions(open_dataset(spark, data_dir).raw_weather)
+
+
+def weather_files_audit(
+    spark: SparkSession, data_dir: str, landing: str | None = None
+) -> DataFrame:
+    """Per delivered station file: lines malformed, superseded, new, changed and unchanged.
+
+    The files are looked for in ``data_dir`` unless a ``landing`` folder is given.
+    """
+    lines = read_lines(spark, landing or data_dir, WEATHER, station_file_names())
+    return weather.file_audit(parse_readings(lines), open_dataset(spark, data_dir).readings)

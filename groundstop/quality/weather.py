@@ -1,21 +1,29 @@
-"""Readings that the history loses to a clock change, and outages that it papers over."""
+"""Readings that the history loses, papers over, overwrites or should not trust."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import exact_minutes
-from groundstop.functions.values import or_zero
+from groundstop.functions.clock import DAY, HOUR, exact_minutes, just_after, slot_number
+from groundstop.functions.weather import is_adverse
 from groundstop.functions.zones import Shift, near_clock_change
-from groundstop.operators.intervals import join_covering
+from groundstop.operators.keys import differing, differs, side_by_side
+from groundstop.operators.ordered import with_neighbours
 from groundstop.operators.quantiles import ranked_counts, value_at
 from groundstop.operators.tuning import broadcast_if_small
-from groundstop.plans.figures import figures
-from groundstop.plans.weather import at_airports, reading_spans
-from groundstop.schemas import READING_VALUES
+from groundstop.plans.figures import with_figures_during
+from groundstop.plans.weather import at_airports, clean_readings, reading_spans
+from groundstop.schemas import FILE_KEY, READING_KEY, READING_VALUES
+from groundstop.sources.weather_files import latest_readings
 
 # A step between readings is a gap when it is more than this many times the usual one.
 GAP_FACTOR = 3
 
+# A value is a spike when it is further than this, in degrees or metres per second, above or
+# below both of its neighbours.
+SPIKE_HEIGHTS = {"temperature": 25.0, "w_speed": 25.0}
+
+_AFFECTED = ("departure_cnt", "cancelled_cnt")
+
 
 def shift_collisions(readings: DataFrame, airports: DataFrame) -> DataFrame:
     """The history keys onto which either shift moves more than one reading."""
@@ -63,13 +71,98 @@ def reporting_gaps(readings: DataFrame, departures: DataFrame, airports: DataFra
     gaps = steps.join(broadcast_if_small(usual, airports), "iata_code").where(
         F.col("gap_min") > GAP_FACTOR * F.col("usual_min")
     )
-    counts = ("departure_cnt", "cancelled_cnt")
-    per_minute = departures.groupBy(F.col("origin_code").alias("iata_code"), "sched_local").agg(
-        *figures(*counts)
+    silences = gaps.withColumn("_silent_from", just_after(F.col("gap_start")))
+    bounds = ("_silent_from", "gap_end")
+    return with_figures_during(silences, bounds, departures, *_AFFECTED).drop("_silent_from")
+
+
+def sensor_spikes(readings: DataFrame, departures: DataFrame, airports: DataFrame) -> DataFrame:
+    """The values that leap away from both neighbouring readings, and the flights matched to them.
+
+    The loads keep such values, and they then decide a mart's extremes.
+    """
+    reading = F.struct("local_time", *SPIKE_HEIGHTS)
+    in_context = with_neighbours(
+        at_airports(readings, airports),
+        ["iata_code"],
+        ["local_time"],
+        slot_number(F.col("local_time"), HOUR),
+        previous={"before": reading},
+        following={"after": reading},
     )
-    inside = F.col("sched_local") > F.col("gap_start")
-    return (
-        join_covering(per_minute, gaps, ["iata_code"], "sched_local", ("gap_start", "gap_end"), "right")
-        .groupBy(*gaps.columns)
-        .agg(*[or_zero(F.sum(F.when(inside, F.col(name)))).alias(name) for name in counts])
+
+    def spike(name: str, height: float) -> Column:
+        value, before, after = F.col(name), F.col(f"before.{name}"), F.col(f"after.{name}")
+        above = (value - before > height) & (value - after > height)
+        below = (before - value > height) & (after - value > height)
+        described = F.struct(
+            F.lit(name).alias("measure"),
+            value.alias("value"),
+            before.alias("previous_value"),
+            after.alias("next_value"),
+        )
+        return F.when(above | below, described)
+
+    spikes = in_context.select(
+        "iata_code",
+        F.col("local_time").alias("reading_time"),
+        F.col("after.local_time").alias("next_reading_time"),
+        F.inline(F.array_compact(F.array(*[spike(*item) for item in SPIKE_HEIGHTS.items()]))),
+    )
+    bounds = ("reading_time", "next_reading_time")
+    return with_figures_during(spikes, bounds, departures, *_AFFECTED)
+
+
+def revisions(raw: DataFrame) -> DataFrame:
+    """Each reading that a load changed, with its old and new values.
+
+    ``turned`` is ``adverse`` or ``calm`` if the change overturns the verdict on the weather.
+    """
+    values = F.struct(*READING_VALUES, is_adverse().alias("bad"))
+    pairs = with_neighbours(
+        clean_readings(raw).withColumn("new", values),
+        READING_KEY,
+        ["processed_dttm"],
+        slot_number(F.col("processed_dttm"), DAY),
+        previous={"previous_dttm": F.col("processed_dttm"), "old": F.col("new")},
+    )
+    turned = F.when(differs(["bad"]), F.when(F.col("new.bad"), "adverse").otherwise("calm"))
+    return pairs.where(F.isnotnull("old") & differs(READING_VALUES)).select(
+        *READING_KEY,
+        "processed_dttm",
+        "previous_dttm",
+        F.array_join(differing(READING_VALUES), ",").alias("changed_columns"),
+        *[
+            F.col(f"{side}.{name}").alias(f"{side}_{name}")
+            for name in READING_VALUES
+            for side in ("old", "new")
+        ],
+        turned.alias("turned"),
+    )
+
+
+def file_audit(parsed: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per delivered station file, what loading it would do to the current readings.
+
+    Each of its data lines is malformed, superseded by a later line, or inserted, changed or
+    unchanged. The first and last time are those of its well-formed lines.
+    """
+    lines = parsed.groupBy(*FILE_KEY).agg(
+        F.count("*").alias("line_cnt"),
+        F.count("problem").alias("malformed_cnt"),
+        F.min(F.when(F.isnull("problem"), F.col("local_time"))).alias("first_time"),
+        F.max(F.when(F.isnull("problem"), F.col("local_time"))).alias("last_time"),
+    )
+    is_known = F.isnotnull("old")
+    effects = (
+        side_by_side(readings, latest_readings(parsed), READING_KEY, "right")
+        .groupBy(*[F.col(f"new.{name}").alias(name) for name in FILE_KEY])
+        .agg(
+            F.count_if(~is_known).alias("inserted_cnt"),
+            F.count_if(is_known & differs(READING_VALUES)).alias("changed_cnt"),
+            F.count_if(is_known & ~differs(READING_VALUES)).alias("unchanged_cnt"),
+        )
     )
+    superseded = "line_cnt - malformed_cnt - inserted_cnt - changed_cnt - unchanged_cnt"
+    audit = lines.join(effects, list(FILE_KEY), "left").fillna(0)
+    return audit.withColumn("superseded_cnt", F.expr(superseded))

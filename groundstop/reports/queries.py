@@ -1,11 +1,11 @@
-"""Each analysis as a function of a data folder."""
+"""Each analysis as a function of a data folder: a warehouse, or a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.functions.zones import Shift
-from groundstop.plans.dataset import Dataset
+from groundstop.plans.dataset import open_dataset
 from groundstop.plans.facts import COMPLETED
-from groundstop.plans.weather import history_listing, weather_history
+from groundstop.plans.weather import history_listing
 from groundstop.reports import (
     aircraft,
     cancellations,
@@ -21,135 +21,140 @@ from groundstop.reports import (
 
 def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations by airport, carrier, month and reason, with subtotals and shares."""
-    return cancellations.summary(Dataset(spark, data_dir).departures)
+    return cancellations.summary(open_dataset(spark, data_dir).departures)
 
 
 def cancellation_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's daily cancellation rate against its trailing week and the month before."""
-    return cancellations.rate_trend(Dataset(spark, data_dir).departures)
+    return cancellations.rate_trend(open_dataset(spark, data_dir).departures)
 
 
 def disruption_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which local weekdays and hours each airport's flights are cancelled or leave late."""
-    return cancellations.by_weekday_and_hour(Dataset(spark, data_dir).departures)
+    return cancellations.by_weekday_and_hour(open_dataset(spark, data_dir).departures)
 
 
 def cancellation_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's waves of cancellations, with their length, reach and leading reason."""
-    return cancellations.waves(Dataset(spark, data_dir).departures)
+    return cancellations.waves(open_dataset(spark, data_dir).departures)
 
 
 def worst_weather_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each airport, the three routes that weather disrupts most often."""
-    return cancellations.worst_routes(Dataset(spark, data_dir).departures)
+    return cancellations.worst_routes(open_dataset(spark, data_dir).departures)
 
 
 def approx_frequent_cancelled_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that hold at least 0.2% of all cancellations."""
-    return cancellations.frequent_routes(Dataset(spark, data_dir).departures)
+    return cancellations.frequent_routes(open_dataset(spark, data_dir).departures)
 
 
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's monthly delay minutes, split among the five causes."""
-    return carriers.delay_causes(Dataset(spark, data_dir).departures)
+    return carriers.delay_causes(open_dataset(spark, data_dir).departures)
 
 
 def carrier_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers ranked each month by cancellation rate, with punctuality and tail delay."""
-    return carriers.monthly_ranking(Dataset(spark, data_dir).departures)
+    return carriers.monthly_ranking(open_dataset(spark, data_dir).departures)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of departure delay per airport, by month and overall."""
-    return estimates.delay_quantiles(Dataset(spark, data_dir).departures)
+    return estimates.delay_quantiles(open_dataset(spark, data_dir).departures)
 
 
 def approx_affected_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of aircraft that served each airport, and that weather disrupted."""
-    return estimates.affected_aircraft(Dataset(spark, data_dir).departures)
+    return estimates.affected_aircraft(open_dataset(spark, data_dir).departures)
 
 
 def flights_true_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with their real UTC departure and arrival times."""
-    return flight_context.utc_schedule(Dataset(spark, data_dir).utc_departures)
+    return flight_context.utc_schedule(open_dataset(spark, data_dir).utc_departures)
 
 
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flown flight with its aircraft's previous one: does ground time absorb the delay?"""
-    return aircraft.turnarounds(Dataset(spark, data_dir).utc_departures)
+    return aircraft.turnarounds(open_dataset(spark, data_dir).utc_departures)
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every late-aircraft delay traced back to the flight that started it."""
-    return aircraft.delay_chains(Dataset(spark, data_dir).utc_departures)
+    return aircraft.delay_chains(open_dataset(spark, data_dir).utc_departures)
 
 
 def cancelled_flight_reroutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cancellation cost its passengers: the earliest arrival still possible."""
-    return reroutes.best_reroutes(Dataset(spark, data_dir).utc_departures)
+    return reroutes.best_reroutes(open_dataset(spark, data_dir).utc_departures)
 
 
 def weather_disruption_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather-hit airport days, linked into events that span several airports and days."""
-    return disruptions.disruption_clusters(Dataset(spark, data_dir).departures)
+    return disruptions.disruption_clusters(open_dataset(spark, data_dir).departures)
 
 
 def weather_history_true_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather history on real UTC times, so that airports in different zones compare."""
-    data = Dataset(spark, data_dir)
-    return history_listing(weather_history(data.raw_weather, data.airports, Shift.LOCAL_TO_UTC))
+    return history_listing(open_dataset(spark, data_dir).history(Shift.LOCAL_TO_UTC))
 
 
 def station_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, time-weighted weather per station."""
-    return stations.daily_weather(Dataset(spark, data_dir).readings)
+    return stations.daily_weather(open_dataset(spark, data_dir).readings)
 
 
 def adverse_weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of bad weather, with the flights that each one cancelled or delayed."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return stations.adverse_episodes(data.readings, data.departures, data.airports)
 
 
+def weather_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each airport's cancellations and delays linger after bad weather has cleared."""
+    data = open_dataset(spark, data_dir)
+    return stations.recovery_curve(data.reading_spans, data.departures)
+
+
 def departures_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight, flown or cancelled, with the weather in force when it was due to leave."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return flight_context.weather_at_departure(data.departures, data.reading_spans)
 
 
 def cancellation_weather_both_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather cancellation checked against the conditions at its origin and destination."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return flight_context.weather_at_both_ends(data.utc_departures, data.reading_spans)
 
 
 def weather_before_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather over the six hours leading up to each cancelled flight."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return flight_context.weather_leading_up(data.departures, data.readings, data.airports)
 
 
 def weather_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather delays in the completed fact by airport, wind band and precipitation."""
-    data = Dataset(spark, data_dir)
-    return weather_effects.delays_by_weather(data.fact(COMPLETED), data.history)
+    data = open_dataset(spark, data_dir)
+    return weather_effects.delays_by_weather(data.fact(COMPLETED), data.history())
 
 
 def cancellation_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's cancellation rate across bands of wind, temperature and precipitation."""
-    return weather_effects.rates_by_band(Dataset(spark, data_dir).observed_departures)
+    return weather_effects.rates_by_band(open_dataset(spark, data_dir).observed_departures)
 
 
 def cancellation_reason_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather behind each stated cancellation reason, beside that in which flights left."""
-    return weather_effects.profile_by_outcome(Dataset(spark, data_dir).observed_departures)
+    return weather_effects.profile_by_outcome(open_dataset(spark, data_dir).observed_departures)
 
 
 def weather_cancellation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each cancellation reason correlates with wind, gusts, temperature and precipitation."""
-    return weather_effects.correlations(Dataset(spark, data_dir).observed_departures)
+    return weather_effects.correlations(open_dataset(spark, data_dir).observed_departures)
 
 
 def disruption_by_phenomenon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often flights are cancelled or delayed under each reported weather phenomenon."""
-    return weather_effects.by_phenomenon(Dataset(spark, data_dir).observed_departures)
+    return weather_effects.by_phenomenon(open_dataset(spark, data_dir).observed_departures)

@@ -1,15 +1,23 @@
-"""A station's weather over time: daily means, and spells of adverse weather."""
+"""A station's weather over time: daily means, adverse spells, and the recovery from them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import DAY, HOUR, exact_minutes, just_before, minutes, slot_number
+from groundstop.functions.clock import (
+    DAY,
+    HOUR,
+    exact_minutes,
+    just_before,
+    minutes,
+    slot_number,
+    whole_minutes,
+)
 from groundstop.functions.values import or_zero
 from groundstop.functions.weather import has_precipitation, is_adverse
-from groundstop.operators.intervals import join_covering, with_interval_end
+from groundstop.operators.intervals import with_interval_end
 from groundstop.operators.ordered import with_runs
-from groundstop.plans.figures import figures
-from groundstop.plans.weather import at_airports
+from groundstop.plans.figures import figures, with_figures_during
+from groundstop.plans.weather import at_airports, with_weather_in_force
 
 
 def daily_weather(readings: DataFrame) -> DataFrame:
@@ -65,11 +73,33 @@ def adverse_episodes(readings: DataFrame, departures: DataFrame, airports: DataF
         .select("iata_code", *bounds, "reading_cnt", "max_w_speed")
     )
     counts = ("departure_cnt", "cancelled_cnt", "weather_cnt", "weather_delay_total")
-    per_minute = departures.groupBy(F.col("origin_code").alias("iata_code"), "sched_local").agg(
-        *figures(*counts)
-    )
+    return with_figures_during(episodes, bounds, departures, *counts)
+
+
+def recovery_curve(spans: DataFrame, departures: DataFrame, horizon_hours: int = 12) -> DataFrame:
+    """Per airport, how flights fare by the whole hours since adverse weather last cleared.
+
+    Flights in adverse weather have a ``phase`` of ``adverse`` and those within the horizon one of
+    ``recovering``. All others in calm weather are ``settled``, the baseline to recover to.
+    """
+    # An adverse reading heads a run of calm ones, which began when it ended.
+    cleared = F.when(is_adverse(), F.col("next_reading_time"))
+    hour = slot_number(F.col("reading_time"), HOUR)
+    runs = with_runs(spans, ["iata_code"], ["reading_time"], hour, head=cleared)
+    calm_hours = F.floor(whole_minutes(F.col("run_head"), F.col("sched_local")) / HOUR)
+    is_recovering = ~is_adverse() & (calm_hours < horizon_hours)
+    phase = F.when(is_adverse(), "adverse").when(is_recovering, "recovering").otherwise("settled")
+    flown = ~F.col("cancelled")
     return (
-        join_covering(per_minute, episodes, ["iata_code"], "sched_local", bounds, "right")
-        .groupBy(*episodes.columns)
-        .agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
+        with_weather_in_force(departures, runs, "inner")
+        .groupBy(
+            "origin_code",
+            phase.alias("phase"),
+            F.when(is_recovering, calm_hours).cast("int").alias("calm_hours"),
+        )
+        .agg(
+            *figures("departure_cnt", "cancelled_cnt", "weather_cnt", "cancel_rate"),
+            F.avg(F.when(flown, F.col("dep_delay_min"))).alias("avg_dep_delay_min"),
+            F.count_if(flown & (F.col("late_aircraft_delay_min") > 0)).alias("knock_on_cnt"),
+        )
     )

@@ -20,9 +20,9 @@ FIELD_POSITIONS = {"local_time": 0, "temperature": 1, "w_speed": 6, "max_gws": 7
 _TIME_PATTERN = r"\d\d\.\d\d\.\d{4} \d\d:\d\d"
 
 
-def station_file_names(airports: str = "") -> str:
+def station_file_names(stations: str = "") -> str:
     """The pattern of the file names of some stations, separated by white space, or of any."""
-    codes = "|".join(re.escape(code) for code in airports.split())
+    codes = "|".join(re.escape(code) for code in stations.split())
     return rf"({codes or '.+'})_weather\.csv"
 
 

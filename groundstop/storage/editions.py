@@ -12,13 +12,15 @@ from uuid import uuid4
 from groundstop.errors import WriteConflict
 from groundstop.storage.location import Location
 
+Parts = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Edition:
-    """One published state: the folder of each part, and how far its loads have come."""
+    """One published state: the folders of each part, and how far its loads have come."""
 
     number: int = 0
-    parts: dict[str, str] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
     covered_until: str | None = None
 
 
@@ -30,8 +32,8 @@ class Editions:
 
     def current(self) -> Edition:
         """The latest edition; an empty one if nothing was published yet."""
-        names = self.home.find("editions/*.json")
-        return Edition(**json.loads((self.home / names[-1]).read_text())) if names else Edition()
+        file = self.home.find_last("editions/*.json")
+        return Edition(**json.loads(file.read_text())) if file else Edition()
 
     def new_folder(self) -> str:
         """The name of a folder that no write has used."""
@@ -52,6 +54,7 @@ class Editions:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned output, for a retention policy to clear."""
-        used = {"/".join(folder.split("/")[:3]) for folder in self.current().parts.values()}
+        named = [folder for folders in self.current().parts.values() for folder in folders]
+        used = {"/".join(folder.split("/")[:3]) for folder in named}
         written = self.home.find("data/*/{*=*,_temporary}")
         return [self.path_of(folder) for folder in written if folder not in used]

@@ -44,6 +44,11 @@ class Location:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def find_last(self, pattern: str) -> "Location | None":
+        """The match of a glob whose name sorts last, if there is any."""
+        found = self._store.globStatus((self / pattern)._handle)
+        return Location(self.spark, found[len(found) - 1].getPath().toString()) if found else None
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._store.open(self._handle)

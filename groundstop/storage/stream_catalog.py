@@ -5,6 +5,7 @@ from groundstop.schemas import (
     BOOLEAN,
     DATE,
     DOUBLE,
+    FILE_LINES,
     FLIGHT_KEY,
     FLIGHT_VERSION,
     LONG,
@@ -69,6 +70,14 @@ DAILY_CANCELLATIONS = TableSpec(
     dated_by="flight_date",
 )
 
+DELIVERED_READINGS = TableSpec(
+    "state.delivered_readings",
+    pick(RAW_WEATHER | FILE_LINES, *READING_KEY, "delivery_id", "line_no"),
+    key=READING_KEY,
+    version=("delivery_id", "line_no"),
+    dated_by="local_time",
+)
+
 _STATION_STATE: Columns = RAW_WEATHER | {"last_precip_time": TIMESTAMP}
 STATION_READINGS = TableSpec(
     "state.station_readings",

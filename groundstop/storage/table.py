@@ -2,43 +2,30 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
-from datetime import date, datetime
-from enum import StrEnum
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.errors import KeyViolation, WriteConflict
 from groundstop.functions.values import any_null
-from groundstop.operators.keys import key_faults, upsert
+from groundstop.operators.keys import key_faults, split_by_keys, upsert
+from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, estimated_bytes
 from groundstop.schemas import Columns, struct_of
-from groundstop.storage.editions import Edition, Editions
+from groundstop.storage.editions import Edition, Editions, Parts
 from groundstop.storage.location import Location
+from groundstop.storage.periods import Grain
 
-# Earlier and later dates, and missing ones, share the outermost periods. This bounds the number
-# of periods, and so the only list that a write collects.
-_FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2099, 12, 31)
-_WHOLE_TABLE = "all"
-
-
-class Grain(StrEnum):
-    """The length of the periods into which dated tables are partitioned."""
+# Up to this size, rewriting the touched periods is cheaper than finding out what a batch replaces.
+SMALL_TABLE_BYTES = 32 * 2**20
 
-    MONTH = "month"
-    DAY = "day"
-
-    @property
-    def _name_length(self) -> int:
-        return len("yyyy-MM" if self is Grain.MONTH else "yyyy-MM-dd")
+# The keys of a batch are broadcast, as 8-byte hashes, if it has no more rows than this.
+SMALL_BATCH_ROWS = BROADCAST_LIMIT_BYTES // 8
 
-    def period(self, moment: Column) -> Column:
-        """The name of each row's period. Names sort in time order."""
-        day = F.least(F.greatest(moment.cast("date"), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
-        return F.substring(day.cast("string"), 1, self._name_length)
+# A period that has gathered this many appended folders is rewritten as one.
+MAX_FOLDERS = 32
 
-    def period_at(self, moment: datetime) -> str:
-        """The name of the period that holds one moment."""
-        return min(max(moment.date(), _FIRST_DAY), _LAST_DAY).isoformat()[: self._name_length]
+_WHOLE_TABLE = "all"
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,7 +51,7 @@ class Snapshot:
 
     spark: SparkSession
     columns: Columns
-    paths: dict[str, str]
+    paths: Parts
 
     @property
     def periods(self) -> set[str]:
@@ -74,7 +61,8 @@ class Snapshot:
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of all periods, or of the given ones."""
         schema = struct_of(self.columns)
-        paths = [path for name, path in self.paths.items() if periods is None or name in periods]
+        wanted = self.periods if periods is None else self.periods.intersection(periods)
+        paths = [path for period in sorted(wanted) for path in self.paths[period]]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -83,7 +71,7 @@ class Snapshot:
 class Table:
     """A table of the warehouse, created with its layer by the first write.
 
-    A write rewrites only the periods it touches, and publishes them in one step.
+    A write leaves alone the periods it does not touch, and publishes the others in one step.
     """
 
     def __init__(self, root: Location, spec: TableSpec, grain: Grain) -> None:
@@ -114,28 +102,47 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods to which some rows belong."""
-        return {period for (period,) in rows.select(self.period()).distinct().collect()}
+        return set(self._row_counts(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. It stays as it was if the new rows violate its key."""
         base = self._editions.current()
-        parts = self._write(rows)
+        parts = self._write(self._clustered(rows))
         self._check_key(self._snapshot(parts).read())
         self._editions.publish(replace(base, parts=parts))
 
-    def replace_periods(self, periods: Collection[str], rows: DataFrame) -> set[str]:
-        """Make ``rows`` the content of some periods. Returns those that then hold rows."""
-        return self._publish_periods(self._editions.current(), periods, rows)
+    def replace_periods(self, periods: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the content of some periods."""
+        self._publish(self._editions.current(), self._clustered(rows), replaced=periods)
 
     def upsert(self, batch: DataFrame) -> set[str]:
-        """Insert the batch, replacing stored rows with its keys. Returns the periods touched."""
-        base = self._editions.current()
-        touched = self.periods_of(batch) if base.parts else set()
-        if base.parts and not touched:
+        """Insert the batch, replacing stored rows with its keys. Returns the periods touched.
+
+        A large table is spared what work it can be. A period that holds none of the batch's keys
+        is only appended to. In the others, the rows that a small batch leaves alone are copied
+        without a shuffle.
+        """
+        base, batch = self._editions.current(), self._conformed(batch)
+        stored = self._snapshot(base.parts)
+        if not stored.periods:
+            return self._publish(base, self._merged(stored.read(), batch))
+        row_counts = self._row_counts(batch)
+        if not (touched := set(row_counts)):
             return touched
-        stored = self._snapshot(base.parts).read(touched)
-        merged = upsert(stored, batch, self.spec.key, self.spec.version)
-        return self._publish_periods(base, touched, merged)
+        present = stored.read(touched)
+        if estimated_bytes(present) <= SMALL_TABLE_BYTES:
+            return self._publish(base, self._merged(present, batch, touched), replaced=touched)
+
+        is_small = sum(row_counts.values()) <= SMALL_BATCH_ROWS
+        met, _ = split_by_keys(present, batch, self.spec.key, broadcast=is_small)
+        crowded = {period for period in touched if len(base.parts.get(period, ())) >= MAX_FOLDERS}
+        replaced = self.periods_of(met) | crowded
+        if is_small:
+            met, others = split_by_keys(stored.read(replaced), batch, self.spec.key, broadcast=True)
+            output = self._merged(met, batch, touched).unionByName(self._with_period(others))
+        else:
+            output = self._merged(stored.read(replaced), batch, touched)
+        return self._publish(base, output, replaced, appended=touched - replaced)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows with the given keys."""
@@ -143,13 +150,13 @@ class Table:
         if touched := self.periods_of(keys) & set(base.parts):
             stored = self._snapshot(base.parts).read(touched)
             kept = stored.join(keys, list(self.spec.key), "left_anti")
-            self._publish_periods(base, touched, kept)
+            self._publish(base, self._clustered(kept), replaced=touched)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the content of an undated table, without copying it."""
         if self.spec.dated_by is not None:
             raise ValueError(f"{self.spec.name} is partitioned by date and cannot adopt a folder")
-        parts = {_WHOLE_TABLE: Location(self._spark, path).uri()}
+        parts = {_WHOLE_TABLE: [Location(self._spark, path).uri()]}
         self._editions.publish(replace(self._editions.current(), parts=parts))
 
     def check_key(self, periods: Collection[str] | None = None) -> None:
@@ -169,31 +176,57 @@ class Table:
         """Folders that the current edition no longer needs."""
         return self._editions.unused_folders()
 
-    def _snapshot(self, parts: dict[str, str]) -> Snapshot:
-        paths = {period: self._editions.path_of(folder) for period, folder in parts.items()}
+    def _snapshot(self, parts: Parts) -> Snapshot:
+        paths = {name: list(map(self._editions.path_of, folders)) for name, folders in parts.items()}
         return Snapshot(self._spark, self.spec.columns, paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows where no reader looks yet, and return the folder of each period."""
+    def _row_counts(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self.period()).count().collect())
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.spec.columns).to(struct_of(self.spec.columns))
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
         period = self.period()
         if self.spec.key and not self.spec.key_may_be_null:
             refusal = F.raise_error(f"a row for {self.spec.name} has a null in its key")
             period = F.when(any_null(self.spec.key), refusal).otherwise(period)
-        output = rows.select(*self.spec.columns).to(struct_of(self.spec.columns))
-        output = output.withColumn("period", period)
-        if self.spec.dated_by is not None:
-            output = output.hint("rebalance", "period")
+        return rows.withColumn("period", period)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their period, dealt to tasks so that each writes few files of good size."""
+        output = self._with_period(self._conformed(rows))
+        return output if self.spec.dated_by is None else output.hint("rebalance", "period")
+
+    def _merged(
+        self, stored: DataFrame, batch: DataFrame, touched: Collection[str] | None = None
+    ) -> DataFrame:
+        merged = upsert(stored, batch, self.spec.key, self.spec.version)
+        # The shuffle by key has sized the tasks, and within two periods each writes two files.
+        return self._with_period(merged) if touched and len(touched) <= 2 else self._clustered(merged)
+
+    def _write(self, output: DataFrame) -> Parts:
+        """Write rows where no reader looks yet, and return the folder of each period."""
         folder = self._editions.new_folder()
         target = self._editions.home / folder
         output.write.partitionBy("period").parquet(target.path)
-        return {name.removeprefix("period="): f"{folder}/{name}" for name in target.find("period=*")}
-
-    def _publish_periods(self, base: Edition, periods: Collection[str], rows: DataFrame) -> set[str]:
-        kept = {period: folder for period, folder in base.parts.items() if period not in periods}
-        written = self._write(rows)
-        if stray := sorted(written.keys() & kept.keys()):
+        names = target.find("period=*")
+        return {name.removeprefix("period="): [f"{folder}/{name}"] for name in names}
+
+    def _publish(
+        self,
+        base: Edition,
+        output: DataFrame,
+        replaced: Collection[str] = (),
+        appended: Collection[str] = (),
+    ) -> set[str]:
+        """Write rows in place of some periods and on top of others; return the periods written."""
+        kept = {period: folders for period, folders in base.parts.items() if period not in replaced}
+        written = self._write(output)
+        if stray := sorted(written.keys() & kept.keys() - set(appended)):
             raise WriteConflict(f"rows for {self.spec.name} fall into unexpected periods {stray}")
-        self._editions.publish(replace(base, parts=kept | written))
+        grown = {period: kept.get(period, []) + folders for period, folders in written.items()}
+        self._editions.publish(replace(base, parts=kept | grown))
         return set(written)
 
     def _check_key(self, rows: DataFrame) -> None:

@@ -22,13 +22,13 @@ class TextFiles:
         target = self._editions.home / folder
         write_lines(lines, file_key, text, target.path)
         names = target.find("/".join(f"{column}=*" for column in file_key))
-        written = {name: f"{folder}/{name}" for name in names}
+        written = {name: [f"{folder}/{name}"] for name in names}
         self._editions.publish(replace(base, parts=base.parts | written))
 
     def folders(self) -> dict[str, str]:
         """The current folder of each file, by names such as ``delivery_id=7/icao_code=PANC``."""
         parts = self._editions.current().parts
-        return {name: self._editions.path_of(folder) for name, folder in parts.items()}
+        return {name: self._editions.path_of(folder) for name, (folder,) in parts.items()}
 
     def unused_folders(self) -> list[str]:
         """Folders that hold replaced copies only."""

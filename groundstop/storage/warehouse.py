@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 from groundstop.errors import WarehouseError
 from groundstop.functions.zones import Shift
 from groundstop.storage.location import Location
+from groundstop.storage.periods import Grain
 from groundstop.storage.scratch import scratch_folder
-from groundstop.storage.table import Grain, Table, TableSpec
+from groundstop.storage.table import Table, TableSpec
 from groundstop.storage.text_files import TextFiles
 
+_SETTINGS_FILE = "settings.json"
 _DEFAULT_SETTINGS = {"grain": Grain.MONTH, "shift": Shift.UTC_TO_LOCAL}
 
 
@@ -36,6 +38,11 @@ class Warehouse:
         """An empty warehouse in scratch space, gone when the application ends."""
         return cls(spark, scratch_folder(spark).path)
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a folder is a warehouse."""
+        return (Location(spark, root) / _SETTINGS_FILE).exists()
+
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.root, spec, self.grain)
 
@@ -49,7 +56,7 @@ class Warehouse:
         return (self.root / "streams" / stream).path
 
     def _settle(self, asked: dict[str, str]) -> dict[str, str]:
-        file = self.root / "settings.json"
+        file = self.root / _SETTINGS_FILE
         if not file.exists():
             file.create_text(json.dumps(_DEFAULT_SETTINGS | asked))
         settings = json.loads(file.read_text())

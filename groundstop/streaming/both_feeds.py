@@ -12,12 +12,18 @@ from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
 from groundstop.jobs.history import merge_into_history
 from groundstop.plans.flights import departures, versions
-from groundstop.plans.weather import OPEN_END, at_airports, clean_readings, with_weather_in_force
+from groundstop.plans.weather import (
+    OPEN_END,
+    at_airports,
+    clean_readings,
+    still_valid,
+    with_weather_in_force,
+)
 from groundstop.schemas import RAW_FLIGHTS, RAW_WEATHER, READING_VALUES
 from groundstop.session import together
+from groundstop.storage import stream_catalog
 from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming import tables
 from groundstop.streaming.run import start, watch_rows
 
 # A row loaded more than this many days after its event counts as late.
@@ -28,7 +34,7 @@ def keep_weather_matches(
     warehouse: Warehouse, flight_inbox: str, weather_inbox: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each weather cancellation matched with its reading, whichever side arrives late."""
-    flights = watch_rows(warehouse.spark, flight_inbox, tables.RAW_STATUS)
+    flights = watch_rows(warehouse.spark, flight_inbox, stream_catalog.RAW_STATUS)
     readings = watch_rows(warehouse.spark, weather_inbox, RAW_WEATHER)
     rows = flights.withColumn("feed", F.lit("flights")).unionByName(
         readings.withColumn("feed", F.lit("weather")), allowMissingColumns=True
@@ -67,12 +73,12 @@ def keep_load_monitor(
 
 def _store_totals(warehouse: Warehouse, changed: DataFrame) -> None:
     # Each evaluation of a stateful batch would load and update the state again.
-    warehouse[tables.LOAD_MONITOR].upsert(materialize(changed))
+    warehouse[stream_catalog.LOAD_MONITOR].upsert(materialize(changed))
 
 
 def _revise_matches(warehouse: Warehouse, batch: DataFrame) -> None:
-    flights, history = warehouse[tables.MATCHED_FLIGHTS], warehouse[tables.LOCAL_HISTORY]
-    matches = warehouse[tables.WEATHER_MATCHES]
+    flights, history = warehouse[stream_catalog.MATCHED_FLIGHTS], warehouse[stream_catalog.LOCAL_HISTORY]
+    matches = warehouse[stream_catalog.WEATHER_MATCHES]
     readings = clean_readings(batch.where("feed = 'weather'"))
     entries = at_airports(readings, stored_airports(warehouse)).withColumns(
         {"airport_rk": F.col("iata_code"), "valid_from_dttm": F.col("local_time")}
@@ -89,15 +95,11 @@ def _revise_matches(warehouse: Warehouse, batch: DataFrame) -> None:
         return
 
     begun = {period for period in history.snapshot().periods if period <= max(revised)}
-    spans = (
-        history.read(begun)
-        .where(warehouse.grain.period(F.col("valid_to_dttm")) >= min(revised))
-        .select(
-            F.col("airport_rk").alias("iata_code"),
-            F.col("valid_from_dttm").alias("reading_time"),
-            F.nullif("valid_to_dttm", timestamp(OPEN_END)).alias("next_reading_time"),
-            *READING_VALUES,
-        )
+    spans = still_valid(history.read(begun), warehouse.grain.start_of(min(revised))).select(
+        F.col("airport_rk").alias("iata_code"),
+        F.col("valid_from_dttm").alias("reading_time"),
+        F.nullif("valid_to_dttm", timestamp(OPEN_END)).alias("next_reading_time"),
+        *READING_VALUES,
     )
     cancellations = departures(flights.read(revised)).where("weather_cancelled")
     matches.replace_periods(revised, with_weather_in_force(cancellations, spans))

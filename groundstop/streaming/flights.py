@@ -1,13 +1,11 @@
 """Streams of flight reports into staging, the facts and daily counts."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundstop.functions.clock import timestamp
 from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
 from groundstop.operators.keys import latest_per_key
@@ -19,12 +17,11 @@ from groundstop.reports.cancellations import daily_counts
 from groundstop.schemas import RAW_FLIGHTS
 from groundstop.session import together
 from groundstop.sources.flight_files import monthly_file_names, parse_flights
-from groundstop.sources.landing import number_lines, scan_text
-from groundstop.storage import catalog
+from groundstop.sources.landing import number_lines
+from groundstop.storage import catalog, stream_catalog
 from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming import tables
-from groundstop.streaming.run import every_file, start, watch_rows
+from groundstop.streaming.run import start, watch_lines, watch_rows
 
 
 def keep_staging(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -37,24 +34,19 @@ def stage_arriving_files(
     warehouse: Warehouse, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Stage each monthly CSV file once, as it appears in the landing folder's ``flights``."""
-    lines = scan_text(every_file(warehouse.spark.readStream), folder, monthly_file_names())
-    # The checkpoint records a batch's time, so a retried batch gets the same stamp.
-    batch_time = timestamp(datetime(1970, 1, 1)) + F.make_dt_interval(
-        secs=F.unix_seconds(F.current_timestamp())
-    )
-    stamped = lines.withColumn("processed_dttm", batch_time)
-    return start(warehouse, "flight_files", stamped, _stage_lines, every)
+    lines = watch_lines(warehouse.spark, folder, monthly_file_names())
+    return start(warehouse, "flight_files", lines, _stage_lines, every)
 
 
 def keep_facts(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep both facts current, moving a flight between them when its status is corrected."""
-    rows = watch_rows(warehouse.spark, inbox, tables.RAW_FACT_INPUTS)
+    rows = watch_rows(warehouse.spark, inbox, stream_catalog.RAW_FACT_INPUTS)
     return start(warehouse, "flight_facts", rows, _rebuild_facts, every)
 
 
 def keep_daily_counts(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep each airport's daily cancellation counts current, corrections taken back."""
-    rows = watch_rows(warehouse.spark, inbox, tables.RAW_STATUS)
+    rows = watch_rows(warehouse.spark, inbox, stream_catalog.RAW_STATUS)
     return start(warehouse, "daily_cancellations", rows, _recount_days, every)
 
 
@@ -80,7 +72,7 @@ def _rebuild_facts(warehouse: Warehouse, raw: DataFrame) -> None:
 
     Upserting would not do: a correction may free a fact key for a flight it had displaced.
     """
-    flights = warehouse[tables.FACT_FLIGHTS]
+    flights = warehouse[stream_catalog.FACT_FLIGHTS]
 
     def periods_within(days: int) -> set[str]:
         offset = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("offset")
@@ -113,7 +105,7 @@ def _rebuild_facts(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def _recount_days(warehouse: Warehouse, raw: DataFrame) -> None:
-    flights = warehouse[tables.COUNTED_FLIGHTS]
+    flights = warehouse[stream_catalog.COUNTED_FLIGHTS]
     if touched := flights.upsert(versions(raw)):
         counts = daily_counts(departures(flights.read(touched)))
-        warehouse[tables.DAILY_CANCELLATIONS].replace_periods(touched, counts)
+        warehouse[stream_catalog.DAILY_CANCELLATIONS].replace_periods(touched, counts)

@@ -14,8 +14,9 @@ from groundstop.plans.facts import both_facts
 from groundstop.plans.weather import history_listing
 from groundstop.schemas import FLIGHT_FIELDS, RAW_FLIGHTS, READING_KEY, Columns
 from groundstop.session import together
-from groundstop.sources.landing import FLIGHTS, read_lines
+from groundstop.sources.landing import FLIGHTS, WEATHER, read_lines
 from groundstop.sources.tables import read_raw
+from groundstop.storage import stream_catalog
 from groundstop.storage.catalog import (
     DDS_AIRPORT,
     DDS_CANCELLED,
@@ -24,7 +25,7 @@ from groundstop.storage.catalog import (
     STG_FLIGHTS,
 )
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming import both_feeds, flights, tables, weather
+from groundstop.streaming import both_feeds, flights, weather
 from groundstop.streaming.replay import Recording, replay
 
 
@@ -55,7 +56,7 @@ def stream_flight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, feed = together(
         spark,
         lambda: trial_warehouse(spark, data_dir, DDS_AIRPORT),
-        lambda: _flight_feed(spark, data_dir, tables.RAW_FACT_INPUTS),
+        lambda: _flight_feed(spark, data_dir, stream_catalog.RAW_FACT_INPUTS),
     )
     replay(partial(flights.keep_facts, warehouse), feed)
     return both_facts(warehouse[DDS_COMPLETED].read(), warehouse[DDS_CANCELLED].read())
@@ -64,9 +65,9 @@ def stream_flight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cancellation counts per airport, kept from a stream with corrections taken back."""
     warehouse = Warehouse.temporary(spark)
-    feed = _flight_feed(spark, data_dir, tables.RAW_STATUS)
+    feed = _flight_feed(spark, data_dir, stream_catalog.RAW_STATUS)
     replay(partial(flights.keep_daily_counts, warehouse), feed)
-    return warehouse[tables.DAILY_CANCELLATIONS].read()
+    return warehouse[stream_catalog.DAILY_CANCELLATIONS].read()
 
 
 def stream_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +81,22 @@ def stream_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_listing(warehouse[DDS_WEATHER].read())
 
 
+def stream_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather history of the station files, each picked up on arrival, in any order."""
+    warehouse, files = together(
+        spark,
+        lambda: trial_warehouse(spark, data_dir, DDS_AIRPORT),
+        lambda: Recording.of_files(read_lines(spark, data_dir, WEATHER)),
+    )
+    replay(partial(weather.load_arriving_files, warehouse), files)
+    return history_listing(warehouse[DDS_WEATHER].read())
+
+
 def stream_station_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each station's newest weather and its last precipitation."""
     warehouse = Warehouse.temporary(spark)
     replay(partial(weather.keep_station_board, warehouse), _weather_feed(spark, data_dir))
-    return warehouse[tables.STATION_BOARD].read()
+    return warehouse[stream_catalog.STATION_BOARD].read()
 
 
 def stream_cancellations_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +104,11 @@ def stream_cancellations_with_weather(spark: SparkSession, data_dir: str) -> Dat
     warehouse, *feeds = together(
         spark,
         lambda: trial_warehouse(spark, data_dir, DDS_AIRPORT),
-        lambda: _flight_feed(spark, data_dir, tables.RAW_STATUS),
+        lambda: _flight_feed(spark, data_dir, stream_catalog.RAW_STATUS),
         lambda: _weather_feed(spark, data_dir),
     )
     replay(partial(both_feeds.keep_weather_matches, warehouse), *feeds)
-    return warehouse[tables.WEATHER_MATCHES].read()
+    return warehouse[stream_catalog.WEATHER_MATCHES].read()
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +116,11 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     feeds = together(
         spark,
-        lambda: _flight_feed(spark, data_dir, tables.RAW_STATUS),
+        lambda: _flight_feed(spark, data_dir, stream_catalog.RAW_STATUS),
         lambda: _weather_feed(spark, data_dir),
     )
     replay(partial(both_feeds.keep_load_monitor, warehouse), *feeds)
-    return warehouse[tables.LOAD_MONITOR].read()
+    return warehouse[stream_catalog.LOAD_MONITOR].read()
 
 
 def _flight_feed(spark: SparkSession, data_dir: str, columns: Columns) -> Recording:

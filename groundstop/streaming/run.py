@@ -1,23 +1,32 @@
 """Reading a folder as a stream, and starting a stream on a warehouse."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from groundstop.functions.clock import timestamp
 from groundstop.schemas import Columns, struct_of
+from groundstop.sources.landing import scan_text
 from groundstop.storage.warehouse import Warehouse
 
 
 def watch_rows(spark: SparkSession, inbox: str, columns: Columns) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``inbox``."""
     reader = spark.readStream.schema(struct_of(columns)).option("recursiveFileLookup", True)
-    return every_file(reader).parquet(inbox)
+    return _every_file(reader).parquet(inbox)
 
 
-def every_file(reader: DataStreamReader) -> DataStreamReader:
-    """Keep a file source from skipping files that are a week older than its newest."""
-    return reader.option("maxFileAge", "36500d")
+def watch_lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """The lines of the text files that appear under ``folder``, stamped with their batch's time.
+
+    The checkpoint records that time, so a retried batch gets the same stamp.
+    """
+    seconds = F.make_dt_interval(secs=F.unix_seconds(F.current_timestamp()))
+    lines = scan_text(_every_file(spark.readStream), folder, names)
+    return lines.withColumn("processed_dttm", timestamp(datetime(1970, 1, 1)) + seconds)
 
 
 def start(
@@ -40,3 +49,8 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _every_file(reader: DataStreamReader) -> DataStreamReader:
+    """Keep a file source from skipping files that are a week older than its newest."""
+    return reader.option("maxFileAge", "36500d")

@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from groundstop.functions.weather import has_precipitation
 from groundstop.jobs.airports import stored_airports
 from groundstop.jobs.history import merge_into_history
+from groundstop.operators.vetting import accepted, refused
 from groundstop.plans.weather import clean_readings, history_entries, readings_without_airport
-from groundstop.schemas import RAW_WEATHER
+from groundstop.schemas import RAW_WEATHER, READING_KEY
 from groundstop.session import together
-from groundstop.storage import catalog
+from groundstop.sources.landing import number_lines
+from groundstop.sources.weather_files import parse_readings, station_file_names
+from groundstop.storage import catalog, stream_catalog
+from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming import tables
-from groundstop.streaming.run import start, watch_rows
+from groundstop.streaming.run import start, watch_lines, watch_rows
 
 
 def keep_history(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -22,6 +25,14 @@ def keep_history(warehouse: Warehouse, inbox: str, every: str | None = None) ->
     return start(warehouse, "weather_history", readings, _extend_history, every)
 
 
+def load_arriving_files(
+    warehouse: Warehouse, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Work each station file into ``dds.weather`` once, as it appears in the ``weather`` folder."""
+    lines = watch_lines(warehouse.spark, folder, station_file_names())
+    return start(warehouse, "weather_files", lines, _load_lines, every)
+
+
 def keep_station_board(
     warehouse: Warehouse, inbox: str, every: str | None = None
 ) -> StreamingQuery:
@@ -41,17 +52,31 @@ def _extend_history(warehouse: Warehouse, readings: DataFrame) -> None:
     )
 
 
+def _load_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
+    """An earlier delivery may arrive after a later one, so each reading's line stays on record."""
+    parsed = materialize(parse_readings(number_lines(scanned)))
+    delivered = warehouse[stream_catalog.DELIVERED_READINGS]
+    touched, _ = together(
+        warehouse.spark,
+        lambda: delivered.upsert(accepted(parsed)),
+        lambda: warehouse[catalog.REFUSED_WEATHER_LINES].upsert(refused(parsed)),
+    )
+    line = [*READING_KEY, *delivered.spec.version]
+    winners = accepted(parsed).join(delivered.read(touched), line, "left_semi")
+    _extend_history(warehouse, materialize(winners.select(*RAW_WEATHER)))
+
+
 def _redraw_board(warehouse: Warehouse, batch: DataFrame) -> None:
     """A correction can withdraw precipitation, so earlier readings must stay at hand.
 
     A summary per station and period spares the board from reading them all again.
     """
-    readings, summaries = warehouse[tables.STATION_READINGS], warehouse[tables.STATION_PERIODS]
+    readings, summaries = warehouse[stream_catalog.STATION_READINGS], warehouse[stream_catalog.STATION_PERIODS]
     if touched := readings.upsert(batch):
         precip_time = F.when(has_precipitation(), F.col("local_time"))
         marked = readings.read(touched).withColumn("last_precip_time", precip_time)
         summaries.replace_periods(touched, _newest(marked, readings.period()))
-        warehouse[tables.STATION_BOARD].replace(_newest(summaries.read()))
+        warehouse[stream_catalog.STATION_BOARD].replace(_newest(summaries.read()))
 
 
 def _newest(readings: DataFrame, *within: Column) -> DataFrame:
