@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from groundstop.plans.stamps import stamped
+from groundstop.errors import MissingDelivery
 from groundstop.operators.vetting import accepted, refused
 from groundstop.plans.airports import airport_dimension, usable_airports, vet_airports
+from groundstop.plans.stamps import stamped
 from groundstop.session import together
 from groundstop.sources.airport_file import parse_airports
 from groundstop.sources.landing import AIRPORTS, read_lines
@@ -26,11 +27,17 @@ def load_raw_airports(warehouse: Warehouse, landing: str, loaded_at: datetime) -
 
 
 def rebuild_dimension(warehouse: Warehouse, loaded_at: datetime) -> None:
-    """Replace ``dds.airport`` from ``ods.airport``, and quarantine the rows it cannot take."""
-    raw = warehouse[catalog.ODS_AIRPORT].read()
+    """Replace ``dds.airport`` from ``ods.airport``, and quarantine the rows it cannot take.
+
+    Raises ``MissingDelivery`` rather than empty the dimension, which would refuse every flight.
+    """
+    raw, table = warehouse[catalog.ODS_AIRPORT].read(), warehouse[catalog.DDS_AIRPORT]
+    dimension = stamped(airport_dimension(raw), loaded_at)
+    if table.snapshot().periods and dimension.isEmpty():
+        raise MissingDelivery("the raw airport list holds no acceptable airport")
     together(
         warehouse.spark,
-        lambda: warehouse[catalog.DDS_AIRPORT].replace(stamped(airport_dimension(raw), loaded_at)),
+        lambda: table.replace(dimension),
         lambda: warehouse[catalog.REFUSED_AIRPORTS].replace(refused(vet_airports(raw))),
     )
 

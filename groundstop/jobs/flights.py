@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from groundstop.functions.clock import Interval, timestamp
 from groundstop.jobs.airports import stored_airports
-from groundstop.plans.stamps import handed_on, stamped
 from groundstop.operators.keys import differing, latest_per_key, side_by_side
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import accepted, refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.flights import staged_rows, staging_warnings, unkeyed_rows
+from groundstop.plans.stamps import handed_on, stamped
 from groundstop.schemas import FILE_KEY, FLIGHT_FIELDS, FLIGHT_KEY, FLIGHT_VALUES, FLIGHT_VERSION
 from groundstop.session import together
 from groundstop.sources.flight_files import file_verdicts, monthly_file_names, parse_flights
@@ -33,12 +33,7 @@ def load_raw_flights(
     lines = read_lines(warehouse.spark, landing, FLIGHTS, monthly_file_names(year_month))
     if year_month is not None:
         require_lines(lines, f"flight file for {year_month}")
-    parsed = stamped(parse_flights(lines), loaded_at)
-    together(
-        warehouse.spark,
-        lambda: warehouse[catalog.ODS_FLIGHTS].replace(accepted(parsed)),
-        lambda: warehouse[catalog.REFUSED_FLIGHT_LINES].upsert(refused(parsed)),
-    )
+    _replace_raw_flights(warehouse, lines, loaded_at)
 
 
 def load_whole_files(warehouse: Warehouse, landing: str, loaded_at: datetime) -> DataFrame:
@@ -108,10 +103,10 @@ def load_facts(warehouse: Warehouse, interval: Interval, facts: Sequence[Fact] =
 
 def files_to_staging(
     warehouse: Warehouse, landing: str, loaded_at: datetime, year_month: str | None = None
-) -> set[str]:
+) -> None:
     """Load and stage one month's files, or all months' at once so that none displaces another."""
     load_raw_flights(warehouse, landing, loaded_at, year_month)
-    return stage_flights(warehouse, Interval.around(loaded_at))
+    stage_flights(warehouse, Interval.around(loaded_at))
 
 
 def files_to_facts(
@@ -132,7 +127,9 @@ def restate_month(
     """
     table = warehouse[catalog.STG_FLIGHTS]
     before = table.snapshot()
-    touched = files_to_staging(warehouse, landing, loaded_at, year_month)
+    lines = read_lines(warehouse.spark, landing, FLIGHTS, monthly_file_names(year_month))
+    _replace_raw_flights(warehouse, lines, loaded_at)
+    touched = stage_flights(warehouse, Interval.around(loaded_at))
     restated = latest_per_key(
         staged_rows(warehouse[catalog.ODS_FLIGHTS].read()), FLIGHT_KEY, FLIGHT_VERSION
     )
@@ -160,3 +157,12 @@ def restate_month(
             F.col("new.cancelled_flg").alias("new_cancelled_flg"),
         )
     )
+
+
+def _replace_raw_flights(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime) -> None:
+    parsed = stamped(parse_flights(lines), loaded_at)
+    together(
+        warehouse.spark,
+        lambda: warehouse[catalog.ODS_FLIGHTS].replace(accepted(parsed)),
+        lambda: warehouse[catalog.REFUSED_FLIGHT_LINES].upsert(refused(parsed)),
+    )

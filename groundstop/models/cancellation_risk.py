@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import timestamp
-from groundstop.models.features import PRIOR_ROWS, Scored, weather_features
+from groundstop.models.features import PRIOR_ROWS, Scored, smoothed_share, weather_features
 from groundstop.storage.scratch import materialize
 
 _LEAST_PROBABILITY = 1e-15
@@ -33,23 +33,24 @@ def score_flights(observed: DataFrame, train_before: datetime) -> Scored:
     # Flights in like weather are one weighted example, so the fit's many passes run over a table
     # whose size does not grow with the number of flights.
     cells = materialize(examples.where("is_training").groupBy("features", "label").count())
-    (training_cnt,) = cells.agg(F.sum("count")).first()
-    later = examples.where("NOT is_training")
-    if not training_cnt:
-        unscored = later.select("row_id", "label", F.lit(None).cast("double").alias("risk"))
-        return Scored(unscored, {"area_under_roc": None, "log_loss": None})
+    label_counts = dict(cells.groupBy("label").sum("count").collect())
+    training_cnt, later = sum(label_counts.values()), examples.where("NOT is_training")
+    if len(label_counts) == 2:
+        # No coefficient may be negative: worse weather never lowers the risk.
+        model = LogisticRegression(
+            family="binomial",
+            weightCol="count",
+            regParam=PRIOR_ROWS / training_cnt,
+            lowerBoundsOnCoefficients=Matrices.dense(1, len(features), [0.0] * len(features)),
+        ).fit(_vectorized(cells.sortWithinPartitions("features", "label")))
+        later, risk = model.transform(_vectorized(later)), vector_to_array("probability")[1]
+    elif label_counts:
+        risk = F.lit(smoothed_share(label_counts.get(1, 0), training_cnt, outcome_cnt=2))
+    else:
+        risk = F.lit(None).cast("double")
 
-    # No coefficient may be negative: worse weather never lowers the risk.
-    model = LogisticRegression(
-        family="binomial",
-        weightCol="count",
-        regParam=PRIOR_ROWS / training_cnt,
-        lowerBoundsOnCoefficients=Matrices.dense(1, len(features), [0.0] * len(features)),
-    ).fit(_vectorized(cells.sortWithinPartitions("features", "label")))
-    scored = model.transform(_vectorized(later)).select(
-        "row_id", "label", vector_to_array("probability")[1].alias("risk")
-    )
-    return Scored(scored, _quality(scored))
+    scored = later.select("row_id", "label", risk.alias("risk"))
+    return Scored(scored, _quality(scored.dropna()))
 
 
 def _vectorized(examples: DataFrame) -> DataFrame:

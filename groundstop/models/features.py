@@ -33,6 +33,11 @@ class Scored(NamedTuple):
     quality: dict[str, float | None]
 
 
+def smoothed_share(hit_cnt: int, row_cnt: int, outcome_cnt: int) -> float:
+    """Laplace's rule of succession: all there is to learn if training saw a single outcome."""
+    return (hit_cnt + 1) / (row_cnt + outcome_cnt)
+
+
 def weather_features() -> dict[str, Column]:
     """Small whole numbers that grow as the weather worsens; a missing value has its own flag."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groundstop.functions.clock import timestamp
 from groundstop.functions.flights import REASONS, UNKNOWN_REASON
-from groundstop.models.features import PRIOR_ROWS, Scored, weather_features
+from groundstop.models.features import PRIOR_ROWS, Scored, smoothed_share, weather_features
 from groundstop.storage.scratch import materialize
 
 # Trouble across an airport points to weather, and a carrier that often cancels to itself.
@@ -47,7 +47,9 @@ def infer_reasons(observed: DataFrame, train_before: datetime) -> Scored:
         )
     )
     training, others = examples.where("is_training"), examples.where("NOT is_training")
-    if training_cnt := training.count():
+    reason_counts = dict(training.groupBy("reason").count().collect())
+    training_cnt = sum(reason_counts.values())
+    if len(reason_counts) > 1:
         labelled = training.withColumn("label", F.array_position(reasons, F.col("reason")) - 1)
         learner = LogisticRegression(
             family="multinomial", regParam=PRIOR_ROWS / training_cnt, tol=1e-4
@@ -55,6 +57,9 @@ def infer_reasons(observed: DataFrame, train_before: datetime) -> Scored:
         others = learner.fit(labelled).transform(others)
         predicted = F.get(reasons, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))
+    elif reason_counts:
+        predicted = F.lit(*reason_counts)
+        confidence = F.lit(smoothed_share(training_cnt, training_cnt, len(REASONS)))
     else:
         predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
 

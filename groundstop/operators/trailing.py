@@ -46,7 +46,7 @@ def trailing_aggregates(
         .agg(*[merge.aggregate(value).alias(name) for name, (merge, value) in aggregates.items()])
         .withColumn("_blocks_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
     )
-    probes = moments.select(*key, time).distinct().select("*", tick, F.lit(0).alias("_blocks_ahead"))
+    probes = moments.select(*key, time, tick, F.lit(0).alias("_blocks_ahead")).distinct()
     timeline = cells.unionByName(probes, allowMissingColumns=True).withColumns(
         {
             "_block": F.floor(F.col("_tick") / ticks_per_block) + F.col("_blocks_ahead"),

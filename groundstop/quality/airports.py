@@ -42,7 +42,7 @@ def dimension_changes(old_raw: DataFrame, new_raw: DataFrame, flights: DataFrame
         .when(F.isnull("new"), "removed")
         .when(differs(fields), "changed")
     )
-    changed_columns = F.when(F.col("change_type") == "changed", F.array_join(differing(fields), ","))
+    changed_columns = F.when(change_type == "changed", F.array_join(differing(fields), ","))
     old, new = (listed_airports(raw).select(*AIRPORT_FIELDS) for raw in (old_raw, new_raw))
     changes = (
         side_by_side(old, new, ["icao_code"], "full")
@@ -71,12 +71,13 @@ def orphan_codes(flights: DataFrame, readings: DataFrame, dimension: DataFrame)
 
     A code is ``missing`` (null or empty), ``unusable`` (listed, but not usable) or ``unknown``.
     """
+    use = ["used_as", "airport_code"]
     ends = flights.withColumnsRenamed({"origin_code": "origin", "dest_code": "dest"})
     stations = readings.withColumnRenamed("icao_code", "station")
     uses = (
-        ends.unpivot("processed_dttm", ["origin", "dest"], "used_as", "airport_code")
-        .unionByName(stations.unpivot("processed_dttm", "station", "used_as", "airport_code"))
-        .groupBy("used_as", "airport_code")
+        ends.unpivot("processed_dttm", ["origin", "dest"], *use)
+        .unionByName(stations.unpivot("processed_dttm", "station", *use))
+        .groupBy(*use)
         .agg(
             F.count("*").alias("row_cnt"),
             F.min("processed_dttm").alias("first_loaded"),
@@ -85,10 +86,8 @@ def orphan_codes(flights: DataFrame, readings: DataFrame, dimension: DataFrame)
     )
 
     def codes_of(airports: DataFrame) -> DataFrame:
-        by_use = airports.withColumns(
-            {"origin": F.col("iata_code"), "dest": F.col("iata_code"), "station": F.col("icao_code")}
-        )
-        codes = by_use.unpivot([], ["origin", "dest", "station"], "used_as", "airport_code")
+        by_use = airports.select("iata_code", "iata_code", "icao_code")
+        codes = by_use.toDF("origin", "dest", "station").unpivot([], None, *use)
         return broadcast_if_small(codes.distinct().withColumn("is_listed", F.lit(True)), dimension)
 
     problem = (
@@ -96,7 +95,6 @@ def orphan_codes(flights: DataFrame, readings: DataFrame, dimension: DataFrame)
         .when(F.col("is_listed"), "unusable")
         .otherwise("unknown")
     )
-    use = ["used_as", "airport_code"]
     return (
         uses.join(codes_of(usable_airports(dimension)), use, "left_anti")
         .join(codes_of(dimension), use, "left")

@@ -21,7 +21,7 @@ def summary(departures: DataFrame) -> DataFrame:
     totals = leaves.rollup(*DRILL_DOWN).agg(
         depth.alias("depth"), F.sum("count").alias("cancelled_cnt")
     )
-    parent = [F.when(F.col("depth") > level, F.col(name)) for level, name in enumerate(DRILL_DOWN, 1)]
+    parent = [F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(DRILL_DOWN, 1)]
     parent_cnt = F.sum("cancelled_cnt").over(Window.partitionBy("depth", *parent))
     share = F.when(F.col("depth") > 0, F.col("cancelled_cnt") / parent_cnt)
     return totals.select("depth", *DRILL_DOWN, "cancelled_cnt", share.alias("parent_share"))

@@ -56,4 +56,5 @@ def monthly_ranking(departures: DataFrame) -> DataFrame:
     own_months = Window.partitionBy("carrier_code").orderBy("month_start")
     flew_last_month = F.lag("month_start").over(own_months) == F.add_months("month_start", -1)
     change = F.when(flew_last_month, F.col("month_rank") - F.lag("month_rank").over(own_months))
-    return months.withColumn("month_rank", rank).withColumn("rank_change", change).drop("month_start")
+    ranked = months.withColumn("month_rank", rank)
+    return ranked.withColumn("rank_change", change).drop("month_start")

@@ -17,7 +17,8 @@ from groundstop.plans.weather import with_history_row
 def delays_by_weather(completed: DataFrame, history: DataFrame) -> DataFrame:
     """The completed fact's weather delays by airport, wind band and precipitation."""
     delayed = completed.where(F.col("delay_reasons_code").contains("Weather"))
-    precip = F.when(F.col("has_precip"), "yes").when(~F.col("has_precip"), "no").otherwise("unknown")
+    is_wet = F.col("has_precip")
+    precip = F.when(is_wet, "yes").when(~is_wet, "no").otherwise("unknown")
     return (
         with_history_row(delayed, history, "flight_dttm_local")
         .groupBy("origin_airport_dk", wind_band().alias("wind_band"), precip.alias("precip"))

@@ -73,8 +73,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, names: str)
     """Read or watch UTF-8 files as lines that know their file and split, but no number yet."""
     text = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
     modified = F.unix_millis("_metadata.file_modification_time")
-    # Spark shows paths as URIs, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(_path_group(2), F.lit("+"), F.lit("%2B")))
+    file_name = _path_group(2)
     return text.where(matches(file_name, names)).select(
         F.coalesce(_path_group(1).try_cast("long"), modified).alias("delivery_id"),
         file_name.alias("file_name"),
@@ -109,6 +108,14 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 def _path_group(group: int) -> Column:
     """The delivery (group 1) or the file name (group 2) that a line's path spells."""
-    path = F.col("_metadata.file_path")
-    of_part = F.regexp_extract(path, _FILE_PART, group)
-    return F.when(of_part != "", of_part).otherwise(F.regexp_extract(path, _WHOLE_FILE, group))
+    of_part, of_file = (
+        _unescaped(F.regexp_extract("_metadata.file_path", pattern, group))
+        for pattern in (_FILE_PART, _WHOLE_FILE)
+    )
+    # Paths are shown as URIs, and a value in a folder's name was escaped once before that.
+    return F.when(of_part != "", _unescaped(of_part)).otherwise(of_file)
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo percent escapes. A plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

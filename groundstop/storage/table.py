@@ -177,7 +177,7 @@ class Table:
         return self._editions.unused_folders()
 
     def _snapshot(self, parts: Parts) -> Snapshot:
-        paths = {name: list(map(self._editions.path_of, folders)) for name, folders in parts.items()}
+        paths = {name: [*map(self._editions.path_of, folders)] for name, folders in parts.items()}
         return Snapshot(self._spark, self.spec.columns, paths)
 
     def _row_counts(self, rows: DataFrame) -> dict[str, int]:
@@ -203,7 +203,8 @@ class Table:
     ) -> DataFrame:
         merged = upsert(stored, batch, self.spec.key, self.spec.version)
         # The shuffle by key has sized the tasks, and within two periods each writes two files.
-        return self._with_period(merged) if touched and len(touched) <= 2 else self._clustered(merged)
+        is_narrow = touched is not None and len(touched) <= 2
+        return self._with_period(merged) if is_narrow else self._clustered(merged)
 
     def _write(self, output: DataFrame) -> Parts:
         """Write rows where no reader looks yet, and return the folder of each period."""

@@ -77,7 +77,8 @@ def _store_totals(warehouse: Warehouse, changed: DataFrame) -> None:
 
 
 def _revise_matches(warehouse: Warehouse, batch: DataFrame) -> None:
-    flights, history = warehouse[stream_catalog.MATCHED_FLIGHTS], warehouse[stream_catalog.LOCAL_HISTORY]
+    flights = warehouse[stream_catalog.MATCHED_FLIGHTS]
+    history = warehouse[stream_catalog.LOCAL_HISTORY]
     matches = warehouse[stream_catalog.WEATHER_MATCHES]
     readings = clean_readings(batch.where("feed = 'weather'"))
     entries = at_airports(readings, stored_airports(warehouse)).withColumns(

@@ -77,8 +77,8 @@ def _rebuild_facts(warehouse: Warehouse, raw: DataFrame) -> None:
     def periods_within(days: int) -> set[str]:
         offset = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("offset")
         due = raw.select(scheduled_time().cast("date").alias("day")).dropna().distinct()
-        nearby = due.select("day", offset).select(warehouse.grain.period(F.date_add("day", "offset")))
-        return {period for (period,) in nearby.distinct().collect()}
+        nearby = warehouse.grain.period(F.date_add("day", "offset"))
+        return {name for (name,) in due.select("day", offset).select(nearby).distinct().collect()}
 
     # A zone shift moves a flight's time by less than a day, whichever origin it has or had.
     _, affected, contributing = together(

@@ -71,7 +71,8 @@ def _redraw_board(warehouse: Warehouse, batch: DataFrame) -> None:
 
     A summary per station and period spares the board from reading them all again.
     """
-    readings, summaries = warehouse[stream_catalog.STATION_READINGS], warehouse[stream_catalog.STATION_PERIODS]
+    readings = warehouse[stream_catalog.STATION_READINGS]
+    summaries = warehouse[stream_catalog.STATION_PERIODS]
     if touched := readings.upsert(batch):
         precip_time = F.when(has_precipitation(), F.col("local_time"))
         marked = readings.read(touched).withColumn("last_precip_time", precip_time)
