@@ -33,6 +33,7 @@ AIRPORTS = [
     (None, "NOI", "UTC"),
     ("FAR TOO LONG", "LNG", "UTC"),
 ]
+NAMES = ['The "Old", Field', " Pädded ", "", None, '"', "back\\slash", "😀" * 100]
 CODES = ["QHB"] * 12 + ["QNF", "QMV", "QDL"] * 5 + ["KIR", "DRY", "BAD", "NEW", "qhb", "", None]
 STATIONS = ["JQHB"] * 6 + ["JQNF", "JQMV", "JQDL"] * 2 + ["JKIR", "KQHB", "JBAD", "JNEW", "JNOI"]
 DAYS = [
@@ -44,7 +45,8 @@ LOADS = [
     at(moment)
     for moment in """2024-11-12T09:00 2024-11-12T09:04:59.999999 2024-11-12T09:05 2025-02-01T00:00
     2025-02-11T08:29:59 2025-02-11T08:30 2025-02-11T08:35 2025-02-28T23:59:59 2025-03-01T00:00
-    2025-03-09T02:31 2025-03-11T14:20 2025-03-11T14:24:30 2025-03-15T00:00 2025-04-20T10:01""".split()
+    2025-03-09T02:31 2025-03-11T14:20 2025-03-11T14:24:30 2025-03-15T00:00
+    2025-04-20T10:01""".split()
 ]
 PHENOMENA = [None] * 6 + [
     "",
@@ -90,7 +92,7 @@ def _airport(rng, icao, iata, zone):
         "icao_code": icao,
         "iata_code": iata,
         "type": "small_airport",
-        "name": rng.choice(['The "Old", Field', " Pädded ", "", None, '"', "back\\slash", "😀" * 100]),
+        "name": rng.choice(NAMES),
         "elevation_ft": rng.choice([-12, 0, 5000, None]),
         "region_name": rng.choice(["North", "#1 Region", None]),
         "city_name": f"City of {iata}",

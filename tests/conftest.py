@@ -3,17 +3,23 @@ from pathlib import Path
 
 import pytest
 
+from groundstop.plans.airports import airport_dimension
+from groundstop.plans.stamps import stamped
+from groundstop.schemas import RAW_AIRPORTS
 from groundstop.session import build_session
+from groundstop.storage.catalog import DDS_AIRPORT
 from groundstop.storage.warehouse import Warehouse
-from tests import awkward
+from tests import awkward, made_up
+from tests.support import at, frame, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with clock changes exposes any result that depends on the session's zone.
@@ -40,6 +46,24 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_data_folder(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def with_airports(spark, warehouse):
+    """A warehouse whose dimension holds the made-up airports."""
+    dimension = airport_dimension(frame(spark, made_up.AIRPORTS, RAW_AIRPORTS))
+    warehouse[DDS_AIRPORT].replace(stamped(dimension, at("2025-01-01T00:00")))
+    return warehouse
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return str(tmp_path / "landing")

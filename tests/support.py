@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -42,10 +43,35 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def in_order(rows):
+    """Rows as a sorted list of tuples, with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def tuples(rows, *columns):
-    """A DataFrame's rows, or some of their columns, as a sorted list with nulls first."""
-    picked = rows.select(*columns) if columns else rows
-    return sorted((tuple(row) for row in picked.collect()), key=_sort_key)
+    """A DataFrame's rows, or some of their columns, ``in_order``."""
+    return in_order((rows.select(*columns) if columns else rows).collect())
+
+
+def physical_plan(rows):
+    """The text of the plan that Spark would start with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark, values):
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(data_dir, sql):
@@ -66,8 +92,7 @@ def assert_as_defined(result, name, data_dir):
         Counter(zip(*[table[name].to_pylist() for name in columns], strict=True))
         for table in (actual, expected)
     )
-    extra = sorted((got - wanted).elements(), key=_sort_key)
-    missing = sorted((wanted - got).elements(), key=_sort_key)
+    extra, missing = in_order((got - wanted).elements()), in_order((wanted - got).elements())
     assert len(extra) == len(missing), f"{columns}\nextra {extra[:3]}\nmissing {missing[:3]}"
     for row, other in zip(extra, missing, strict=True):
         assert all(map(_is_close, row, other)), f"{columns}\ngot    {row}\nwanted {other}"
@@ -77,7 +102,3 @@ def _is_close(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other
-
-
-def _sort_key(row):
-    return [(value is not None, value) for value in row]

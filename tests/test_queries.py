@@ -1,19 +1,54 @@
 """Every query that SQL can state returns just what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from groundstop.definitions import has_definition
+from groundstop.errors import MissingDelivery
 from groundstop.registry import QUERIES
 from tests.support import assert_as_defined
 
-DEFINED = [name for name in QUERIES if has_definition(name)]
+CASES = [
+    (name, folder)
+    for folder in ("sample_dir", "awkward_dir", "empty_dir")
+    for name in QUERIES
+    if has_definition(name) and (name, folder) != ("load_flights_to_ods", "empty_dir")
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, under way side by side: one small query leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
+
+    selected = [
+        item.callspec.params
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_the_result_is_as_defined(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_as_defined(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_loading_a_month_needs_a_file(spark, empty_dir):
+    with pytest.raises(MissingDelivery):
+        QUERIES["load_flights_to_ods"](spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_as_defined(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
+def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).isEmpty()
