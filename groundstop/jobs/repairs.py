@@ -4,6 +4,7 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundstop.jobs.airports import file_to_dimension, stored_airports
 from groundstop.operators.keys import differs, side_by_side
@@ -17,13 +18,21 @@ from groundstop.storage.warehouse import Warehouse
 
 
 def reconcile_facts(warehouse: Warehouse) -> DataFrame:
-    """Delete and return the fact rows that no staged flight of that status supports any more."""
+    """Delete and return the fact rows that no staged flight of that status supports any more.
+
+    A row whose own report is still the current one stays, even if its airport has since left the
+    list or changed its zone.
+    """
     staged = warehouse[catalog.STG_FLIGHTS].read()
     placed = place_flights(staged, stored_airports(warehouse), warehouse.shift)
+    report = F.struct(*FLIGHT_VERSION).alias("report")
 
     def sweep(fact: Fact) -> DataFrame:
         table = warehouse[fact.table]
-        stale = materialize(table.read().join(fact.rows(placed), list(fact.table.key), "left_anti"))
+        unsupported = table.read().join(fact.rows(placed), list(fact.table.key), "left_anti")
+        stale = materialize(
+            unsupported.select("*", report).join(staged.select(report), "report", "left_anti")
+        )
         table.delete(stale)
         return fact.labelled(stale).select(
             "fact",

@@ -31,12 +31,6 @@ class Location:
         self._store.mkdirs(self._handle)
         return self
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Create a new folder inside this one, to be removed when the application ends."""
-        folder = (self / f"{prefix}-{uuid4().hex}").make_folder()
-        self._store.deleteOnExit(folder._handle)
-        return folder
-
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob such as ``*.json`` or ``a=*/b=*``."""
         found = self._store.globStatus((self / pattern)._handle) or []
@@ -82,3 +76,17 @@ class Location:
     @cached_property
     def _store(self) -> JavaObject:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Location):
+    """A new folder that this application makes inside ``parent``, and removes when it ends."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid4().hex}").path)
+        self.make_folder()
+        self._store.deleteOnExit(self._handle)
+
+    def discard(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._store.delete(self._handle, True)
+        self._store.cancelDeleteOnExit(self._handle)

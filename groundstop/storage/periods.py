@@ -1,6 +1,7 @@
 """The months or days into which dated tables are partitioned."""
 
-from datetime import date, datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from enum import StrEnum
 
 from pyspark.sql import Column
@@ -28,9 +29,17 @@ class Grain(StrEnum):
 
     def start_of(self, period: str) -> datetime:
         """The earliest moment that a period holds."""
-        start = datetime.fromisoformat(f"{period}-01" if self is Grain.MONTH else period)
+        start = self._first_day(period)
         return start if start.date() > _FIRST_DAY else datetime.min
 
+    def widened(self, periods: Iterable[str]) -> set[str]:
+        """The periods, with the one before and the one after each."""
+        steps = [timedelta(days) for days in (-1, 0, 31 if self is Grain.MONTH else 1)]
+        return {self.period_at(self._first_day(name) + step) for name in periods for step in steps}
+
+    def _first_day(self, period: str) -> datetime:
+        return datetime.fromisoformat(f"{period}-01" if self is Grain.MONTH else period)
+
     @property
     def _name_length(self) -> int:
         return len("yyyy-MM" if self is Grain.MONTH else "yyyy-MM-dd")

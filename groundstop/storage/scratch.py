@@ -1,24 +1,40 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.errors import WarehouseError
-from groundstop.storage.location import Location
+from groundstop.storage.location import Location, TemporaryFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+    """A new folder under ``spark.checkpoint.dir``, which only a local session may leave unset.
 
-    Only a local session may leave that setting out.
+    It lasts until the application ends, or the enclosing ``scratch_scope`` if there is one.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Location(spark, shared).make_temporary_folder("groundstop")
+    folder = TemporaryFolder(Location(spark, shared), "groundstop")
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, so that a stream piles up none."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from groundstop.session import together
 from groundstop.sources.flight_files import monthly_file_names, parse_flights
 from groundstop.sources.landing import number_lines
 from groundstop.storage import catalog, stream_catalog
+from groundstop.storage.periods import Grain
 from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
 from groundstop.streaming.run import start, watch_lines, watch_rows
@@ -72,36 +73,35 @@ def _rebuild_facts(warehouse: Warehouse, raw: DataFrame) -> None:
 
     Upserting would not do: a correction may free a fact key for a flight it had displaced.
     """
-    flights = warehouse[stream_catalog.FACT_FLIGHTS]
-
-    def periods_within(days: int) -> set[str]:
-        offset = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("offset")
-        due = raw.select(scheduled_time().cast("date").alias("day")).dropna().distinct()
-        nearby = warehouse.grain.period(F.date_add("day", "offset"))
-        return {name for (name,) in due.select("day", offset).select(nearby).distinct().collect()}
-
-    # A zone shift moves a flight's time by less than a day, whichever origin it has or had.
-    _, affected, contributing = together(
+    flights, airports = warehouse[stream_catalog.FACT_FLIGHTS], stored_airports(warehouse)
+    staged = staged_rows(raw)
+    unplaced = refused(place_flights(handed_on(staged), airports, warehouse.shift))
+    affected, *_ = together(
         warehouse.spark,
-        lambda: flights.upsert(staged_rows(raw)),
-        lambda: periods_within(1),
-        lambda: periods_within(2),
+        lambda: _periods_in_reach(raw, warehouse.grain),
+        lambda: flights.upsert(staged),
+        lambda: warehouse[catalog.REFUSED_STAGED_FLIGHTS].upsert(unplaced),
     )
-    current = handed_on(flights.read(contributing))
-    airports = stored_airports(warehouse)
+    if not affected:
+        return
+    # The shift also carries flights into a period from the one before and the one after.
+    current = handed_on(flights.read(warehouse.grain.widened(affected)))
     placed = place_flights(current, airports, warehouse.shift)
-    unplaced = refused(place_flights(handed_on(staged_rows(raw)), airports, warehouse.shift))
 
     def rebuild(fact: Fact) -> None:
         table = warehouse[fact.table]
         rows = fact.rows(placed).where(table.period().isin(affected))
         table.replace_periods(affected, latest_per_key(rows, fact.table.key, fact.table.version))
 
-    together(
-        warehouse.spark,
-        *[partial(rebuild, fact) for fact in FACTS],
-        lambda: warehouse[catalog.REFUSED_STAGED_FLIGHTS].upsert(unplaced),
-    )
+    together(warehouse.spark, *[partial(rebuild, fact) for fact in FACTS])
+
+
+def _periods_in_reach(raw: DataFrame, grain: Grain) -> set[str]:
+    """The fact periods that reports can change: no zone shifts a flight by more than a day."""
+    due = F.col("due")
+    timed = raw.select(scheduled_time().alias("due"))
+    (days,) = timed.agg(F.collect_set(F.when(due.isNotNull(), Grain.DAY.period(due)))).first()
+    return {grain.period_at(Grain.DAY.start_of(day)) for day in Grain.DAY.widened(days)}
 
 
 def _recount_days(warehouse: Warehouse, raw: DataFrame) -> None:

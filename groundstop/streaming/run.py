@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from groundstop.functions.clock import timestamp
 from groundstop.schemas import Columns, struct_of
 from groundstop.sources.landing import scan_text
+from groundstop.storage.scratch import scratch_scope
 from groundstop.storage.warehouse import Warehouse
 
 
@@ -41,9 +42,14 @@ def start(
     ``every`` is a trigger interval such as ``"5 minutes"``. Without one, the stream works off what
     has arrived and stops.
     """
+
+    def work_in(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply(warehouse, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _: apply(warehouse, batch))
+        rows.writeStream.foreachBatch(work_in)
         .outputMode("update")
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**trigger)

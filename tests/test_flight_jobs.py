@@ -6,7 +6,7 @@ import pytest
 
 from groundstop.errors import MissingDelivery
 from groundstop.functions.clock import Interval
-from groundstop.jobs import catch_up, flights, repairs
+from groundstop.jobs import airports, catch_up, flights, repairs
 from groundstop.schemas import RAW_FLIGHTS
 from groundstop.storage import catalog
 from groundstop.storage.table import Table
@@ -166,6 +166,14 @@ def test_reconciling_deletes_unsupported_fact_rows_once(with_airports):
     assert repairs.reconcile_facts(with_airports).isEmpty()
 
 
+def test_reconciling_spares_current_flights_whose_airport_has_changed(with_airports, landing):
+    put_raw(with_airports, load("2025-05-01T10:00", flight(1), flight(2, origin_code="BBB")))
+    catch_up.catch_up(with_airports, ALL_RUNS.end)
+    rezoned = made_up.airport_file(made_up.ANCHORAGE | {"time_zone": "Asia/Tokyo"})
+    airports.file_to_dimension(with_airports, deliver(landing, {"airports.csv": rezoned}), NOW)
+    assert repairs.reconcile_facts(with_airports).isEmpty()
+
+
 def test_a_restated_month_is_staged_and_its_missing_flights_stay(warehouse, landing):
     first = flight_file(flight(1), flight(2), flight(3))
     flights.files_to_staging(warehouse, deliver(landing, {f"flights/1/{APRIL}": first}), NOW)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from groundstop.errors import KeyViolation, WarehouseError, WriteConflict
 from groundstop.functions.zones import Shift
 from groundstop.schemas import FILE_LINES, INT, TEXT, TIMESTAMP
+from groundstop.session import together
 from groundstop.storage import table as table_module
 from groundstop.storage.editions import Editions
 from groundstop.storage.periods import Grain
-from groundstop.storage.scratch import materialize, scratch_folder
+from groundstop.storage.scratch import materialize, scratch_folder, scratch_scope
 from groundstop.storage.table import Table, TableSpec
 from groundstop.storage.warehouse import Warehouse
 from tests.support import at, frame, physical_plan, tuples
@@ -146,6 +147,13 @@ def test_the_first_period_reaches_back_without_limit():
     assert Grain.DAY.start_of(Grain.DAY.period_at(datetime(1800, 5, 5))) == datetime.min
 
 
+def test_widening_adds_the_periods_on_either_side():
+    assert Grain.MONTH.widened(["2025-01"]) == {"2024-12", "2025-01", "2025-02"}
+    assert Grain.MONTH.widened(["2025-02"]) == {"2025-01", "2025-02", "2025-03"}
+    assert Grain.DAY.widened(["2024-03-01"]) == {"2024-02-29", "2024-03-01", "2024-03-02"}
+    assert Grain.DAY.widened(["1970-01-01"]) == {"1970-01-01", "1970-01-02"}
+
+
 def test_a_warehouse_keeps_the_settings_it_was_created_with(spark, tmp_path):
     root = str(tmp_path / "with a space")
     assert not Warehouse.exists(spark, root)
@@ -179,6 +187,18 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert tuples(stored) == tuples(stored)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with pytest.raises(ConnectionError), scratch_scope():
+        together(spark, lambda: materialize(earlier))
+        assert len(set(shared.iterdir()) - before) == 1
+        raise ConnectionError("the batch failed")
+    assert set(shared.iterdir()) == before
+    assert materialize(earlier).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):

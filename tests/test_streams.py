@@ -98,6 +98,16 @@ def test_a_correction_moves_a_flight_and_frees_its_key(with_airports, reports):
     assert refused == [("no_airport",)]
 
 
+def test_rebuilding_a_month_keeps_the_flights_shifted_into_it(with_airports, reports):
+    for report in (flight(1, "04/01/2025", "0100"), flight(2, "03/15/2025")):
+        reports.receive(load(EARLY, report))
+        flights.keep_facts(with_airports, reports.path).awaitTermination()
+    assert tuples(with_airports[catalog.DDS_COMPLETED].read(), NUMBER, "flight_dttm_local") == [
+        ("1", at("2025-03-31T17:00")),
+        ("2", at("2025-03-15T02:00")),
+    ]
+
+
 def test_a_batch_that_fails_half_way_is_counted_once(warehouse, reports, monkeypatch):
     def counts():
         daily = warehouse[stream_catalog.DAILY_CANCELLATIONS].read()
