@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from groundstop.errors import MissingDelivery
-from groundstop.operators.vetting import accepted, refused
+from groundstop.operators.vetting import refused
 from groundstop.plans.airports import airport_dimension, usable_airports, vet_airports
 from groundstop.plans.stamps import stamped
 from groundstop.session import together
@@ -18,12 +18,8 @@ from groundstop.storage.warehouse import Warehouse
 def load_raw_airports(warehouse: Warehouse, landing: str, loaded_at: datetime) -> None:
     """Replace ``ods.airport`` with the delivered list, and quarantine its malformed lines."""
     parsed = parse_airports(read_lines(warehouse.spark, landing, AIRPORTS))
-    malformed = stamped(refused(parsed), loaded_at)
-    together(
-        warehouse.spark,
-        lambda: warehouse[catalog.ODS_AIRPORT].replace(accepted(parsed)),
-        lambda: warehouse[catalog.REFUSED_AIRPORT_LINES].upsert(malformed),
-    )
+    quarantine = warehouse[catalog.REFUSED_AIRPORT_LINES]
+    warehouse[catalog.ODS_AIRPORT].replace_vetted(stamped(parsed, loaded_at), quarantine)
 
 
 def rebuild_dimension(warehouse: Warehouse, loaded_at: datetime) -> None:

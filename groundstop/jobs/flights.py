@@ -11,7 +11,7 @@ from groundstop.functions.clock import Interval, timestamp
 from groundstop.jobs.airports import stored_airports
 from groundstop.operators.keys import differing, latest_per_key, side_by_side
 from groundstop.operators.tuning import broadcast_if_small
-from groundstop.operators.vetting import accepted, refused
+from groundstop.operators.vetting import refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.flights import staged_rows, staging_warnings, unkeyed_rows
 from groundstop.plans.stamps import handed_on, stamped
@@ -161,8 +161,4 @@ def restate_month(
 
 def _replace_raw_flights(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime) -> None:
     parsed = stamped(parse_flights(lines), loaded_at)
-    together(
-        warehouse.spark,
-        lambda: warehouse[catalog.ODS_FLIGHTS].replace(accepted(parsed)),
-        lambda: warehouse[catalog.REFUSED_FLIGHT_LINES].upsert(refused(parsed)),
-    )
+    warehouse[catalog.ODS_FLIGHTS].replace_vetted(parsed, warehouse[catalog.REFUSED_FLIGHT_LINES])

@@ -36,7 +36,7 @@ def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
     merged = upsert(present, entries, table.spec.key, HISTORY_ORDER)
     fences = (
         stored.read(later)
-        .groupBy("airport_rk", table.period())
+        .groupBy("airport_rk", table.period)
         .agg(F.min("valid_from_dttm").alias("valid_from_dttm"))
         .select(*table.spec.key, F.lit(True).alias("_fence"))
     )
@@ -80,5 +80,5 @@ def _reaching_into(entries: DataFrame, stored: DataFrame, table: Table) -> DataF
         F.min(start).alias("first_entry"), F.max(start).alias("last_entry")
     )
     reaches = (end > F.col("first_entry")) | (end == timestamp(OPEN_END))
-    outlasting = stored.where(table.grain.period(end) != table.period())
+    outlasting = stored.where(table.grain.period(end) != table.period)
     return outlasting.join(spans, "airport_rk").where((start < F.col("last_entry")) & reaches)

@@ -40,7 +40,7 @@ def refresh_base_incrementally(
     mart = warehouse[catalog.DM_CANCELLED_BASE]
     since_refresh = F.col("processed_dttm") >= timestamp(mart.covered_until())
     fresh = warehouse[catalog.DDS_CANCELLED].read().where(since_refresh)
-    periods, newest = fresh.agg(F.collect_set(mart.period()), F.max("processed_dttm")).first()
+    periods, newest = fresh.agg(F.collect_set(mart.period), F.max("processed_dttm")).first()
 
     key, columns = mart.spec.key, mart.spec.columns
     candidates = cancelled_base(fresh, stored_airports(warehouse), reasons)

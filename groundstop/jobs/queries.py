@@ -57,7 +57,7 @@ def load_airports_to_dds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport dimension rebuilt from the raw list: one row per ICAO code."""
     warehouse = trial_warehouse(spark, data_dir, ODS_AIRPORT)
     airports.rebuild_dimension(warehouse, utc_now())
-    return warehouse[DDS_AIRPORT].read().drop("processed_dttm")
+    return warehouse[DDS_AIRPORT].read().drop("is_usable", "processed_dttm")
 
 
 def load_flights_to_ods(
@@ -189,7 +189,7 @@ def load_weather_to_stg(
     """A partly filled weather staging table after one run upserts and stamps all raw readings."""
     warehouse = trial_warehouse(spark, data_dir, ODS_WEATHER, STG_WEATHER, loads=already_staged)
     weather.stage_weather(warehouse, end)
-    return warehouse[STG_WEATHER].read()
+    return warehouse[STG_WEATHER].read().drop("loaded_dttm")
 
 
 def load_weather_to_dds(

@@ -12,6 +12,7 @@ from groundstop.plans.dataset import Dataset
 from groundstop.plans.facts import CANCELLED, COMPLETED
 from groundstop.plans.flights import staged_rows
 from groundstop.plans.stamps import stamped
+from groundstop.plans.weather import staged_readings
 from groundstop.session import together
 from groundstop.sources.tables import table_path
 from groundstop.storage import catalog
@@ -26,6 +27,7 @@ _RAW_TABLES = {
     catalog.ODS_FLIGHTS: "raw_flights",
     catalog.ODS_WEATHER: "raw_weather",
 }
+_ALREADY_KEYED = (catalog.DDS_AIRPORT, catalog.DDS_WEATHER)
 
 
 def trial_warehouse(
@@ -48,13 +50,15 @@ def trial_warehouse(
         catalog.DDS_COMPLETED: lambda: COMPLETED.rows(data.placed_flights),
         catalog.DDS_CANCELLED: lambda: CANCELLED.rows(data.placed_flights),
         catalog.REFUSED_STAGED_FLIGHTS: lambda: refused(data.placed_flights),
-        catalog.STG_WEATHER: lambda: stamped(data.readings, staged_at),
+        catalog.STG_WEATHER: lambda: staged_readings(data.raw_weather, staged_at),
         catalog.DDS_WEATHER: lambda: stamped(data.history(), staged_at + RUN_LENGTH),
     }
 
     def fill(spec: TableSpec) -> None:
         if spec in _RAW_TABLES:
             warehouse[spec].adopt(table_path(data_dir, _RAW_TABLES[spec]))
+        elif spec in _ALREADY_KEYED:
+            warehouse[spec].replace_periods((), contents[spec]())
         else:
             warehouse[spec].upsert(contents[spec]())
 

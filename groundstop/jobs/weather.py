@@ -68,9 +68,9 @@ def stage_weather(warehouse: Warehouse, end: datetime) -> None:
     Unchanged readings are stamped too, so the history load that follows sees each station's
     whole delivery.
     """
-    readings = weather.current_readings(warehouse[catalog.ODS_WEATHER].read())
+    readings = weather.staged_readings(warehouse[catalog.ODS_WEATHER].read(), end)
     table = warehouse[catalog.STG_WEATHER]
-    table.check_key(table.upsert(stamped(readings, end)))
+    table.check_key(table.upsert(readings))
 
 
 def load_history(warehouse: Warehouse, interval: Interval) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.clock import timestamp
 from groundstop.functions.flights import REASONS, UNKNOWN_REASON
 from groundstop.models.features import PRIOR_ROWS, Scored, smoothed_share, weather_features
+from groundstop.operators.tuning import broadcast_if_small
 from groundstop.storage.scratch import materialize
 
 # Trouble across an airport points to weather, and a carrier that often cancels to itself.
@@ -34,7 +35,9 @@ def infer_reasons(observed: DataFrame, train_before: datetime) -> Scored:
     )
     cancellations = flights.where("cancelled")
     for name, group in _CIRCUMSTANCES.items():
-        cancellations = cancellations.join(_rate_among_others(flights, group, name), group)
+        # Spark does not split the hot partitions of a join whose other side is a fresh aggregate.
+        rates = materialize(_rate_among_others(flights, group, name))
+        cancellations = cancellations.join(broadcast_if_small(rates), group)
 
     reasons = F.lit(list(REASONS.values()))
     is_stated = F.col("reason") != UNKNOWN_REASON

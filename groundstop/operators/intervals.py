@@ -12,10 +12,12 @@ from groundstop.operators.ordered import with_neighbours
 RING_SLOTS = 4096
 
 
-def with_interval_end(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+def with_interval_end(
+    rows: DataFrame, key: Sequence[str], start: str, end: str, slice_minutes: int = HOUR
+) -> DataFrame:
     """Add the column ``end``: the key's next ``start``, or null on its last row."""
-    hour = slot_number(F.col(start), HOUR)
-    return with_neighbours(rows, key, [start], hour, following={end: F.col(start)})
+    slices = slot_number(F.col(start), slice_minutes)
+    return with_neighbours(rows, key, [start], slices, following={end: F.col(start)})
 
 
 def join_covering(

@@ -11,6 +11,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows come from. Unlike the estimate, no join inflates it."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(n).computeStats().sizeInBytes()) for n in range(scans.size()))
+
+
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
     """Mark a join side for broadcast if it is known to be small.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.functions.values import any_of, is_filled, is_true
@@ -43,7 +43,15 @@ def listed_airports(raw: DataFrame) -> DataFrame:
 
 
 def airport_dimension(raw: DataFrame) -> DataFrame:
-    """The listed airports under the dimension's column names, keyed by ``airport_rk``."""
+    """The listed airports under the dimension's column names, keyed by ``airport_rk``.
+
+    An airport ``is_usable`` if it has an IATA code and a valid zone. Of several such with one IATA
+    code, only that with the least ICAO code is.
+    """
+    qualifies = is_filled("iata_code") & is_known_zone(raw.sparkSession, F.col("time_zone"))
+    # Airports that do not qualify, such as the many without a code, each stand alone.
+    rivals = Window.partitionBy("iata_code", F.when(~qualifies, F.col("icao_code")))
+    is_usable = qualifies & (F.row_number().over(rivals.orderBy("icao_code")) == 1)
     return listed_airports(raw).select(
         F.col("icao_code").alias("airport_rk"),
         "icao_code",
@@ -57,17 +65,16 @@ def airport_dimension(raw: DataFrame) -> DataFrame:
         F.col("city_name").alias("city_nm"),
         "city_code",
         "time_zone",
+        is_usable.alias("is_usable"),
     )
 
 
 def usable_airports(dimension: DataFrame) -> DataFrame:
-    """The airports with an IATA code and a valid zone; of those sharing a code, the least ICAO.
+    """The airports that flights and readings can be placed at.
 
     Both codes are unique in the result, so a join to it never multiplies rows or fails on a zone.
     """
-    has_zone = is_known_zone(dimension.sparkSession, F.col("time_zone"))
-    candidates = dimension.where(is_filled("iata_code") & has_zone)
-    return first_per_key(candidates, ["iata_code"], ["icao_code"])
+    return dimension.where("is_usable")
 
 
 def join_airport(

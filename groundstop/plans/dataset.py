@@ -85,10 +85,15 @@ class Dataset:
         """The usable airports' current readings, each lasting until the next."""
         return weather.reading_spans(self.readings, self.airports)
 
+    @cached_property
+    def spans_in_force(self) -> DataFrame:
+        """Those reading spans that a flight can meet."""
+        return weather.spans_in_force(self._reading_versions, self.airports)
+
     @cached_property
     def observed_departures(self) -> DataFrame:
         """The departures that have weather in force, with that reading."""
-        return weather.with_weather_in_force(self.departures, self.reading_spans, "inner")
+        return weather.with_weather_in_force(self.departures, self.spans_in_force, "inner")
 
     @cached_property
     def placed_flights(self) -> DataFrame:
@@ -100,12 +105,16 @@ class Dataset:
 
     def history(self, shift: Shift | None = None) -> DataFrame:
         """The weather history of all readings, by default on the same times as the facts."""
-        return weather.weather_history(self.raw_weather, self.airports, shift or self.shift)
+        return weather.weather_history(self._reading_versions, self.airports, shift or self.shift)
 
     def fact(self, fact: Fact) -> DataFrame:
         """A flight fact as the five-minute loads leave it."""
         return latest_per_key(fact.rows(self.placed_flights), fact.table.key, fact.table.version)
 
+    @property
+    def _reading_versions(self) -> DataFrame:
+        return self.raw_weather
+
     def _all_loads(self, name: str) -> DataFrame:
         rows = read_raw(self.spark, self.data_dir, name)
         return rows if self.loads is None else rows.where(self.loads.holds())
@@ -138,12 +147,13 @@ class StoredDataset(Dataset):
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self._warehouse[catalog.STG_WEATHER].read()
+        staged = self._warehouse[catalog.STG_WEATHER].read()
+        return staged.drop("processed_dttm").withColumnRenamed("loaded_dttm", "processed_dttm")
 
     def history(self, shift: Shift | None = None) -> DataFrame:
         if shift in (None, self.shift):
             return self._warehouse[catalog.DDS_WEATHER].read()
-        return weather.weather_history(self.readings, self.airports, shift)
+        return super().history(shift)
 
     def fact(self, fact: Fact) -> DataFrame:
         return self._warehouse[fact.table].read()
@@ -152,6 +162,10 @@ class StoredDataset(Dataset):
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.data_dir)
 
+    @property
+    def _reading_versions(self) -> DataFrame:
+        return self.readings
+
     def _all_loads(self, name: str) -> DataFrame:
         raise WarehouseError(f"a warehouse keeps no earlier loads; this needs the table {name}")
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import as_text, just_before, minute_number, timestamp
+from groundstop.functions.clock import DAY, HOUR, as_text, just_before, minute_number, timestamp
 from groundstop.functions.values import finite, or_zero
 from groundstop.functions.weather import has_precipitation
 from groundstop.functions.zones import Shift, near_clock_change
@@ -19,6 +19,7 @@ from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER
 # The end of an airport's last history row.
 OPEN_END = datetime(5999, 1, 1)
 VALIDITY = ("valid_from_dttm", "valid_to_dttm")
+SPAN = ("reading_time", "next_reading_time")
 
 # A clock change can shift two readings onto one time. The later reading wins, in its latest load.
 HISTORY_ORDER = ("local_time", "processed_dttm")
@@ -37,6 +38,12 @@ def current_readings(raw: DataFrame) -> DataFrame:
     return clean_readings(latest_per_key(raw, READING_KEY, ["processed_dttm"]))
 
 
+def staged_readings(raw: DataFrame, end: datetime) -> DataFrame:
+    """The readings as staging takes them: cleaned, and stamped with their run interval's end."""
+    stamps = {"loaded_dttm": F.col("processed_dttm"), "processed_dttm": timestamp(end)}
+    return clean_readings(raw).withColumns(stamps)
+
+
 def at_airports(readings: DataFrame, airports: DataFrame, how: str = "inner") -> DataFrame:
     """The readings of usable airports, with the airport's ``iata_code`` and ``time_zone``."""
     columns = {name: name for name in ("icao_code", "iata_code", "time_zone")}
@@ -116,7 +123,7 @@ def with_history_row(facts: DataFrame, history: DataFrame, at: str) -> DataFrame
     return join_covering(facts, intervals, ["origin_airport_dk"], at, VALIDITY)
 
 
-def reading_spans(readings: DataFrame, airports: DataFrame) -> DataFrame:
+def reading_spans(readings: DataFrame, airports: DataFrame, slice_minutes: int = HOUR) -> DataFrame:
     """Each usable airport's current readings, from ``reading_time`` to ``next_reading_time``.
 
     The times are local and unshifted, and the last reading has no end.
@@ -124,7 +131,19 @@ def reading_spans(readings: DataFrame, airports: DataFrame) -> DataFrame:
     located = at_airports(readings, airports).select(
         "iata_code", F.col("local_time").alias("reading_time"), *READING_VALUES
     )
-    return with_interval_end(located, ["iata_code"], "reading_time", "next_reading_time")
+    return with_interval_end(located, ["iata_code"], *SPAN, slice_minutes)
+
+
+def spans_in_force(reports: DataFrame, airports: DataFrame) -> DataFrame:
+    """``reading_spans`` of just those readings that a flight can meet, from all their versions.
+
+    Flights are due on whole minutes, so only the last reading up to each minute mark matters.
+    Picking it also picks its latest load, and starts before the shuffle. However often a station
+    reports, at most 1440 rows a day go on.
+    """
+    by_minute = reports.withColumn("_minute", minute_number(just_before(F.col("local_time"))))
+    kept = latest_per_key(by_minute, ["icao_code", "_minute"], HISTORY_ORDER)
+    return reading_spans(clean_readings(kept), airports, slice_minutes=DAY)
 
 
 def with_weather_in_force(
@@ -135,13 +154,12 @@ def with_weather_in_force(
     at: str = "sched_local",
 ) -> DataFrame:
     """Flights with the last reading at or before their local time, however old it is."""
-    bounds = ("reading_time", "next_reading_time")
     intervals = (
-        spans.where(_holds_whole_minute(*bounds))
+        spans.where(_holds_whole_minute(*SPAN))
         .withColumnRenamed("iata_code", airport)
         .withColumn("has_precip", has_precipitation())
     )
-    return join_covering(flights, intervals, [airport], at, bounds, how).drop("next_reading_time")
+    return join_covering(flights, intervals, [airport], at, SPAN, how).drop("next_reading_time")
 
 
 def with_weather_at_ends(utc_departures: DataFrame, spans: DataFrame, is_bad: Column) -> DataFrame:

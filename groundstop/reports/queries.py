@@ -119,13 +119,13 @@ def weather_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def departures_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight, flown or cancelled, with the weather in force when it was due to leave."""
     data = open_dataset(spark, data_dir)
-    return flight_context.weather_at_departure(data.departures, data.reading_spans)
+    return flight_context.weather_at_departure(data.departures, data.spans_in_force)
 
 
 def cancellation_weather_both_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather cancellation checked against the conditions at its origin and destination."""
     data = open_dataset(spark, data_dir)
-    return flight_context.weather_at_both_ends(data.utc_departures, data.reading_spans)
+    return flight_context.weather_at_both_ends(data.utc_departures, data.spans_in_force)
 
 
 def weather_before_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,13 @@ STG_FLIGHT_BATCHES = TableSpec(
     version=FLIGHT_VERSION,
     dated_by="processed_dttm",
 )
-STG_WEATHER = TableSpec("stg.weather", RAW_WEATHER, key=READING_KEY, dated_by="local_time")
+STG_WEATHER = TableSpec(
+    "stg.weather",
+    RAW_WEATHER | {"loaded_dttm": TIMESTAMP},
+    key=READING_KEY,
+    version=("processed_dttm", "loaded_dttm"),
+    dated_by="local_time",
+)
 
 DDS_AIRPORT = TableSpec(
     "dds.airport",
@@ -87,6 +93,7 @@ DDS_AIRPORT = TableSpec(
         "city_nm": TEXT,
         "city_code": TEXT,
         "time_zone": TEXT,
+        "is_usable": BOOLEAN,
         **STAMP,
     },
     key=("airport_rk",),
@@ -139,6 +146,7 @@ DDS_WEATHER = TableSpec(
     key=("airport_rk", "valid_from_dttm"),
     version=("processed_dttm",),
     dated_by="valid_from_dttm",
+    costly_batches=True,
 )
 
 AIRPORT_NAMES: Columns = {"airport_nm": TEXT, "city_nm": TEXT, "region_nm": TEXT}
@@ -188,6 +196,7 @@ def _refused_lines(name: str) -> TableSpec:
         FILE_LINES | _PROBLEM | STAMP,
         key=("processed_dttm", *FILE_KEY, "line_no"),
         dated_by="processed_dttm",
+        costly_batches=True,
     )
 
 
@@ -201,6 +210,7 @@ REFUSED_RAW_FLIGHTS = TableSpec(
     key=FLIGHT_VERSION,
     dated_by="loaded_dttm",
     key_may_be_null=True,
+    costly_batches=True,
 )
 REFUSED_STAGED_FLIGHTS = TableSpec(
     "quarantine.staged_flights",
@@ -208,6 +218,7 @@ REFUSED_STAGED_FLIGHTS = TableSpec(
     key=FLIGHT_KEY,
     version=FLIGHT_VERSION,
     dated_by=scheduled_time,
+    costly_batches=True,
 )
 REFUSED_READINGS = TableSpec(
     "quarantine.readings",
@@ -215,6 +226,7 @@ REFUSED_READINGS = TableSpec(
     key=READING_KEY,
     version=("processed_dttm",),
     dated_by="local_time",
+    costly_batches=True,
 )
 
 FLIGHT_WARNINGS = TableSpec(
@@ -222,6 +234,7 @@ FLIGHT_WARNINGS = TableSpec(
     STAMP | pick(FLIGHT_FIELDS, *FLIGHT_KEY) | {"row_cnt": LONG, "out_of_range_cnt": LONG},
     key=("processed_dttm", *FLIGHT_KEY),
     dated_by="processed_dttm",
+    costly_batches=True,
 )
 FLIGHT_FILE_VERDICTS = TableSpec(
     "audit.flight_files",

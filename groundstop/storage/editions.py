@@ -14,6 +14,9 @@ from groundstop.storage.location import Location
 
 Parts = dict[str, list[str]]
 
+# Five-minute loads publish 100,000 editions a year. Shelving them keeps every listing short.
+EDITIONS_PER_SHELF = 1000
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -32,8 +35,10 @@ class Editions:
 
     def current(self) -> Edition:
         """The latest edition; an empty one if nothing was published yet."""
-        file = self.home.find_last("editions/*.json")
-        return Edition(**json.loads(file.read_text())) if file else Edition()
+        for shelf in reversed(self.home.find("editions/*")):
+            if file := self.home.find_last(f"{shelf}/*.json"):
+                return Edition(**json.loads(file.read_text()))
+        return Edition()
 
     def new_folder(self) -> str:
         """The name of a folder that no write has used."""
@@ -46,7 +51,8 @@ class Editions:
     def publish(self, changed: Edition) -> None:
         """Make a changed copy of the current edition the next one."""
         edition = replace(changed, number=changed.number + 1)
-        target = self.home / f"editions/{edition.number:012}.json"
+        shelf = edition.number // EDITIONS_PER_SHELF
+        target = self.home / f"editions/{shelf:09}/{edition.number:012}.json"
         try:
             target.create_text(json.dumps(asdict(edition)))
         except FileExistsError as error:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from groundstop.errors import KeyViolation, WriteConflict
 from groundstop.functions.values import any_null
 from groundstop.operators.keys import key_faults, split_by_keys, upsert
-from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, estimated_bytes
+from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, scanned_bytes
 from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
 from groundstop.storage.location import Location
 from groundstop.storage.periods import Grain
+from groundstop.storage.scratch import materialize
 
-# Up to this size, rewriting the touched periods is cheaper than finding out what a batch replaces.
+# A task may write into this many periods. Beyond it files get small, so rows are regrouped first.
+FEW_PERIODS = 8
+
+# Up to this size, doing all the work is cheaper than a pass that finds out which can be spared.
 SMALL_TABLE_BYTES = 32 * 2**20
 
 # The keys of a batch are broadcast, as 8-byte hashes, if it has no more rows than this.
@@ -25,7 +30,7 @@ SMALL_BATCH_ROWS = BROADCAST_LIMIT_BYTES // 8
 # A period that has gathered this many appended folders is rewritten as one.
 MAX_FOLDERS = 32
 
-_WHOLE_TABLE = "all"
+_WHOLE_TABLE, _REFUSED = "all", "refused"
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +40,9 @@ class TableSpec:
     ``version`` decides between rows with one key, as in ``operators.keys.upsert``. ``dated_by``
     gives the time by which the table is partitioned, as a column name or an expression. It must
     follow from the key alone, so that a correction never moves a row to another period.
+
+    ``costly_batches`` says that a batch takes much more work to compute than to store, like the
+    few refusals sifted from a large load. An upsert then computes it only once.
     """
 
     name: str
@@ -43,6 +51,7 @@ class TableSpec:
     version: tuple[str, ...] = ()
     dated_by: str | Callable[[], Column] | None = None
     key_may_be_null: bool = False
+    costly_batches: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,7 +73,8 @@ class Snapshot:
         wanted = self.periods if periods is None else self.periods.intersection(periods)
         paths = [path for period in sorted(wanted) for path in self.paths[period]]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            no_rows = self.spark.range(0).limit(0)
+            return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return self.spark.read.schema(schema).parquet(*paths)
 
 
@@ -93,6 +103,7 @@ class Table:
         stored, first, last = self.snapshot(), *map(self.grain.period_at, (start, end))
         return stored.read({period for period in stored.periods if first <= period <= last})
 
+    @cached_property
     def period(self) -> Column:
         """The period to which a row belongs."""
         dated_by = self.spec.dated_by
@@ -111,10 +122,32 @@ class Table:
         self._check_key(self._snapshot(parts).read())
         self._editions.publish(replace(base, parts=parts))
 
+    def replace_vetted(self, vetted: DataFrame, quarantine: "Table") -> None:
+        """Replace a keyless table with the rows that have no ``problem``; quarantine the others.
+
+        One pass writes both kinds, so every delivered line is read and parsed once.
+        """
+        base, columns = self._editions.current(), self.spec.columns | quarantine.spec.columns
+        is_refused = F.isnotnull("problem")
+        evidence = columns.keys() - self.spec.columns.keys()
+        routing = {name: F.when(is_refused, F.col(name)) for name in evidence}
+        routing["period"] = F.when(is_refused, _REFUSED).otherwise(self.period)
+        parts = self._write(vetted.to(struct_of(columns)).withColumns(routing))
+        if _REFUSED in parts:
+            refusals = self._snapshot({_REFUSED: parts.pop(_REFUSED)})
+            quarantine.upsert(replace(refusals, columns=columns).read())
+        self._editions.publish(replace(base, parts=parts))
+
     def replace_periods(self, periods: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the content of some periods."""
         self._publish(self._editions.current(), self._clustered(rows), replaced=periods)
 
+    def rebuild_periods(self, periods: Collection[str], versions: DataFrame) -> None:
+        """Make the latest of the ``versions`` of each key the content of some periods."""
+        nothing, is_narrow = self._snapshot({}).read(), len(periods) <= FEW_PERIODS
+        latest = self._merged(nothing, self._conformed(versions), is_narrow)
+        self._publish(self._editions.current(), latest, replaced=periods)
+
     def upsert(self, batch: DataFrame) -> set[str]:
         """Insert the batch, replacing stored rows with its keys. Returns the periods touched.
 
@@ -125,13 +158,16 @@ class Table:
         base, batch = self._editions.current(), self._conformed(batch)
         stored = self._snapshot(base.parts)
         if not stored.periods:
-            return self._publish(base, self._merged(stored.read(), batch))
+            return self._publish(base, self._merged(stored.read(), batch, self._is_narrow(batch)))
+        if self.spec.costly_batches and scanned_bytes(batch) > SMALL_TABLE_BYTES:
+            batch = materialize(batch.hint("rebalance"))
+
         row_counts = self._row_counts(batch)
         if not (touched := set(row_counts)):
             return touched
-        present = stored.read(touched)
-        if estimated_bytes(present) <= SMALL_TABLE_BYTES:
-            return self._publish(base, self._merged(present, batch, touched), replaced=touched)
+        present, is_narrow = stored.read(touched), len(touched) <= FEW_PERIODS
+        if scanned_bytes(present) <= SMALL_TABLE_BYTES:
+            return self._publish(base, self._merged(present, batch, is_narrow), replaced=touched)
 
         is_small = sum(row_counts.values()) <= SMALL_BATCH_ROWS
         met, _ = split_by_keys(present, batch, self.spec.key, broadcast=is_small)
@@ -139,9 +175,9 @@ class Table:
         replaced = self.periods_of(met) | crowded
         if is_small:
             met, others = split_by_keys(stored.read(replaced), batch, self.spec.key, broadcast=True)
-            output = self._merged(met, batch, touched).unionByName(self._with_period(others))
+            output = self._merged(met, batch, is_narrow).unionByName(self._with_period(others))
         else:
-            output = self._merged(stored.read(replaced), batch, touched)
+            output = self._merged(stored.read(replaced), batch, is_narrow)
         return self._publish(base, output, replaced, appended=touched - replaced)
 
     def delete(self, keys: DataFrame) -> None:
@@ -181,13 +217,13 @@ class Table:
         return Snapshot(self._spark, self.spec.columns, paths)
 
     def _row_counts(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self.period()).count().collect())
+        return dict(rows.groupBy(self.period).count().collect())
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.columns).to(struct_of(self.spec.columns))
+        return rows.to(struct_of(self.spec.columns))
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
-        period = self.period()
+        period = self.period
         if self.spec.key and not self.spec.key_may_be_null:
             refusal = F.raise_error(f"a row for {self.spec.name} has a null in its key")
             period = F.when(any_null(self.spec.key), refusal).otherwise(period)
@@ -198,12 +234,16 @@ class Table:
         output = self._with_period(self._conformed(rows))
         return output if self.spec.dated_by is None else output.hint("rebalance", "period")
 
-    def _merged(
-        self, stored: DataFrame, batch: DataFrame, touched: Collection[str] | None = None
-    ) -> DataFrame:
+    def _is_narrow(self, batch: DataFrame) -> bool:
+        """Whether a first batch, whose periods are not known yet, can go without regrouping."""
+        if scanned_bytes(batch) <= SMALL_TABLE_BYTES:
+            return self.grain is Grain.MONTH
+        # Reading a large batch's dates is cheap beside the shuffle that it may save.
+        return not self.spec.costly_batches and len(self.periods_of(batch)) <= FEW_PERIODS
+
+    def _merged(self, stored: DataFrame, batch: DataFrame, is_narrow: bool) -> DataFrame:
+        """The upserted rows with their period. Within few periods, one shuffle is all it takes."""
         merged = upsert(stored, batch, self.spec.key, self.spec.version)
-        # The shuffle by key has sized the tasks, and within two periods each writes two files.
-        is_narrow = touched is not None and len(touched) <= 2
         return self._with_period(merged) if is_narrow else self._clustered(merged)
 
     def _write(self, output: DataFrame) -> Parts:

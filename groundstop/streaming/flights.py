@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
-from groundstop.operators.keys import latest_per_key
 from groundstop.operators.vetting import accepted, refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.flights import departures, staged_rows, unkeyed_rows, versions
@@ -90,8 +89,7 @@ def _rebuild_facts(warehouse: Warehouse, raw: DataFrame) -> None:
 
     def rebuild(fact: Fact) -> None:
         table = warehouse[fact.table]
-        rows = fact.rows(placed).where(table.period().isin(affected))
-        table.replace_periods(affected, latest_per_key(rows, fact.table.key, fact.table.version))
+        table.rebuild_periods(affected, fact.rows(placed).where(table.period.isin(affected)))
 
     together(warehouse.spark, *[partial(rebuild, fact) for fact in FACTS])
 

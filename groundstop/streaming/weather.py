@@ -76,7 +76,7 @@ def _redraw_board(warehouse: Warehouse, batch: DataFrame) -> None:
     if touched := readings.upsert(batch):
         precip_time = F.when(has_precipitation(), F.col("local_time"))
         marked = readings.read(touched).withColumn("last_precip_time", precip_time)
-        summaries.replace_periods(touched, _newest(marked, readings.period()))
+        summaries.replace_periods(touched, _newest(marked, readings.period))
         warehouse[stream_catalog.STATION_BOARD].replace(_newest(summaries.read()))
 
 

@@ -50,3 +50,8 @@ def test_flights_meet_their_weather_by_hour_and_not_by_airport_alone(spark, samp
     plan = physical_plan(Dataset(spark, sample_dir).observed_departures)
     (join_keys,) = re.findall(r"SortMergeJoin \[(.*?)\]", plan)
     assert "_point_place" in join_keys
+
+
+def test_readings_are_thinned_to_minutes_before_their_first_shuffle(spark, sample_dir):
+    plan = physical_plan(Dataset(spark, sample_dir).spans_in_force)
+    assert re.search(r"WindowGroupLimit .*_minute.*Partial", plan)

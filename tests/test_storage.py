@@ -1,6 +1,7 @@
 """Stored tables: what a write changes, what it leaves alone, and what readers see meanwhile."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from groundstop.errors import KeyViolation, WarehouseError, WriteConflict
 from groundstop.functions.zones import Shift
 from groundstop.schemas import FILE_LINES, INT, TEXT, TIMESTAMP
 from groundstop.session import together
+from groundstop.storage import editions as editions_module
 from groundstop.storage import table as table_module
 from groundstop.storage.editions import Editions
 from groundstop.storage.periods import Grain
@@ -41,6 +43,19 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(table_module, "SMALL_TABLE_BYTES", 0)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each write to any table, in order."""
+    plans, write = [], Table._write
+
+    def recording_write(self, output):
+        plans.append(physical_plan(output))
+        return write(self, output)
+
+    monkeypatch.setattr(Table, "_write", recording_write)
+    return plans
+
+
 def test_a_table_that_was_never_written_is_empty(table):
     assert table.read().columns == list(COLUMNS)
     assert table.read().isEmpty()
@@ -56,11 +71,18 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(table, rows):
 
 
 @pytest.mark.parametrize("grain", list(Grain))
-@pytest.mark.parametrize("sizes", [{}, {"SMALL_TABLE_BYTES": 0, "SMALL_BATCH_ROWS": 6}])
-def test_every_way_of_upserting_agrees(spark, tmp_path, rows, monkeypatch, grain, sizes):
+@pytest.mark.parametrize(
+    ("spec", "sizes"),
+    [
+        (SPEC, {}),
+        (SPEC, {"SMALL_TABLE_BYTES": 0, "SMALL_BATCH_ROWS": 6}),
+        (replace(SPEC, costly_batches=True), {"SMALL_TABLE_BYTES": 0, "FEW_PERIODS": 2}),
+    ],
+)
+def test_every_way_of_upserting_agrees(spark, tmp_path, rows, monkeypatch, grain, spec, sizes):
     for name, limit in sizes.items():
         monkeypatch.setattr(table_module, name, limit)
-    table, rng, expected = Warehouse(spark, str(tmp_path), grain)[SPEC], random.Random(3), {}
+    table, rng, expected = Warehouse(spark, str(tmp_path), grain)[spec], random.Random(3), {}
     times = [JANUARY, JANUARY + timedelta(days=1), MARCH, at("1800-01-01"), at("3000-01-01")]
     for size in (12, 2, 9, 0, 5, 1):
         batch = [(rng.choice("abc"), rng.choice(times), rng.randrange(99)) for _ in range(size)]
@@ -80,21 +102,37 @@ def test_new_keys_are_appended_until_a_period_is_crowded(table, rows, as_if_larg
     assert tuples(table.read(), "name") == [(name,) for name in "abcd"]
 
 
-def test_a_small_batch_does_not_shuffle_untouched_rows(table, rows, as_if_large, monkeypatch):
+def test_a_small_batch_does_not_shuffle_untouched_rows(table, rows, as_if_large, written_plans):
     table.upsert(rows(("a", JANUARY, 1), ("b", JANUARY, 1)))
-    plans, write = [], Table._write
-
-    def recording_write(self, output):
-        plans.append(physical_plan(output))
-        return write(self, output)
-
-    monkeypatch.setattr(Table, "_write", recording_write)
     table.upsert(rows(("a", JANUARY, 2)))
     assert tuples(table.read()) == [("a", JANUARY, 2), ("b", JANUARY, 1)]
-    (copy,) = [line for line in plans[0].splitlines() if "LeftAnti" in line]
+    (copy,) = [line for line in written_plans[-1].splitlines() if "LeftAnti" in line]
     assert "BroadcastHashJoin" in copy
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_an_upsert_into_few_periods_shuffles_once(
+    table, rows, written_plans, monkeypatch, is_large
+):
+    if is_large:
+        monkeypatch.setattr(table_module, "SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr(table_module, "SMALL_BATCH_ROWS", 0)
+    for version in (1, 2):
+        table.upsert(rows(*[("a", month, version) for month in (JANUARY, FEBRUARY, MARCH)]))
+        _, below_shuffle = written_plans[-1].split("Exchange")
+        assert "WindowGroupLimit" in below_shuffle
+
+
+def test_one_pass_parts_accepted_from_refused_rows(spark, warehouse):
+    vetted = COLUMNS | {"problem": TEXT}
+    table = warehouse[TableSpec("test.loaded", {"name": TEXT})]
+    quarantine = warehouse[replace(SPEC, name="test.refused", columns=vetted)]
+    for delivery in ([("a", JANUARY, 1, None), ("b", MARCH, 2, "bad")], [("c", MARCH, 3, None)]):
+        table.replace_vetted(frame(spark, delivery, vetted), quarantine)
+        assert tuples(table.read()) == [delivery[0][:1]]
+        assert tuples(quarantine.read()) == [("b", MARCH, 2, "bad")]
+
+
 def test_a_reader_keeps_its_edition_while_the_table_is_replaced(table, rows):
     table.replace(rows(("old", JANUARY, 1)))
     reader = table.read()
@@ -122,9 +160,12 @@ def test_the_second_of_two_rival_writers_fails(warehouse):
         editions.publish(base)
 
 
-def test_the_newest_of_many_editions_is_current(table):
+def test_the_newest_of_many_editions_is_current(warehouse, table, monkeypatch):
+    monkeypatch.setattr(editions_module, "EDITIONS_PER_SHELF", 5)
     for minute in range(12):
         table.mark_covered(JANUARY + timedelta(minutes=minute))
+    # A writer that stopped just after opening the next shelf.
+    (warehouse.root / "test/rows/editions/000000003").make_folder()
     assert table.covered_until() == JANUARY + timedelta(minutes=11)
 
 
