@@ -31,6 +31,8 @@ JOBS = {
     "flights": flights.files_to_facts,
     "weather": weather.files_to_history,
     "marts": marts.refresh_marts,
+    "stale-marts": marts.refresh_stale_periods,
+    "weather-mart-changes": marts.refresh_and_list_changes,
     "base-mart-changes": marts.refresh_base_incrementally,
     "dashboard": marts.refresh_dashboard,
     "airports-to-ods": airports.load_raw_airports,
@@ -47,11 +49,14 @@ JOBS = {
     "restate-month": flights.restate_month,
     "reconcile-facts": repairs.reconcile_facts,
     "recover-flights": repairs.recover_flights,
+    "recover-readings": repairs.recover_readings,
+    "rebuild-conformed": repairs.rebuild_conformed,
     "show": upkeep.read_table,
     "unused-folders": upkeep.unused_folders,
 }
 
 STREAMS = {
+    "warehouse": both_feeds.keep_warehouse,
     "flight-files": flight_streams.stage_arriving_files,
     "flight-staging": flight_streams.keep_staging,
     "flight-facts": flight_streams.keep_facts,
@@ -137,6 +142,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--warehouse", required=True, help="its folder; created if absent")
         for flag, kind in (("--grain", Grain), ("--shift", Shift)):
             command.add_argument(flag, type=kind, choices=list(kind), help="fixed at creation")
+    elif parameter.annotation is bool:
+        command.add_argument(f"--{parameter.name}", action="store_true")
     elif parameter.annotation in _READERS:
         by_clock = {"loaded_at": utc_now(), "until": run_start(utc_now())}
         default = by_clock.get(parameter.name, parameter.default)

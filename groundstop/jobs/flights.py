@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.errors import KeyViolation
 from groundstop.functions.clock import Interval, timestamp
 from groundstop.jobs.airports import stored_airports
-from groundstop.operators.keys import differing, latest_per_key, side_by_side
+from groundstop.operators.keys import differing, key_faults, latest_per_key, side_by_side
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
@@ -50,14 +51,17 @@ def load_whole_files(warehouse: Warehouse, landing: str, loaded_at: datetime) ->
     return verdicts
 
 
-def stage_flights(warehouse: Warehouse, interval: Interval) -> set[str]:
+def stage_flights(warehouse: Warehouse, interval: Interval, strict: bool = False) -> set[str]:
     """Upsert the raw flights loaded within the interval into ``stg.flights``.
 
     An interval of several runs is caught up in one pass, with the result of running them in
     turn. Null keys are quarantined; repeated keys and measures out of range are reported in
-    ``audit.flight_warnings``. Returns the staging periods that were touched.
+    ``audit.flight_warnings``. With ``strict``, a key that is null or repeats within a run raises
+    ``KeyViolation`` before anything is written. Returns the staging periods that were touched.
     """
     raw = warehouse[catalog.ODS_FLIGHTS].read().where(interval.holds())
+    if strict and (fault := key_faults(handed_on(raw), catalog.STG_FLIGHT_BATCHES.key).first()):
+        raise KeyViolation(f"a run holds a null or repeated flight key: {fault.asDict()}")
     staged = staged_rows(raw)
     touched, *_ = together(
         warehouse.spark,

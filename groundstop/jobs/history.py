@@ -1,5 +1,7 @@
 """Working new, late and corrected readings into a stored table of validity intervals."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from groundstop.plans.weather import (
     still_valid,
 )
 from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER
-from groundstop.storage.table import Table
+from groundstop.storage.periods import Grain
+from groundstop.storage.table import Snapshot, Table
 
 
 def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
@@ -45,6 +48,13 @@ def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
     return rewritten or table.snapshot().periods
 
 
+def valid_during(history: Snapshot, periods: Collection[str], grain: Grain) -> DataFrame:
+    """The history rows that are valid at some time from the first of the periods to the last."""
+    last = max(periods)
+    begun = history.read({period for period in history.periods if period <= last})
+    return still_valid(begun, grain.start_of(min(periods)))
+
+
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The new history's rows that the old one lacks (``insert``) or holds differently.
 

@@ -1,6 +1,12 @@
-"""Refreshing the marts from the conformed tables."""
+"""Refreshing the marts from the conformed tables.
 
-from collections.abc import Mapping, Sequence
+Every write to a table makes new folders, so their names show whether a period has changed. A mart
+notes what each of its periods was built from, and ``refresh_stale_periods`` skips all that still
+match without reading a row of them.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +14,28 @@ from pyspark.sql import functions as F
 from groundstop.functions.clock import timestamp
 from groundstop.functions.flights import REASONS
 from groundstop.jobs.airports import stored_airports
+from groundstop.jobs.history import valid_during
 from groundstop.operators.keys import differs, side_by_side
+from groundstop.plans.airports import usable_airports
 from groundstop.plans.dataset import Dataset, StoredDataset
 from groundstop.plans.marts import airport_dashboard, cancelled_base, cancelled_due_weather
 from groundstop.session import together
 from groundstop.storage import catalog
 from groundstop.storage.scratch import materialize
+from groundstop.storage.table import Snapshot, Table
 from groundstop.storage.warehouse import Warehouse
 
 
 def refresh_base(warehouse: Warehouse, reasons: Mapping[str, str] = REASONS) -> None:
     """Replace ``dm.cancelled_base``, and record the newest fact stamp that it covers."""
-    mart, fact = warehouse[catalog.DM_CANCELLED_BASE], warehouse[catalog.DDS_CANCELLED].read()
+    mart = warehouse[catalog.DM_CANCELLED_BASE]
+    fact = warehouse[catalog.DDS_CANCELLED].snapshot()
+    dimension = warehouse[catalog.DDS_AIRPORT].snapshot()
+    rows = cancelled_base(fact.read(), usable_airports(dimension.read()), reasons)
     _, (newest,) = together(
-        warehouse.spark,
-        lambda: mart.replace(cancelled_base(fact, stored_airports(warehouse), reasons)),
-        fact.agg(F.max("processed_dttm")).first,
+        warehouse.spark, lambda: mart.replace(rows), fact.read().agg(F.max("processed_dttm")).first
     )
+    mart.mark_built(_base_inputs(fact, dimension, reasons))
     if newest is not None:
         mart.mark_covered(newest)
 
@@ -35,7 +46,7 @@ def refresh_base_incrementally(
     """Apply the fact rows stamped since the last refresh to the base mart; return the changes.
 
     Rows that bear the very stamp last covered are looked at again, in case more came with it.
-    Deleted fact rows and renamed airports need a full ``refresh_base``.
+    Deleted fact rows and renamed airports need one of the other refreshes.
     """
     mart = warehouse[catalog.DM_CANCELLED_BASE]
     since_refresh = F.col("processed_dttm") >= timestamp(mart.covered_until())
@@ -63,10 +74,57 @@ def refresh_base_incrementally(
 def refresh_marts(warehouse: Warehouse, reasons: Mapping[str, str] = REASONS) -> None:
     """Replace the base mart and then the weather mart that builds on it."""
     refresh_base(warehouse, reasons)
-    rows = cancelled_due_weather(
-        warehouse[catalog.DM_CANCELLED_BASE].read(), warehouse[catalog.DDS_WEATHER].read()
+    mart = warehouse[catalog.DM_CANCELLED_DUE_WEATHER]
+    base = warehouse[catalog.DM_CANCELLED_BASE].snapshot()
+    history = warehouse[catalog.DDS_WEATHER].snapshot()
+    mart.replace(cancelled_due_weather(base.read(), history.read()))
+    mart.mark_built(_weather_inputs(base, history))
+
+
+def refresh_stale_periods(warehouse: Warehouse, reasons: Mapping[str, str] = REASONS) -> list[str]:
+    """Rebuild those periods of both marts whose inputs were written to since they were built.
+
+    The marts end up as ``refresh_marts`` would leave them, at a cost that follows the recent loads
+    rather than the size of the warehouse. Returns the periods of the weather mart that it rebuilt.
+    """
+    fact = warehouse[catalog.DDS_CANCELLED].snapshot()
+    dimension = warehouse[catalog.DDS_AIRPORT].snapshot()
+    history = warehouse[catalog.DDS_WEATHER].snapshot()
+
+    def base_rows(periods: set[str]) -> DataFrame:
+        return cancelled_base(fact.read(periods), usable_airports(dimension.read()), reasons)
+
+    base_mart = warehouse[catalog.DM_CANCELLED_BASE]
+    _rebuild_stale(base_mart, _base_inputs(fact, dimension, reasons), base_rows)
+    base = base_mart.snapshot()
+
+    def weather_rows(periods: set[str]) -> DataFrame:
+        conditions = valid_during(history, periods, warehouse.grain)
+        return cancelled_due_weather(base.read(periods), conditions)
+
+    weather_mart = warehouse[catalog.DM_CANCELLED_DUE_WEATHER]
+    return sorted(_rebuild_stale(weather_mart, _weather_inputs(base, history), weather_rows))
+
+
+def refresh_and_list_changes(warehouse: Warehouse) -> DataFrame:
+    """Refresh the marts' stale periods, and return what that changed in the weather mart.
+
+    A row is an ``insert``, an ``update`` or, with the values it last had, a ``delete``.
+    """
+    mart = warehouse[catalog.DM_CANCELLED_DUE_WEATHER]
+    before, key = mart.snapshot(), mart.spec.key
+    rebuilt = refresh_stale_periods(warehouse)
+    change_type = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(differs(name for name in mart.spec.columns if name not in key), "update")
+    )
+    return (
+        side_by_side(before.read(rebuilt), mart.read(rebuilt), key, "full")
+        .withColumns({"row": F.coalesce("new", "old"), "change_type": change_type})
+        .where("change_type IS NOT NULL")
+        .select(*key, "row.*", "change_type")
     )
-    warehouse[catalog.DM_CANCELLED_DUE_WEATHER].replace(rows)
 
 
 def refresh_dashboard(
@@ -79,3 +137,34 @@ def refresh_dashboard(
     data = source or StoredDataset(warehouse.spark, warehouse.root.path)
     rows = airport_dashboard(data.departures, data.readings, data.airports, focus)
     warehouse[catalog.DM_AIRPORT_DASHBOARD].replace(rows)
+
+
+def _rebuild_stale(
+    mart: Table, inputs: dict[str, str], rows_of: Callable[[set[str]], DataFrame]
+) -> set[str]:
+    built_from = mart.built_from()
+    changed = {period for period, state in inputs.items() if built_from.get(period) != state}
+    if stale := changed | (mart.snapshot().periods - inputs.keys()):
+        mart.replace_periods(stale, rows_of(stale))
+        mart.mark_built(inputs)
+    return stale
+
+
+def _base_inputs(fact: Snapshot, dimension: Snapshot, reasons: Mapping[str, str]) -> dict[str, str]:
+    shared = _digest(dimension.paths, sorted(reasons.items()))
+    return {period: _digest(shared, paths) for period, paths in fact.paths.items()}
+
+
+def _weather_inputs(base: Snapshot, history: Snapshot) -> dict[str, str]:
+    """A reading holds until the next, so a period depends on all of the history up to it."""
+    inputs, history_so_far = {}, ""
+    for period in sorted(base.periods | history.periods):
+        if period in history.paths:
+            history_so_far = _digest(history_so_far, history.paths[period])
+        if period in base.paths:
+            inputs[period] = _digest(history_so_far, base.paths[period])
+    return inputs
+
+
+def _digest(*values: object) -> str:
+    return sha256(repr(values).encode()).hexdigest()

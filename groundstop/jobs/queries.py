@@ -35,6 +35,7 @@ from groundstop.storage.catalog import (
     ODS_AIRPORT,
     ODS_FLIGHTS,
     ODS_WEATHER,
+    REFUSED_READINGS,
     REFUSED_STAGED_FLIGHTS,
     REFUSED_WEATHER_LINES,
     STG_FLIGHT_BATCHES,
@@ -228,6 +229,13 @@ def weather_files_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_listing(warehouse[DDS_WEATHER].read(), from_file.alias("from_file"))
 
 
+def late_station_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rows recovered from quarantine once a new airport list names their station."""
+    warehouse = trial_warehouse(spark, data_dir, DDS_WEATHER, REFUSED_READINGS)
+    airports.file_to_dimension(warehouse, data_dir, utc_now())
+    return repairs.recover_readings(warehouse)
+
+
 def refresh_cancelled_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base mart: every cancelled flight with its reason and its origin's names."""
     warehouse = trial_warehouse(spark, data_dir, DDS_AIRPORT, DDS_CANCELLED)
@@ -254,6 +262,19 @@ def cancelled_mart_incremental_refresh(
     return marts.refresh_base_incrementally(warehouse)
 
 
+def weather_mart_incremental_refresh(
+    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2025, 3, 15)
+) -> DataFrame:
+    """The weather cancellations whose conditions change with the readings loaded since the mart."""
+    every_load = Dataset(spark, data_dir)
+    earlier, later = Interval(end=built_at), Interval(start=built_at)
+    warehouse = trial_warehouse(spark, data_dir, DDS_AIRPORT, DDS_WEATHER, loads=earlier)
+    warehouse[DDS_CANCELLED].upsert(CANCELLED.rows(every_load.placed_flights))
+    marts.refresh_stale_periods(warehouse)
+    weather.repair_history(warehouse, every_load.raw_weather.where(later.holds()), utc_now())
+    return marts.refresh_and_list_changes(warehouse)
+
+
 def focus_airport_dashboard(
     spark: SparkSession, data_dir: str, focus: Sequence[str] = ("QHB", "QNF", "QMV", "QDL")
 ) -> DataFrame:

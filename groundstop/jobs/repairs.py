@@ -1,4 +1,4 @@
-"""Putting right what plain upserts leave behind in the facts."""
+"""Putting right what plain upserts leave behind, and what a new airport list makes outdated."""
 
 from datetime import datetime
 from functools import partial, reduce
@@ -6,8 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.errors import WarehouseError
+from groundstop.functions.clock import Interval
 from groundstop.jobs.airports import file_to_dimension, stored_airports
+from groundstop.jobs.history import merge_into_history
 from groundstop.operators.keys import differs, side_by_side
+from groundstop.operators.vetting import refused
+from groundstop.plans import weather
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.stamps import stamped
 from groundstop.schemas import FLIGHT_KEY, FLIGHT_VERSION
@@ -21,7 +26,7 @@ def reconcile_facts(warehouse: Warehouse) -> DataFrame:
     """Delete and return the fact rows that no staged flight of that status supports any more.
 
     A row whose own report is still the current one stays, even if its airport has since left the
-    list or changed its zone.
+    list or changed its zone; ``rebuild_conformed`` applies such changes.
     """
     staged = warehouse[catalog.STG_FLIGHTS].read()
     placed = place_flights(staged, stored_airports(warehouse), warehouse.shift)
@@ -55,7 +60,7 @@ def recover_flights(warehouse: Warehouse, landing: str, loaded_at: datetime) ->
     """
     file_to_dimension(warehouse, landing, loaded_at)
     quarantine, staging = warehouse[catalog.REFUSED_STAGED_FLIGHTS], warehouse[catalog.STG_FLIGHTS]
-    waiting = stamped(quarantine.read().where("problem = 'no_airport'"), loaded_at)
+    waiting = stamped(quarantine.read().where("problem = 'no_airport'"), _stamp(loaded_at))
     placed = place_flights(waiting, stored_airports(warehouse), warehouse.shift)
     released = materialize(placed.where("problem IS NULL"))
 
@@ -78,3 +83,59 @@ def recover_flights(warehouse: Warehouse, landing: str, loaded_at: datetime) ->
         "time_zone",
         "event_dttm",
     )
+
+
+def recover_readings(warehouse: Warehouse) -> DataFrame:
+    """Move the readings of stations that have become usable from quarantine into the history.
+
+    Those that a clock change displaces stay in quarantine, for that reason. Returns the history
+    rows of the others.
+    """
+    quarantine, history = warehouse[catalog.REFUSED_READINGS], warehouse[catalog.DDS_WEATHER]
+    airports = stored_airports(warehouse)
+    waiting = quarantine.read().where("problem = 'no_airport'").drop("problem")
+    released = weather.at_airports(waiting, airports, "left_semi")
+
+    # The entries keep their stamps, so that none replaces a version that was loaded since.
+    entries = materialize(weather.history_entries(released, airports, warehouse.shift))
+    rewritten = merge_into_history(history, entries)
+    displaced = weather.readings_lost_to_clock_change(released, airports, warehouse.shift)
+    quarantine.upsert(displaced)
+    settled = quarantine.read().where("problem = 'no_airport'")
+    quarantine.delete(weather.at_airports(settled, airports, "left_semi"))
+
+    version = [*history.spec.key, *weather.HISTORY_ORDER]
+    return weather.history_listing(history.read(rewritten).join(entries, version, "left_semi"))
+
+
+def rebuild_conformed(warehouse: Warehouse, loaded_at: datetime) -> None:
+    """Rebuild both facts and the history from staging, under the present airport list.
+
+    Stored times depend on the airport's zone and are part of the keys, so a corrected zone moves
+    every row of that airport. Rows of airports that are no longer usable go to quarantine.
+    """
+    feeds = {
+        catalog.STG_FLIGHTS: [fact.table for fact in FACTS],
+        catalog.STG_WEATHER: [catalog.DDS_WEATHER],
+    }
+    for staging, conformed in feeds.items():
+        is_filled = any(warehouse[spec].snapshot().periods for spec in conformed)
+        if is_filled and not warehouse[staging].snapshot().periods:
+            raise WarehouseError(f"{staging.name} is empty, so a rebuild would lose stored rows")
+
+    airports, shift, stamp = stored_airports(warehouse), warehouse.shift, _stamp(loaded_at)
+    placed = place_flights(stamped(warehouse[catalog.STG_FLIGHTS].read(), stamp), airports, shift)
+    readings = stamped(warehouse[catalog.STG_WEATHER].read(), stamp)
+    contents = {
+        **{fact.table: fact.latest(placed) for fact in FACTS},
+        catalog.REFUSED_STAGED_FLIGHTS: refused(placed),
+        catalog.DDS_WEATHER: weather.weather_history(readings, airports, shift),
+        catalog.REFUSED_READINGS: weather.refused_readings(readings, airports, shift),
+    }
+    steps = [partial(warehouse[spec].replace, rows) for spec, rows in contents.items()]
+    together(warehouse.spark, *steps)
+
+
+def _stamp(loaded_at: datetime) -> datetime:
+    """The stamp that a load begun at this time would give its conformed rows."""
+    return Interval.around(loaded_at).following().end

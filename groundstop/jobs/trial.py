@@ -12,7 +12,7 @@ from groundstop.plans.dataset import Dataset
 from groundstop.plans.facts import CANCELLED, COMPLETED
 from groundstop.plans.flights import staged_rows
 from groundstop.plans.stamps import stamped
-from groundstop.plans.weather import staged_readings
+from groundstop.plans.weather import refused_readings, staged_readings
 from groundstop.session import together
 from groundstop.sources.tables import table_path
 from groundstop.storage import catalog
@@ -51,6 +51,9 @@ def trial_warehouse(
         catalog.DDS_CANCELLED: lambda: CANCELLED.rows(data.placed_flights),
         catalog.REFUSED_STAGED_FLIGHTS: lambda: refused(data.placed_flights),
         catalog.STG_WEATHER: lambda: staged_readings(data.raw_weather, staged_at),
+        catalog.REFUSED_READINGS: lambda: refused_readings(
+            stamped(data.readings, staged_at + RUN_LENGTH), data.airports, data.shift
+        ),
         catalog.DDS_WEATHER: lambda: stamped(data.history(), staged_at + RUN_LENGTH),
     }
 

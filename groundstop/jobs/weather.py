@@ -163,6 +163,5 @@ def _staged_batch(warehouse: Warehouse, interval: Interval) -> DataFrame:
 
 
 def _quarantine_readings(warehouse: Warehouse, readings: DataFrame, airports: DataFrame) -> None:
-    unplaced = weather.readings_without_airport(readings, airports)
-    displaced = weather.readings_lost_to_clock_change(readings, airports, warehouse.shift)
-    warehouse[catalog.REFUSED_READINGS].upsert(unplaced.unionByName(displaced))
+    left_out = weather.refused_readings(readings, airports, warehouse.shift)
+    warehouse[catalog.REFUSED_READINGS].upsert(left_out)

@@ -1,6 +1,7 @@
 """Parting vetted rows, whose ``problem`` column is null unless a load must refuse them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def accepted(vetted: DataFrame) -> DataFrame:
@@ -11,3 +12,8 @@ def accepted(vetted: DataFrame) -> DataFrame:
 def refused(vetted: DataFrame) -> DataFrame:
     """The rows with a problem."""
     return vetted.where("problem IS NOT NULL")
+
+
+def without_accepted_text(vetted: DataFrame) -> DataFrame:
+    """Parsed lines at half the size: only a refused one still needs its ``line_text``."""
+    return vetted.withColumn("line_text", F.when(F.isnotnull("problem"), F.col("line_text")))

@@ -109,7 +109,7 @@ class Dataset:
 
     def fact(self, fact: Fact) -> DataFrame:
         """A flight fact as the five-minute loads leave it."""
-        return latest_per_key(fact.rows(self.placed_flights), fact.table.key, fact.table.version)
+        return fact.latest(self.placed_flights)
 
     @property
     def _reading_versions(self) -> DataFrame:

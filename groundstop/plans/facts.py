@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from groundstop.functions.flights import cause_sum, delay_reasons, scheduled_time
 from groundstop.functions.zones import Shift
+from groundstop.operators.keys import latest_per_key
 from groundstop.operators.tuning import with_computed_once
 from groundstop.plans.airports import join_airport
 from groundstop.schemas import FLIGHT_LINEAGE
@@ -37,6 +38,10 @@ class Fact:
         }
         return own.withColumns(derived).select(*self.table.columns)
 
+    def latest(self, placed: DataFrame) -> DataFrame:
+        """The fact that ``place_flights`` makes up: the latest of its rows per key."""
+        return latest_per_key(self.rows(placed), self.table.key, self.table.version)
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         """This fact's rows under the names that both facts share: ``fact`` and ``event_dttm``."""
         renamed = rows.withColumnRenamed(self.time_column, "event_dttm")

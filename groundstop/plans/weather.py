@@ -103,6 +103,12 @@ def readings_lost_to_clock_change(
     )
 
 
+def refused_readings(readings: DataFrame, airports: DataFrame, shift: Shift) -> DataFrame:
+    """The current readings that miss the history, for ``no_airport`` or a ``clock_change``."""
+    displaced = readings_lost_to_clock_change(readings, airports, shift)
+    return readings_without_airport(readings, airports).unionByName(displaced)
+
+
 def history_listing(history: DataFrame, *extra: Column | str) -> DataFrame:
     """History rows for export. The end is text, as pandas cannot hold the open end's year."""
     end = as_text(F.col("valid_to_dttm")).alias("valid_to_dttm")

@@ -25,6 +25,7 @@ class Edition:
     number: int = 0
     parts: Parts = field(default_factory=dict)
     covered_until: str | None = None
+    built_from: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

@@ -208,6 +208,14 @@ class Table:
         """Record progress durably, for the next run to start from."""
         self._editions.publish(replace(self._editions.current(), covered_until=until.isoformat()))
 
+    def built_from(self) -> dict[str, str]:
+        """Per period, the state of its inputs, as last recorded by ``mark_built``."""
+        return self._editions.current().built_from
+
+    def mark_built(self, inputs: dict[str, str]) -> None:
+        """Record what each period was built from, for the next refresh to compare with."""
+        self._editions.publish(replace(self._editions.current(), built_from=inputs))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current edition no longer needs."""
         return self._editions.unused_folders()

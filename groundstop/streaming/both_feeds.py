@@ -10,35 +10,45 @@ from pyspark.sql.streaming import StreamingQuery
 from groundstop.functions.clock import DAY, interval_end, minutes, timestamp
 from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
-from groundstop.jobs.history import merge_into_history
+from groundstop.jobs.history import merge_into_history, valid_during
+from groundstop.jobs.marts import refresh_stale_periods
 from groundstop.plans.flights import departures, versions
-from groundstop.plans.weather import (
-    OPEN_END,
-    at_airports,
-    clean_readings,
-    still_valid,
-    with_weather_in_force,
-)
+from groundstop.plans.weather import OPEN_END, at_airports, clean_readings, with_weather_in_force
 from groundstop.schemas import RAW_FLIGHTS, RAW_WEATHER, READING_VALUES
 from groundstop.session import together
+from groundstop.sources.flight_files import monthly_file_names
+from groundstop.sources.landing import number_lines
+from groundstop.sources.weather_files import station_file_names
 from groundstop.storage import stream_catalog
 from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming.run import start, watch_rows
+from groundstop.streaming.flights import lines_to_facts
+from groundstop.streaming.run import start, watch_lines, watch_rows
+from groundstop.streaming.weather import lines_to_history
 
 # A row loaded more than this many days after its event counts as late.
 LATE_DAYS = 45
 
 
+def keep_warehouse(
+    warehouse: Warehouse, flight_folder: str, weather_folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Carry each arriving flight and station file through staging, facts and history to the marts.
+
+    This one stream takes the place of all five-minute loads. The airports must be loaded first.
+    """
+    flights = watch_lines(warehouse.spark, flight_folder, monthly_file_names())
+    readings = watch_lines(warehouse.spark, weather_folder, station_file_names())
+    return start(warehouse, "warehouse", _by_feed(flights, readings), _carry_to_marts, every)
+
+
 def keep_weather_matches(
     warehouse: Warehouse, flight_inbox: str, weather_inbox: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each weather cancellation matched with its reading, whichever side arrives late."""
     flights = watch_rows(warehouse.spark, flight_inbox, stream_catalog.RAW_STATUS)
     readings = watch_rows(warehouse.spark, weather_inbox, RAW_WEATHER)
-    rows = flights.withColumn("feed", F.lit("flights")).unionByName(
-        readings.withColumn("feed", F.lit("weather")), allowMissingColumns=True
-    )
+    rows = _by_feed(flights, readings)
     return start(warehouse, "cancellations_with_weather", rows, _revise_matches, every)
 
 
@@ -71,6 +81,22 @@ def keep_load_monitor(
     return start(warehouse, "load_monitor", totals, _store_totals, every)
 
 
+def _by_feed(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    return flights.withColumn("feed", F.lit("flights")).unionByName(
+        weather.withColumn("feed", F.lit("weather")), allowMissingColumns=True
+    )
+
+
+def _carry_to_marts(warehouse: Warehouse, scanned: DataFrame) -> None:
+    lines = number_lines(scanned)
+    together(
+        warehouse.spark,
+        lambda: lines_to_facts(warehouse, lines.where("feed = 'flights'")),
+        lambda: lines_to_history(warehouse, lines.where("feed = 'weather'")),
+    )
+    refresh_stale_periods(warehouse)
+
+
 def _store_totals(warehouse: Warehouse, changed: DataFrame) -> None:
     # Each evaluation of a stateful batch would load and update the state again.
     warehouse[stream_catalog.LOAD_MONITOR].upsert(materialize(changed))
@@ -95,8 +121,7 @@ def _revise_matches(warehouse: Warehouse, batch: DataFrame) -> None:
     if not revised:
         return
 
-    begun = {period for period in history.snapshot().periods if period <= max(revised)}
-    spans = still_valid(history.read(begun), warehouse.grain.start_of(min(revised))).select(
+    spans = valid_during(history.snapshot(), revised, warehouse.grain).select(
         F.col("airport_rk").alias("iata_code"),
         F.col("valid_from_dttm").alias("reading_time"),
         F.nullif("valid_to_dttm", timestamp(OPEN_END)).alias("next_reading_time"),

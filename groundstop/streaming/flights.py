@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
-from groundstop.operators.vetting import accepted, refused
+from groundstop.operators.vetting import accepted, refused, without_accepted_text
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.flights import departures, staged_rows, unkeyed_rows, versions
 from groundstop.plans.stamps import handed_on
@@ -20,8 +20,9 @@ from groundstop.sources.landing import number_lines
 from groundstop.storage import catalog, stream_catalog
 from groundstop.storage.periods import Grain
 from groundstop.storage.scratch import materialize
+from groundstop.storage.table import TableSpec
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming.run import start, watch_lines, watch_rows
+from groundstop.streaming.run import Step, start, watch_lines, watch_rows
 
 
 def keep_staging(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -50,29 +51,46 @@ def keep_daily_counts(warehouse: Warehouse, inbox: str, every: str | None = None
     return start(warehouse, "daily_cancellations", rows, _recount_days, every)
 
 
+def lines_to_facts(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Carry a batch of numbered flight file lines through staging into both facts."""
+    _load_lines(warehouse, lines, partial(_rebuild_facts, kept_in=catalog.STG_FLIGHTS))
+
+
 def _stage_rows(warehouse: Warehouse, raw: DataFrame) -> None:
     together(
         warehouse.spark,
-        lambda: warehouse[catalog.STG_FLIGHTS].upsert(staged_rows(raw)),
+        lambda: _upsert_staging(warehouse, raw),
         lambda: warehouse[catalog.REFUSED_RAW_FLIGHTS].upsert(unkeyed_rows(raw)),
     )
 
 
 def _stage_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
-    parsed = materialize(parse_flights(number_lines(scanned)))
+    _load_lines(warehouse, number_lines(scanned), _upsert_staging)
+
+
+def _upsert_staging(warehouse: Warehouse, raw: DataFrame) -> None:
+    warehouse[catalog.STG_FLIGHTS].upsert(staged_rows(raw))
+
+
+def _load_lines(warehouse: Warehouse, lines: DataFrame, apply: Step) -> None:
+    """Parse the lines once, apply a step to their reports, and quarantine what it cannot take."""
+    parsed = materialize(without_accepted_text(parse_flights(lines)))
     together(
         warehouse.spark,
-        lambda: _stage_rows(warehouse, accepted(parsed)),
+        lambda: apply(warehouse, accepted(parsed)),
+        lambda: warehouse[catalog.REFUSED_RAW_FLIGHTS].upsert(unkeyed_rows(accepted(parsed))),
         lambda: warehouse[catalog.REFUSED_FLIGHT_LINES].upsert(refused(parsed)),
     )
 
 
-def _rebuild_facts(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Rebuild the fact periods that the batch can affect from the current flights.
+def _rebuild_facts(
+    warehouse: Warehouse, raw: DataFrame, kept_in: TableSpec = stream_catalog.FACT_FLIGHTS
+) -> None:
+    """Update a table of current flights, and rebuild the fact periods that the batch can affect.
 
-    Upserting would not do: a correction may free a fact key for a flight it had displaced.
+    Upserting the facts would not do: a correction may free a key for a flight it had displaced.
     """
-    flights, airports = warehouse[stream_catalog.FACT_FLIGHTS], stored_airports(warehouse)
+    flights, airports = warehouse[kept_in], stored_airports(warehouse)
     staged = staged_rows(raw)
     unplaced = refused(place_flights(handed_on(staged), airports, warehouse.shift))
     affected, *_ = together(

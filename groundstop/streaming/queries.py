@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundstop.functions.clock import utc_now
+from groundstop.jobs.airports import file_to_dimension
 from groundstop.jobs.trial import trial_warehouse
 from groundstop.plans.facts import both_facts
 from groundstop.plans.weather import history_listing
@@ -22,6 +24,7 @@ from groundstop.storage.catalog import (
     DDS_CANCELLED,
     DDS_COMPLETED,
     DDS_WEATHER,
+    DM_CANCELLED_DUE_WEATHER,
     STG_FLIGHTS,
 )
 from groundstop.storage.warehouse import Warehouse
@@ -123,6 +126,19 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[stream_catalog.LOAD_MONITOR].read()
 
 
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather mart of a warehouse that one stream keeps current as the files arrive."""
+    warehouse = Warehouse.temporary(spark)
+    _, *files = together(
+        spark,
+        lambda: file_to_dimension(warehouse, data_dir, utc_now()),
+        lambda: Recording.of_files(read_lines(spark, data_dir, FLIGHTS)),
+        lambda: Recording.of_files(read_lines(spark, data_dir, WEATHER)),
+    )
+    replay(partial(both_feeds.keep_warehouse, warehouse), *files)
+    return warehouse[DM_CANCELLED_DUE_WEATHER].read()
+
+
 def _flight_feed(spark: SparkSession, data_dir: str, columns: Columns) -> Recording:
     return Recording.of_rows(read_raw(spark, data_dir, "raw_flights").select(*columns), ["row_id"])
 

@@ -13,6 +13,9 @@ from groundstop.sources.landing import scan_text
 from groundstop.storage.scratch import scratch_scope
 from groundstop.storage.warehouse import Warehouse
 
+# What a stream does with each batch. It must be safe to do twice.
+Step = Callable[[Warehouse, DataFrame], None]
+
 
 def watch_rows(spark: SparkSession, inbox: str, columns: Columns) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``inbox``."""
@@ -31,11 +34,7 @@ def watch_lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
 
 
 def start(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    apply: Callable[[Warehouse, DataFrame], None],
-    every: str | None,
+    warehouse: Warehouse, name: str, rows: DataFrame, apply: Step, every: str | None
 ) -> StreamingQuery:
     """Apply each batch of ``rows`` to the warehouse, resuming from the checkpoint ``name``.
 

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from groundstop.functions.weather import has_precipitation
 from groundstop.jobs.airports import stored_airports
 from groundstop.jobs.history import merge_into_history
-from groundstop.operators.vetting import accepted, refused
+from groundstop.operators.vetting import accepted, refused, without_accepted_text
+from groundstop.plans.stamps import handed_on
 from groundstop.plans.weather import clean_readings, history_entries, readings_without_airport
 from groundstop.schemas import RAW_WEATHER, READING_KEY
 from groundstop.session import together
@@ -41,6 +42,17 @@ def keep_station_board(
     return start(warehouse, "station_conditions", readings, _redraw_board, every)
 
 
+def lines_to_history(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Carry a batch of numbered station file lines into staging and the history."""
+    readings = _winning_readings(warehouse, lines)
+    staged = handed_on(readings.withColumn("loaded_dttm", F.col("processed_dttm")))
+    together(
+        warehouse.spark,
+        lambda: warehouse[catalog.STG_WEATHER].upsert(staged),
+        lambda: _extend_history(warehouse, readings),
+    )
+
+
 def _extend_history(warehouse: Warehouse, readings: DataFrame) -> None:
     airports = stored_airports(warehouse)
     entries = history_entries(readings, airports, warehouse.shift)
@@ -53,8 +65,12 @@ def _extend_history(warehouse: Warehouse, readings: DataFrame) -> None:
 
 
 def _load_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
+    _extend_history(warehouse, _winning_readings(warehouse, number_lines(scanned)))
+
+
+def _winning_readings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """An earlier delivery may arrive after a later one, so each reading's line stays on record."""
-    parsed = materialize(parse_readings(number_lines(scanned)))
+    parsed = materialize(without_accepted_text(parse_readings(lines)))
     delivered = warehouse[stream_catalog.DELIVERED_READINGS]
     touched, _ = together(
         warehouse.spark,
@@ -63,7 +79,7 @@ def _load_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
     )
     line = [*READING_KEY, *delivered.spec.version]
     winners = accepted(parsed).join(delivered.read(touched), line, "left_semi")
-    _extend_history(warehouse, materialize(winners.select(*RAW_WEATHER)))
+    return materialize(winners.select(*RAW_WEATHER))
 
 
 def _redraw_board(warehouse: Warehouse, batch: DataFrame) -> None:

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from groundstop.errors import MissingDelivery
+from groundstop.errors import KeyViolation, MissingDelivery
 from groundstop.functions.clock import Interval
 from groundstop.jobs import airports, catch_up, flights, repairs
 from groundstop.schemas import RAW_FLIGHTS
@@ -86,6 +86,19 @@ def test_staging_takes_one_interval_and_accounts_for_the_rest(warehouse):
     assert tuples(warnings, NUMBER, "row_cnt", "out_of_range_cnt") == [("1", 2, 1)]
 
 
+@pytest.mark.parametrize("second", [flight(1), flight(2, carrier_code=None)])
+def test_strict_staging_writes_nothing_if_a_key_is_null_or_repeated(warehouse, second):
+    put_raw(warehouse, load("2025-05-01T10:00", flight(1), second))
+    with pytest.raises(KeyViolation, match="flight key"):
+        flights.stage_flights(warehouse, ALL_RUNS, strict=True)
+    assert not warehouse[catalog.STG_FLIGHTS].snapshot().periods
+
+
+def test_strict_staging_lets_a_later_run_correct_a_flight(warehouse):
+    put_raw(warehouse, RAW_ROWS)
+    assert flights.stage_flights(warehouse, ALL_RUNS, strict=True) == {"2025-04"}
+
+
 def test_the_facts_hold_shifted_times_and_quarantine_what_they_cannot_place(with_airports):
     causes = {"carrier_delay_min": 10.0, "weather_delay_min": 4.5, "nas_delay_min": 0.0}
     causes |= {"security_delay_min": 0.0, "late_aircraft_delay_min": 1.0}

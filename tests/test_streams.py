@@ -1,6 +1,7 @@
 """Streams under late rows, corrections, restarts and batches that fail half-way."""
 
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -184,3 +185,22 @@ def test_the_monitor_adds_to_an_interval_after_a_restart(warehouse, reports, rea
     monitor = warehouse[stream_catalog.LOAD_MONITOR].read()
     figures = tuples(monitor, "feed", "row_cnt", "untimed_cnt", "late_cnt")
     assert figures == [("flights", 2, 1, 0), ("weather", 1, 0, 1)]
+
+
+def test_one_stream_carries_files_to_the_marts_and_leaves_no_scratch(with_airports, tmp_path):
+    folders = [deliver(tmp_path / feed, {"notes.txt": []}) for feed in ("flights", "weather")]
+    shared = Path(with_airports.spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
+
+    def mart_after(files):
+        deliver(tmp_path, files)
+        both_feeds.keep_warehouse(with_airports, *folders).awaitTermination()
+        return tuples(with_airports[catalog.DM_CANCELLED_DUE_WEATHER].read(), NUMBER, "w_speed")
+
+    storm = weather_file(reading("2025-04-10T09:00", 17.0))
+    assert mart_after({f"flights/1/{APRIL}": flight_file(cancellation(1))}) == [("1", None)]
+    assert mart_after({"weather/1/JAAA_weather.csv": storm}) == [("1", 17.0)]
+    assert mart_after({f"flights/2/{APRIL}": flight_file(flight(1))}) == []
+    for spec in (catalog.STG_FLIGHTS, catalog.STG_WEATHER, catalog.DDS_COMPLETED):
+        assert with_airports[spec].read().count() == 1
+    assert set(shared.iterdir()) == scratch_before

@@ -7,7 +7,7 @@ import pytest
 from groundstop import cli
 from groundstop.errors import MissingDelivery
 from groundstop.functions.zones import Shift
-from groundstop.jobs import airports, flights, full_run, marts
+from groundstop.jobs import airports, flights, full_run, marts, repairs
 from groundstop.jobs.trial import trial_warehouse
 from groundstop.registry import QUERIES
 from groundstop.storage import catalog
@@ -118,6 +118,20 @@ def test_an_empty_airport_file_does_not_empty_the_dimension(with_airports, landi
     assert with_airports[catalog.DDS_AIRPORT].read().count() == 2
 
 
+def test_a_rebuild_moves_rows_to_a_corrected_zone_and_quarantines_the_unlisted(warehouse, landing):
+    full_run.build_warehouse(warehouse, deliver(landing, FILES), NOW)
+    rezoned = made_up.airport_file(made_up.ANCHORAGE | {"time_zone": "Asia/Tokyo"})
+    airports.file_to_dimension(warehouse, deliver(landing, {"airports.csv": rezoned}), NOW)
+    repairs.rebuild_conformed(warehouse, NOW)
+    marts.refresh_stale_periods(warehouse)
+    assert weather_mart(warehouse) == [
+        ("1", at("2025-04-10T17:59"), "North Field", 2.0, False),
+        ("2", at("2025-04-10T18:00"), "North Field", 17.0, True),
+    ]
+    refused = tuples(warehouse[catalog.REFUSED_STAGED_FLIGHTS].read(), NUMBER, "problem")
+    assert refused == [("4", "no_airport")]
+
+
 def test_the_base_mart_follows_the_fact_incrementally(with_airports, landing):
     def load(delivery, *reports):
         deliver(landing, {f"flights/{delivery}/{APRIL}": flight_file(*reports)})

@@ -6,17 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from groundstop.errors import KeyViolation, MissingDelivery
+from groundstop.errors import KeyViolation, MissingDelivery, WarehouseError
 from groundstop.functions.clock import Interval
-from groundstop.jobs import weather
-from groundstop.jobs.airports import stored_airports
+from groundstop.jobs import repairs, weather
+from groundstop.jobs.airports import file_to_dimension, stored_airports
 from groundstop.jobs.history import check_one_open_row, merge_into_history
 from groundstop.plans.weather import OPEN_END, history_entries, weather_history
 from groundstop.schemas import RAW_WEATHER
 from groundstop.storage import catalog
 from groundstop.storage.periods import Grain
 from groundstop.storage.warehouse import Warehouse
-from tests.made_up import deliver, reading, weather_file
+from tests.made_up import ANCHORAGE, airport_file, deliver, reading, weather_file
 from tests.support import at, frame, tuples
 
 NOW = at("2025-05-01T08:02")
@@ -79,6 +79,33 @@ def test_readings_that_miss_the_history_are_quarantined(with_airports):
         ]
 
 
+def test_a_newly_listed_station_gets_its_readings_back_from_quarantine(with_airports, landing):
+    folded = [reading(f"2024-11-03T{hour:02}:30", hour, "JNEW") for hour in (9, 10)]
+    others = [reading(NOON, 1, "JNEW"), reading(NOON, 3, "JNOT")]
+    stage(with_airports, RUN.start, *folded, *others)
+    weather.update_history(with_airports, RUN)
+    listed = airport_file(ANCHORAGE | {"icao_code": "JNEW"})
+    file_to_dimension(with_airports, deliver(landing, {"airports.csv": listed}), NOW)
+    # A correction reaches the history before the recovery, which must not undo it.
+    stage(with_airports, RUN.end, reading(NOON, 2, "JNEW"))
+    weather.update_history(with_airports, RUN.following())
+
+    assert tuples(repairs.recover_readings(with_airports), "w_speed") == [(10.0,)]
+    assert intervals(with_airports) == [
+        (at("2024-11-03T01:30"), at("2025-03-31T04:00"), 10.0),
+        (at("2025-03-31T04:00"), OPEN_END, 2.0),
+    ]
+    refused = tuples(with_airports[catalog.REFUSED_READINGS].read(), "w_speed", "problem")
+    assert refused == [(3.0, "no_airport"), (9.0, "clock_change")]
+    assert repairs.recover_readings(with_airports).isEmpty()
+
+
+def test_a_history_that_staging_does_not_back_is_not_rebuilt(spark, with_airports):
+    weather.repair_history(with_airports, frame(spark, [reading(NOON)], RAW_WEATHER), NOW)
+    with pytest.raises(WarehouseError, match="stg.weather is empty"):
+        repairs.rebuild_conformed(with_airports, NOW)
+
+
 def test_a_plain_load_leaves_the_earlier_open_row_open(with_airports):
     for run, time in ((RUN, NOON), (RUN.following(), LATER)):
         stage(with_airports, run.start, reading(time))
