@@ -53,7 +53,7 @@ def minute_number(moment: Column) -> Column:
     return whole_minutes(timestamp(datetime.min), moment)
 
 
-def slot_number(moment: Column, length_min: int) -> Column:
+def slot_number(moment: Column, length_min: Column | int) -> Column:
     """The number of the clock-aligned slot of ``length_min`` minutes that holds ``moment``."""
     return F.floor(minute_number(moment) / length_min)
 

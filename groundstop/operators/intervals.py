@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import HOUR, just_before, slot_number
@@ -27,7 +27,7 @@ def join_covering(
     at: str,
     bounds: tuple[str, str],
     how: str = "left",
-    slot_minutes: int = HOUR,
+    slot_minutes: Column | int = HOUR,
 ) -> DataFrame:
     """Join each point to its key's intervals with ``start <= at < end``; a null end is open.
 
@@ -38,7 +38,8 @@ def join_covering(
 
     ``how`` is ``left`` or ``inner``, or ``right`` ahead of an aggregation per interval: an
     interval then also appears, without a point, for each of its slots that matched none.
-    Apart from the key, the two sides must not share a column name.
+    ``slot_minutes`` may be one of the key's columns. Apart from the key, the two sides must not
+    share a column name.
     """
     start, end = (F.col(name) for name in bounds)
     first = slot_number(start, slot_minutes)

@@ -87,6 +87,42 @@ def with_runs(
     )
 
 
+def with_running_total(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    slice_by: Column,
+    amount: Column,
+) -> DataFrame:
+    """Add the sum of a non-null ``amount`` up to each row and over the whole key.
+
+    The columns are ``running_total`` and ``key_total``.
+    """
+    whole_slice = Window.partitionBy("_slice", *key)
+    inside = whole_slice.orderBy(*order)
+    last_rows = _edge_window(key, order, F.col("_last"))
+
+    def over_slices(until: int) -> Column:
+        return F.sum("_so_far").over(last_rows.rowsBetween(Window.unboundedPreceding, until))
+
+    sums = F.struct(
+        F.coalesce(over_slices(-1), F.lit(0)).alias("before"),
+        over_slices(Window.unboundedFollowing).alias("total"),
+    )
+    return (
+        rows.withColumn("_slice", slice_by)
+        .withColumn("_so_far", F.sum(amount).over(inside))
+        .withColumn("_last", F.lead("_slice").over(inside).isNull())
+        .withColumn("_sums", F.when(F.col("_last"), sums))
+        .withColumn("_sums", F.first("_sums", ignorenulls=True).over(whole_slice))
+        .select(
+            *rows.columns,
+            (F.col("_sums.before") + F.col("_so_far")).alias("running_total"),
+            F.col("_sums.total").alias("key_total"),
+        )
+    )
+
+
 def _edge_window(key: Sequence[str], order: Sequence[Column | str], at_edge: Column) -> WindowSpec:
     """A window in which a key's edge rows meet, while its other rows stay in their slices."""
     return Window.partitionBy(*key, F.when(~at_edge, F.col("_slice"))).orderBy(*order)

@@ -1,10 +1,15 @@
-"""Exact order statistics from value counts, so no task sorts a group's raw rows."""
+"""Exact order statistics from value counts, so no task sorts a whole group."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.operators.ordered import with_running_total
+
+# Measured values can all be distinct, so even their counts are ranked in slices of 0.1% width.
+_SLICES_PER_LOG_UNIT = 1000
+
 
 def ranked_counts(rows: DataFrame, key: Sequence[str], value: str, *extra: Column) -> DataFrame:
     """One row per key and distinct ``value``, ready to be grouped by key with ``value_at``.
@@ -14,11 +19,11 @@ def ranked_counts(rows: DataFrame, key: Sequence[str], value: str, *extra: Colum
     aggregates come along, which saves a second pass for a report's other figures.
     """
     counts = rows.groupBy(*key, value).agg(F.count("*").alias("row_cnt"), *extra)
-    ascending = Window.partitionBy(*key).orderBy(value)
-    whole_key = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    present = F.sum(F.when(F.col(value).isNotNull(), F.col("row_cnt")))
-    return counts.withColumns(
-        {"last_position": present.over(ascending), "value_cnt": present.over(whole_key)}
+    magnitude = F.signum(value) * F.floor(F.log1p(F.abs(F.col(value) * 1.0)) * _SLICES_PER_LOG_UNIT)
+    slice_by = F.coalesce(magnitude, F.lit(float("-inf")))
+    present = F.when(F.isnotnull(value), F.col("row_cnt")).otherwise(0)
+    return with_running_total(counts, key, [value], slice_by, present).withColumnsRenamed(
+        {"running_total": "last_position", "key_total": "value_cnt"}
     )
 
 

@@ -48,7 +48,7 @@ def monthly_ranking(departures: DataFrame) -> DataFrame:
         .agg(
             F.sum("row_cnt").alias("departure_cnt"),
             (F.sum("cancelled_cnt") / F.sum("row_cnt")).alias("cancel_rate"),
-            (on_time_cnt / F.max("value_cnt")).alias("on_time_rate"),
+            F.try_divide(on_time_cnt, F.max("value_cnt")).alias("on_time_rate"),
             value_at("delay", 9, 10).alias("p90_arr_delay_min"),
         )
     )

@@ -14,7 +14,10 @@ from groundstop.operators.keys import first_per_key
 from groundstop.storage.scratch import materialize
 
 _JOURNEY = ["carrier_code", "origin_code", "dest_code", "dep_utc"]
-_SLOT_MINUTES = 12 * HOUR
+
+# A waiting journey is compared with all flights in its time slot. Frequent flights are looked up in
+# short slots and rare ones in long slots, so that no route has more than a few dozen in either.
+_SHORT_SLOT, _LONG_SLOT = 30, 12 * HOUR
 
 
 def best_reroutes(
@@ -62,6 +65,7 @@ def _timetable(flown: DataFrame, within_min: int) -> DataFrame:
     route = Window.partitionBy("carrier_code", "airport", "neighbour").orderBy(F.desc("leaves"))
     soonest_later = F.min("lands").over(route.rowsBetween(Window.unboundedPreceding, -1))
     too_early = just_before(F.col("lands") - minutes(within_min))
+    is_frequent = F.col("leaves") <= F.col("missed") + minutes(_SHORT_SLOT)
     return (
         flown.groupBy(
             "carrier_code",
@@ -73,6 +77,7 @@ def _timetable(flown: DataFrame, within_min: int) -> DataFrame:
         .withColumn("soonest_later", soonest_later)
         .where("soonest_later IS NULL OR lands < soonest_later")
         .withColumn("missed", F.greatest(F.lead("leaves").over(route), too_early))
+        .withColumn("slot_min", F.when(is_frequent, _SHORT_SLOT).otherwise(_LONG_SLOT))
         .drop("soonest_later")
     )
 
@@ -83,13 +88,15 @@ def _fly_on(
     """Take every unfinished journey one leg further; a last leg must go to the destination."""
     arrived = (F.col("airport") == F.col("dest_code")) & (F.col("leg_cnt") > 0)
     ready = F.when(~arrived, just_before(F.col("landed") + minutes(connection_min)))
-    waiting, key = stops.withColumn("ready", ready), ["carrier_code", "airport"]
+    slot_min = F.explode(F.lit([_SHORT_SLOT, _LONG_SLOT]))
+    waiting = stops.withColumns({"ready": ready, "slot_min": slot_min})
+    key, boarding = ["carrier_code", "airport", "slot_min"], ("missed", "leaves")
     if is_last:
         waiting, key = waiting.withColumn("neighbour", F.col("dest_code")), [*key, "neighbour"]
 
     in_time = F.col("lands") <= F.col("dep_utc") + minutes(within_min)
     reached = (
-        join_covering(waiting, timetable, key, "ready", ("missed", "leaves"), "left", _SLOT_MINUTES)
+        join_covering(waiting, timetable, key, "ready", boarding, "left", F.col("slot_min"))
         .where(arrived | in_time)
         .select(
             *_JOURNEY,

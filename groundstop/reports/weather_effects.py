@@ -59,9 +59,10 @@ def profile_by_outcome(observed: DataFrame) -> DataFrame:
         F.min("temperature").alias("min_temperature"),
         F.count_if("has_precip").alias("precip_cnt"),
     )
+    wind_sum = F.sum(F.col("w_speed") * F.col("row_cnt"))
     return by_wind.groupBy(*key).agg(
         F.sum("row_cnt").alias("flight_cnt"),
-        (F.sum(F.col("w_speed") * F.col("row_cnt")) / F.max("value_cnt")).alias("avg_w_speed"),
+        F.try_divide(wind_sum, F.max("value_cnt")).alias("avg_w_speed"),
         median("w_speed").alias("median_w_speed"),
         F.max("top_gust").alias("top_gust"),
         F.try_divide(F.sum("temperature_sum"), F.sum("temperature_cnt")).alias("avg_temperature"),

@@ -2,7 +2,7 @@
 
 import random
 from datetime import timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from statistics import median, median_low
 
 import pytest
@@ -12,7 +12,7 @@ from groundstop.functions.clock import HOUR, slot_number
 from groundstop.operators import keys, quantiles, trailing, tuning
 from groundstop.operators.components import connected_components
 from groundstop.operators.intervals import RING_SLOTS, join_covering, with_interval_end
-from groundstop.operators.ordered import with_neighbours, with_runs
+from groundstop.operators.ordered import with_neighbours, with_running_total, with_runs
 from groundstop.schemas import INT, TEXT, TIMESTAMP
 from tests.support import at, frame, in_order, physical_plan, tuples
 
@@ -122,6 +122,17 @@ def test_runs_reach_back_to_their_head_across_slices(spark, events, slice_min):
     assert tuples(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("slice_min", [1, HOUR, 10**6])
+def test_running_totals_carry_on_across_slices(spark, events, slice_min):
+    slices, amount = slot_number(F.col("time"), slice_min), F.coalesce("value", F.lit(0))
+    found = with_running_total(frame(spark, events, EVENTS), ["key"], ["time"], slices, amount)
+    expected = []
+    for rows in series(events):
+        totals = list(accumulate(value or 0 for *_, value in rows))
+        expected += [(*row, total, totals[-1]) for row, total in zip(rows, totals, strict=True)]
+    assert tuples(found) == in_order(expected)
+
+
 def test_each_interval_ends_where_the_next_begins(spark, events):
     closed = with_interval_end(frame(spark, events, EVENTS), ["key"], "time", "until")
     expected = [
