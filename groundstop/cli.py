@@ -52,6 +52,7 @@ JOBS = {
     "recover-readings": repairs.recover_readings,
     "rebuild-conformed": repairs.rebuild_conformed,
     "show": upkeep.read_table,
+    "sql": upkeep.query_tables,
     "unused-folders": upkeep.unused_folders,
 }
 

@@ -1,4 +1,4 @@
-"""Looking at a warehouse: its tables by name, and the folders that it no longer needs."""
+"""Looking at a warehouse: its tables by name or in SQL, and the folders it no longer needs."""
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +22,15 @@ def read_table(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse[TABLES[table]].read()
 
 
+def query_tables(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run Spark SQL on the current tables, in which ``dds.weather`` is the view ``dds_weather``."""
+    for name, spec in TABLES.items():
+        # Opening a table lists its files, so those that the statement cannot mean are left closed.
+        if (view := name.replace(".", "_")) in statement.lower():
+            warehouse[spec].read().createOrReplaceTempView(view)
+    return warehouse.spark.sql(statement)
+
+
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """List the folders of replaced or abandoned output. Nothing is deleted.
 

@@ -47,8 +47,8 @@ def split_by_keys(
     Keys are compared by a 64-bit hash, so ``broadcast`` sends 8 bytes per batch row however long
     they are. A collision merely puts a harmless row into the first part.
     """
-    hashes = batch.select(F.xxhash64(*key).alias("_key_hash")).distinct()
-    hashes = F.broadcast(hashes) if broadcast else hashes
+    hashes = batch.select(F.xxhash64(*key).alias("_key_hash"))
+    hashes = F.broadcast(hashes) if broadcast else hashes.distinct()
     is_met = F.xxhash64(*key) == F.col("_key_hash")
     return stored.join(hashes, is_met, "left_semi"), stored.join(hashes, is_met, "left_anti")
 

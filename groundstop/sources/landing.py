@@ -30,8 +30,8 @@ from groundstop.storage.scratch import materialize
 
 ANY_NAME = ".*"
 
-_WHOLE_FILE = r"(?:/(\d+))?/([^/]+)\z"
-_FILE_PART = r"/delivery_id=(-?\d+)/file_name=([^/]+)/part-[^/]+\z"
+# Where the path of a file's part, and that of a whole file, names the delivery.
+_DELIVERY_IN_PATH = (r"/delivery_id=(-?\d+)/file_name=[^/]+/part-[^/]+\z", r"/(\d+)/[^/]+\z")
 
 
 class Feed(NamedTuple):
@@ -70,50 +70,56 @@ def require_lines(lines: DataFrame, description: str) -> None:
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str, names: str) -> DataFrame:
-    """Read or watch UTF-8 files as lines that know their file and split, but no number yet."""
+    """Read or watch UTF-8 files as lines that know their path and split, but no number yet.
+
+    Spark applies the filter on ``names`` to its list of files, so it opens none of the others.
+    """
     text = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
-    modified = F.unix_millis("_metadata.file_modification_time")
-    file_name = _path_group(2)
-    return text.where(matches(file_name, names)).select(
-        F.coalesce(_path_group(1).try_cast("long"), modified).alias("delivery_id"),
-        file_name.alias("file_name"),
+    line = F.col("value")
+    line_text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.where(matches(_file_name(F.col("_metadata.file_path")), names)).select(
         "_metadata.file_path",
         "_metadata.file_block_start",
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.unix_millis("_metadata.file_modification_time").alias("_modified"),
+        line_text.alias("line_text"),
     )
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the rows of ``scan_text`` their ``line_no``, without bringing a file into one task.
+    """Give the rows of ``scan_text`` their file and ``line_no``, without gathering any file.
 
     Each split counts its own lines, and only the counts are added up along the file. The scan is
     stored first, because a second scan might cut the files into other splits.
     """
-    split = ["file_path", "file_block_start"]
+    split, path = ["file_path", "file_block_start"], F.col("file_path")
     lines = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*FILE_KEY, *split).agg(
-        F.min("_serial").alias("first_serial"), F.count("*").alias("line_cnt")
+    named = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in _DELIVERY_IN_PATH]
+    splits = lines.groupBy(*split).agg(
+        F.coalesce(*named, F.max("_modified")).alias("delivery_id"),
+        _file_name(path).alias("file_name"),
+        F.min("_serial").alias("first_serial"),
+        F.count("*").alias("line_cnt"),
     )
     earlier = (
         Window.partitionBy(*FILE_KEY).orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     )
     shift = or_zero(F.sum("line_cnt").over(earlier)) + 1 - F.col("first_serial")
-    shifts = materialize(splits.select(*split, shift.alias("_shift")))
+    shifts = materialize(splits.select(*split, *FILE_KEY, shift.alias("_shift")))
     return (
         lines.join(broadcast_if_small(shifts), split)
         .withColumn("line_no", F.col("_serial") + F.col("_shift"))
-        .drop(*split, "_serial", "_shift")
+        .drop(*split, "_modified", "_serial", "_shift")
     )
 
 
-def _path_group(group: int) -> Column:
-    """The delivery (group 1) or the file name (group 2) that a line's path spells."""
-    of_part, of_file = (
-        _unescaped(F.regexp_extract("_metadata.file_path", pattern, group))
-        for pattern in (_FILE_PART, _WHOLE_FILE)
-    )
+def _file_name(path: Column) -> Column:
+    """The name of the file that a path holds, or holds a part of."""
+    tail = F.substring_index(path, "/", -2)
+    folder, leaf = (F.substring_index(tail, "/", side) for side in (1, -1))
+    is_part = folder.startswith("file_name=") & leaf.startswith("part-")
     # Paths are shown as URIs, and a value in a folder's name was escaped once before that.
-    return F.when(of_part != "", _unescaped(of_part)).otherwise(of_file)
+    of_part = _unescaped(F.substring_index(folder, "=", -1))
+    return _unescaped(F.when(is_part, of_part).otherwise(leaf))
 
 
 def _unescaped(text: Column) -> Column:

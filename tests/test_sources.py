@@ -83,6 +83,12 @@ def test_only_files_with_the_exact_name_are_read(spark, tmp_path):
         flight_files.monthly_file_names("2025-4")
 
 
+def test_a_file_of_another_name_is_never_opened(spark, tmp_path):
+    files = {f"flights/1/{APRIL}": ["header"], f"flights/1/{MARCH}.gz": ["no gzip data"]}
+    lines = read_lines(spark, deliver(tmp_path, files), FLIGHTS, flight_files.monthly_file_names())
+    assert tuples(lines, "file_name") == [(APRIL,)]
+
+
 def test_an_absent_feed_is_a_missing_delivery(spark, tmp_path):
     with pytest.raises(MissingDelivery, match="airports.csv"):
         read_lines(spark, str(tmp_path), AIRPORTS)

@@ -168,6 +168,16 @@ def test_a_query_on_a_warehouse_is_written_as_parquet(spark, built, run, tmp_pat
     assert result.select("row_id").dropna().distinct().count() == 5
 
 
+def test_sql_joins_the_stored_tables(spark, built, run, tmp_path):
+    statement = """
+        SELECT time_zone, count(*) AS flight_cnt
+        FROM dm_cancelled_base JOIN DDS_AIRPORT ON iata_code = origin_airport_dk GROUP BY ALL"""
+    command = ["job", "sql", "--warehouse", built.root.path, "--statement", statement]
+    assert run(*command, "--output", tmp_path / "result") == 0
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(result) == [("America/Anchorage", 3), ("UTC", 1)]
+
+
 def test_failures_that_an_operator_can_act_on_set_the_exit_status(built, run, capsys):
     assert run("query", "flight_corrections", "--data-dir", built.root.path) == 1
     assert run("job", "show", "--warehouse", built.root.path, "--table", "dm.absent") == 1
