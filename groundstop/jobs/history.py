@@ -2,12 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.errors import KeyViolation
 from groundstop.functions.clock import as_text, timestamp
-from groundstop.operators.keys import differs, side_by_side, upsert
+from groundstop.functions.values import is_true
+from groundstop.operators.keys import differs, latest_per_key, side_by_side
+from groundstop.operators.tuning import broadcast_if_small, scanned_bytes
 from groundstop.plans.weather import (
     HISTORY_ORDER,
     OPEN_END,
@@ -17,35 +19,44 @@ from groundstop.plans.weather import (
 )
 from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER
 from groundstop.storage.periods import Grain
-from groundstop.storage.table import Snapshot, Table
+from groundstop.storage.scratch import materialize
+from groundstop.storage.table import SMALL_TABLE_BYTES, Snapshot, Table
 
 
 def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
     """Upsert history entries, closing and splitting the stored intervals they fall into.
 
     Only the periods that gain a row, or hold one whose end may move, are rewritten and returned.
-    Of the later periods just each airport's first time is needed, to end the row before it.
+    If they are large, the rows outside their airport's entries are copied without a shuffle. Of
+    the rows that follow, just the first times are needed: as fences that end the rows before them.
     """
     stored = table.snapshot()
-    rewritten = table.periods_of(entries) if stored.periods else set()
-    if stored.periods and not rewritten:
+    latest = latest_per_key(entries, table.spec.key, HISTORY_ORDER)
+    if not stored.periods:
+        return table.upsert(close_intervals(latest), is_keyed=True)
+    if not (rewritten := _affected_periods(table, stored, entries)):
         return rewritten
-    if earlier := {period for period in stored.periods - rewritten if period < max(rewritten)}:
-        unended = still_valid(stored.read(earlier), table.grain.start_of(min(rewritten)))
-        rewritten |= table.periods_of(_reaching_into(entries, unended, table))
-    later = {period for period in stored.periods - rewritten if period > min(rewritten)}
-
-    present = stored.read(rewritten).drop("valid_to_dttm")
-    merged = upsert(present, entries, table.spec.key, HISTORY_ORDER)
-    fences = (
-        stored.read(later)
-        .groupBy("airport_rk", table.period)
-        .agg(F.min("valid_from_dttm").alias("valid_from_dttm"))
-        .select(*table.spec.key, F.lit(True).alias("_fence"))
+
+    moving, resting = stored.read(rewritten), None
+    later = stored.read({name for name in stored.periods - rewritten if name > min(rewritten)})
+    if scanned_bytes(moving) > SMALL_TABLE_BYTES:
+        spans = broadcast_if_small(materialize(_entry_spans(entries)))
+        present = moving.join(spans, "airport_rk", "left")
+        moving, resting = present.where(_meets_entries()), present.where(~_meets_entries())
+        beyond = present.where("valid_from_dttm > last_entry")
+        later = later.unionByName(beyond, allowMissingColumns=True)
+
+    fences = later.groupBy("airport_rk", table.period).agg(
+        F.min("valid_from_dttm").alias("valid_from_dttm")
+    )
+    rows = (
+        moving.withColumn("_incoming", F.lit(False))
+        .unionByName(latest.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+        .unionByName(fences.select(*table.spec.key), allowMissingColumns=True)
     )
-    closed = close_intervals(merged.unionByName(fences, allowMissingColumns=True))
-    table.replace_periods(rewritten, closed.where("_fence IS NULL"))
-    return rewritten or table.snapshot().periods
+    closed = close_intervals(rows.drop("valid_to_dttm"), ties=[*HISTORY_ORDER, "_incoming"])
+    table.replace_periods(rewritten, closed.where("_incoming IS NOT NULL"), copied=resting)
+    return rewritten
 
 
 def valid_during(history: Snapshot, periods: Collection[str], grain: Grain) -> DataFrame:
@@ -83,12 +94,26 @@ def check_one_open_row(history: DataFrame) -> None:
         raise KeyViolation(f"the history of {fault.airport_rk} has {fault.open_cnt} open rows")
 
 
-def _reaching_into(entries: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The stored rows that outlast their own period and overlap their airport's entries."""
-    start, end = F.col("valid_from_dttm"), F.col("valid_to_dttm")
-    spans = entries.groupBy("airport_rk").agg(
-        F.min(start).alias("first_entry"), F.max(start).alias("last_entry")
+def _affected_periods(table: Table, stored: Snapshot, entries: DataFrame) -> set[str]:
+    """The periods of the entries, and of the stored rows that last into them from earlier ones."""
+    gaining = table.periods_of(entries)
+    last = max(gaining, default="")
+    if not (earlier := {period for period in stored.periods - gaining if period < last}):
+        return gaining
+    unended = still_valid(stored.read(earlier), table.grain.start_of(min(gaining)))
+    outlasting = unended.where(table.grain.period(F.col("valid_to_dttm")) != table.period)
+    reaching = outlasting.join(_entry_spans(entries), "airport_rk").where(_meets_entries())
+    return gaining | table.periods_of(reaching)
+
+
+def _entry_spans(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("airport_rk").agg(
+        F.min("valid_from_dttm").alias("first_entry"), F.max("valid_from_dttm").alias("last_entry")
     )
+
+
+def _meets_entries() -> Column:
+    """Whether a stored row overlaps the time from its airport's first entry to the last."""
+    start, end = F.col("valid_from_dttm"), F.col("valid_to_dttm")
     reaches = (end > F.col("first_entry")) | (end == timestamp(OPEN_END))
-    outlasting = stored.where(table.grain.period(end) != table.period)
-    return outlasting.join(spans, "airport_rk").where((start < F.col("last_entry")) & reaches)
+    return is_true((start <= F.col("last_entry")) & reaches)

@@ -129,7 +129,7 @@ def rebuild_conformed(warehouse: Warehouse, loaded_at: datetime) -> None:
     contents = {
         **{fact.table: fact.latest(placed) for fact in FACTS},
         catalog.REFUSED_STAGED_FLIGHTS: refused(placed),
-        catalog.DDS_WEATHER: weather.weather_history(readings, airports, shift),
+        catalog.DDS_WEATHER: weather.history_of_staged(readings, airports, shift),
         catalog.REFUSED_READINGS: weather.refused_readings(readings, airports, shift),
     }
     steps = [partial(warehouse[spec].replace, rows) for spec, rows in contents.items()]

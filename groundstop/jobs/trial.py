@@ -60,10 +60,8 @@ def trial_warehouse(
     def fill(spec: TableSpec) -> None:
         if spec in _RAW_TABLES:
             warehouse[spec].adopt(table_path(data_dir, _RAW_TABLES[spec]))
-        elif spec in _ALREADY_KEYED:
-            warehouse[spec].replace_periods((), contents[spec]())
         else:
-            warehouse[spec].upsert(contents[spec]())
+            warehouse[spec].upsert(contents[spec](), is_keyed=spec in _ALREADY_KEYED)
 
     together(spark, *[partial(fill, spec) for spec in tables])
     return warehouse

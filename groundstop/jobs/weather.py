@@ -80,10 +80,10 @@ def load_history(warehouse: Warehouse, interval: Interval) -> None:
     That is right when every batch holds a station's whole record; otherwise ``update_history``.
     """
     readings, airports = _staged_batch(warehouse, interval), stored_airports(warehouse)
-    history = weather.weather_history(readings, airports, warehouse.shift)
+    history = weather.history_of_staged(readings, airports, warehouse.shift)
     together(
         warehouse.spark,
-        lambda: warehouse[catalog.DDS_WEATHER].upsert(history),
+        lambda: warehouse[catalog.DDS_WEATHER].upsert(history, is_keyed=True),
         lambda: _quarantine_readings(warehouse, readings, airports),
     )
 

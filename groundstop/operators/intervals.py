@@ -13,11 +13,21 @@ RING_SLOTS = 4096
 
 
 def with_interval_end(
-    rows: DataFrame, key: Sequence[str], start: str, end: str, slice_minutes: int = HOUR
+    rows: DataFrame,
+    key: Sequence[str],
+    start: str,
+    end: str,
+    slice_minutes: int = HOUR,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the column ``end``: the key's next ``start``, or null on its last row."""
+    """Add the column ``end``: the key's next ``start``, or null on its last row.
+
+    A few rows may share a start. Only that with the greatest ``ties`` columns is then kept, since
+    the others last for no time.
+    """
     slices = slot_number(F.col(start), slice_minutes)
-    return with_neighbours(rows, key, [start], slices, following={end: F.col(start)})
+    ended = with_neighbours(rows, key, [start, *ties], slices, following={end: F.col(start)})
+    return ended.where(~F.equal_null(start, end))
 
 
 def join_covering(

@@ -105,7 +105,7 @@ class Dataset:
 
     def history(self, shift: Shift | None = None) -> DataFrame:
         """The weather history of all readings, by default on the same times as the facts."""
-        return weather.weather_history(self._reading_versions, self.airports, shift or self.shift)
+        return weather.weather_history(self.raw_weather, self.airports, shift or self.shift)
 
     def fact(self, fact: Fact) -> DataFrame:
         """A flight fact as the five-minute loads leave it."""
@@ -153,7 +153,7 @@ class StoredDataset(Dataset):
     def history(self, shift: Shift | None = None) -> DataFrame:
         if shift in (None, self.shift):
             return self._warehouse[catalog.DDS_WEATHER].read()
-        return super().history(shift)
+        return weather.history_of_staged(self.readings, self.airports, shift)
 
     def fact(self, fact: Fact) -> DataFrame:
         return self._warehouse[fact.table].read()

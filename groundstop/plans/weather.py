@@ -64,9 +64,14 @@ def history_entries(readings: DataFrame, airports: DataFrame, shift: Shift) -> D
     )
 
 
-def close_intervals(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """End each entry where its airport's next one begins, separately for each value of ``per``."""
-    closed = with_interval_end(entries, ["airport_rk", *per], *VALIDITY)
+def close_intervals(
+    entries: DataFrame, per: Sequence[str] = (), ties: Sequence[str] = ()
+) -> DataFrame:
+    """End each entry where its airport's next one begins, separately for each value of ``per``.
+
+    Of entries with one key, that with the greatest ``ties`` columns is kept.
+    """
+    closed = with_interval_end(entries, ["airport_rk", *per], *VALIDITY, ties=ties)
     return closed.withColumn("valid_to_dttm", F.coalesce("valid_to_dttm", timestamp(OPEN_END)))
 
 
@@ -78,6 +83,11 @@ def weather_history(
     return close_intervals(latest_per_key(entries, DDS_WEATHER.key, HISTORY_ORDER))
 
 
+def history_of_staged(readings: DataFrame, airports: DataFrame, shift: Shift) -> DataFrame:
+    """``weather_history`` of readings that are clean and current, which takes a shuffle less."""
+    return close_intervals(history_entries(readings, airports, shift), ties=["local_time"])
+
+
 def still_valid(history: DataFrame, moment: datetime) -> DataFrame:
     """The rows that end after ``moment``. Parquet statistics let a scan skip the others."""
     return history.where(F.col("valid_to_dttm") > timestamp(moment))

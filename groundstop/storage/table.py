@@ -138,9 +138,14 @@ class Table:
             quarantine.upsert(replace(refusals, columns=columns).read())
         self._editions.publish(replace(base, parts=parts))
 
-    def replace_periods(self, periods: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the content of some periods."""
-        self._publish(self._editions.current(), self._clustered(rows), replaced=periods)
+    def replace_periods(
+        self, periods: Collection[str], rows: DataFrame, copied: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` the content of some periods, with stored rows ``copied`` unshuffled."""
+        output = self._clustered(rows)
+        if copied is not None:
+            output = output.unionByName(self._with_period(self._conformed(copied)))
+        self._publish(self._editions.current(), output, replaced=periods)
 
     def rebuild_periods(self, periods: Collection[str], versions: DataFrame) -> None:
         """Make the latest of the ``versions`` of each key the content of some periods."""
@@ -148,15 +153,18 @@ class Table:
         latest = self._merged(nothing, self._conformed(versions), is_narrow)
         self._publish(self._editions.current(), latest, replaced=periods)
 
-    def upsert(self, batch: DataFrame) -> set[str]:
+    def upsert(self, batch: DataFrame, is_keyed: bool = False) -> set[str]:
         """Insert the batch, replacing stored rows with its keys. Returns the periods touched.
 
         A large table is spared what work it can be. A period that holds none of the batch's keys
         is only appended to. In the others, the rows that a small batch leaves alone are copied
-        without a shuffle.
+        without a shuffle. A batch that ``is_keyed`` has one row per key, so an empty table takes
+        it without a merge.
         """
         base, batch = self._editions.current(), self._conformed(batch)
         stored = self._snapshot(base.parts)
+        if not stored.periods and is_keyed:
+            return self._publish(base, self._clustered(batch))
         if not stored.periods:
             return self._publish(base, self._merged(stored.read(), batch, self._is_narrow(batch)))
         if self.spec.costly_batches and scanned_bytes(batch) > SMALL_TABLE_BYTES:

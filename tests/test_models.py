@@ -60,6 +60,13 @@ def test_the_risk_beats_wind_alone_and_the_base_rate_on_later_flights(large_samp
     assert scored.quality == pytest.approx({"area_under_roc": area, "log_loss": loss}, abs=0.005)
 
 
+def test_the_risk_keeps_up_with_wind_alone_when_there_is_little_to_learn_from(spark, sample_dir):
+    scored = queries.weather_cancellation_risk_model(spark, sample_dir).toPandas()
+    later = scored.set_index("row_id").join(observed_flights(sample_dir))
+    by_wind = area_under_roc(later.w_speed.fillna(0), later.label)
+    assert area_under_roc(later.risk, later.label) >= by_wind - 0.05
+
+
 def test_no_risk_depends_on_the_outcome_of_a_scored_flight(awkward_observed):
     is_later = F.col("sched_local") >= F.lit(SPLIT.isoformat()).cast("timestamp_ntz")
     label = F.col("weather_cancelled") != is_later

@@ -131,7 +131,12 @@ def test_later_files_close_split_and_correct_stored_intervals(with_airports, lan
 
 
 @pytest.mark.parametrize("grain", list(Grain))
-def test_merging_small_batches_in_any_order_equals_one_build(spark, with_airports, tmp_path, grain):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_merging_small_batches_in_any_order_equals_one_build(
+    spark, with_airports, tmp_path, monkeypatch, grain, as_if_large
+):
+    if as_if_large:
+        monkeypatch.setattr("groundstop.jobs.history.SMALL_TABLE_BYTES", 0)
     rng, airports = random.Random(5), stored_airports(with_airports)
     days = [datetime(1960, 1, 1), datetime(2200, 1, 1)]
     days += [datetime(2025, month, day) for month in (1, 2, 5, 9) for day in (1, 28)]
