@@ -32,6 +32,10 @@ class Grain(StrEnum):
         start = self._first_day(period)
         return start if start.date() > _FIRST_DAY else datetime.min
 
+    def holding(self, days: Iterable[str]) -> set[str]:
+        """The periods that hold some days, given by their names at the grain of days."""
+        return {day[: self._name_length] for day in days}
+
     def widened(self, periods: Iterable[str]) -> set[str]:
         """The periods, with the one before and the one after each."""
         steps = [timedelta(days) for days in (-1, 0, 31 if self is Grain.MONTH else 1)]

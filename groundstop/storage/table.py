@@ -142,16 +142,16 @@ class Table:
         self, periods: Collection[str], rows: DataFrame, copied: DataFrame | None = None
     ) -> None:
         """Make ``rows`` the content of some periods, with stored rows ``copied`` unshuffled."""
-        output = self._clustered(rows)
-        if copied is not None:
-            output = output.unionByName(self._with_period(self._conformed(copied)))
+        output = self._with_copies(self._clustered(rows), copied)
         self._publish(self._editions.current(), output, replaced=periods)
 
-    def rebuild_periods(self, periods: Collection[str], versions: DataFrame) -> None:
-        """Make the latest of the ``versions`` of each key the content of some periods."""
+    def rebuild_periods(
+        self, periods: Collection[str], versions: DataFrame, copied: DataFrame | None = None
+    ) -> None:
+        """``replace_periods`` with the latest of the ``versions`` of each key."""
         nothing, is_narrow = self._snapshot({}).read(), len(periods) <= FEW_PERIODS
         latest = self._merged(nothing, self._conformed(versions), is_narrow)
-        self._publish(self._editions.current(), latest, replaced=periods)
+        self._publish(self._editions.current(), self._with_copies(latest, copied), replaced=periods)
 
     def upsert(self, batch: DataFrame, is_keyed: bool = False) -> set[str]:
         """Insert the batch, replacing stored rows with its keys. Returns the periods touched.
@@ -183,7 +183,7 @@ class Table:
         replaced = self.periods_of(met) | crowded
         if is_small:
             met, others = split_by_keys(stored.read(replaced), batch, self.spec.key, broadcast=True)
-            output = self._merged(met, batch, is_narrow).unionByName(self._with_period(others))
+            output = self._with_copies(self._merged(met, batch, is_narrow), others)
         else:
             output = self._merged(stored.read(replaced), batch, is_narrow)
         return self._publish(base, output, replaced, appended=touched - replaced)
@@ -245,6 +245,11 @@ class Table:
             period = F.when(any_null(self.spec.key), refusal).otherwise(period)
         return rows.withColumn("period", period)
 
+    def _with_copies(self, output: DataFrame, copied: DataFrame | None) -> DataFrame:
+        if copied is None:
+            return output
+        return output.unionByName(self._with_period(self._conformed(copied)))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """The rows with their period, dealt to tasks so that each writes few files of good size."""
         output = self._with_period(self._conformed(rows))

@@ -86,38 +86,41 @@ def _load_lines(warehouse: Warehouse, lines: DataFrame, apply: Step) -> None:
 def _rebuild_facts(
     warehouse: Warehouse, raw: DataFrame, kept_in: TableSpec = stream_catalog.FACT_FLIGHTS
 ) -> None:
-    """Update a table of current flights, and rebuild the fact periods that the batch can affect.
+    """Update a table of current flights, and rebuild the days of the facts that it can affect.
 
     Upserting the facts would not do: a correction may free a key for a flight it had displaced.
     """
     flights, airports = warehouse[kept_in], stored_airports(warehouse)
     staged = staged_rows(raw)
     unplaced = refused(place_flights(handed_on(staged), airports, warehouse.shift))
-    affected, *_ = together(
+    days, *_ = together(
         warehouse.spark,
-        lambda: _periods_in_reach(raw, warehouse.grain),
+        lambda: _days_in_reach(raw),
         lambda: flights.upsert(staged),
         lambda: warehouse[catalog.REFUSED_STAGED_FLIGHTS].upsert(unplaced),
     )
-    if not affected:
+    if not days:
         return
-    # The shift also carries flights into a period from the one before and the one after.
-    current = handed_on(flights.read(warehouse.grain.widened(affected)))
-    placed = place_flights(current, airports, warehouse.shift)
+    # The shift also carries flights into a day from the one before and the one after.
+    current = flights.read(warehouse.grain.holding(Grain.DAY.widened(days)))
+    placed = place_flights(handed_on(current), airports, warehouse.shift)
+    periods, in_reach = warehouse.grain.holding(days), F.col("_day").isin(days)
 
     def rebuild(fact: Fact) -> None:
-        table = warehouse[fact.table]
-        table.rebuild_periods(affected, fact.rows(placed).where(table.period.isin(affected)))
+        table, day = warehouse[fact.table], Grain.DAY.period(F.col(fact.time_column))
+        rebuilt = fact.rows(placed).withColumn("_day", day).where(in_reach)
+        other_days = table.read(periods).withColumn("_day", day).where(~in_reach)
+        table.rebuild_periods(periods, rebuilt, copied=other_days)
 
     together(warehouse.spark, *[partial(rebuild, fact) for fact in FACTS])
 
 
-def _periods_in_reach(raw: DataFrame, grain: Grain) -> set[str]:
-    """The fact periods that reports can change: no zone shifts a flight by more than a day."""
+def _days_in_reach(raw: DataFrame) -> set[str]:
+    """The days of the facts that reports can change: no zone shifts a flight by over a day."""
     due = F.col("due")
     timed = raw.select(scheduled_time().alias("due"))
     (days,) = timed.agg(F.collect_set(F.when(due.isNotNull(), Grain.DAY.period(due)))).first()
-    return {grain.period_at(Grain.DAY.start_of(day)) for day in Grain.DAY.widened(days)}
+    return Grain.DAY.widened(days)
 
 
 def _recount_days(warehouse: Warehouse, raw: DataFrame) -> None:

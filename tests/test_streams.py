@@ -99,13 +99,14 @@ def test_a_correction_moves_a_flight_and_frees_its_key(with_airports, reports):
     assert refused == [("no_airport",)]
 
 
-def test_rebuilding_a_month_keeps_the_flights_shifted_into_it(with_airports, reports):
-    for report in (flight(1, "04/01/2025", "0100"), flight(2, "03/15/2025")):
+@pytest.mark.parametrize("day", [15, 30])
+def test_rebuilding_a_month_keeps_the_flights_shifted_into_it(with_airports, reports, day):
+    for report in (flight(1, "04/01/2025", "0100"), flight(2, f"03/{day}/2025")):
         reports.receive(load(EARLY, report))
         flights.keep_facts(with_airports, reports.path).awaitTermination()
     assert tuples(with_airports[catalog.DDS_COMPLETED].read(), NUMBER, "flight_dttm_local") == [
         ("1", at("2025-03-31T17:00")),
-        ("2", at("2025-03-15T02:00")),
+        ("2", at(f"2025-03-{day}T02:00")),
     ]
 
 
