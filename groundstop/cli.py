@@ -53,6 +53,7 @@ JOBS = {
     "rebuild-conformed": repairs.rebuild_conformed,
     "show": upkeep.read_table,
     "sql": upkeep.query_tables,
+    "check": upkeep.check_tables,
     "unused-folders": upkeep.unused_folders,
 }
 

@@ -10,7 +10,7 @@ class MissingDelivery(WarehouseError):
 
 
 class KeyViolation(WarehouseError):
-    """A table's key is null or repeated."""
+    """A table's key is null or repeated, or the intervals of a history do not join up."""
 
 
 class WriteConflict(WarehouseError):

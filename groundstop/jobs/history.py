@@ -94,6 +94,14 @@ def check_one_open_row(history: DataFrame) -> None:
         raise KeyViolation(f"the history of {fault.airport_rk} has {fault.open_cnt} open rows")
 
 
+def check_unbroken(history: DataFrame) -> None:
+    """Raise ``KeyViolation`` unless every row ends just where its airport's next one begins."""
+    ends = history.select(*DDS_WEATHER.key, F.col("valid_to_dttm").alias("stored_end"))
+    if fault := close_intervals(ends).where("stored_end != valid_to_dttm").first():
+        where = f"{fault.airport_rk} after {fault.valid_from_dttm}"
+        raise KeyViolation(f"the history has a gap or an overlap at {where}")
+
+
 def _affected_periods(table: Table, stored: Snapshot, entries: DataFrame) -> set[str]:
     """The periods of the entries, and of the stored rows that last into them from earlier ones."""
     gaining = table.periods_of(entries)

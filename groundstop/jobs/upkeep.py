@@ -1,8 +1,10 @@
-"""Looking at a warehouse: its tables by name or in SQL, and the folders it no longer needs."""
+"""Looking after a warehouse: reading and checking its tables, and finding unused folders."""
 
 from pyspark.sql import DataFrame
 
 from groundstop.errors import WarehouseError
+from groundstop.jobs.history import check_unbroken
+from groundstop.session import together
 from groundstop.storage import catalog, stream_catalog
 from groundstop.storage.table import TableSpec
 from groundstop.storage.warehouse import Warehouse
@@ -31,6 +33,16 @@ def query_tables(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
+def check_tables(warehouse: Warehouse) -> None:
+    """Fail unless all stored keys are filled and unique, and the history has no gap or overlap."""
+    keyed = [warehouse[spec] for spec in TABLES.values() if spec.key and not spec.key_may_be_null]
+    together(
+        warehouse.spark,
+        *[table.check_key for table in keyed if table.snapshot().periods],
+        lambda: check_unbroken(warehouse[catalog.DDS_WEATHER].read()),
+    )
+
+
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """List the folders of replaced or abandoned output. Nothing is deleted.
 

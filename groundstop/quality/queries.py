@@ -90,6 +90,12 @@ def weather_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.reporting_gaps(data.readings, data.departures, data.airports)
 
 
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each airport's departures have a fresh reading, a stale one or none."""
+    data = open_dataset(spark, data_dir)
+    return weather.coverage(data.departures, data.spans_in_force, data.airports)
+
+
 def weather_sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures and wind speeds that leap away from both neighbours, and the flights hit."""
     data = open_dataset(spark, data_dir)

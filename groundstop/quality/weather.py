@@ -3,15 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import DAY, HOUR, exact_minutes, just_after, slot_number
+from groundstop.functions.clock import (
+    DAY,
+    HOUR,
+    exact_minutes,
+    just_after,
+    slot_number,
+    whole_minutes,
+)
 from groundstop.functions.weather import is_adverse
 from groundstop.functions.zones import Shift, near_clock_change
 from groundstop.operators.keys import differing, differs, side_by_side
 from groundstop.operators.ordered import with_neighbours
 from groundstop.operators.quantiles import ranked_counts, value_at
 from groundstop.operators.tuning import broadcast_if_small
+from groundstop.plans.airports import join_airport
 from groundstop.plans.figures import with_figures_during
-from groundstop.plans.weather import at_airports, clean_readings, reading_spans
+from groundstop.plans.weather import (
+    at_airports,
+    clean_readings,
+    reading_spans,
+    with_weather_in_force,
+)
 from groundstop.schemas import FILE_KEY, READING_KEY, READING_VALUES
 from groundstop.sources.weather_files import latest_readings
 
@@ -22,6 +35,9 @@ GAP_FACTOR = 3
 # below both of its neighbours.
 SPIKE_HEIGHTS = {"temperature": 25.0, "w_speed": 25.0}
 
+# A reading older than this says little about the weather that a flight met.
+STALE_MINUTES = 3 * HOUR
+
 _AFFECTED = ("departure_cnt", "cancelled_cnt")
 
 
@@ -76,6 +92,24 @@ def reporting_gaps(readings: DataFrame, departures: DataFrame, airports: DataFra
     return with_figures_during(silences, bounds, departures, *_AFFECTED).drop("_silent_from")
 
 
+def coverage(departures: DataFrame, spans: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per origin and month, the share of departures with a fresh reading, and why others lack one.
+
+    Where that share is low, the weather reports speak for few flights or rest on old readings.
+    """
+    columns = {"iata_code": "origin_code", "icao_code": "station"}
+    flights = with_weather_in_force(join_airport(departures, airports, columns, "left"), spans)
+    age = whole_minutes(F.col("reading_time"), F.col("sched_local"))
+    return flights.groupBy("origin_code", "flight_month").agg(
+        F.count("*").alias("departure_cnt"),
+        F.count_if(F.isnull("station")).alias("no_airport_cnt"),
+        F.count_if(F.isnotnull("station") & age.isNull()).alias("no_reading_cnt"),
+        F.count_if(age > STALE_MINUTES).alias("stale_cnt"),
+        (F.count_if(age <= STALE_MINUTES) / F.count("*")).alias("fresh_share"),
+        F.max(age).alias("max_age_min"),
+    )
+
+
 def sensor_spikes(readings: DataFrame, departures: DataFrame, airports: DataFrame) -> DataFrame:
     """The values that leap away from both neighbouring readings, and the flights matched to them.
 

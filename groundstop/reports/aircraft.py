@@ -9,6 +9,7 @@ from groundstop.operators.ordered import with_neighbours, with_runs
 
 _AIRCRAFT = ["tail_num"]
 _FLYING_ORDER = ["dep_utc", "row_id"]
+_ROOT = ["root_row_id", "root_origin_code", "depth"]
 
 
 def turnarounds(utc_departures: DataFrame) -> DataFrame:
@@ -33,38 +34,59 @@ def turnarounds(utc_departures: DataFrame) -> DataFrame:
 
 
 def delay_chains(utc_departures: DataFrame) -> DataFrame:
-    """Each flight that inherits a delay from its aircraft, with the flight that started it.
+    """Each flight that inherits a delay from its aircraft, with the flight that started it."""
+    chains = _chains(
+        _flown(utc_departures),
+        passes_on=F.col("arr_delay_min") > 0,
+        takes_over=F.col("late_aircraft_delay_min") > 0,
+        root_detail="weather_delayed",
+    )
+    weather_rooted = F.col("root_detail").alias("weather_rooted")
+    return chains.select("row_id", "tail_num", "late_aircraft_delay_min", *_ROOT, weather_rooted)
+
+
+def cancellation_chains(utc_departures: DataFrame) -> DataFrame:
+    """Each cancellation whose aircraft never came, with the cancellation that stranded it.
+
+    A ``root_reason`` of weather under another ``reason`` is weather that the codes do not show.
+    """
+    flights, cancelled = utc_departures.where(is_filled("tail_num")), F.col("cancelled")
+    chains = _chains(flights, passes_on=cancelled, takes_over=cancelled, root_detail="reason")
+    root_reason = F.col("root_detail").alias("root_reason")
+    return chains.select("row_id", "tail_num", "origin_code", "reason", *_ROOT, root_reason)
+
+
+def _chains(
+    flights: DataFrame, passes_on: Column, takes_over: Column, root_detail: str
+) -> DataFrame:
+    """The flights that take over what their aircraft's previous one passes on, with their root.
 
-    A chain is a stretch of consecutive flights, so its root is found along the aircraft's order
-    in a fixed number of steps, however long the chain is.
+    That flight must lead to this one's origin and leave at most a day before it. A chain is a
+    stretch of consecutive flights, so its root is found along the aircraft's order in a fixed
+    number of steps, however long the chain is.
     """
-    arrival = F.struct("dep_utc", "dest_code", "arr_delay_min")
-    departure = F.struct("dep_utc", "origin_code", "late_aircraft_delay_min")
+    arrival = F.when(passes_on, F.struct("dep_utc", "dest_code"))
+    departure = F.when(takes_over, F.struct("dep_utc", "origin_code"))
     legs = with_neighbours(
-        _flown(utc_departures),
+        flights,
         _AIRCRAFT,
         _FLYING_ORDER,
         _hour(),
         previous={"inbound": arrival},
         following={"onward": departure},
     )
-    in_chains = legs.withColumn("inherits", _passes_delay(F.col("inbound"), departure)).where(
-        F.col("inherits") | _passes_delay(arrival, F.col("onward"))
-    )
-    root = F.when(~F.col("inherits"), F.struct("row_id", "origin_code", "weather_delayed"))
-    return (
-        with_runs(in_chains, _AIRCRAFT, _FLYING_ORDER, _hour(), head=root)
-        .where("inherits")
-        .select(
-            "row_id",
-            "tail_num",
-            "late_aircraft_delay_min",
-            F.col("run_head.row_id").alias("root_row_id"),
-            F.col("run_head.origin_code").alias("root_origin_code"),
-            F.col("run_step").cast("int").alias("depth"),
-            F.col("run_head.weather_delayed").alias("weather_rooted"),
-        )
+    in_chains = legs.withColumn("inherits", _leads_to(F.col("inbound"), departure)).where(
+        F.col("inherits") | _leads_to(arrival, F.col("onward"))
     )
+    root = F.when(~F.col("inherits"), F.struct("row_id", "origin_code", root_detail))
+    found = {
+        "root_row_id": F.col("run_head.row_id"),
+        "root_origin_code": F.col("run_head.origin_code"),
+        "root_detail": F.col("run_head")[root_detail],
+        "depth": F.col("run_step").cast("int"),
+    }
+    runs = with_runs(in_chains, _AIRCRAFT, _FLYING_ORDER, _hour(), head=root)
+    return runs.where("inherits").withColumns(found)
 
 
 def _flown(utc_departures: DataFrame) -> DataFrame:
@@ -75,11 +97,8 @@ def _hour() -> Column:
     return slot_number(F.col("dep_utc"), HOUR)
 
 
-def _passes_delay(earlier: Column, later: Column) -> Column:
-    """Whether a flight arrived late where, within a day, the next blames a late aircraft."""
+def _leads_to(earlier: Column, later: Column) -> Column:
     return is_true(
-        (earlier["arr_delay_min"] > 0)
-        & (later["late_aircraft_delay_min"] > 0)
-        & (earlier["dest_code"] == later["origin_code"])
+        (earlier["dest_code"] == later["origin_code"])
         & (later["dep_utc"] <= earlier["dep_utc"] + minutes(DAY))
     )

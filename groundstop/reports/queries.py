@@ -84,6 +84,11 @@ def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.delay_chains(open_dataset(spark, data_dir).utc_departures)
 
 
+def cancellation_knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancellation that followed from its aircraft's previous one, traced to the first."""
+    return aircraft.cancellation_chains(open_dataset(spark, data_dir).utc_departures)
+
+
 def cancelled_flight_reroutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cancellation cost its passengers: the earliest arrival still possible."""
     return reroutes.best_reroutes(open_dataset(spark, data_dir).utc_departures)

@@ -168,6 +168,10 @@ def test_a_query_on_a_warehouse_is_written_as_parquet(spark, built, run, tmp_pat
     assert result.select("row_id").dropna().distinct().count() == 5
 
 
+def test_a_fresh_warehouse_passes_its_checks(built, run):
+    assert run("job", "check", "--warehouse", built.root.path) == 0
+
+
 def test_sql_joins_the_stored_tables(spark, built, run, tmp_path):
     statement = """
         SELECT time_zone, count(*) AS flight_cnt

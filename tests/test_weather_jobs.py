@@ -8,7 +8,7 @@ import pytest
 
 from groundstop.errors import KeyViolation, MissingDelivery, WarehouseError
 from groundstop.functions.clock import Interval
-from groundstop.jobs import repairs, weather
+from groundstop.jobs import repairs, upkeep, weather
 from groundstop.jobs.airports import file_to_dimension, stored_airports
 from groundstop.jobs.history import check_one_open_row, merge_into_history
 from groundstop.plans.weather import OPEN_END, history_entries, weather_history
@@ -113,6 +113,8 @@ def test_a_plain_load_leaves_the_earlier_open_row_open(with_airports):
     assert [end for _, end, _ in intervals(with_airports)] == [OPEN_END, OPEN_END]
     with pytest.raises(KeyViolation, match="BBB has 2 open rows"):
         check_one_open_row(with_airports[catalog.DDS_WEATHER].read())
+    with pytest.raises(KeyViolation, match="overlap at BBB after 2025-03-31 12:00"):
+        upkeep.check_tables(with_airports)
 
 
 def test_later_files_close_split_and_correct_stored_intervals(with_airports, landing):
