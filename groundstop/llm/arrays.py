@@ -149,6 +149,15 @@ class Ragged:
     def row(self, index: int) -> np.ndarray:
         return self.values[self.bounds[index] : self.bounds[index + 1]]
 
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        """The row that holds each of these places in ``values``."""
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+    def distinct_rows(self) -> tuple["Ragged", np.ndarray]:
+        """The distinct rows in order of first appearance, and every row's index among them."""
+        encoded = self.to_bytes().dictionary_encode()
+        return Ragged.of_bytes(encoded.dictionary, self.values.dtype), encoded.indices.to_numpy()
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the marked values."""
         kept = np.flatnonzero(keep)

@@ -100,11 +100,15 @@ class Post:
         """Packets that take each record to its recipient."""
         return _forward(self.strides[0], to, np.broadcast_to(np.int64(sender), len(to)), *fields)
 
-    def deliver(self, packets: DataFrame) -> GroupedData:
-        """Sent packets, grouped by recipient."""
+    def route(self, packets: DataFrame) -> DataFrame:
+        """Sent packets, regrouped until each is for the single recipient ``to``."""
         for stride in self.strides[1:]:
             packets = map_groups(packets.groupBy("to"), partial(_relay, stride), PACKETS)
-        return packets.groupBy("to")
+        return packets
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        """Sent packets, grouped by recipient."""
+        return self.route(packets).groupBy("to")
 
 
 def receive(packets: pa.Table) -> list[Field]:

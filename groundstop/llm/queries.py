@@ -1,11 +1,27 @@
 """Each operator applied to the whole of its table in a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundstop.llm.byte_bpe import ByteBpe
+from groundstop.llm.decontamination import benchmark_matches, contamination_report
+from groundstop.llm.embedding_dedup import embedding_classes
 from groundstop.llm.jaccard_join import jaccard_classes
 from groundstop.llm.katz import train_katz
+from groundstop.llm.kd_sharding import kd_shards
+from groundstop.llm.language_id import train_language_model
+from groundstop.llm.paragraph_dedup import cut_report, repeated_spans
+from groundstop.llm.piece_lattice import encode_and_check
+from groundstop.llm.piece_model import PieceModel
+from groundstop.llm.token_shards import write_token_shards
 from groundstop.sources.tables import table_path
+from groundstop.storage.scratch import scratch_folder
+
+# Vocabulary files in the folder that the environment variable TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default that of ``TOKENIZER_DIR``."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class among those that share 85% of their four-word shingles."""
     return jaccard_classes(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
@@ -33,6 +56,63 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents")
+    return cut_report(docs, repeated_spans(docs))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class among those of its label that reach a cosine of 0.98."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them restores it."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_and_check(read_table(spark, data_dir, "documents"), model)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the benchmark items that it holds."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark_matches(docs, items))
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The index of all documents' token shards, which last as long as the application."""
+    tokenizer = ByteBpe.load(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    return write_token_shards(docs, scratch_folder(spark).path, tokenizer)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 40 shards of equal bytes, cut by language, source and length."""
+    docs = read_table(spark, data_dir, "documents")
+    return kd_shards(docs, ["lang", "source", F.log1p("n_chars")], shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model learned from two thirds of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(1, 3)
+    prediction = train_language_model(docs.where(~held_out)).predict(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), prediction.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
 def _is_in_fold(fold: int, folds: int) -> Column:
     """Whether a document is held out of training. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

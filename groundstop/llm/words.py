@@ -10,8 +10,7 @@ from groundstop.llm.arrays import GOLDEN, Ragged, bounds_of, mix, spread
 
 # Byte translations applied before splitting at spaces. White space is U+0020 and U+0009 to U+000D.
 _SPACES, _PUNCTUATION = b"\t\n\v\f\r", string.punctuation.encode()
-AS_WRITTEN = bytes.maketrans(_SPACES, b" " * len(_SPACES))
-LOWER_CASE = AS_WRITTEN.lower()
+LOWER_CASE = bytes.maketrans(_SPACES, b" " * len(_SPACES)).lower()
 UNPUNCTUATED = LOWER_CASE.translate(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
