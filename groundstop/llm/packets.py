@@ -24,8 +24,8 @@ FAN_OUT = 256
 
 Field = np.ndarray | Ragged
 
-_ARRAY_HEADER = struct.Struct("<cBIQ")
-_PLANE_HEADER = struct.Struct("<I")
+# An array's type, byte planes, length and least value; a plane's compressed size.
+_ARRAY_HEADER, _PLANE_HEADER = "<cBIQ", "<I"
 
 
 def pack(fields: Sequence[Field]) -> bytes:
@@ -38,11 +38,12 @@ def pack(fields: Sequence[Field]) -> bytes:
             bits = array.view(f"u{array.itemsize}")
             least, most = (int(bits.min()), int(bits.max())) if len(bits) else (0, 0)
             planes = math.ceil((most - least).bit_length() / 8)
-            out.write(_ARRAY_HEADER.pack(array.dtype.char.encode(), planes, len(array), least))
+            header = (array.dtype.char.encode(), planes, len(array), least)
+            out.write(struct.pack(_ARRAY_HEADER, *header))
             above = (bits - least).view(np.uint8) if planes else None
             for plane in range(planes):
                 packed = compressor.compress(np.ascontiguousarray(above[plane :: array.itemsize]))
-                out.write(_PLANE_HEADER.pack(len(packed)) + packed)
+                out.write(struct.pack(_PLANE_HEADER, len(packed)) + packed)
     return out.getvalue()
 
 
@@ -50,12 +51,15 @@ def unpack(payload: bytes) -> list[Field]:
     """The arrays that ``pack`` was given."""
     source, decompressor = io.BytesIO(payload), zstandard.ZstdDecompressor()
 
+    def next_header(layout: str) -> tuple:
+        return struct.unpack(layout, source.read(struct.calcsize(layout)))
+
     def next_array() -> np.ndarray:
-        code, planes, count, least = _ARRAY_HEADER.unpack(source.read(_ARRAY_HEADER.size))
+        code, planes, count, least = next_header(_ARRAY_HEADER)
         dtype = np.dtype(code.decode())
         bits = np.zeros(count, f"u{dtype.itemsize}")
         for plane in range(planes):
-            (size,) = _PLANE_HEADER.unpack(source.read(_PLANE_HEADER.size))
+            (size,) = next_header(_PLANE_HEADER)
             data = decompressor.decompress(source.read(size))
             bits.view(np.uint8)[plane :: dtype.itemsize] = np.frombuffer(data, np.uint8)
         bits += least
