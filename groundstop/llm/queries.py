@@ -14,7 +14,7 @@ from groundstop.llm.kd_sharding import kd_shards
 from groundstop.llm.language_id import train_language_model
 from groundstop.llm.paragraph_dedup import cut_report, repeated_spans
 from groundstop.llm.piece_lattice import encode_and_check
-from groundstop.llm.piece_model import PieceModel
+from groundstop.llm.piece_model import load_piece_model
 from groundstop.llm.token_shards import write_token_shards
 from groundstop.sources.tables import table_path
 from groundstop.storage.scratch import scratch_folder
@@ -71,7 +71,7 @@ def sentence_piece_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores it."""
-    model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return encode_and_check(read_table(spark, data_dir, "documents"), model)
 
 
