@@ -14,7 +14,7 @@ from groundstop.llm.jaccard_join import drop_near_copies
 from groundstop.llm.language_id import keep_identified, train_language_model
 from groundstop.llm.paragraph_dedup import repeated_spans, without_spans
 from groundstop.llm.piece_lattice import encode_and_check
-from groundstop.llm.piece_model import PieceModel
+from groundstop.llm.piece_model import load_piece_model
 from groundstop.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from groundstop.storage.scratch import scratch_folder, scratch_scope
 
@@ -46,7 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, and say whether decoding restores it."""
-    return encode_and_check(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)))
+    return encode_and_check(docs, load_piece_model(tokenizer_file(PIECE_MODEL)))
 
 
 STAGES = [
