@@ -129,7 +129,12 @@ def train_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose language is known with at least this score."""
+    """The rows, with all their columns, whose language is known with at least this score.
+
+    A model that has learned nothing rejects only the texts without a letter.
+    """
+    if not model.families:
+        return docs.where(_has_letter(F.col("text")))
     prediction = model.predict(F.col("text"))
     return docs.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= min_score))
 

@@ -120,10 +120,12 @@ def repeated_spans(
 
 
 def without_spans(docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs``, with the ``repeated_spans`` cut out of their texts."""
+    """``docs`` with the ``repeated_spans`` cut out, less the rows that this leaves no word."""
     joined = docs.join(broadcast_if_small(cuts), is_same_document(docs, cuts), "left")
-    text = _cut(docs["text"], cuts["spans"]).alias("text")
-    return joined.select([text if name == "text" else docs[f"`{name}`"] for name in docs.columns])
+    columns = {name: docs[f"`{name}`"] for name in docs.columns}
+    columns["text"] = _cut(docs["text"], cuts["spans"])
+    kept = joined.where(cuts["spans"].isNull() | columns["text"].rlike(r"\S"))
+    return kept.select([column.alias(name) for name, column in columns.items()])
 
 
 def cut_report(docs: DataFrame, cuts: DataFrame) -> DataFrame:
