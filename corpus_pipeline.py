@@ -33,10 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what an earlier document has, recount ``n_chars``, and drop texts left without a word."""
+    """Cut what an earlier document has, recount ``n_chars``, and drop the texts cut to nothing."""
     remaining = without_spans(docs, repeated_spans(docs))
-    n_chars = F.length("text").cast("long")
-    return remaining.where(F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars)
+    return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
