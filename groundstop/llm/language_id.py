@@ -122,7 +122,9 @@ def train_language_model(
         members.setdefault(family_of.get(lang), []).append(lang)
     choices = [list(members.values()), *([[lang] for lang in own] for own in members.values())]
     matches = [list(combinations(sides, 2)) for sides in choices]
-    weights = _fit(_sample(labelled, counts, per_language), sum(matches, []))
+    weights = np.zeros((0, _FEATURES))
+    if len(counts) > 1:
+        weights = _fit(_sample(labelled, counts, per_language), sum(matches, []))
     parts = np.split(weights, np.cumsum([*map(len, matches)])[:-1])
     between, *within = map(Tournament, map(len, choices), parts)
     return LanguageModel(choices[0], between, within)
@@ -177,8 +179,6 @@ def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> D
 
 def _fit(examples: DataFrame, matches: list[tuple[list[str], list[str]]]) -> np.ndarray:
     """The weights of a machine for each match between two sets of languages, each in a task."""
-    if not matches:
-        return np.zeros((0, _FEATURES))
     roles = [
         {"machine": machine, "lang": lang, "side": side}
         for machine, sides in enumerate(matches)
