@@ -7,6 +7,7 @@ number of passes grows with the logarithm of a component's size, not with its di
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.operators.tuning import join_per_key
 from groundstop.storage.scratch import materialize
 
 
@@ -34,7 +35,8 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = join_per_key(links, least, "low", "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

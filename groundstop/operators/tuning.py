@@ -28,6 +28,15 @@ def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None)
     return F.broadcast(rows) if estimated_bytes(bound) <= BROADCAST_LIMIT_BYTES else rows
 
 
+def join_per_key(rows: DataFrame, figures: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over the same key, such that Spark can split a hot key.
+
+    Adaptive execution splits a partition only if both sides come straight from a shuffle, so the
+    aggregate must not pass its partitioning on to the join.
+    """
+    return rows.join(figures.hint("rebalance"), key, how)
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value.
 
