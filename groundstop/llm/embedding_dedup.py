@@ -18,6 +18,7 @@ from groundstop.llm.frames import map_group_pairs, map_groups, settle, table_of
 from groundstop.llm.hnsw import DEGREE, Graph, paired_products
 from groundstop.llm.packets import pack, unpack
 from groundstop.operators.components import connected_components
+from groundstop.operators.tuning import join_per_key
 
 FIRST_BEAM = 16
 
@@ -126,8 +127,9 @@ def _shards(unique: DataFrame, shard_size: int) -> DataFrame:
         return table_of(_SHARDS, *members.select(_SHARDS.names[:3])[:1].columns, [pack(fields)])
 
     counts = unique.groupBy("space").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    placed = unique.join(counts, "space").withColumn("shard", F.pmod("node.high", "shards"))
-    return settle(map_groups(placed.drop("digest").groupBy("space", "shard"), build, _SHARDS))
+    counted = join_per_key(unique.drop("digest"), counts, "space")
+    placed = counted.withColumn("shard", F.pmod("node.high", "shards"))
+    return settle(map_groups(placed.groupBy("space", "shard"), build, _SHARDS))
 
 
 def _shard_pairs(shards: DataFrame) -> tuple[GroupedData, GroupedData]:

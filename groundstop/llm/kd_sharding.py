@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from groundstop.llm.frames import map_batches, settle, table_of, with_positions
+from groundstop.operators.tuning import join_per_key
 
 # What a document takes up beside its text.
 ROW_BYTES = 16
@@ -119,7 +120,7 @@ def _points(rows: DataFrame, ranges: dict[str, tuple], shard_bytes: float) -> Da
         share = (value - least) / (most - least) if least != most else F.lit(0)
         coordinate = F.floor(F.coalesce(share, F.lit(0)) * (2**_COORDINATE_BITS - 1))
         keys.append(F.shiftleft(coordinate, 32) + F.shiftrightunsigned(tie, 32))
-    joined = rows.join(groups, "text_hash")
+    joined = join_per_key(rows, groups, "text_hash")
     return joined.select("doc_id", "size", "text_crc32", F.struct(*keys).alias("keys"))
 
 

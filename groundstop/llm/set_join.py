@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from groundstop.llm.arrays import Ragged, distinct, join_labels
 from groundstop.llm.frames import map_batches, settle, table_of
 from groundstop.operators.components import connected_components
+from groundstop.operators.tuning import join_per_key
 
 CELL_BYTES = 2**20
 CELL_MEMBERS = 400
@@ -85,7 +86,7 @@ def _cells(sets: DataFrame) -> DataFrame:
     salts = sets.groupBy("anchor").agg(F.ceil(F.sum(share.cast("decimal(18, 9)"))).alias("salts"))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("salts").cast("long")))
     member = F.struct("node", "rows", "size", "tokens", "keys")
-    salted = sets.join(salts, "anchor").groupBy(cell.alias("cell"))
+    salted = join_per_key(sets, salts, "anchor").groupBy(cell.alias("cell"))
     return salted.agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
