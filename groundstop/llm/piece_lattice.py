@@ -9,6 +9,7 @@ that rules out later, so its result is the path whose sorted list of merges comp
 such lists as costs, the same fold gives exactly the ids of the BPE algorithm.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -27,12 +28,14 @@ from groundstop.llm.words import hash_strings
 from groundstop.operators.tuning import broadcast_if_small
 
 # Larger blocks repeat fewer words between them, and this operator holds little per word.
-_BLOCK_BYTES = 16 * 2**20
+_BLOCK_BYTES = 10 * 2**20
+_DECODED_AT_ONCE = 2**18
 _LATTICE_TASKS_PER_BLOCK = 2
 _NO_MERGE = 2**31 - 1
 
 _WORDS = pa.schema({"shard": pa.int64(), "slot": pa.int32(), "word": pa.binary()})
 _ENCODED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "ids": pa.list_(pa.int32())})
+_CHECKED = pa.schema([*_ENCODED.remove(1), ("n_tokens", pa.int64()), ("restores", pa.bool_())])
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -43,17 +46,27 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     over 128 bytes that cannot be cut, for which the fold would take quadratic time, is handed to
     the ``sentencepiece`` package instead; the ids are the same.
     """
-    blocks = TextBlocks(docs, _BLOCK_BYTES)
-    post = blocks.post
-    questions = post.deliver(blocks.map(partial(_ask, model, post), PACKETS))
-    words = map_groups(questions, _distinct_words, _WORDS)
-    words = words.withColumn("word", F.col("word").cast("string"))
-    # The edges of a word stay in its partition, so grouping them needs no further shuffle.
-    words = words.repartition(blocks.count * _LATTICE_TASKS_PER_BLOCK, "slot", "shard")
-    paths = best_paths(words.select("slot", "shard", "word"), model).drop("word")
-    answer = partial(_answer, model, post)
-    answers = map_group_pairs(questions, paths.groupBy("shard"), answer, PACKETS)
-    return blocks.map_with(post.deliver(answers), partial(_assemble, model, post), _ENCODED)
+
+    def listed(block: Block, ids: Ragged) -> pa.Table:
+        columns = _where_present(block, block.texts.to_bytes(), ids.to_lists())
+        return table_of(_ENCODED, block.doc_ids, *columns)
+
+    return _map_encoded(docs, model, listed, _ENCODED)
+
+
+def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """As ``encode``, but for the text: ``n_tokens``, and whether decoding ``restores`` it."""
+
+    def checked(block: Block, ids: Ragged) -> pa.Table:
+        parts = portions(ids.sizes, _DECODED_AT_ONCE)
+        restores = [
+            pc.equal(model.decoded(ids[rows]).to_bytes(), block.texts[rows].to_bytes())
+            for rows in parts
+        ]
+        columns = _where_present(block, ids.to_lists(), pa.array(ids.sizes))
+        return table_of(_CHECKED, block.doc_ids, *columns, pa.concat_arrays(restores))
+
+    return _map_encoded(docs, model, checked, _CHECKED)
 
 
 def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -91,30 +104,40 @@ def decode(ids: Column, model: PieceModel) -> Column:
     A null list gives null. Control ids give nothing, null and foreign ids give the mark for
     unknown pieces, and bytes that form no character give U+FFFD.
     """
-    surfaces, unknown_id, adds_prefix = model.surfaces, model.unknown_id, model.adds_prefix
 
-    def texts_of(lists: pa.ListArray) -> list[str]:
-        ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
-        pieces = surfaces[np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)]
-        joined = Ragged(pieces.values, pieces.bounds[Ragged.of_lists(lists).bounds])
-        texts = (data.decode(errors="replace") for data in joined.to_bytes().to_pylist())
-        return [text.removeprefix(" " if adds_prefix else "") for text in texts]
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        ids = Ragged.of_sizes(lists.flatten().fill_null(-1).to_numpy(), sizes)
+        texts = [data.decode(errors="replace") for data in model.decoded(ids).to_bytes().tolist()]
+        return pa.array(texts, pa.string(), lists.is_null().to_numpy(zero_copy_only=False))
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), 2**19)
-        texts = pa.concat_arrays([pa.array(texts_of(lists[rows]), pa.string()) for rows in parts])
-        return pc.if_else(lists.is_valid(), texts, None) if lists.null_count else texts
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE)
+        return pa.concat_arrays([texts_of(lists[rows]) for rows in parts])
 
     return decoded(ids)
 
 
-def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Each row's ``doc_id``, ``ids`` and ``n_tokens``, and whether decoding ``restores`` its text."""
-    restores = decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restores")
-    return encode(docs, model).select(
-        "doc_id", "ids", F.array_size("ids").alias("n_tokens"), restores
-    )
+def _map_encoded(
+    docs: DataFrame, model: PieceModel, work: Callable[[Block, Ragged], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """The table that ``work`` makes of each block of documents and their ids."""
+    blocks = TextBlocks(docs, _BLOCK_BYTES)
+    post = blocks.post
+    questions = post.deliver(blocks.map(partial(_ask, model, post), PACKETS))
+    words = map_groups(questions, _distinct_words, _WORDS)
+    words = words.withColumn("word", F.col("word").cast("string"))
+    # The edges of a word stay in its partition, so grouping them needs no further shuffle.
+    words = words.repartition(blocks.count * _LATTICE_TASKS_PER_BLOCK, "slot", "shard")
+    paths = best_paths(words.select("slot", "shard", "word"), model).drop("word")
+    answer = partial(_answer, model, post)
+    answers = map_group_pairs(questions, paths.groupBy("shard"), answer, PACKETS)
+
+    def finish(block: Block, answers: pa.Table) -> pa.Table:
+        return work(block, _assemble(model, post, block, answers))
+
+    return blocks.map_with(post.deliver(answers), finish, schema)
 
 
 def _viterbi(edges: Column, length: Column, is_bpe: bool) -> Column:
@@ -182,7 +205,7 @@ def _answer(
     return post.send(shard, askers, Ragged.concatenate([paths, further])[rows[slots]])
 
 
-def _assemble(model: PieceModel, post: Post, block: Block, answers: pa.Table) -> pa.Table:
+def _assemble(model: PieceModel, post: Post, block: Block, answers: pa.Table) -> Ragged:
     ids = Ragged.of_sizes(np.zeros(0, np.int32), np.zeros(len(block.texts), np.int64))
     if len(answers):
         words, firsts = model.words(block.texts)
@@ -193,7 +216,11 @@ def _assemble(model: PieceModel, post: Post, block: Block, answers: pa.Table) ->
     if not model.byte_ids:
         # A run of unknown characters is a single unknown piece.
         ids = ids.where((ids.values != model.unknown_id) | opens_run(ids.values, ids.owners))
-    columns = (block.texts.to_bytes(), ids.to_lists())
-    if block.lacks_text.any():
-        columns = (pc.if_else(~block.lacks_text, column, None) for column in columns)
-    return table_of(_ENCODED, block.doc_ids, *columns)
+    return ids
+
+
+def _where_present(block: Block, *columns: pa.Array) -> list[pa.Array]:
+    """The columns, with nulls for the documents whose text is null."""
+    if not block.lacks_text.any():
+        return list(columns)
+    return [pc.if_else(~block.lacks_text, column, None) for column in columns]

@@ -77,6 +77,15 @@ class PieceModel:
                 ids.append(self.unknown_id)
         return ids
 
+    def decoded(self, ids: Ragged) -> Ragged:
+        """The bytes that each row of ids stands for. A foreign id counts as the unknown piece."""
+        is_known = (ids.values >= 0) & (ids.values < len(self.surfaces))
+        pieces = self.surfaces[np.where(is_known, ids.values, self.unknown_id)]
+        texts = Ragged(pieces.values, pieces.bounds[ids.bounds])
+        firsts, keep = texts.bounds[:-1][texts.sizes > 0], np.ones(len(texts.values), bool)
+        keep[firsts] = (texts.values[firsts] != ord(" ")) | (not self.adds_prefix)
+        return texts.where(keep)
+
     def _normalised(self, texts: Ragged) -> Ragged:
         strings = texts.to_bytes()
         if self.normaliser:
