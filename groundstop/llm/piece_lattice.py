@@ -23,15 +23,19 @@ from groundstop.llm.arrays import Ragged, hash_range, opens_run, portions
 from groundstop.llm.blocks import Block, TextBlocks
 from groundstop.llm.frames import map_group_pairs, map_groups, table_of
 from groundstop.llm.packets import PACKETS, Post, receive
-from groundstop.llm.piece_model import POSITIONS, PieceModel
+from groundstop.llm.piece_model import (
+    ID_RANGE,
+    PIECE_STEP,
+    POSITIONS,
+    UNKNOWN_CHARACTERS,
+    PieceModel,
+)
 from groundstop.llm.words import hash_strings
 from groundstop.operators.tuning import broadcast_if_small
 
 # Larger blocks repeat fewer words between them, and this operator holds little per word.
 _BLOCK_BYTES = 10 * 2**20
 _DECODED_AT_ONCE = 2**18
-_LATTICE_TASKS_PER_BLOCK = 2
-_NO_MERGE = 2**31 - 1
 
 _WORDS = pa.schema({"shard": pa.int64(), "slot": pa.int32(), "word": pa.binary()})
 _ENCODED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "ids": pa.list_(pa.int32())})
@@ -72,7 +76,7 @@ def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
 def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``path`` of piece ids to distinct rows that have a normalised, non-empty ``word``.
 
-    A character that is no piece appears in the path as the complement of its code point.
+    A character that is no piece appears as its code point plus ``UNKNOWN_CHARACTERS``.
     """
     pieces = broadcast_if_small(words.sparkSession.createDataFrame(model.piece_table()))
     longest, start, end = max(map(len, model.pieces)), F.col("start"), F.col("end")
@@ -81,20 +85,19 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
-    unknown = F.array() if model.is_bpe else F.lit(model.unknown_cost).cast("float")
-    edge = F.struct(
-        "start",
-        "end",
-        F.coalesce("id", F.bitwise_not(F.ascii("piece"))).alias("id"),
-        F.coalesce("cost", unknown).alias("cost"),
-    )
+    unknown = F.ascii("piece") + UNKNOWN_CHARACTERS
+    if model.is_bpe:
+        labels = [F.coalesce("cost", F.array(unknown + F.lit(PIECE_STEP))).alias("cost")]
+    else:
+        cost = F.coalesce("cost", F.lit(model.unknown_cost).cast("float"))
+        labels = [cost.alias("cost"), F.coalesce("id", unknown).alias("id")]
     lattices = (
         substrings.join(pieces, "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
         .groupBy(*words.columns)
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.collect_list(F.struct("start", "end", *labels)).alias("edges"))
     )
-    path = _viterbi(F.col("edges"), F.length("word"), model.is_bpe)
+    path = (_bpe_path if model.is_bpe else _unigram_path)(F.col("edges"), F.length("word"))
     return lattices.select(*words.columns, path.alias("path"))
 
 
@@ -129,7 +132,7 @@ def _map_encoded(
     words = map_groups(questions, _distinct_words, _WORDS)
     words = words.withColumn("word", F.col("word").cast("string"))
     # The edges of a word stay in its partition, so grouping them needs no further shuffle.
-    words = words.repartition(blocks.count * _LATTICE_TASKS_PER_BLOCK, "slot", "shard")
+    words = words.repartition(blocks.count, "slot", "shard")
     paths = best_paths(words.select("slot", "shard", "word"), model).drop("word")
     answer = partial(_answer, model, post)
     answers = map_group_pairs(questions, paths.groupBy("shard"), answer, PACKETS)
@@ -140,34 +143,49 @@ def _map_encoded(
     return blocks.map_with(post.deliver(answers), finish, schema)
 
 
-def _viterbi(edges: Column, length: Column, is_bpe: bool) -> Column:
-    """Fold over a word's positions, keeping the cheapest path to each. Ties go to longer pieces."""
-
-    def extended(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        if is_bpe:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-            cost = F.sort_array(F.concat(before["cost"], merges))
-        else:
-            cost = before["cost"] + edge["cost"]
-        ids = F.concat(before["ids"], F.array(edge["id"]))
-        return F.struct(cost.alias("cost"), edge["start"].alias("start"), ids.alias("ids"))
+def _viterbi(
+    edges: Column, length: Column, origin: Column, extended: Callable[[Column, Column], Column]
+) -> Column:
+    """Fold over a word's positions, keeping the least path to each, and give that to the last."""
 
     def advance(best: Column, end: Column) -> Column:
         arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        paths = F.transform(arriving, lambda edge: extended(best, edge))
-        return F.concat(best, F.array(F.array_min(paths)))
-
-    # The closing mark makes a list of merges beat its own beginning.
-    free = F.array(F.lit(_NO_MERGE)) if is_bpe else F.lit(0).cast("float")
-    no_ids = F.array().cast("array<int>")
-    origin = F.struct(free.alias("cost"), F.lit(0).alias("start"), no_ids.alias("ids"))
-    return F.aggregate(
-        F.sequence(F.lit(1), length),
-        F.array(origin),
-        advance,
-        lambda best: F.element_at(best, -1)["ids"],
-    )
+        paths = F.transform(arriving, lambda edge: extended(best[edge["start"]], edge))
+        return _joined(best, F.array(F.array_min(paths)))
+
+    best = F.aggregate(F.sequence(F.lit(1), length), F.array(origin), advance)
+    return F.element_at(best, -1)
+
+
+def _bpe_path(edges: Column, length: Column) -> Column:
+    """A path is the sorted list of its steps: first its merges, then its pieces."""
+
+    def extended(path: Column, edge: Column) -> Column:
+        steps = F.transform(edge["cost"], lambda step: step + edge["start"] * ID_RANGE)
+        return F.sort_array(_joined(path, steps))
+
+    steps = _viterbi(edges, length, F.array().cast("array<long>"), extended)
+    pieces = F.filter(steps, lambda step: step >= PIECE_STEP)
+    return F.transform(pieces, lambda step: (step % ID_RANGE).cast("int"))
+
+
+def _unigram_path(edges: Column, length: Column) -> Column:
+    """A path is its cost, its last piece's start, so that the longer wins a tie, and its ids."""
+
+    def path_of(cost: Column, start: Column, ids: Column) -> Column:
+        return F.struct(cost.alias("cost"), start.alias("start"), ids.alias("ids"))
+
+    def extended(path: Column, edge: Column) -> Column:
+        ids = _joined(path["ids"], F.array(edge["id"]))
+        return path_of(path["cost"] + edge["cost"], edge["start"], ids)
+
+    origin = path_of(F.lit(0).cast("float"), F.lit(0), F.array().cast("array<int>"))
+    return _viterbi(edges, length, origin, extended)["ids"]
+
+
+def _joined(one: Column, other: Column) -> Column:
+    """``concat`` of two arrays. Inside a lambda, where Spark interprets it, this form is faster."""
+    return F.flatten(F.array(one, other))
 
 
 def _shards(words: Ragged, post: Post) -> np.ndarray:
@@ -193,7 +211,7 @@ def _answer(
     paths, found_slots = Ragged.of_lists(found["path"]), found["slot"].to_numpy()
     special = {
         found_slots[at]: model.spelled_out(paths.row(at).tolist())
-        for at in np.unique(paths.owners[paths.values < 0])
+        for at in np.unique(paths.owners[paths.values >= UNKNOWN_CHARACTERS])
     }
     if len(overlong := np.flatnonzero(unique.sizes > POSITIONS)):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.bare_model)

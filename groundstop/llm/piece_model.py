@@ -12,8 +12,13 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from groundstop.llm.arrays import Ragged, portions
 
-# A merge is written as its rank times this, plus the position of the boundary that it removes.
-POSITIONS = 128
+# A step of a BPE path is one number: (rank * POSITIONS + position) * ID_RANGE + id. A merge has its
+# rank and the boundary that it removes. A piece has its start and id, and ranks after every merge.
+POSITIONS, ID_RANGE = 128, 2**22
+PIECE_STEP = ID_RANGE * POSITIONS * ID_RANGE
+
+# From here on, ids stand for the code points of characters that are no piece.
+UNKNOWN_CHARACTERS = ID_RANGE // 2
 
 # The format writes a space as this character, and scores an unknown one so far below any piece.
 _SPACE_MARK = "▁"
@@ -41,13 +46,14 @@ class PieceModel:
     def piece_table(self) -> pa.Table:
         """Each ``piece`` that the model can produce, with its ``id`` and its ``cost`` in a path.
 
-        A unigram piece costs its negative score. A BPE piece costs the merges that build it.
+        A unigram piece costs its negative score. A BPE piece costs the steps that build it.
         """
         if self.is_bpe:
             scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
             ranks = {score: rank for rank, score in enumerate(scores)}
             ranks = {piece: ranks[score] for piece, (_, score) in self.pieces.items()}
-            costs = pa.array([_merges(piece, ranks) for piece in ranks], pa.list_(pa.int32()))
+            steps = [_steps(piece, number, ranks) for piece, (number, _) in self.pieces.items()]
+            costs = pa.array(steps, pa.list_(pa.int64()))
         else:
             costs = pa.array([-score for _, score in self.pieces.values()], pa.float32())
         ids = pa.array([number for number, _ in self.pieces.values()], pa.int32())
@@ -66,13 +72,14 @@ class PieceModel:
         return Ragged(texts.values, bounds), np.searchsorted(bounds, texts.bounds)
 
     def spelled_out(self, path: list[int]) -> list[int]:
-        """A path's ids, with each unknown character ``~code point`` as its bytes or as unknown."""
+        """A path's ids, with each unknown character as its bytes or as the unknown piece."""
         ids = []
         for number in path:
-            if number >= 0:
+            if number < UNKNOWN_CHARACTERS:
                 ids.append(number)
             elif self.byte_ids:
-                ids.extend(self.byte_ids[byte] for byte in chr(~number).encode())
+                character = chr(number - UNKNOWN_CHARACTERS)
+                ids.extend(self.byte_ids[byte] for byte in character.encode())
             else:
                 ids.append(self.unknown_id)
         return ids
@@ -147,8 +154,8 @@ def _uncrossed_byte_pairs(pieces: dict) -> np.ndarray:
     return is_cut
 
 
-def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The merges by which BPE builds a piece from its characters, or None if it never does."""
+def _steps(piece: str, number: int, ranks: dict[str, int]) -> list[int] | None:
+    """The steps by which BPE builds a piece from its characters, or None if it never does."""
     bounds, merges = list(range(len(piece) + 1)), []
     while len(bounds) > 2:
         pairs = zip(bounds, bounds[1:], bounds[2:], strict=False)
@@ -157,6 +164,6 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
             return None
         rank, at = min(possible)
         bounds.remove(at)
-        merges.append(rank * POSITIONS + at)
+        merges.append((rank * POSITIONS + at) * ID_RANGE)
     # A merge cannot take place before those that make its parts, however well it ranks.
-    return list(accumulate(merges, max))
+    return [*accumulate(merges, max), PIECE_STEP + number]
