@@ -47,13 +47,32 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One index of each distinct key, in key order, and every key's rank among those."""
-    order = np.argsort(keys)
-    opens = opens_run(keys[order])
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(opens) - 1
-    return order[opens], ranks
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned hashes, and the hashes in it.
+
+    NumPy sorts values ten times faster than indexes. So each index rides in the low bits of its
+    hash, and the few hashes that differ only there are put right afterwards.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = np.left_shift(hashes, 64 - 8 * hashes.itemsize, dtype=np.uint64)
+    tagged &= ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first index of each distinct hash, in their order, and every hash's rank among those."""
+    order, ordered = sort_hashes(hashes)
+    opens, ranks = opens_run(ordered), np.empty(len(hashes), np.int32)
+    ranks[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return order.compress(opens), ranks.astype(np.int64)
 
 
 def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

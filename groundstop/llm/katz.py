@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from groundstop.llm.arrays import GOLDEN, distinct, hash_range, look_up, mix, opens_run
+from groundstop.llm.arrays import GOLDEN, distinct, hash_range, look_up, mix, opens_run, sort_hashes
 from groundstop.llm.blocks import TextBlocks
 from groundstop.llm.frames import map_batches, map_group_pairs, map_groups, settle, table_of
 from groundstop.llm.packets import PACKETS, Post, receive, single_contents, single_packet, unpack
@@ -158,7 +158,8 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
 
 
 def _keys(grams: Grams) -> np.ndarray:
-    return reduce(lambda keys, ids: mix(keys + ids.view(np.uint64)), grams, GOLDEN)
+    unsigned = (ids.view(np.uint64) for ids in grams)
+    return mix(reduce(lambda keys, ids: keys * GOLDEN + ids, unsigned))
 
 
 def _has_context(ids: np.ndarray, order: int) -> np.ndarray:
@@ -222,8 +223,8 @@ def _entries(
     def ask(order: int, batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for asker, payload in zip(batch["to"], batch["payload"], strict=True):
             grams = grams_of(unpack(payload.as_py()), order)
-            by_key = np.argsort(keys := _keys(grams))
-            opens = opens_run(keys := keys[by_key])
+            by_key, keys = sort_hashes(_keys(grams))
+            opens = np.flatnonzero(opens_run(keys))
             firsts, to = by_key[opens], hash_range(keys[opens], shards)
             yield post.send(asker.as_py(), to, *(ids[firsts] for ids in grams))
 

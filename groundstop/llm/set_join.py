@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from groundstop.llm.arrays import Ragged, distinct, join_labels
+from groundstop.llm.arrays import Ragged, join_labels
 from groundstop.llm.frames import map_batches, settle, table_of
 from groundstop.operators.components import connected_components
 from groundstop.operators.tuning import join_per_key
@@ -165,7 +165,7 @@ def _verified(
 
 def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     """The size of each left set's intersection with each right set, by incidence matrices."""
-    values, ranks = distinct(np.concatenate([left.values, right.values]))
+    values, ranks = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)
     sides = list(zip((left, right), np.split(ranks, [len(left.values)]), strict=True))
     total = np.zeros((len(left), len(right)), np.int64)
     step = max(1, _MATRIX_CELLS // max(total.shape))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from groundstop.llm.arrays import Ragged, join_labels, portions
+from groundstop.llm.arrays import Ragged, join_labels, portions, sort_hashes
 from groundstop.llm.frames import with_positions
 from groundstop.llm.packets import FAN_OUT, Post, pack, unpack
 from groundstop.llm.words import shingles, split_words
@@ -44,6 +44,13 @@ def test_joined_labels_are_the_least_relatives(pairs):
     assert labels.tolist() == [min(group) for group in components(30, pairs)]
 
 
+@quickly
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too(values):
+    order, ordered = sort_hashes(np.array(values, np.uint64))
+    assert [*zip(ordered.tolist(), order.tolist())] == sorted(zip(values, range(len(values))))
+
+
 def test_an_oversized_row_is_a_portion_of_its_own():
     cuts = portions(np.array([2, 2, 9, 0, 1, 3, 1]), 4)
     assert [(cut.start, cut.stop) for cut in cuts] == [(0, 2), (2, 3), (3, 6), (6, 7)]
