@@ -1,9 +1,10 @@
 """How many cancellations weather caused, whatever reason was stated.
 
 The estimate is an excess, as in excess mortality. A flight is exposed *directly* if the weather
-is bad at its origin or destination, and by *knock-on* if its aircraft's previous flight was. The
-other flights show how often each carrier cancels in each month, and each airport overall, when
-weather plays no part. What exposed flights lose beyond that is put down to weather.
+is bad at its origin or destination, and by *knock-on* if any earlier flight of its aircraft was
+since that last rested. The other flights show how often each carrier cancels in each month, and
+each airport overall, when weather plays no part. What exposed flights lose beyond that is put down
+to weather. The excess keeps its sign, so that chance cancels out in a sum over rows.
 
 Weather that no station reports stays in the baseline, so the estimate errs on the low side.
 """
@@ -15,36 +16,44 @@ from groundstop.functions.clock import HOUR, minutes, slot_number
 from groundstop.functions.values import is_filled, is_true, or_zero
 from groundstop.functions.weather import is_adverse, mentions
 from groundstop.models.features import HAZARDS
-from groundstop.operators.ordered import with_neighbours
+from groundstop.operators.ordered import with_neighbours, with_runs
 from groundstop.plans.figures import figures
+from groundstop.plans.flights import with_likely_utc
 from groundstop.plans.weather import with_weather_at_ends
 from groundstop.storage.scratch import materialize
 
-KNOCK_ON_HOURS = 12
-
 # Thin groups are drawn towards the wider average with the weight of this many cancellations.
 PRIOR_CANCELLATIONS = 5
 
 
-def attributable_cancellations(utc_departures: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per airport and month, the cancellations put down to weather beside those stated so.
+def attributable_cancellations(
+    departures: DataFrame, airports: DataFrame, spans: DataFrame, rest_hours: int = 6
+) -> DataFrame:
+    """Per origin and month, the cancellations put down to weather beside those stated so.
+
+    Every departure is counted. One with no reading at its origin and no known exposure cannot be
+    judged: it is left out of the estimates and shown in the ``unjudged`` counts. A knock-on effect
+    lasts for any number of legs, until the aircraft has flown and then stood for ``rest_hours``.
 
-    Only departures with weather in force at their origin count. ``std_error`` is the sampling
-    error of ``attributable_est``. The estimates are null in a month without a fair-weather flight.
+    ``std_error`` is that of ``attributable_est``: the exposed flights' sampling error and the
+    baseline's. The estimates are null in a month without a fair-weather flight.
     """
     cells = materialize(
-        _with_exposure(utc_departures, spans)
+        _with_exposure(with_likely_utc(departures, airports), spans, rest_hours)
         .groupBy("origin_code", "flight_month", "carrier_code", "exposure")
         .agg(*figures("departure_cnt", "cancelled_cnt", "weather_cnt"))
     )
 
-    def excess(exposure: str) -> Column:
-        surplus = F.col("cancelled_cnt") - F.col("expected")
-        total = F.sum((F.col("exposure") == exposure).cast("int") * surplus)
-        return F.when(total < 0, 0.0).otherwise(total)
+    def total(value: str, *exposures: str) -> Column:
+        return F.sum(F.col("exposure").isin(*exposures).cast("int") * F.expr(value))
 
-    exposed_losses = F.sum(F.when(F.col("exposure") != "fair", F.col("cancelled_cnt")))
-    attributable = excess("direct") + excess("knock_on")
+    exposed, surplus = ("direct", "knock_on"), "cancelled_cnt - expected"
+    attributable, expected = total(surplus, *exposed), total("expected", *exposed)
+    variance = (
+        F.greatest(total("cancelled_cnt", *exposed), expected)
+        + total("expected * expected / carrier_evidence", *exposed)
+        + expected * expected / F.max("origin_evidence")
+    )
     return (
         _with_expected(cells)
         .groupBy("origin_code", "flight_month")
@@ -52,50 +61,58 @@ def attributable_cancellations(utc_departures: DataFrame, spans: DataFrame) -> D
             F.sum("departure_cnt").alias("departure_cnt"),
             F.sum("cancelled_cnt").alias("cancelled_cnt"),
             F.sum("weather_cnt").alias("stated_weather_cnt"),
-            F.sum("expected").alias("fair_weather_est"),
-            excess("direct").alias("direct_est"),
-            excess("knock_on").alias("knock_on_est"),
+            total("departure_cnt", "unjudged").alias("unjudged_cnt"),
+            total("cancelled_cnt", "unjudged").alias("unjudged_cancelled_cnt"),
+            total("expected", "fair", *exposed).alias("fair_weather_est"),
+            total(surplus, "direct").alias("direct_est"),
+            total(surplus, "knock_on").alias("knock_on_est"),
             attributable.alias("attributable_est"),
-            F.when(attributable.isNotNull(), F.sqrt(or_zero(exposed_losses))).alias("std_error"),
+            F.sqrt(variance).alias("std_error"),
             F.try_divide(attributable, F.sum("cancelled_cnt")).alias("attributable_share"),
         )
     )
 
 
-def _with_exposure(utc_departures: DataFrame, spans: DataFrame) -> DataFrame:
+def _with_exposure(utc_departures: DataFrame, spans: DataFrame, rest_hours: int) -> DataFrame:
     is_bad = is_adverse() | mentions(word for words in HAZARDS.values() for word in words)
     is_direct = is_true(F.col("origin_adverse") | F.col("dest_adverse"))
+    along_aircraft = (["tail_num"], ["dep_utc", "row_id"], slot_number(F.col("dep_utc"), HOUR))
+    rested = F.coalesce("arr_utc", "dep_utc") + minutes(rest_hours * HOUR)
     legs = with_neighbours(
         with_weather_at_ends(utc_departures, spans, is_bad),
-        ["tail_num"],
-        ["dep_utc", "row_id"],
-        slot_number(F.col("dep_utc"), HOUR),
-        previous={"last_exposed": F.when(is_direct, F.col("dep_utc"))},
+        *along_aircraft,
+        previous={"rested": F.when(~F.col("cancelled"), rested)},
     )
-    is_recent = F.col("dep_utc") <= F.col("last_exposed") + minutes(KNOCK_ON_HOURS * HOUR)
+    starts_afresh = ~is_filled("tail_num") | (F.col("dep_utc") >= F.col("rested"))
     exposure = (
         F.when(is_direct, "direct")
-        .when(is_filled("tail_num") & is_recent, "knock_on")
+        .when(F.col("run_head"), "knock_on")
+        .when(F.isnull("origin_reading_time"), "unjudged")
         .otherwise("fair")
     )
-    return legs.where("origin_reading_time IS NOT NULL").withColumn("exposure", exposure)
+    chained = with_runs(legs, *along_aircraft, F.when(is_direct | starts_afresh, is_direct))
+    return chained.withColumn("exposure", exposure)
 
 
 def _with_expected(cells: DataFrame) -> DataFrame:
     """Add the cancellations ``expected`` in fair weather: carrier's monthly rate times airport."""
-    expected = cells.withColumn("expected", F.col("departure_cnt"))
-    expected = _scaled_to_fit(expected, ["flight_month"], prior=0)
-    expected = _scaled_to_fit(expected, ["flight_month", "carrier_code"], PRIOR_CANCELLATIONS)
-    return _scaled_to_fit(expected, ["origin_code"], PRIOR_CANCELLATIONS)
+    cells = cells.withColumn("expected", F.col("departure_cnt"))
+    cells = _scaled_to_fit(cells, "month", ["flight_month"], prior=0)
+    cells = _scaled_to_fit(cells, "carrier", ["flight_month", "carrier_code"], PRIOR_CANCELLATIONS)
+    return _scaled_to_fit(cells, "origin", ["origin_code"], PRIOR_CANCELLATIONS)
 
 
-def _scaled_to_fit(cells: DataFrame, group: list[str], prior: int) -> DataFrame:
-    """Scale ``expected`` so that in fair weather it matches each group's cancellations."""
+def _scaled_to_fit(cells: DataFrame, name: str, group: list[str], prior: int) -> DataFrame:
+    """Scale ``expected`` so that in fair weather it matches each group's cancellations.
+
+    Their number is kept as ``<name>_evidence``; its inverse is the factor's relative variance.
+    """
 
-    def in_fair_weather(name: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("exposure") == "fair", F.col(name)))) + prior
+    def in_fair_weather(column: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("exposure") == "fair", F.col(column)))) + prior
 
-    factor = F.try_divide(in_fair_weather("cancelled_cnt"), in_fair_weather("expected"))
-    factors = cells.groupBy(*group).agg(factor.alias("factor"))
+    evidence = in_fair_weather("cancelled_cnt")
+    factor = F.try_divide(evidence, in_fair_weather("expected"))
+    factors = cells.groupBy(*group).agg(factor.alias("factor"), evidence.alias(f"{name}_evidence"))
     scaled = cells.join(factors, group).withColumn("expected", F.expr("expected * factor"))
     return scaled.drop("factor")

@@ -18,9 +18,6 @@ HAZARDS = {
     "heavy": ["heavy", "blowing"],
 }
 
-# Readings beyond this many metres per second or degrees of frost are sensor spikes, or no worse.
-_CEILING = 40
-
 # The strength of the penalty on standardised coefficients, in training rows. It steadies a fit
 # to a few hundred flights and vanishes beside millions.
 PRIOR_ROWS = 10
@@ -39,10 +36,10 @@ def smoothed_share(hit_cnt: int, row_cnt: int, outcome_cnt: int) -> float:
 
 
 def weather_features() -> dict[str, Column]:
-    """Small whole numbers that grow as the weather worsens; a missing value has its own flag."""
+    """Whole numbers that grow as the weather worsens; a missing value has its own flag."""
 
     def steps(value: Column, size: int) -> Column:
-        return F.floor(F.greatest(F.least(or_zero(value), F.lit(_CEILING)), F.lit(0)) / size)
+        return F.floor(F.greatest(or_zero(value), F.lit(0)) / size)
 
     flags = {
         "precipitation": has_precipitation(),

@@ -48,4 +48,4 @@ def weather_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_attributable_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport and month, how many cancellations weather caused, whatever was stated."""
     data = open_dataset(spark, data_dir)
-    return attributable_cancellations(data.utc_departures, data.spans_in_force)
+    return attributable_cancellations(data.departures, data.airports, data.spans_in_force)

@@ -94,12 +94,23 @@ def with_true_utc(departures: DataFrame, airports: DataFrame) -> DataFrame:
     destination's clock first shows that time: ``arr_local``. Both arrival columns are null without
     a usable destination or a readable arrival time.
     """
-    zoned = join_airport(
-        join_airport(departures, airports, {"iata_code": "origin_code", "time_zone": "time_zone"}),
-        airports,
-        {"iata_code": "dest_code", "time_zone": "dest_zone"},
-        "left",
-    )
+    return _with_utc(_with_zones(departures, airports, "inner"))
+
+
+def with_likely_utc(departures: DataFrame, airports: DataFrame) -> DataFrame:
+    """``with_true_utc`` for all departures. An unusable origin takes its destination's zone."""
+    zone = F.coalesce("time_zone", "dest_zone", F.lit("UTC"))
+    return _with_utc(_with_zones(departures, airports, "left").withColumn("time_zone", zone))
+
+
+def _with_zones(departures: DataFrame, airports: DataFrame, how: str) -> DataFrame:
+    origin = {"iata_code": "origin_code", "time_zone": "time_zone"}
+    destination = {"iata_code": "dest_code", "time_zone": "dest_zone"}
+    placed = join_airport(departures, airports, origin, how)
+    return join_airport(placed, airports, destination, "left")
+
+
+def _with_utc(zoned: DataFrame) -> DataFrame:
     leaving = zoned.withColumn("dep_utc", to_utc(F.col("sched_local"), F.col("time_zone")))
     arrival_local = to_local(F.col("arr_utc"), F.col("dest_zone"))
     return _with_arrival(leaving).withColumn("arr_local", arrival_local)

@@ -1,7 +1,9 @@
 """The models on held-out flights, against NumPy, and on made-up flights whose truth is known."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -183,3 +185,56 @@ def test_attribution_finds_planted_weather_cancellations_whatever_their_code(spa
     assert month.stated_weather_cnt == 0
     assert month.attributable_est == pytest.approx(planted, abs=2 * month.std_error)
     assert 2 * month.std_error < 0.2 * planted
+
+
+def circuit_estimates(spark, folder, storms_ground_aircraft):
+    """Estimates and planted counts per origin, for aircraft that fly B-C-D-E-B every day.
+
+    Storms strike only at CCC, and mostly in January, when more flights are cancelled anyway.
+    """
+    rng, codes = random.Random(5), ["BBB", "CCC", "DDD", "EEE", "BBB"]
+    airports = [
+        made_up.GREENWICH | {"row_id": n, "icao_code": f"J{code}", "iata_code": code}
+        for n, code in enumerate(codes[:4])
+    ]
+    readings, reports, planted = [], [], Counter()
+    for day in (datetime(2025, 1, 1) + timedelta(days) for days in range(59)):
+        is_stormy = rng.random() < (0.5 if day.month == 1 else 0.15)
+        for code in codes[:4]:
+            wind = 20.0 if is_stormy and code == "CCC" else 2.0
+            readings.append(made_up.reading(day.isoformat(), wind, f"J{code}"))
+        for aircraft in range(40):
+            is_grounded = storms_ground_aircraft and is_stormy and rng.random() < 0.4
+            for leg, (origin, dest) in enumerate(pairwise(codes)):
+                anyway = rng.random() < (0.2 if day.month == 1 else 0.05)
+                planted[origin] += is_grounded and not anyway
+                route = {"origin_code": origin, "dest_code": dest, "tail_num": f"N{aircraft}"}
+                route |= {"scheduled_arr_tm": f"1{2 * leg + 1}00"}
+                route |= {"cancelled_flg": float(anyway or is_grounded)}
+                reports.append(made_up.flight(aircraft, f"{day:%m/%d/%Y}", f"1{2 * leg}00", **route))
+    raw_flights = made_up.load("2025-03-10T00:00", *reports)
+    write_tables(folder, raw_airports=airports, raw_flights=raw_flights, raw_weather=readings)
+    months = queries.weather_attributable_cancellations(spark, str(folder)).toPandas()
+    totals = months.assign(variance=months.std_error**2).groupby("origin_code").sum()
+    return totals, planted
+
+
+def test_attribution_follows_destination_weather_and_whole_knock_on_chains(spark, tmp_path):
+    totals, planted = circuit_estimates(spark, tmp_path, storms_ground_aircraft=True)
+    kinds = {"BBB": "direct_est", "CCC": "direct_est", "DDD": "knock_on_est", "EEE": "knock_on_est"}
+    for origin, kind in kinds.items():
+        error = 2 * totals.variance[origin] ** 0.5
+        assert totals[kind][origin] == pytest.approx(planted[origin], abs=error)
+        assert error < 0.25 * planted[origin]
+
+
+def test_attribution_blames_neither_chance_nor_the_season(spark, tmp_path):
+    totals, _ = circuit_estimates(spark, tmp_path, storms_ground_aircraft=False)
+    assert abs(totals.attributable_est.sum()) < 2 * totals.variance.sum() ** 0.5
+
+
+def test_attribution_accounts_for_every_departure(spark, sample_dir):
+    counts = "origin_code, flight_month, count(*), count(*) FILTER (cancelled)"
+    expected = run_sql(sample_dir, f"SELECT {counts} FROM ({definition('departures')}) GROUP BY ALL")
+    found = queries.weather_attributable_cancellations(spark, sample_dir)
+    assert tuples(found, *found.columns[:4]) == sorted(zip(*expected.to_pydict().values()))
