@@ -30,6 +30,8 @@ JOBS = {
     "airports": airports.file_to_dimension,
     "flights": flights.files_to_facts,
     "weather": weather.files_to_history,
+    "new-flights": flights.new_files_to_facts,
+    "new-weather": weather.new_files_to_history,
     "marts": marts.refresh_marts,
     "stale-marts": marts.refresh_stale_periods,
     "weather-mart-changes": marts.refresh_and_list_changes,

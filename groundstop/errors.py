@@ -9,6 +9,10 @@ class MissingDelivery(WarehouseError):
     """The landing folder holds no file for the requested load."""
 
 
+class BadLayout(WarehouseError):
+    """Delivered files lie, or were changed, so that a correction would be overlooked."""
+
+
 class KeyViolation(WarehouseError):
     """A table's key is null or repeated, or the intervals of a history do not join up."""
 

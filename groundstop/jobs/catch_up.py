@@ -1,4 +1,4 @@
-"""Running the five-minute flight loads from stored progress rather than from the clock.
+"""Running the five-minute loads from stored progress rather than from the clock.
 
 Each layer records how far it has come only after all its writes are published. As the writes
 are idempotent, a run that stops anywhere is simply started again.
@@ -9,45 +9,53 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import RUN_LENGTH, Interval
-from groundstop.jobs.flights import load_facts, stage_flights
+from groundstop.functions.clock import Interval
+from groundstop.jobs.flights import load_facts, stage_flights, staging_to_facts
+from groundstop.jobs.hand_over import mark_taken, taken_until
+from groundstop.jobs.weather import stage_weather, staging_to_history, update_history
 from groundstop.plans.facts import FACTS
 from groundstop.storage import catalog
 from groundstop.storage.warehouse import Warehouse
 
 
 def catch_up_staging(warehouse: Warehouse, until: datetime) -> None:
-    """Stage all intervals that end by ``until`` and are not staged yet.
+    """Stage the raw flights loaded before ``until`` that are not staged yet.
 
-    Progress stops at the newest load seen. A load that is still being written bears a stamp that
-    the clock has long passed when it appears, and would otherwise be skipped for good.
+    Progress holds for one edition of the raw table. A load that appears after the clock, or a
+    run, has passed its stamp is a new edition, and so is staged all the same.
     """
-    table = warehouse[catalog.STG_FLIGHTS]
-    if (start := table.covered_until()) >= until:
+    raw, table = warehouse[catalog.ODS_FLIGHTS], warehouse[catalog.STG_FLIGHTS]
+    edition = raw.edition()
+    if (start := taken_until(table, edition)) >= until:
         return
-    waiting = warehouse[catalog.ODS_FLIGHTS].read().where(Interval(start, until).holds())
-    (newest,) = waiting.agg(F.max("processed_dttm")).first()
-    if newest is not None:
-        end = Interval.around(newest).end
-        stage_flights(warehouse, Interval(start, end))
-        table.mark_covered(end)
+    if not raw.read().where(Interval(start, until).holds()).isEmpty():
+        stage_flights(warehouse, Interval(start, until))
+        mark_taken(table, edition, until)
 
 
 def catch_up_facts(warehouse: Warehouse, until: datetime = datetime.max) -> None:
-    """Load into the facts whatever staging has finished and stamped before ``until``."""
-    tables = [warehouse[fact.table] for fact in FACTS]
-    start = min(table.covered_until() for table in tables)
-    end = min(until, warehouse[catalog.STG_FLIGHTS].covered_until() + RUN_LENGTH)
-    if start < end:
-        load_facts(warehouse, Interval(start, end))
-        for table in tables:
-            table.mark_covered(end)
+    """Load into the facts whatever a job or a stream has staged and stamped before ``until``."""
+    if waiting := staging_to_facts(warehouse).waiting(until):
+        load_facts(warehouse, waiting)
+
+
+def catch_up_weather(warehouse: Warehouse, until: datetime) -> None:
+    """Stage a raw weather load made before ``until``, and work what waits into the history."""
+    raw, table = warehouse[catalog.ODS_WEATHER], warehouse[catalog.STG_WEATHER]
+    if taken_until(table, edition := raw.edition()) == datetime.min:
+        (newest,) = raw.read().agg(F.max("processed_dttm")).first()
+        if newest is not None and newest < until:
+            stage_weather(warehouse, Interval.around(newest).end)
+            mark_taken(table, edition, until)
+    if waiting := staging_to_history(warehouse).waiting():
+        update_history(warehouse, waiting)
 
 
 def catch_up(warehouse: Warehouse, until: datetime) -> None:
-    """Bring staging and both facts up to date with the raw flights loaded before ``until``."""
+    """Bring staging, the facts and the history up to date with the raw loads before ``until``."""
     catch_up_staging(warehouse, until)
     catch_up_facts(warehouse)
+    catch_up_weather(warehouse, until)
 
 
 def flight_census(warehouse: Warehouse) -> DataFrame:

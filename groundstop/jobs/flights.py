@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from groundstop.errors import KeyViolation
 from groundstop.functions.clock import Interval, timestamp
 from groundstop.jobs.airports import stored_airports
-from groundstop.operators.keys import differing, key_faults, latest_per_key, side_by_side
+from groundstop.jobs.deliveries import delivered_lines, load_new_files
+from groundstop.jobs.hand_over import HandOver
+from groundstop.operators.keys import differing, key_faults, latest_per_key, side_by_side, upsert
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
@@ -19,8 +21,9 @@ from groundstop.plans.stamps import handed_on, stamped
 from groundstop.schemas import FILE_KEY, FLIGHT_FIELDS, FLIGHT_KEY, FLIGHT_VALUES, FLIGHT_VERSION
 from groundstop.session import together
 from groundstop.sources.flight_files import file_verdicts, monthly_file_names, parse_flights
-from groundstop.sources.landing import FLIGHTS, read_lines, require_lines
+from groundstop.sources.landing import FLIGHTS, require_lines
 from groundstop.storage import catalog
+from groundstop.storage.scratch import materialize, scratch_scope
 from groundstop.storage.warehouse import Warehouse
 
 
@@ -31,7 +34,7 @@ def load_raw_flights(
 
     Raises ``MissingDelivery``, with nothing written, if the requested month has no file.
     """
-    lines = read_lines(warehouse.spark, landing, FLIGHTS, monthly_file_names(year_month))
+    lines = delivered_lines(warehouse, landing, FLIGHTS, monthly_file_names(year_month))
     if year_month is not None:
         require_lines(lines, f"flight file for {year_month}")
     _replace_raw_flights(warehouse, lines, loaded_at)
@@ -42,7 +45,7 @@ def load_whole_files(warehouse: Warehouse, landing: str, loaded_at: datetime) ->
 
     Returns the verdict on every file, which is also kept in ``audit.flight_files``.
     """
-    lines = read_lines(warehouse.spark, landing, FLIGHTS)
+    lines = delivered_lines(warehouse, landing, FLIGHTS)
     warehouse[catalog.FLIGHT_FILE_VERDICTS].replace(file_verdicts(lines))
     verdicts = warehouse[catalog.FLIGHT_FILE_VERDICTS].read()
     sound_files = broadcast_if_small(verdicts.where("verdict = 'loaded'"))
@@ -62,17 +65,35 @@ def stage_flights(warehouse: Warehouse, interval: Interval, strict: bool = False
     raw = warehouse[catalog.ODS_FLIGHTS].read().where(interval.holds())
     if strict and (fault := key_faults(handed_on(raw), catalog.STG_FLIGHT_BATCHES.key).first()):
         raise KeyViolation(f"a run holds a null or repeated flight key: {fault.asDict()}")
+    touched, _ = together(
+        warehouse.spark,
+        lambda: stage_reports(warehouse, raw),
+        lambda: warehouse[catalog.FLIGHT_WARNINGS].upsert(staging_warnings(raw), is_keyed=True),
+    )
+    return touched
+
+
+def stage_reports(warehouse: Warehouse, raw: DataFrame) -> set[str]:
+    """Upsert raw flights into staging, hand them on to the facts, and quarantine null keys."""
     staged = staged_rows(raw)
-    touched, *_ = together(
+    touched, (first, last), *_ = together(
         warehouse.spark,
         lambda: warehouse[catalog.STG_FLIGHTS].upsert(staged),
+        handed_on(raw).agg(F.min("processed_dttm"), F.max("processed_dttm")).first,
         lambda: warehouse[catalog.STG_FLIGHT_BATCHES].upsert(staged),
         lambda: warehouse[catalog.REFUSED_RAW_FLIGHTS].upsert(unkeyed_rows(raw)),
-        lambda: warehouse[catalog.FLIGHT_WARNINGS].upsert(staging_warnings(raw)),
     )
+    if first is not None:
+        staging_to_facts(warehouse).offer(first, last)
     return touched
 
 
+def staging_to_facts(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> HandOver:
+    """The staged flights that wait for the facts."""
+    targets = [warehouse[fact.table] for fact in facts]
+    return HandOver(warehouse[catalog.STG_FLIGHT_BATCHES], targets)
+
+
 def stage_and_list_changes(warehouse: Warehouse, interval: Interval) -> DataFrame:
     """Stage an interval and return the rows it wrote, each an ``insert`` or an ``update``."""
     table = warehouse[catalog.STG_FLIGHTS]
@@ -95,14 +116,27 @@ def load_facts(warehouse: Warehouse, interval: Interval, facts: Sequence[Fact] =
     Flights with another flag, no scheduled time or no usable origin are quarantined. Nothing is
     deleted when a flight changes status; ``repairs.reconcile_facts`` does that.
     """
-    batches = warehouse[catalog.STG_FLIGHT_BATCHES].read_between(interval.start, interval.end)
-    staged = handed_on(batches.where(interval.holds()))
-    placed = place_flights(staged, stored_airports(warehouse), warehouse.shift)
-    together(
-        warehouse.spark,
-        *[partial(warehouse[fact.table].upsert, fact.rows(placed)) for fact in facts],
-        lambda: warehouse[catalog.REFUSED_STAGED_FLIGHTS].upsert(refused(placed)),
+    with staging_to_facts(warehouse, facts).taking(interval), scratch_scope():
+        batches = warehouse[catalog.STG_FLIGHT_BATCHES].read_between(interval.start, interval.end)
+        staged = handed_on(batches.where(interval.holds()))
+        placed = materialize(place_flights(staged, stored_airports(warehouse), warehouse.shift))
+        together(
+            warehouse.spark,
+            *[partial(warehouse[fact.table].upsert, fact.rows(placed)) for fact in facts],
+            lambda: quarantine_unplaced(warehouse, placed),
+        )
+
+
+def quarantine_unplaced(warehouse: Warehouse, placed: DataFrame) -> None:
+    """Quarantine the flights that reach neither fact, and release those that a later report mends."""
+    table = warehouse[catalog.REFUSED_STAGED_FLIGHTS]
+    stored, columns = table.snapshot(), list(table.spec.columns)
+    held = stored.located(table.periods_of(placed) if stored.periods else ())
+    suspects = materialize(held.select(columns).union(refused(placed).select(columns)))
+    rivals = placed.where("problem IS NULL").join(
+        broadcast_if_small(suspects), list(FLIGHT_KEY), "left_semi"
     )
+    table.exchange(held, refused(upsert(suspects, rivals, FLIGHT_KEY, FLIGHT_VERSION)))
 
 
 def files_to_staging(
@@ -121,22 +155,34 @@ def files_to_facts(
     load_facts(warehouse, Interval.around(loaded_at).following())
 
 
+def new_files_to_facts(warehouse: Warehouse, landing: str, loaded_at: datetime) -> None:
+    """Carry only the flight files that are new or changed since this job last ran."""
+
+    def load(lines: DataFrame) -> None:
+        _replace_raw_flights(warehouse, lines, loaded_at)
+        stage_flights(warehouse, Interval.around(loaded_at))
+        load_facts(warehouse, Interval.around(loaded_at).following())
+
+    load_new_files(warehouse, landing, FLIGHTS, monthly_file_names(), load)
+
+
 def restate_month(
     warehouse: Warehouse, landing: str, loaded_at: datetime, year_month: str
 ) -> DataFrame:
     """Stage a republished month, and return how it compares with what was staged.
 
     A flight is ``inserted``, ``updated``, ``unchanged`` or ``missing`` from the new files.
-    Missing flights stay in the table.
+    Missing flights stay in the table. If the month has no file, nothing is written.
     """
     table = warehouse[catalog.STG_FLIGHTS]
     before = table.snapshot()
-    lines = read_lines(warehouse.spark, landing, FLIGHTS, monthly_file_names(year_month))
-    _replace_raw_flights(warehouse, lines, loaded_at)
-    touched = stage_flights(warehouse, Interval.around(loaded_at))
-    restated = latest_per_key(
-        staged_rows(warehouse[catalog.ODS_FLIGHTS].read()), FLIGHT_KEY, FLIGHT_VERSION
-    )
+    lines = delivered_lines(warehouse, landing, FLIGHTS, monthly_file_names(year_month))
+    touched, raw = set(), warehouse[catalog.ODS_FLIGHTS].read(periods=())
+    if not lines.isEmpty():
+        _replace_raw_flights(warehouse, lines, loaded_at)
+        touched = stage_flights(warehouse, Interval.around(loaded_at))
+        raw = warehouse[catalog.ODS_FLIGHTS].read()
+    restated = latest_per_key(staged_rows(raw), FLIGHT_KEY, FLIGHT_VERSION)
     # A row's reporting month need not be that of its flight date, so any period may hold some.
     year, month = (int(part) for part in year_month.split("-"))
     in_month = (F.col("year") == year) & (F.col("month") == month)

@@ -6,18 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.errors import KeyViolation
-from groundstop.functions.clock import as_text, timestamp
+from groundstop.functions.clock import as_text
 from groundstop.functions.values import is_true
 from groundstop.operators.keys import differs, latest_per_key, side_by_side
 from groundstop.operators.tuning import broadcast_if_small, scanned_bytes
-from groundstop.plans.weather import (
-    HISTORY_ORDER,
-    OPEN_END,
-    close_intervals,
-    history_listing,
-    still_valid,
-)
-from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER
+from groundstop.plans.weather import HISTORY_ORDER, close_intervals, history_listing, still_valid
+from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER, is_open_ended
 from groundstop.storage.periods import Grain
 from groundstop.storage.scratch import materialize
 from groundstop.storage.table import SMALL_TABLE_BYTES, Snapshot, Table
@@ -26,8 +20,8 @@ from groundstop.storage.table import SMALL_TABLE_BYTES, Snapshot, Table
 def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
     """Upsert history entries, closing and splitting the stored intervals they fall into.
 
-    Only the periods that gain a row, or hold one whose end may move, are rewritten and returned.
-    If they are large, the rows outside their airport's entries are copied without a shuffle. Of
+    Only the periods that gain a row, or hold one whose end may move, are touched and returned.
+    If they are large, just the rows among their airport's entries are read on and exchanged. Of
     the rows that follow, just the first times are needed: as fences that end the rows before them.
     """
     stored = table.snapshot()
@@ -37,12 +31,13 @@ def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
     if not (rewritten := _affected_periods(table, stored, entries)):
         return rewritten
 
-    moving, resting = stored.read(rewritten), None
+    moving = stored.read(rewritten)
     later = stored.read({name for name in stored.periods - rewritten if name > min(rewritten)})
-    if scanned_bytes(moving) > SMALL_TABLE_BYTES:
-        spans = broadcast_if_small(materialize(_entry_spans(entries)))
-        present = moving.join(spans, "airport_rk", "left")
-        moving, resting = present.where(_meets_entries()), present.where(~_meets_entries())
+    if is_large := scanned_bytes(moving) > SMALL_TABLE_BYTES:
+        spans = broadcast_if_small(materialize(entry_spans(entries)))
+        present = stored.located(rewritten).join(spans, "airport_rk")
+        moving = materialize(present.where(_meets_entries()))
+        later = later.join(spans, "airport_rk", "left_semi")
         beyond = present.where("valid_from_dttm > last_entry")
         later = later.unionByName(beyond, allowMissingColumns=True)
 
@@ -55,10 +50,21 @@ def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
         .unionByName(fences.select(*table.spec.key), allowMissingColumns=True)
     )
     closed = close_intervals(rows.drop("valid_to_dttm"), ties=[*HISTORY_ORDER, "_incoming"])
-    table.replace_periods(rewritten, closed.where("_incoming IS NOT NULL"), copied=resting)
+    closed = closed.where("_incoming IS NOT NULL")
+    if is_large:
+        table.exchange(moving, closed)
+    else:
+        table.replace_periods(rewritten, closed)
     return rewritten
 
 
+def entry_spans(entries: DataFrame) -> DataFrame:
+    """Per airport, the times of its ``first_entry`` and its ``last_entry``."""
+    return entries.groupBy("airport_rk").agg(
+        F.min("valid_from_dttm").alias("first_entry"), F.max("valid_from_dttm").alias("last_entry")
+    )
+
+
 def valid_during(history: Snapshot, periods: Collection[str], grain: Grain) -> DataFrame:
     """The history rows that are valid at some time from the first of the periods to the last."""
     last = max(periods)
@@ -88,8 +94,7 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def check_one_open_row(history: DataFrame) -> None:
     """Raise ``KeyViolation`` unless every airport has exactly one open-ended row."""
-    is_open = F.col("valid_to_dttm") == timestamp(OPEN_END)
-    counts = history.groupBy("airport_rk").agg(F.count_if(is_open).alias("open_cnt"))
+    counts = history.groupBy("airport_rk").agg(F.count_if(is_open_ended()).alias("open_cnt"))
     if fault := counts.where("open_cnt != 1").first():
         raise KeyViolation(f"the history of {fault.airport_rk} has {fault.open_cnt} open rows")
 
@@ -110,18 +115,12 @@ def _affected_periods(table: Table, stored: Snapshot, entries: DataFrame) -> set
         return gaining
     unended = still_valid(stored.read(earlier), table.grain.start_of(min(gaining)))
     outlasting = unended.where(table.grain.period(F.col("valid_to_dttm")) != table.period)
-    reaching = outlasting.join(_entry_spans(entries), "airport_rk").where(_meets_entries())
+    reaching = outlasting.join(entry_spans(entries), "airport_rk").where(_meets_entries())
     return gaining | table.periods_of(reaching)
 
 
-def _entry_spans(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("airport_rk").agg(
-        F.min("valid_from_dttm").alias("first_entry"), F.max("valid_from_dttm").alias("last_entry")
-    )
-
-
 def _meets_entries() -> Column:
     """Whether a stored row overlaps the time from its airport's first entry to the last."""
     start, end = F.col("valid_from_dttm"), F.col("valid_to_dttm")
-    reaches = (end > F.col("first_entry")) | (end == timestamp(OPEN_END))
+    reaches = (end > F.col("first_entry")) | is_open_ended()
     return is_true((start <= F.col("last_entry")) & reaches)

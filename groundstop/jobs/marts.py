@@ -5,15 +5,13 @@ notes what each of its periods was built from, and ``refresh_stale_periods`` ski
 match without reading a row of them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import timestamp
 from groundstop.functions.flights import REASONS
-from groundstop.jobs.airports import stored_airports
 from groundstop.jobs.history import valid_during
 from groundstop.operators.keys import differs, side_by_side
 from groundstop.plans.airports import usable_airports
@@ -21,7 +19,6 @@ from groundstop.plans.dataset import Dataset, StoredDataset
 from groundstop.plans.marts import airport_dashboard, cancelled_base, cancelled_due_weather
 from groundstop.session import together
 from groundstop.storage import catalog
-from groundstop.storage.scratch import materialize
 from groundstop.storage.table import Snapshot, Table
 from groundstop.storage.warehouse import Warehouse
 
@@ -43,32 +40,18 @@ def refresh_base(warehouse: Warehouse, reasons: Mapping[str, str] = REASONS) ->
 def refresh_base_incrementally(
     warehouse: Warehouse, reasons: Mapping[str, str] = REASONS
 ) -> DataFrame:
-    """Apply the fact rows stamped since the last refresh to the base mart; return the changes.
+    """Bring the base mart's stale periods up to date, and return the rows that this changed.
 
-    Rows that bear the very stamp last covered are looked at again, in case more came with it.
-    Deleted fact rows and renamed airports need one of the other refreshes.
+    What is stale shows in the fact's folders, not in its stamps, so loads may come in any order.
+    A row is an ``insert``, an ``update`` or, once reconciling has removed it, a ``delete``.
     """
     mart = warehouse[catalog.DM_CANCELLED_BASE]
-    since_refresh = F.col("processed_dttm") >= timestamp(mart.covered_until())
-    fresh = warehouse[catalog.DDS_CANCELLED].read().where(since_refresh)
-    periods, newest = fresh.agg(F.collect_set(mart.period), F.max("processed_dttm")).first()
-
-    key, columns = mart.spec.key, mart.spec.columns
-    candidates = cancelled_base(fresh, stored_airports(warehouse), reasons)
-    pairs = side_by_side(mart.read(periods), candidates, key, "right")
-    is_new = F.isnull("old")
-    changes = materialize(
-        pairs.where(is_new | differs(name for name in columns if name not in key)).select(
-            *key,
-            "new.*",
-            F.when(is_new, "insert").otherwise("update").alias("change_type"),
-            F.col("old.reason").alias("old_reason"),
-        )
-    )
-    mart.upsert(changes)
+    before = mart.snapshot()
+    rebuilt = _rebuild_stale_base(warehouse, reasons)
+    (newest,) = warehouse[catalog.DDS_CANCELLED].read(rebuilt).agg(F.max("processed_dttm")).first()
     if newest is not None:
-        mart.mark_covered(newest)
-    return changes
+        mart.mark_covered(max(newest, mart.covered_until()))
+    return _changes(mart, before, rebuilt, F.col("old.reason").alias("old_reason"))
 
 
 def refresh_marts(warehouse: Warehouse, reasons: Mapping[str, str] = REASONS) -> None:
@@ -87,17 +70,10 @@ def refresh_stale_periods(warehouse: Warehouse, reasons: Mapping[str, str] = REA
     The marts end up as ``refresh_marts`` would leave them, at a cost that follows the recent loads
     rather than the size of the warehouse. Returns the periods of the weather mart that it rebuilt.
     """
-    fact = warehouse[catalog.DDS_CANCELLED].snapshot()
-    dimension = warehouse[catalog.DDS_AIRPORT].snapshot()
+    _rebuild_stale_base(warehouse, reasons)
+    base = warehouse[catalog.DM_CANCELLED_BASE].snapshot()
     history = warehouse[catalog.DDS_WEATHER].snapshot()
 
-    def base_rows(periods: set[str]) -> DataFrame:
-        return cancelled_base(fact.read(periods), usable_airports(dimension.read()), reasons)
-
-    base_mart = warehouse[catalog.DM_CANCELLED_BASE]
-    _rebuild_stale(base_mart, _base_inputs(fact, dimension, reasons), base_rows)
-    base = base_mart.snapshot()
-
     def weather_rows(periods: set[str]) -> DataFrame:
         conditions = valid_during(history, periods, warehouse.grain)
         return cancelled_due_weather(base.read(periods), conditions)
@@ -112,31 +88,47 @@ def refresh_and_list_changes(warehouse: Warehouse) -> DataFrame:
     A row is an ``insert``, an ``update`` or, with the values it last had, a ``delete``.
     """
     mart = warehouse[catalog.DM_CANCELLED_DUE_WEATHER]
-    before, key = mart.snapshot(), mart.spec.key
-    rebuilt = refresh_stale_periods(warehouse)
+    before = mart.snapshot()
+    return _changes(mart, before, refresh_stale_periods(warehouse))
+
+
+def refresh_dashboard(
+    warehouse: Warehouse, focus: Sequence[str], source: Dataset | None = None
+) -> None:
+    """Replace ``dm.airport_dashboard`` with the monthly figures of some IATA codes.
+
+    They come from the warehouse's own staging tables unless a ``source`` is given.
+    """
+    data = source or StoredDataset(warehouse.spark, warehouse.root.path)
+    readings = data.readings_where(F.col("iata_code").isin(list(focus)))
+    rows = airport_dashboard(data.departures_from(focus), readings)
+    warehouse[catalog.DM_AIRPORT_DASHBOARD].replace(rows)
+
+
+def _changes(mart: Table, before: Snapshot, periods: Collection[str], *extra: Column) -> DataFrame:
+    key = mart.spec.key
     change_type = (
         F.when(F.isnull("old"), "insert")
         .when(F.isnull("new"), "delete")
         .when(differs(name for name in mart.spec.columns if name not in key), "update")
     )
     return (
-        side_by_side(before.read(rebuilt), mart.read(rebuilt), key, "full")
+        side_by_side(before.read(periods), mart.read(periods), key, "full")
         .withColumns({"row": F.coalesce("new", "old"), "change_type": change_type})
         .where("change_type IS NOT NULL")
-        .select(*key, "row.*", "change_type")
+        .select(*key, "row.*", "change_type", *extra)
     )
 
 
-def refresh_dashboard(
-    warehouse: Warehouse, focus: Sequence[str], source: Dataset | None = None
-) -> None:
-    """Replace ``dm.airport_dashboard`` with the monthly figures of some IATA codes.
+def _rebuild_stale_base(warehouse: Warehouse, reasons: Mapping[str, str]) -> set[str]:
+    fact = warehouse[catalog.DDS_CANCELLED].snapshot()
+    dimension = warehouse[catalog.DDS_AIRPORT].snapshot()
 
-    They come from the warehouse's own staging tables unless a ``source`` is given.
-    """
-    data = source or StoredDataset(warehouse.spark, warehouse.root.path)
-    rows = airport_dashboard(data.departures, data.readings, data.airports, focus)
-    warehouse[catalog.DM_AIRPORT_DASHBOARD].replace(rows)
+    def rows_of(periods: set[str]) -> DataFrame:
+        return cancelled_base(fact.read(periods), usable_airports(dimension.read()), reasons)
+
+    inputs = _base_inputs(fact, dimension, reasons)
+    return _rebuild_stale(warehouse[catalog.DM_CANCELLED_BASE], inputs, rows_of)
 
 
 def _rebuild_stale(

@@ -1,21 +1,25 @@
 """Cleaning and loading weather files, staging their readings, and keeping the history."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import RUN_MINUTES, Interval, interval_end, minutes
 from groundstop.jobs.airports import stored_airports
+from groundstop.jobs.deliveries import delivered_lines, load_new_files
+from groundstop.jobs.hand_over import HandOver
 from groundstop.jobs.history import check_one_open_row, history_changes, merge_into_history
 from groundstop.operators.keys import latest_per_key
-from groundstop.operators.vetting import accepted, refused
+from groundstop.operators.vetting import accepted, refused, without_accepted_text
 from groundstop.plans import weather
 from groundstop.plans.stamps import stamped
 from groundstop.session import together
 from groundstop.sources import weather_files
-from groundstop.sources.landing import WEATHER, read_lines, require_lines
+from groundstop.sources.landing import WEATHER, require_lines
 from groundstop.storage import catalog
+from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
 
 
@@ -41,7 +45,8 @@ def quarantine_lines(
 ) -> None:
     """Record which lines a load of the weather files would refuse, without loading any."""
     parsed = weather_files.parse_readings(_station_lines(warehouse, landing, stations))
-    _write_refused(warehouse, parsed, loaded_at)
+    lines = stamped(refused(weather_files.refuse_repeats(parsed)), loaded_at)
+    warehouse[catalog.REFUSED_WEATHER_LINES].upsert(lines)
 
 
 def load_raw_weather(
@@ -51,15 +56,7 @@ def load_raw_weather(
 
     Cleaned copies of the files are written too, and bad and repeated lines are quarantined.
     """
-    lines = _station_lines(warehouse, landing, stations)
-    parsed = weather_files.parse_readings(lines)
-    readings = stamped(weather_files.latest_readings(parsed), loaded_at)
-    together(
-        warehouse.spark,
-        lambda: warehouse[catalog.ODS_WEATHER].replace(readings),
-        lambda: _write_refused(warehouse, parsed, loaded_at),
-        lambda: _write_cleaned(warehouse, weather_files.clean_lines(lines)),
-    )
+    _replace_raw_weather(warehouse, _station_lines(warehouse, landing, stations), loaded_at)
 
 
 def stage_weather(warehouse: Warehouse, end: datetime) -> None:
@@ -68,9 +65,12 @@ def stage_weather(warehouse: Warehouse, end: datetime) -> None:
     Unchanged readings are stamped too, so the history load that follows sees each station's
     whole delivery.
     """
-    readings = weather.staged_readings(warehouse[catalog.ODS_WEATHER].read(), end)
-    table = warehouse[catalog.STG_WEATHER]
-    table.check_key(table.upsert(readings))
+    _stage(warehouse, warehouse[catalog.ODS_WEATHER].read(), end)
+
+
+def staging_to_history(warehouse: Warehouse) -> HandOver:
+    """The staged readings that wait for the history."""
+    return HandOver(warehouse[catalog.STG_WEATHER], [warehouse[catalog.DDS_WEATHER]])
 
 
 def load_history(warehouse: Warehouse, interval: Interval) -> None:
@@ -88,15 +88,20 @@ def load_history(warehouse: Warehouse, interval: Interval) -> None:
     )
 
 
-def update_history(warehouse: Warehouse, interval: Interval) -> None:
-    """Work the readings staged within the interval into the history, leaving no gap or overlap."""
-    readings, airports = _staged_batch(warehouse, interval), stored_airports(warehouse)
-    entries = weather.history_entries(readings, airports, warehouse.shift)
-    together(
-        warehouse.spark,
-        lambda: merge_into_history(warehouse[catalog.DDS_WEATHER], entries),
-        lambda: _quarantine_readings(warehouse, readings, airports),
-    )
+def update_history(warehouse: Warehouse, interval: Interval) -> set[str]:
+    """Work the readings staged within the interval into the history, leaving no gap or overlap.
+
+    Returns the periods of the history that this can have changed.
+    """
+    with staging_to_history(warehouse).taking(interval):
+        readings, airports = _staged_batch(warehouse, interval), stored_airports(warehouse)
+        entries = weather.history_entries(readings, airports, warehouse.shift)
+        touched, _ = together(
+            warehouse.spark,
+            lambda: merge_into_history(warehouse[catalog.DDS_WEATHER], entries),
+            lambda: _quarantine_readings(warehouse, readings, airports),
+        )
+    return touched
 
 
 def load_history_by_batch(warehouse: Warehouse, interval: Interval) -> None:
@@ -120,42 +125,67 @@ def load_history_by_batch(warehouse: Warehouse, interval: Interval) -> None:
 
 
 def repair_history(warehouse: Warehouse, raw: DataFrame, repaired_at: datetime) -> DataFrame:
-    """Work late raw readings straight into the history, check it, and return what changed."""
-    table = warehouse[catalog.DDS_WEATHER]
+    """Carry late raw readings through staging into the history, check it, and return the changes.
+
+    ``ods.weather`` is left alone. Readings that the history cannot take are quarantined.
+    """
+    table, staging_run = warehouse[catalog.DDS_WEATHER], Interval.around(repaired_at)
     before = table.snapshot()
-    readings = stamped(weather.current_readings(raw), repaired_at)
-    entries = weather.history_entries(readings, stored_airports(warehouse), warehouse.shift)
-    rewritten = merge_into_history(table, entries)
+    _stage(warehouse, raw, staging_run.end)
+    touched = update_history(warehouse, staging_run.following())
     check_one_open_row(table.read())
-    return history_changes(before.read(rewritten), table.read(rewritten))
+    return history_changes(before.read(touched), table.read(touched))
 
 
 def files_to_history(
     warehouse: Warehouse, landing: str, loaded_at: datetime, stations: str = ""
 ) -> datetime:
     """Carry delivered weather files into the history. Returns the stamp their rows bear there."""
+    return _lines_to_history(warehouse, loaded_at, _station_lines(warehouse, landing, stations))
+
+
+def new_files_to_history(warehouse: Warehouse, landing: str, loaded_at: datetime) -> None:
+    """Carry only the weather files that are new or changed since this job last ran."""
+    load = partial(_lines_to_history, warehouse, loaded_at)
+    load_new_files(warehouse, landing, WEATHER, weather_files.station_file_names(), load)
+
+
+def _lines_to_history(warehouse: Warehouse, loaded_at: datetime, lines: DataFrame) -> datetime:
     staging_run = Interval.around(loaded_at)
-    load_raw_weather(warehouse, landing, loaded_at, stations)
+    _replace_raw_weather(warehouse, lines, loaded_at)
     stage_weather(warehouse, staging_run.end)
     update_history(warehouse, staging_run.following())
     return staging_run.following().end
 
 
 def _station_lines(warehouse: Warehouse, landing: str, stations: str) -> DataFrame:
-    names = weather_files.station_file_names(stations)
-    lines = read_lines(warehouse.spark, landing, WEATHER, names)
+    lines = delivered_lines(warehouse, landing, WEATHER, weather_files.station_file_names(stations))
     if stations.strip():
         require_lines(lines, f"weather file for {stations}")
     return lines
 
 
+def _replace_raw_weather(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime) -> None:
+    """Parse and rank the lines once; the table, the quarantine and the copies each take a share."""
+    ranked = weather_files.refuse_repeats(weather_files.parse_lines(lines))
+    vetted = materialize(without_accepted_text(ranked))
+    data = stamped(vetted.where(weather_files.is_data_line()), loaded_at)
+    together(
+        warehouse.spark,
+        lambda: warehouse[catalog.ODS_WEATHER].replace(accepted(data), is_keyed=True),
+        lambda: warehouse[catalog.REFUSED_WEATHER_LINES].upsert(refused(data)),
+        lambda: _write_cleaned(warehouse, vetted),
+    )
+
+
 def _write_cleaned(warehouse: Warehouse, cleaned: DataFrame) -> None:
-    warehouse.cleaned_weather.write(accepted(cleaned), ["delivery_id", "icao_code"], "clean_text")
+    warehouse.cleaned_weather.write(cleaned.where("clean_text IS NOT NULL"), "clean_text")
 
 
-def _write_refused(warehouse: Warehouse, parsed: DataFrame, loaded_at: datetime) -> None:
-    lines = stamped(weather_files.refused_lines(parsed), loaded_at)
-    warehouse[catalog.REFUSED_WEATHER_LINES].upsert(lines)
+def _stage(warehouse: Warehouse, raw: DataFrame, end: datetime) -> None:
+    table = warehouse[catalog.STG_WEATHER]
+    table.check_key(table.upsert(weather.staged_readings(raw, end)))
+    staging_to_history(warehouse).offer(end, end)
 
 
 def _staged_batch(warehouse: Warehouse, interval: Interval) -> DataFrame:

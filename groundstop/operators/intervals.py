@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import HOUR, just_before, slot_number
+from groundstop.operators.keys import first_per_key
 from groundstop.operators.ordered import with_neighbours
+from groundstop.operators.tuning import broadcast_if_small
+from groundstop.storage.scratch import materialize
 
 # Slot numbers wrap around after this many slots: about half a year of hours.
 RING_SLOTS = 4096
@@ -52,14 +55,8 @@ def join_covering(
     share a column name.
     """
     start, end = (F.col(name) for name in bounds)
-    first = slot_number(start, slot_minutes)
-    last = F.least(slot_number(just_before(end), slot_minutes), first + (RING_SLOTS - 1))
     renamed = {name: f"_interval_{name}" for name in key}
-    copies = (
-        intervals.where(end.isNull() | (start < end))
-        .withColumn("_slot", F.explode(F.sequence(first, last)))
-        .withColumnsRenamed(renamed)
-    )
+    copies = _in_every_slot(intervals, key, bounds, slot_minutes).withColumnsRenamed(renamed)
     point = F.col(at)
     condition = [
         F.col("_point_place") == F.col("_interval_place"),
@@ -67,15 +64,38 @@ def join_covering(
         (start <= point) & (end.isNull() | (point < end)),
     ]
     # Spark's size estimate overlooks the copies, so it is kept from broadcasting them.
-    joined = points.withColumn(
-        "_point_place", F.xxhash64(*key, F.pmod(slot_number(point, slot_minutes), RING_SLOTS))
-    ).join(
-        copies.withColumn(
-            "_interval_place", F.xxhash64(*renamed.values(), F.pmod("_slot", RING_SLOTS))
-        ).hint("merge"),
-        condition,
-        how,
-    )
+    placed = points.withColumn("_point_place", _place(key, slot_number(point, slot_minutes)))
+    joined = placed.join(copies.hint("merge"), condition, how)
     if how == "right":
         joined = joined.withColumns({name: F.col(other) for name, other in renamed.items()})
-    return joined.drop("_slot", "_point_place", "_interval_place", *renamed.values())
+    return joined.drop("_point_place", "_interval_place", *renamed.values())
+
+
+def near_points(
+    intervals: DataFrame, points: DataFrame, key: Sequence[str], at: str, bounds: tuple[str, str]
+) -> DataFrame:
+    """The intervals that touch the hour of one of their key's points. Key and start are unique.
+
+    Where points are few, this spares ``join_covering`` the shuffle of all the other intervals.
+    """
+    place = _place(key, slot_number(F.col(at), HOUR)).alias("_interval_place")
+    places = broadcast_if_small(materialize(points.select(place).distinct()))
+    met = _in_every_slot(intervals, key, bounds, HOUR).join(places, "_interval_place", "left_semi")
+    return first_per_key(met, [*key, bounds[0]], ["_interval_place"]).drop("_interval_place")
+
+
+def _in_every_slot(
+    intervals: DataFrame, key: Sequence[str], bounds: tuple[str, str], slot_minutes: Column | int
+) -> DataFrame:
+    start, end = (F.col(name) for name in bounds)
+    first = slot_number(start, slot_minutes)
+    last = F.least(slot_number(just_before(end), slot_minutes), first + (RING_SLOTS - 1))
+    return (
+        intervals.where(end.isNull() | (start < end))
+        .withColumn("_slot", F.explode(F.sequence(first, last)))
+        .select(*intervals.columns, _place(key, F.col("_slot")).alias("_interval_place"))
+    )
+
+
+def _place(key: Sequence[str], slot: Column) -> Column:
+    return F.xxhash64(*key, F.pmod(slot, RING_SLOTS))

@@ -1,21 +1,23 @@
 """The views that reports start from, over raw tables or over a stored warehouse."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.errors import WarehouseError
 from groundstop.functions.clock import Interval
 from groundstop.functions.zones import Shift
-from groundstop.operators.keys import latest_per_key
+from groundstop.operators.keys import latest_per_key, split_by_keys
 from groundstop.plans import airports, flights, weather
 from groundstop.plans.facts import Fact, place_flights
 from groundstop.plans.stamps import handed_on
-from groundstop.schemas import FLIGHT_VERSION
+from groundstop.schemas import FLIGHT_KEY, FLIGHT_VERSION
 from groundstop.sources.tables import read_raw
 from groundstop.storage import catalog
+from groundstop.storage.table import SMALL_BATCH_ROWS
 from groundstop.storage.warehouse import Warehouse
 
 
@@ -103,6 +105,25 @@ class Dataset:
         winners = latest_per_key(staged, batches.key, batches.version)
         return place_flights(handed_on(winners), self.airports)
 
+    def departures_from(self, origins: Sequence[str]) -> DataFrame:
+        """The departures from some origins.
+
+        A correction may change the origin, so all versions of the flights ever seen there are
+        needed. If those are few, the others are dropped before the shuffle.
+        """
+        is_wanted, raw = F.col("origin_code").isin(list(origins)), self.raw_flights
+        if (seen := raw.where(is_wanted)).count() <= SMALL_BATCH_ROWS:
+            raw, _ = split_by_keys(raw, seen, FLIGHT_KEY, broadcast=True)
+        return flights.departures(flights.current_flights(raw)).where(is_wanted)
+
+    def readings_where(self, condition: Column) -> DataFrame:
+        """The current readings of usable airports, with ``iata_code`` and ``time_zone``.
+
+        The ``condition`` may name those two and the key. It is applied before the shuffle.
+        """
+        located = weather.at_airports(self.raw_weather, self.airports)
+        return weather.current_readings(located.where(condition))
+
     def history(self, shift: Shift | None = None) -> DataFrame:
         """The weather history of all readings, by default on the same times as the facts."""
         return weather.weather_history(self.raw_weather, self.airports, shift or self.shift)
@@ -150,6 +171,12 @@ class StoredDataset(Dataset):
         staged = self._warehouse[catalog.STG_WEATHER].read()
         return staged.drop("processed_dttm").withColumnRenamed("loaded_dttm", "processed_dttm")
 
+    def departures_from(self, origins: Sequence[str]) -> DataFrame:
+        return self.departures.where(F.col("origin_code").isin(list(origins)))
+
+    def readings_where(self, condition: Column) -> DataFrame:
+        return weather.at_airports(self.readings, self.airports).where(condition)
+
     def history(self, shift: Shift | None = None) -> DataFrame:
         if shift in (None, self.shift):
             return self._warehouse[catalog.DDS_WEATHER].read()

@@ -1,6 +1,6 @@
 """The marts: cancellations with their airport and reason, and the weather behind them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from groundstop.functions.flights import ALL_REASONS, REASONS, cancellation_reas
 from groundstop.functions.weather import has_precipitation
 from groundstop.plans.airports import join_airport
 from groundstop.plans.figures import figures
-from groundstop.plans.weather import at_airports, with_history_row
+from groundstop.plans.weather import with_history_row
 from groundstop.storage.catalog import AIRPORT_NAMES, DM_CANCELLED_BASE, DM_CANCELLED_DUE_WEATHER
 
 
@@ -30,30 +30,18 @@ def cancelled_due_weather(base: DataFrame, history: DataFrame) -> DataFrame:
     return matched.select(*DM_CANCELLED_DUE_WEATHER.columns)
 
 
-def airport_dashboard(
-    departures: DataFrame, readings: DataFrame, airports: DataFrame, focus: Sequence[str]
-) -> DataFrame:
-    """Per focus airport and month: cancellations by reason, weather delays, observed weather."""
-    flown = (
-        departures.where(F.col("origin_code").isin(list(focus)))
-        .groupBy("origin_code", "flight_month")
-        .agg(
-            *figures("departure_cnt"),
-            *[F.count_if(F.col("reason") == name).alias(f"{name}_cnt") for name in ALL_REASONS],
-            *figures("cancel_rate", "weather_delayed_cnt", "weather_delay_total"),
-        )
+def airport_dashboard(departures: DataFrame, located_readings: DataFrame) -> DataFrame:
+    """Per airport and month: cancellations by reason, weather delays, and observed weather."""
+    flown = departures.groupBy("origin_code", "flight_month").agg(
+        *figures("departure_cnt"),
+        *[F.count_if(F.col("reason") == name).alias(f"{name}_cnt") for name in ALL_REASONS],
+        *figures("cancel_rate", "weather_delayed_cnt", "weather_delay_total"),
     )
-    observed = (
-        at_airports(readings, airports.where(F.col("iata_code").isin(list(focus))))
-        .groupBy(
-            F.col("iata_code").alias("origin_code"),
-            month_text(F.col("local_time")).alias("flight_month"),
-        )
-        .agg(
-            F.avg("temperature").alias("avg_temperature"),
-            F.avg("w_speed").alias("avg_w_speed"),
-            F.max("max_gws").alias("top_gust"),
-            F.avg(has_precipitation().cast("int")).alias("precip_share"),
-        )
+    month = month_text(F.col("local_time")).alias("flight_month")
+    observed = located_readings.groupBy(F.col("iata_code").alias("origin_code"), month).agg(
+        F.avg("temperature").alias("avg_temperature"),
+        F.avg("w_speed").alias("avg_w_speed"),
+        F.max("max_gws").alias("top_gust"),
+        F.avg(has_precipitation().cast("int")).alias("precip_share"),
     )
     return flown.join(observed, ["origin_code", "flight_month"], "left")

@@ -10,20 +10,21 @@ from groundstop.functions.clock import DAY, HOUR, as_text, just_before, minute_n
 from groundstop.functions.values import finite, or_zero
 from groundstop.functions.weather import has_precipitation
 from groundstop.functions.zones import Shift, near_clock_change
-from groundstop.operators.intervals import join_covering, with_interval_end
+from groundstop.operators.intervals import join_covering, near_points, with_interval_end
 from groundstop.operators.keys import latest_per_key
 from groundstop.plans.airports import join_airport
 from groundstop.schemas import READING_KEY, READING_MEASURES, READING_VALUES
-from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER
+from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER, OPEN_END
 
-# The end of an airport's last history row.
-OPEN_END = datetime(5999, 1, 1)
 VALIDITY = ("valid_from_dttm", "valid_to_dttm")
 SPAN = ("reading_time", "next_reading_time")
 
 # A clock change can shift two readings onto one time. The later reading wins, in its latest load.
 HISTORY_ORDER = ("local_time", "processed_dttm")
 
+# The ends of a flight, and its local time at each.
+_ENDS = {"origin": "sched_local", "dest": "arr_local"}
+
 # Since then every zone has been a whole number of minutes from UTC.
 _WHOLE_MINUTE_ZONES = datetime(1973, 1, 1)
 
@@ -126,7 +127,7 @@ def history_listing(history: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def with_history_row(facts: DataFrame, history: DataFrame, at: str) -> DataFrame:
-    """Fact rows with the history row that covers their time at their origin, or with nulls."""
+    """A few fact rows with the history row that covers their time and origin, or with nulls."""
     may_cover = _holds_whole_minute(*VALIDITY) | (
         F.col("valid_from_dttm") < timestamp(_WHOLE_MINUTE_ZONES)
     )
@@ -136,7 +137,8 @@ def with_history_row(facts: DataFrame, history: DataFrame, at: str) -> DataFrame
         *CONDITIONS,
         has_precipitation().alias("has_precip"),
     )
-    return join_covering(facts, intervals, ["origin_airport_dk"], at, VALIDITY)
+    matching = (["origin_airport_dk"], at, VALIDITY)
+    return join_covering(facts, near_points(intervals, facts, *matching), *matching)
 
 
 def reading_spans(readings: DataFrame, airports: DataFrame, slice_minutes: int = HOUR) -> DataFrame:
@@ -185,15 +187,29 @@ def with_weather_at_ends(utc_departures: DataFrame, spans: DataFrame, is_bad: Co
     at an end without a reading.
     """
     flights = utc_departures
-    for end, time in (("origin", "sched_local"), ("dest", "arr_local")):
-        flights = with_weather_in_force(flights, spans, airport=f"{end}_code", at=time).select(
+    for end, time in _ENDS.items():
+        # Flights without an arrival time would all share one slot. They take that of their
+        # departure instead, and what they meet there is ignored.
+        timed = flights.withColumn("_at", F.coalesce(time, "sched_local"))
+        is_met = F.isnotnull("reading_time") & F.isnotnull(time)
+        flights = with_weather_in_force(timed, spans, airport=f"{end}_code", at="_at").select(
             *flights.columns,
-            F.col("reading_time").alias(f"{end}_reading_time"),
-            F.when(F.isnotnull("reading_time"), is_bad).alias(f"{end}_adverse"),
+            F.when(is_met, F.col("reading_time")).alias(f"{end}_reading_time"),
+            F.when(is_met, is_bad).alias(f"{end}_adverse"),
         )
     return flights
 
 
+def spans_at_ends(spans: DataFrame, utc_departures: DataFrame) -> DataFrame:
+    """Those spans that ``with_weather_at_ends`` may need for a few flights."""
+    ends = [
+        F.struct(F.col(f"{end}_code").alias("iata_code"), F.col(time).alias("at"))
+        for end, time in _ENDS.items()
+    ]
+    points = utc_departures.select(F.inline(F.array(*ends)))
+    return near_points(spans, points, ["iata_code"], "at", SPAN)
+
+
 def _holds_whole_minute(start: str, end: str) -> Column:
     """Flights are due on whole minutes, so no other interval can cover one.
 

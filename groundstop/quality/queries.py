@@ -10,7 +10,7 @@ from groundstop.plans.dataset import open_dataset
 from groundstop.quality import airports, facts, loads, weather
 from groundstop.sources.airport_file import parse_airports
 from groundstop.sources.landing import AIRPORTS, WEATHER, read_lines
-from groundstop.sources.weather_files import parse_readings, station_file_names
+from groundstop.sources.weather_files import station_file_names
 
 
 def airport_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def delay_cause_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_shift_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that a clock change maps to one history key, under either zone shift."""
-    data = open_dataset(spark, data_dir)
-    return weather.shift_collisions(data.readings, data.airports)
+    return weather.shift_collisions(open_dataset(spark, data_dir))
 
 
 def weather_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +114,4 @@ def weather_files_audit(
     The files are looked for in ``data_dir`` unless a ``landing`` folder is given.
     """
     lines = read_lines(spark, landing or data_dir, WEATHER, station_file_names())
-    return weather.file_audit(parse_readings(lines), open_dataset(spark, data_dir).readings)
+    return weather.file_audit(lines, open_dataset(spark, data_dir).readings)

@@ -1,5 +1,10 @@
 -- uses: weather_line_readings, current_readings
-WITH compared AS (
+WITH files AS (
+    SELECT DISTINCT delivery_id, file_name
+    FROM weather_lines
+    WHERE regexp_full_match(file_name, '(?s).+_weather\.csv')
+),
+compared AS (
     SELECT
         line.*,
         stored.processed_dttm IS NOT NULL AS is_known,
@@ -13,7 +18,7 @@ WITH compared AS (
 SELECT
     delivery_id,
     file_name,
-    count(*) AS line_cnt,
+    count(line_no) AS line_cnt,
     count(fault) AS malformed_cnt,
     min(local_time) FILTER (fault IS NULL) AS first_time,
     max(local_time) FILTER (fault IS NULL) AS last_time,
@@ -21,5 +26,6 @@ SELECT
     count(*) FILTER (problem IS NULL AND is_known AND NOT is_same) AS changed_cnt,
     count(*) FILTER (problem IS NULL AND is_known AND is_same) AS unchanged_cnt,
     count(*) FILTER (problem = 'repeated_key') AS superseded_cnt
-FROM compared
+FROM files
+LEFT JOIN compared USING (delivery_id, file_name)
 GROUP BY ALL

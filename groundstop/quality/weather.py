@@ -18,6 +18,7 @@ from groundstop.operators.ordered import with_neighbours
 from groundstop.operators.quantiles import ranked_counts, value_at
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.plans.airports import join_airport
+from groundstop.plans.dataset import Dataset
 from groundstop.plans.figures import with_figures_during
 from groundstop.plans.weather import (
     at_airports,
@@ -26,7 +27,7 @@ from groundstop.plans.weather import (
     with_weather_in_force,
 )
 from groundstop.schemas import FILE_KEY, READING_KEY, READING_VALUES
-from groundstop.sources.weather_files import latest_readings
+from groundstop.sources.weather_files import latest_readings, parse_readings
 
 # A step between readings is a gap when it is more than this many times the usual one.
 GAP_FACTOR = 3
@@ -41,7 +42,7 @@ STALE_MINUTES = 3 * HOUR
 _AFFECTED = ("departure_cnt", "cancelled_cnt")
 
 
-def shift_collisions(readings: DataFrame, airports: DataFrame) -> DataFrame:
+def shift_collisions(data: Dataset) -> DataFrame:
     """The history keys onto which either shift moves more than one reading."""
     moment, zone = F.col("local_time"), F.col("time_zone")
     shifts = [
@@ -53,8 +54,7 @@ def shift_collisions(readings: DataFrame, airports: DataFrame) -> DataFrame:
     ]
     values = F.struct(*READING_VALUES)
     return (
-        at_airports(readings, airports)
-        .where(near_clock_change(moment, zone))
+        data.readings_where(near_clock_change(moment, zone))
         .select("*", F.inline(F.array(*shifts)))
         .groupBy("direction", F.col("iata_code").alias("airport_rk"), "valid_from_dttm")
         .agg(
@@ -175,13 +175,15 @@ def revisions(raw: DataFrame) -> DataFrame:
     )
 
 
-def file_audit(parsed: DataFrame, readings: DataFrame) -> DataFrame:
+def file_audit(lines: DataFrame, readings: DataFrame) -> DataFrame:
     """Per delivered station file, what loading it would do to the current readings.
 
     Each of its data lines is malformed, superseded by a later line, or inserted, changed or
-    unchanged. The first and last time are those of its well-formed lines.
+    unchanged. The first and last time are those of its well-formed lines. A file without a data
+    line is listed too, with all counts at 0.
     """
-    lines = parsed.groupBy(*FILE_KEY).agg(
+    parsed = parse_readings(lines)
+    counts = parsed.groupBy(*FILE_KEY).agg(
         F.count("*").alias("line_cnt"),
         F.count("problem").alias("malformed_cnt"),
         F.min(F.when(F.isnull("problem"), F.col("local_time"))).alias("first_time"),
@@ -198,5 +200,6 @@ def file_audit(parsed: DataFrame, readings: DataFrame) -> DataFrame:
         )
     )
     superseded = "line_cnt - malformed_cnt - inserted_cnt - changed_cnt - unchanged_cnt"
-    audit = lines.join(effects, list(FILE_KEY), "left").fillna(0)
+    files = lines.select(*FILE_KEY).distinct().join(counts, list(FILE_KEY), "left")
+    audit = files.join(effects, list(FILE_KEY), "left").fillna(0)
     return audit.withColumn("superseded_cnt", F.expr(superseded))

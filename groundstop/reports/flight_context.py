@@ -7,7 +7,12 @@ from groundstop.functions.clock import HOUR, whole_minutes
 from groundstop.functions.weather import has_precipitation, is_adverse
 from groundstop.functions.zones import clock_state
 from groundstop.operators.trailing import MAX, MIN, SUM, trailing_aggregates
-from groundstop.plans.weather import at_airports, with_weather_at_ends, with_weather_in_force
+from groundstop.plans.weather import (
+    at_airports,
+    spans_at_ends,
+    with_weather_at_ends,
+    with_weather_in_force,
+)
 from groundstop.schemas import READING_VALUES
 from groundstop.storage.scratch import materialize
 
@@ -45,7 +50,10 @@ def weather_at_departure(departures: DataFrame, spans: DataFrame) -> DataFrame:
 
 def weather_at_both_ends(utc_departures: DataFrame, spans: DataFrame) -> DataFrame:
     """For each weather cancellation, at which end of its route the weather was adverse."""
-    flights = with_weather_at_ends(utc_departures.where("weather_cancelled"), spans, is_adverse())
+    needed = ("row_id", "origin_code", "dest_code", "sched_local", "arr_local")
+    cancellations = materialize(utc_departures.where("weather_cancelled").select(*needed))
+    spans = materialize(spans_at_ends(spans, cancellations))
+    flights = with_weather_at_ends(cancellations, spans, is_adverse())
     at_origin, at_dest = F.col("origin_adverse"), F.col("dest_adverse")
     verdict = (
         F.when(at_origin & at_dest, "both")

@@ -2,7 +2,8 @@
 
 The search advances all journeys one leg at a time. From any airport only the flight that reaches
 each neighbour soonest can be of use, and a journey keeps only its earliest arrival at each
-airport. Its work therefore depends on the number of routes, not on the number of flights.
+airport. It takes only routes from whose end the carrier can still reach the destination in the legs
+left. Its work therefore depends on the number of such routes, not on the number of flights.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.clock import DAY, HOUR, just_before, minutes, whole_minutes
 from groundstop.operators.intervals import join_covering
 from groundstop.operators.keys import first_per_key
+from groundstop.operators.tuning import broadcast_if_small
 from groundstop.storage.scratch import materialize
 
 _JOURNEY = ["carrier_code", "origin_code", "dest_code", "dep_utc"]
@@ -41,8 +43,8 @@ def best_reroutes(
             "leg_cnt": F.lit(0),
         }
     )
-    for leg in range(1, max_legs + 1):
-        stops = _fly_on(stops, timetable, connection_min, within_min, is_last=leg == max_legs)
+    for ways in reversed(_useful_routes(timetable, cancellations, max_legs)):
+        stops = materialize(_fly_on(stops, ways, timetable, connection_min, within_min))
 
     best = stops.select(*_JOURNEY, F.col("landed").alias("best_arr_utc"), "leg_cnt")
     return cancellations.join(best, _JOURNEY, "left").select(
@@ -82,31 +84,37 @@ def _timetable(flown: DataFrame, within_min: int) -> DataFrame:
     )
 
 
+def _useful_routes(timetable: DataFrame, journeys: DataFrame, max_legs: int) -> list[DataFrame]:
+    """For 0, 1, ... further legs: the routes after which a ``dest_code`` is within so many."""
+    routes = timetable.select("carrier_code", "airport", "neighbour", "slot_min").distinct()
+    goals = journeys.select("carrier_code", F.col("dest_code").alias("neighbour"), "dest_code")
+    ways, ends = [], goals
+    for _ in range(max_legs):
+        ways.append(materialize(routes.join(ends.distinct(), ["carrier_code", "neighbour"])))
+        ends = goals.union(ways[-1].select("carrier_code", "airport", "dest_code"))
+    return ways
+
+
 def _fly_on(
-    stops: DataFrame, timetable: DataFrame, connection_min: int, within_min: int, is_last: bool
+    stops: DataFrame, ways: DataFrame, timetable: DataFrame, connection_min: int, within_min: int
 ) -> DataFrame:
-    """Take every unfinished journey one leg further; a last leg must go to the destination."""
+    """Take every unfinished journey one leg further, along the ``ways`` to its destination."""
     arrived = (F.col("airport") == F.col("dest_code")) & (F.col("leg_cnt") > 0)
-    ready = F.when(~arrived, just_before(F.col("landed") + minutes(connection_min)))
-    slot_min = F.explode(F.lit([_SHORT_SLOT, _LONG_SLOT]))
-    waiting = stops.withColumns({"ready": ready, "slot_min": slot_min})
-    key, boarding = ["carrier_code", "airport", "slot_min"], ("missed", "leaves")
-    if is_last:
-        waiting, key = waiting.withColumn("neighbour", F.col("dest_code")), [*key, "neighbour"]
-
-    in_time = F.col("lands") <= F.col("dep_utc") + minutes(within_min)
+    ready = just_before(F.col("landed") + minutes(connection_min))
+    waiting = stops.where(~arrived).withColumn("ready", ready)
+    waiting = waiting.join(broadcast_if_small(ways), ["carrier_code", "airport", "dest_code"])
+    route, boarding = ["carrier_code", "airport", "neighbour", "slot_min"], ("missed", "leaves")
     reached = (
-        join_covering(waiting, timetable, key, "ready", boarding, "left", F.col("slot_min"))
-        .where(arrived | in_time)
+        join_covering(waiting, timetable, route, "ready", boarding, "inner", F.col("slot_min"))
+        .where(F.col("lands") <= F.col("dep_utc") + minutes(within_min))
         .select(
             *_JOURNEY,
-            F.when(arrived, F.col("airport")).otherwise(F.col("neighbour")).alias("airport"),
-            F.coalesce("lands", "landed").alias("landed"),
-            (F.col("leg_cnt") + (~arrived).cast("int")).alias("leg_cnt"),
+            F.col("neighbour").alias("airport"),
+            F.col("lands").alias("landed"),
+            (F.col("leg_cnt") + 1).alias("leg_cnt"),
         )
+        .unionByName(stops.where(arrived))
     )
-    if is_last:
-        return first_per_key(reached, _JOURNEY, ["landed", "leg_cnt"])
 
     # A stop is worth leaving only before the best arrival found so far.
     earliest = first_per_key(reached, [*_JOURNEY, "airport"], ["landed", "leg_cnt"])

@@ -78,8 +78,8 @@ FLIGHT_VALUES = tuple(name for name in FLIGHT_FIELDS if name not in FLIGHT_KEY)
 FLIGHT_MEASURES = tuple(name for name, kind in FLIGHT_FIELDS.items() if kind == DOUBLE)
 STAGED_FLIGHT_FIELDS: Columns = FLIGHT_FIELDS | dict.fromkeys(FLIGHT_MEASURES, INT)
 
-# Where a flight report came from, in the order that decides which of two is the later one.
-# Reports read from files have the first three; reports from a raw table have a row_id.
+# Where a flight report came from. Reports read from files have the first three; reports from a
+# raw table have a row_id.
 FLIGHT_LINEAGE: Columns = {
     "delivery_id": LONG,
     "year_month": TEXT,
@@ -87,7 +87,8 @@ FLIGHT_LINEAGE: Columns = {
     "loaded_dttm": TIMESTAMP,
     "row_id": LONG,
 }
-FLIGHT_VERSION = tuple(FLIGHT_LINEAGE)
+# Which of two reports is the later one. A file changed in place beats its earlier self.
+FLIGHT_VERSION = ("delivery_id", "year_month", "loaded_dttm", "line_no", "row_id")
 
 READING_FIELDS: Columns = {
     "icao_code": TEXT,

@@ -7,20 +7,22 @@ Delivered files lie at::
     weather/<delivery_id>/<icao_code>_weather.csv
 
 A greater delivery is a later one. A file outside a delivery folder takes its modification time,
-in milliseconds, as its delivery. Files may also lie as Spark writes them, in several parts:
-``delivery_id=<n>/file_name=<name>/part-*``.
+in milliseconds, as its delivery. The two cannot be ordered, so a feed keeps to one layout. Files
+may also lie as Spark writes them, in several parts: ``delivery_id=<n>/file_name=<name>/part-*``.
 
 Instead of a feed's files, the folder may hold them packed into a Parquet table with a row per
 line: ``airport_lines``, ``flight_lines`` or ``weather_lines``. Every load takes either form.
 """
 
+from collections.abc import Callable
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from groundstop.errors import MissingDelivery
+from groundstop.errors import BadLayout, MissingDelivery
 from groundstop.functions.values import matches, or_zero
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.schemas import FILE_KEY, FILE_LINES, struct_of
@@ -41,12 +43,25 @@ class Feed(NamedTuple):
     packed: str
 
 
+class Layout(StrEnum):
+    """What orders the files of a feed."""
+
+    NUMBERED = "numbered delivery folders"
+    LOOSE = "files outside delivery folders"
+
+
 AIRPORTS = Feed("airports.csv", "airport_lines")
 FLIGHTS = Feed("flights", "flight_lines")
 WEATHER = Feed("weather", "weather_lines")
 
 
-def read_lines(spark: SparkSession, landing: str, feed: Feed, names: str = ANY_NAME) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    landing: str,
+    feed: Feed,
+    names: str = ANY_NAME,
+    accept: Callable[[Layout], None] | None = None,
+) -> DataFrame:
     """The lines of the feed's files whose whole name matches the regular expression ``names``.
 
     The columns are ``delivery_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
@@ -57,10 +72,29 @@ def read_lines(spark: SparkSession, landing: str, feed: Feed, names: str = ANY_N
         if feed == AIRPORTS:
             lines = lines.fillna({"delivery_id": 0, "file_name": feed.files})
         return lines.where(matches(F.col("file_name"), names))
+    return number_lines(scan_text(spark.read, feed_folder(spark, landing, feed), names), accept)
+
+
+def feed_folder(spark: SparkSession, landing: str, feed: Feed) -> str:
+    """Where a feed's files lie. Raises ``MissingDelivery`` if there is no such place."""
     files = Location(spark, landing) / feed.files
     if not files.exists():
         raise MissingDelivery(f"{files.path} does not exist")
-    return number_lines(scan_text(spark.read, files.path, names))
+    return files.path
+
+
+def list_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """The files under a folder whose name matches, without opening any."""
+    files = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(folder)
+    uri, modified = F.col("_metadata.file_path"), F.unix_millis("modificationTime")
+    return files.where(matches(_file_name(uri), names)).select(
+        "path",
+        uri.alias("uri"),
+        modified.alias("modified_ms"),
+        F.col("length").alias("size"),
+        F.coalesce(_delivery_number(uri), modified).alias("delivery_id"),
+        _file_name(uri).alias("file_name"),
+    )
 
 
 def require_lines(lines: DataFrame, description: str) -> None:
@@ -69,7 +103,9 @@ def require_lines(lines: DataFrame, description: str) -> None:
         raise MissingDelivery(f"the landing folder holds no {description}")
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str, names: str) -> DataFrame:
+def scan_text(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], names: str
+) -> DataFrame:
     """Read or watch UTF-8 files as lines that know their path and split, but no number yet.
 
     Spark applies the filter on ``names`` to its list of files, so it opens none of the others.
@@ -85,17 +121,18 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, names: str)
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, accept: Callable[[Layout], None] | None = None) -> DataFrame:
     """Give the rows of ``scan_text`` their file and ``line_no``, without gathering any file.
 
     Each split counts its own lines, and only the counts are added up along the file. The scan is
     stored first, because a second scan might cut the files into other splits.
+
+    Files in both layouts raise ``BadLayout``. ``accept`` is told the layout, and may refuse it too.
     """
     split, path = ["file_path", "file_block_start"], F.col("file_path")
     lines = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
-    named = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in _DELIVERY_IN_PATH]
     splits = lines.groupBy(*split).agg(
-        F.coalesce(*named, F.max("_modified")).alias("delivery_id"),
+        F.coalesce(_delivery_number(path), F.max("_modified")).alias("delivery_id"),
         _file_name(path).alias("file_name"),
         F.min("_serial").alias("first_serial"),
         F.count("*").alias("line_cnt"),
@@ -105,6 +142,12 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
     shift = or_zero(F.sum("line_cnt").over(earlier)) + 1 - F.col("first_serial")
     shifts = materialize(splits.select(*split, *FILE_KEY, shift.alias("_shift")))
+    kinds = shifts.select(F.isnull(_delivery_number(path))).distinct().collect()
+    layouts = [Layout.LOOSE if is_loose else Layout.NUMBERED for (is_loose,) in kinds]
+    if len(layouts) > 1:
+        raise BadLayout(f"{Layout.LOOSE} cannot be ordered with {Layout.NUMBERED}")
+    if accept and layouts:
+        accept(*layouts)
     return (
         lines.join(broadcast_if_small(shifts), split)
         .withColumn("line_no", F.col("_serial") + F.col("_shift"))
@@ -112,6 +155,12 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _delivery_number(path: Column) -> Column:
+    """The number of the delivery folder that a path lies in, or null."""
+    named = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in _DELIVERY_IN_PATH]
+    return F.coalesce(*named)
+
+
 def _file_name(path: Column) -> Column:
     """The name of the file that a path holds, or holds a part of."""
     tail = F.substring_index(path, "/", -2)

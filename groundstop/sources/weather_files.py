@@ -2,20 +2,22 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import real_timestamp
 from groundstop.functions.values import any_of, matches, parse_decimal
 from groundstop.operators.keys import latest_per_key
 from groundstop.operators.tuning import with_computed_once
-from groundstop.operators.vetting import accepted, refused
-from groundstop.schemas import FILE_KEY, FILE_LINES, READING_KEY, READING_MEASURES
+from groundstop.operators.vetting import accepted
+from groundstop.schemas import READING_KEY, READING_MEASURES
 
 # The archive layout: lines before the header, and the position of each field that is used.
 PREAMBLE_LINES = 6
 FIELD_POSITIONS = {"local_time": 0, "temperature": 1, "w_speed": 6, "max_gws": 7, "w_phenomena": 8}
 
+_LINE_ORDER = ("delivery_id", "line_no")
+
 # dd.MM.yyyy HH:mm
 _TIME_PATTERN = r"\d\d\.\d\d\.\d{4} \d\d:\d\d"
 
@@ -28,12 +30,11 @@ def station_file_names(stations: str = "") -> str:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """The header and data lines, vetted, with ``clean_text``: the station and the used fields."""
-    clean_text = F.concat_ws(";", "icao_code", *[_field(name) for name in FIELD_POSITIONS])
-    return _split(lines).withColumn("clean_text", clean_text).drop("_fields")
+    return _split(lines).drop("_fields")
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
-    """The data lines as vetted readings: ``too_few_fields``, ``bad_time`` or ``bad_number``."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``clean_lines`` as vetted readings: ``too_few_fields``, ``bad_time`` or ``bad_number``."""
     reading = F.struct(
         _parse_time(_field("local_time")).alias("local_time"),
         *[parse_decimal(_field(name)).alias(name) for name in READING_MEASURES],
@@ -41,36 +42,49 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     )
     unreadable = any_of(F.isnull(name) & (_field(name) != "") for name in READING_MEASURES)
     problem = F.when(F.isnull("local_time"), "bad_time").when(unreadable, "bad_number")
-    data = _split(lines.where(F.col("line_no") > PREAMBLE_LINES + 1))
     return (
-        with_computed_once(data, "_reading", reading)
+        with_computed_once(_split(lines), "_reading", reading)
         .select("*", "_reading.*")
         .withColumn("problem", F.coalesce("problem", problem))
         .drop("_fields", "_reading")
     )
 
 
+def is_data_line() -> Column:
+    """Whether a line follows its file's preamble and header."""
+    return F.col("line_no") > PREAMBLE_LINES + 1
+
+
+def parse_readings(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` of the data lines alone."""
+    return parse_lines(lines.where(is_data_line())).drop("clean_text")
+
+
 def latest_readings(parsed: DataFrame) -> DataFrame:
     """One good line per station and time: the last one of the latest delivery."""
-    return latest_per_key(accepted(parsed), READING_KEY, ["delivery_id", "line_no"])
+    return latest_per_key(accepted(parsed), READING_KEY, _LINE_ORDER)
 
 
-def refused_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that ``latest_readings`` leaves out; a good one is a ``repeated_key``."""
-    line_key = [*FILE_KEY, "line_no"]
-    winners = latest_readings(parsed).select(*line_key).hint("merge")
-    left_out = parsed.select(*FILE_LINES, "problem").join(winners, line_key, "left_anti")
-    return refused(left_out.fillna({"problem": "repeated_key"}))
+def refuse_repeats(parsed: DataFrame) -> DataFrame:
+    """All parsed lines; a good one that ``latest_readings`` leaves out is a ``repeated_key``."""
+    is_good = F.isnull("problem") & is_data_line()
+    rivals = Window.partitionBy(*READING_KEY, F.when(~is_good, F.struct(*_LINE_ORDER)))
+    is_beaten = F.row_number().over(rivals.orderBy(*map(F.desc, _LINE_ORDER))) > 1
+    repeated = F.when(is_good & is_beaten, "repeated_key")
+    return parsed.withColumn("problem", F.coalesce("problem", repeated))
 
 
 def _split(lines: DataFrame) -> DataFrame:
     """Drop the preamble and all quotes, then split at every semicolon, formerly quoted ones too."""
     fields = F.split(F.replace("line_text", F.lit('"')), ";")
     too_few = F.size("_fields") <= max(FIELD_POSITIONS.values())
+    station = F.regexp_extract("file_name", "(?s)" + station_file_names(), 1)
+    clean_text = F.concat_ws(";", station, *[_field(name) for name in FIELD_POSITIONS])
     body = lines.where(F.col("line_no") > PREAMBLE_LINES)
     return with_computed_once(body, "_fields", fields).withColumns(
         {
-            "icao_code": F.regexp_extract("file_name", "(?s)" + station_file_names(), 1),
+            "icao_code": station,
+            "clean_text": F.when(~too_few, clean_text),
             "problem": F.when(too_few, "too_few_fields"),
         }
     )

@@ -5,6 +5,12 @@ dimension, facts and history, and ``dm`` the marts. Whatever a load refuses goes
 with its ``problem``, and what it only warns about goes to ``audit``.
 """
 
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from groundstop.functions.clock import timestamp
 from groundstop.functions.flights import DELAY_CAUSES, scheduled_time
 from groundstop.schemas import (
     BOOLEAN,
@@ -48,6 +54,15 @@ FACT_INPUTS: Columns = (
 )
 _PROBLEM: Columns = {"problem": TEXT}
 
+# The end of an airport's last history row.
+OPEN_END = datetime(5999, 1, 1)
+
+
+def is_open_ended() -> Column:
+    """Whether a history row is its airport's last."""
+    return F.col("valid_to_dttm") == timestamp(OPEN_END)
+
+
 ODS_AIRPORT = TableSpec("ods.airport", RAW_AIRPORTS)
 ODS_FLIGHTS = TableSpec(
     "ods.flights", pick(FLIGHT_LINEAGE, "delivery_id", "year_month", "line_no") | RAW_FLIGHTS
@@ -147,6 +162,7 @@ DDS_WEATHER = TableSpec(
     version=("processed_dttm",),
     dated_by="valid_from_dttm",
     costly_batches=True,
+    is_open=is_open_ended,
 )
 
 AIRPORT_NAMES: Columns = {"airport_nm": TEXT, "city_nm": TEXT, "region_nm": TEXT}
@@ -194,8 +210,8 @@ def _refused_lines(name: str) -> TableSpec:
     return TableSpec(
         name,
         FILE_LINES | _PROBLEM | STAMP,
-        key=("processed_dttm", *FILE_KEY, "line_no"),
-        dated_by="processed_dttm",
+        key=(*FILE_KEY, "line_no"),
+        version=("processed_dttm",),
         costly_batches=True,
     )
 
@@ -246,3 +262,11 @@ FLIGHT_FILE_VERDICTS = TableSpec(
         "verdict": TEXT,
     },
 )
+LOADED_FILES = TableSpec(
+    "audit.loaded_files", {"path": TEXT, "modified_ms": LONG, "size": LONG}, key=("path",)
+)
+CLEANED_WEATHER = TableSpec(
+    "audit.cleaned_weather",
+    {"delivery_id": LONG, "icao_code": TEXT, "folder": TEXT},
+    key=("delivery_id", "icao_code"),
+)

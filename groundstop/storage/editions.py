@@ -26,6 +26,7 @@ class Edition:
     parts: Parts = field(default_factory=dict)
     covered_until: str | None = None
     built_from: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ _FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2099, 12, 31)
 
 
 class Grain(StrEnum):
-    """The length of a period. Days suit feeds whose months are too large to rewrite."""
+    """The length of a period. Months suit small feeds, and tables that are loaded in bulk."""
 
     MONTH = "month"
     DAY = "day"

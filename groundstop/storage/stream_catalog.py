@@ -20,7 +20,7 @@ from groundstop.schemas import (
     Columns,
     pick,
 )
-from groundstop.storage.catalog import FACT_INPUTS
+from groundstop.storage.catalog import FACT_INPUTS, is_open_ended
 from groundstop.storage.table import TableSpec
 
 # The least that a report must carry to become a departure.
@@ -102,6 +102,7 @@ LOCAL_HISTORY = TableSpec(
     },
     key=("airport_rk", "valid_from_dttm"),
     dated_by="valid_from_dttm",
+    is_open=is_open_ended,
 )
 WEATHER_MATCHES = TableSpec(
     "live.cancellations_with_weather",

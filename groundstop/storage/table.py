@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from groundstop.errors import KeyViolation, WriteConflict
 from groundstop.functions.values import any_null
-from groundstop.operators.keys import key_faults, split_by_keys, upsert
-from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, scanned_bytes
+from groundstop.operators.keys import differs, key_faults, side_by_side, split_by_keys, upsert
+from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, broadcast_if_small, scanned_bytes
 from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
 from groundstop.storage.location import Location
@@ -30,7 +30,7 @@ SMALL_BATCH_ROWS = BROADCAST_LIMIT_BYTES // 8
 # A period that has gathered this many appended folders is rewritten as one.
 MAX_FOLDERS = 32
 
-_WHOLE_TABLE, _REFUSED = "all", "refused"
+_WHOLE_TABLE, _REFUSED, _OPEN_SUFFIX = "all", "refused", ".open"
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +43,9 @@ class TableSpec:
 
     ``costly_batches`` says that a batch takes much more work to compute than to store, like the
     few refusals sifted from a large load. An upsert then computes it only once.
+
+    ``is_open`` marks the few rows that the next batch will replace. They get a folder of their own,
+    so that an ``exchange`` does not rewrite their neighbours.
     """
 
     name: str
@@ -52,6 +55,7 @@ class TableSpec:
     dated_by: str | Callable[[], Column] | None = None
     key_may_be_null: bool = False
     costly_batches: bool = False
+    is_open: Callable[[], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,13 @@ class Snapshot:
             return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def located(self, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods with the ``_folder`` that holds each, for ``Table.exchange``."""
+        is_stored = self.periods.intersection(periods)
+        file = F.col("_metadata.file_path") if is_stored else F.lit(None).cast("string")
+        folder = F.substring_index(F.substring_index(file, "/", -4), "/", 3)
+        return self.read(periods).withColumn("_folder", folder)
+
 
 class Table:
     """A table of the warehouse, created with its layer by the first write.
@@ -115,11 +126,15 @@ class Table:
         """The periods to which some rows belong."""
         return set(self._row_counts(rows))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. It stays as it was if the new rows violate its key."""
+    def replace(self, rows: DataFrame, is_keyed: bool = False) -> None:
+        """Replace the whole table. It stays as it was if the new rows violate its key.
+
+        Rows that are known to be one per key, as ``is_keyed`` says, are not checked.
+        """
         base = self._editions.current()
         parts = self._write(self._clustered(rows))
-        self._check_key(self._snapshot(parts).read())
+        if not is_keyed:
+            self._check_key(self._snapshot(parts).read())
         self._editions.publish(replace(base, parts=parts))
 
     def replace_vetted(self, vetted: DataFrame, quarantine: "Table") -> None:
@@ -138,28 +153,41 @@ class Table:
             quarantine.upsert(replace(refusals, columns=columns).read())
         self._editions.publish(replace(base, parts=parts))
 
-    def replace_periods(
-        self, periods: Collection[str], rows: DataFrame, copied: DataFrame | None = None
-    ) -> None:
-        """Make ``rows`` the content of some periods, with stored rows ``copied`` unshuffled."""
-        output = self._with_copies(self._clustered(rows), copied)
-        self._publish(self._editions.current(), output, replaced=periods)
-
-    def rebuild_periods(
-        self, periods: Collection[str], versions: DataFrame, copied: DataFrame | None = None
-    ) -> None:
-        """``replace_periods`` with the latest of the ``versions`` of each key."""
-        nothing, is_narrow = self._snapshot({}).read(), len(periods) <= FEW_PERIODS
-        latest = self._merged(nothing, self._conformed(versions), is_narrow)
-        self._publish(self._editions.current(), self._with_copies(latest, copied), replaced=periods)
+    def replace_periods(self, periods: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the content of some periods."""
+        self._publish(self._editions.current(), self._clustered(rows), replaced=periods)
+
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` rows in place of ``old`` ones, which come from ``Snapshot.located``.
+
+        Only the difference is written. Added rows are appended, and just the folders that lose a
+        row are copied, without a shuffle if the difference is small.
+        """
+        base, key = self._editions.current(), list(self.spec.key)
+        if not base.parts:
+            self._publish(base, self._clustered(new))
+            return
+        is_changed = differs(name for name in self.spec.columns if name not in key)
+        changes = materialize(
+            side_by_side(old, self._conformed(new), key, "full")
+            .where(F.isnull("old") | F.isnull("new") | is_changed)
+            .select(*key, "new.*", "old._folder", F.isnotnull("new").alias("_stays"))
+        )
+        if not (places := changes.select(self.period, "_folder").distinct().collect()):
+            return
+        touched, losing = map(set, zip(*places, strict=True))
+        losing.update(folder for name in _crowded(base, touched) for folder in base.parts[name])
+        copied, kept = _parted(base.parts, losing)
+        others = self._snapshot(copied).read().join(broadcast_if_small(changes), key, "left_anti")
+        output = self._clustered(changes.where("_stays")).unionByName(self._with_period(others))
+        self._publish(replace(base, parts=kept), output, appended=touched)
 
     def upsert(self, batch: DataFrame, is_keyed: bool = False) -> set[str]:
         """Insert the batch, replacing stored rows with its keys. Returns the periods touched.
 
         A large table is spared what work it can be. A period that holds none of the batch's keys
-        is only appended to. In the others, the rows that a small batch leaves alone are copied
-        without a shuffle. A batch that ``is_keyed`` has one row per key, so an empty table takes
-        it without a merge.
+        is only appended to, and a small batch is an ``exchange`` for the rows that it meets. A
+        batch that ``is_keyed`` has one row per key, so an empty table takes it without a merge.
         """
         base, batch = self._editions.current(), self._conformed(batch)
         stored = self._snapshot(base.parts)
@@ -178,14 +206,13 @@ class Table:
             return self._publish(base, self._merged(present, batch, is_narrow), replaced=touched)
 
         is_small = sum(row_counts.values()) <= SMALL_BATCH_ROWS
-        met, _ = split_by_keys(present, batch, self.spec.key, broadcast=is_small)
-        crowded = {period for period in touched if len(base.parts.get(period, ())) >= MAX_FOLDERS}
-        replaced = self.periods_of(met) | crowded
+        met, _ = split_by_keys(stored.located(touched), batch, self.spec.key, broadcast=is_small)
         if is_small:
-            met, others = split_by_keys(stored.read(replaced), batch, self.spec.key, broadcast=True)
-            output = self._with_copies(self._merged(met, batch, is_narrow), others)
-        else:
-            output = self._merged(stored.read(replaced), batch, is_narrow)
+            met = materialize(met)
+            self.exchange(met, upsert(met.drop("_folder"), batch, self.spec.key, self.spec.version))
+            return touched
+        replaced = self.periods_of(met) | _crowded(base, touched)
+        output = self._merged(stored.read(replaced), batch, is_narrow)
         return self._publish(base, output, replaced, appended=touched - replaced)
 
     def delete(self, keys: DataFrame) -> None:
@@ -224,6 +251,19 @@ class Table:
         """Record what each period was built from, for the next refresh to compare with."""
         self._editions.publish(replace(self._editions.current(), built_from=inputs))
 
+    def edition(self) -> str:
+        """A name for the table's present state, which every write changes."""
+        return str(self._editions.current().number)
+
+    def note(self, name: str) -> list[str] | None:
+        """What ``set_note`` last recorded under a name."""
+        return self._editions.current().notes.get(name)
+
+    def set_note(self, name: str, *values: str) -> None:
+        """Record a few texts durably with the table."""
+        base = self._editions.current()
+        self._editions.publish(replace(base, notes=base.notes | {name: list(values)}))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current edition no longer needs."""
         return self._editions.unused_folders()
@@ -240,16 +280,13 @@ class Table:
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         period = self.period
+        if self.spec.is_open:
+            period = F.concat(period, F.when(self.spec.is_open(), _OPEN_SUFFIX).otherwise(""))
         if self.spec.key and not self.spec.key_may_be_null:
             refusal = F.raise_error(f"a row for {self.spec.name} has a null in its key")
             period = F.when(any_null(self.spec.key), refusal).otherwise(period)
         return rows.withColumn("period", period)
 
-    def _with_copies(self, output: DataFrame, copied: DataFrame | None) -> DataFrame:
-        if copied is None:
-            return output
-        return output.unionByName(self._with_period(self._conformed(copied)))
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """The rows with their period, dealt to tasks so that each writes few files of good size."""
         output = self._with_period(self._conformed(rows))
@@ -268,12 +305,15 @@ class Table:
         return self._with_period(merged) if is_narrow else self._clustered(merged)
 
     def _write(self, output: DataFrame) -> Parts:
-        """Write rows where no reader looks yet, and return the folder of each period."""
+        """Write rows where no reader looks yet, and return the folders of each period."""
         folder = self._editions.new_folder()
         target = self._editions.home / folder
         output.write.partitionBy("period").parquet(target.path)
-        names = target.find("period=*")
-        return {name.removeprefix("period="): [f"{folder}/{name}"] for name in names}
+        parts: Parts = {}
+        for name in target.find("period=*"):
+            period = name.removeprefix("period=").removesuffix(_OPEN_SUFFIX)
+            parts.setdefault(period, []).append(f"{folder}/{name}")
+        return parts
 
     def _publish(
         self,
@@ -294,3 +334,16 @@ class Table:
     def _check_key(self, rows: DataFrame) -> None:
         if self.spec.key and (fault := key_faults(rows, self.spec.key).first()):
             raise KeyViolation(f"{self.spec.name} has a null or repeated key: {fault.asDict()}")
+
+
+def _crowded(edition: Edition, periods: Collection[str]) -> set[str]:
+    return {period for period in periods if len(edition.parts.get(period, ())) >= MAX_FOLDERS}
+
+
+def _parted(parts: Parts, folders: Collection[str]) -> tuple[Parts, Parts]:
+    """The given folders by period, and all the others."""
+    given, others = {}, {}
+    for period, own in parts.items():
+        for folder in own:
+            (given if folder in folders else others).setdefault(period, []).append(folder)
+    return given, others

@@ -1,38 +1,37 @@
 """Stored text files, for consumers that bulk-load text rather than read Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from groundstop.storage.editions import Editions
 from groundstop.storage.location import Location
+from groundstop.storage.table import Table
 
 
 class TextFiles:
-    """A set of text files, each a folder whose parts, in name order, hold its lines in order."""
+    """A set of text files, each a folder whose parts, in name order, hold its lines in order.
 
-    def __init__(self, home: Location) -> None:
-        self._editions = Editions(home)
+    The ``index`` table names the ``folder`` under ``home`` with each file's current copy. Within
+    that, a file lies under its key, as in ``delivery_id=7/icao_code=PANC``.
+    """
 
-    def write(self, lines: DataFrame, file_key: Sequence[str], text: str) -> None:
+    def __init__(self, home: Location, index: Table) -> None:
+        self.home = home
+        self.index = index
+
+    def write(self, lines: DataFrame, text: str) -> None:
         """Write the files that ``lines`` hold, replacing earlier copies of those files only."""
-        base = self._editions.current()
-        folder = self._editions.new_folder()
-        target = self._editions.home / folder
-        write_lines(lines, file_key, text, target.path)
-        names = target.find("/".join(f"{column}=*" for column in file_key))
-        written = {name: [f"{folder}/{name}"] for name in names}
-        self._editions.publish(replace(base, parts=base.parts | written))
-
-    def folders(self) -> dict[str, str]:
-        """The current folder of each file, by names such as ``delivery_id=7/icao_code=PANC``."""
-        parts = self._editions.current().parts
-        return {name: self._editions.path_of(folder) for name, (folder,) in parts.items()}
+        folder, key = uuid4().hex, self.index.spec.key
+        write_lines(lines, key, text, (self.home / folder).path)
+        written = lines.select(*key).distinct().withColumn("folder", F.lit(folder))
+        self.index.upsert(written, is_keyed=True)
 
     def unused_folders(self) -> list[str]:
         """Folders that hold replaced copies only."""
-        return self._editions.unused_folders()
+        used = {folder for (folder,) in self.index.read().select("folder").distinct().collect()}
+        return [(self.home / folder).path for folder in self.home.find("*") if folder not in used]
 
 
 def write_lines(lines: DataFrame, file_key: Sequence[str], text: str, path: str) -> None:

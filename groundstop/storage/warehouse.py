@@ -4,8 +4,9 @@ import json
 
 from pyspark.sql import SparkSession
 
-from groundstop.errors import WarehouseError
+from groundstop.errors import BadLayout, WarehouseError
 from groundstop.functions.zones import Shift
+from groundstop.storage.catalog import CLEANED_WEATHER
 from groundstop.storage.location import Location
 from groundstop.storage.periods import Grain
 from groundstop.storage.scratch import scratch_folder
@@ -13,7 +14,7 @@ from groundstop.storage.table import Table, TableSpec
 from groundstop.storage.text_files import TextFiles
 
 _SETTINGS_FILE = "settings.json"
-_DEFAULT_SETTINGS = {"grain": Grain.MONTH, "shift": Shift.UTC_TO_LOCAL}
+_DEFAULT_SETTINGS = {"grain": Grain.DAY, "shift": Shift.UTC_TO_LOCAL}
 
 
 class Warehouse:
@@ -35,8 +36,11 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, gone when the application ends."""
-        return cls(spark, scratch_folder(spark).path)
+        """An empty warehouse in scratch space, gone when the application ends.
+
+        It takes a few loads that each span all dates, so it is partitioned by month.
+        """
+        return cls(spark, scratch_folder(spark).path, Grain.MONTH)
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -49,12 +53,20 @@ class Warehouse:
     @property
     def cleaned_weather(self) -> TextFiles:
         """The cleaned copies of the weather files."""
-        return TextFiles(self.root / "cleaned/weather")
+        return TextFiles(self.root / "cleaned/weather", self[CLEANED_WEATHER])
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records which input it has worked into this warehouse."""
         return (self.root / "streams" / stream).path
 
+    def keep_layout(self, feed: str, layout: str) -> None:
+        """Record how a feed's first files lay, and raise ``BadLayout`` for any that lie otherwise."""
+        file = self.root / "layouts" / feed
+        if not file.exists():
+            file.create_text(layout)
+        if (known := file.read_text()) != layout:
+            raise BadLayout(f"{feed} were loaded from {known} and cannot be ordered with {layout}")
+
     def _settle(self, asked: dict[str, str]) -> dict[str, str]:
         file = self.root / _SETTINGS_FILE
         if not file.exists():

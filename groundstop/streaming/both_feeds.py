@@ -10,20 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from groundstop.functions.clock import DAY, interval_end, minutes, timestamp
 from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
-from groundstop.jobs.history import merge_into_history, valid_during
+from groundstop.jobs.history import entry_spans, merge_into_history, valid_during
 from groundstop.jobs.marts import refresh_stale_periods
 from groundstop.plans.flights import departures, versions
-from groundstop.plans.weather import OPEN_END, at_airports, clean_readings, with_weather_in_force
+from groundstop.plans.weather import at_airports, clean_readings, with_weather_in_force
 from groundstop.schemas import RAW_FLIGHTS, RAW_WEATHER, READING_VALUES
 from groundstop.session import together
 from groundstop.sources.flight_files import monthly_file_names
-from groundstop.sources.landing import number_lines
+from groundstop.sources.landing import FLIGHTS, WEATHER
 from groundstop.sources.weather_files import station_file_names
 from groundstop.storage import stream_catalog
+from groundstop.storage.catalog import OPEN_END
 from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
 from groundstop.streaming.flights import lines_to_facts
-from groundstop.streaming.run import start, watch_lines, watch_rows
+from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_rows
 from groundstop.streaming.weather import lines_to_history
 
 # A row loaded more than this many days after its event counts as late.
@@ -37,8 +38,8 @@ def keep_warehouse(
 
     This one stream takes the place of all five-minute loads. The airports must be loaded first.
     """
-    flights = watch_lines(warehouse.spark, flight_folder, monthly_file_names())
-    readings = watch_lines(warehouse.spark, weather_folder, station_file_names())
+    flights = watch_lines(warehouse, "warehouse", flight_folder, monthly_file_names())
+    readings = watch_lines(warehouse, "warehouse", weather_folder, station_file_names())
     return start(warehouse, "warehouse", _by_feed(flights, readings), _carry_to_marts, every)
 
 
@@ -88,7 +89,7 @@ def _by_feed(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def _carry_to_marts(warehouse: Warehouse, scanned: DataFrame) -> None:
-    lines = number_lines(scanned)
+    lines = arrived_lines(warehouse, scanned, FLIGHTS, WEATHER)
     together(
         warehouse.spark,
         lambda: lines_to_facts(warehouse, lines.where("feed = 'flights'")),
@@ -117,7 +118,9 @@ def _revise_matches(warehouse: Warehouse, batch: DataFrame) -> None:
     )
     if observed:
         # A reading stays in force until the next, which may be periods later.
-        revised |= {period for period in matches.snapshot().periods if period >= min(observed)}
+        stored = matches.snapshot()
+        if later := {period for period in stored.periods - revised if period >= min(observed)}:
+            revised |= matches.periods_of(_outdated(stored.read(later), entries))
     if not revised:
         return
 
@@ -129,3 +132,13 @@ def _revise_matches(warehouse: Warehouse, batch: DataFrame) -> None:
     )
     cancellations = departures(flights.read(revised)).where("weather_cancelled")
     matches.replace_periods(revised, with_weather_in_force(cancellations, spans))
+
+
+def _outdated(matches: DataFrame, entries: DataFrame) -> DataFrame:
+    """The matches whose airport may have a new entry from their reading up to their flight."""
+    may_displace = (
+        (F.col("origin_code") == F.col("airport_rk"))
+        & (F.col("first_entry") <= F.col("sched_local"))
+        & (F.isnull("reading_time") | (F.col("reading_time") <= F.col("last_entry")))
+    )
+    return matches.join(entry_spans(entries), may_displace, "left_semi")

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
+from groundstop.jobs.flights import quarantine_unplaced, stage_reports
+from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import accepted, refused, without_accepted_text
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.flights import departures, staged_rows, unkeyed_rows, versions
@@ -16,26 +18,26 @@ from groundstop.reports.cancellations import daily_counts
 from groundstop.schemas import RAW_FLIGHTS
 from groundstop.session import together
 from groundstop.sources.flight_files import monthly_file_names, parse_flights
-from groundstop.sources.landing import number_lines
+from groundstop.sources.landing import FLIGHTS
 from groundstop.storage import catalog, stream_catalog
 from groundstop.storage.periods import Grain
 from groundstop.storage.scratch import materialize
 from groundstop.storage.table import TableSpec
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming.run import Step, start, watch_lines, watch_rows
+from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_rows
 
 
 def keep_staging(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep ``stg.flights`` current from the raw flight rows that arrive in ``inbox``."""
     rows = watch_rows(warehouse.spark, inbox, RAW_FLIGHTS)
-    return start(warehouse, "flight_staging", rows, _stage_rows, every)
+    return start(warehouse, "flight_staging", rows, stage_reports, every)
 
 
 def stage_arriving_files(
     warehouse: Warehouse, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Stage each monthly CSV file once, as it appears in the landing folder's ``flights``."""
-    lines = watch_lines(warehouse.spark, folder, monthly_file_names())
+    lines = watch_lines(warehouse, "flight_files", folder, monthly_file_names())
     return start(warehouse, "flight_files", lines, _stage_lines, every)
 
 
@@ -53,64 +55,58 @@ def keep_daily_counts(warehouse: Warehouse, inbox: str, every: str | None = None
 
 def lines_to_facts(warehouse: Warehouse, lines: DataFrame) -> None:
     """Carry a batch of numbered flight file lines through staging into both facts."""
-    _load_lines(warehouse, lines, partial(_rebuild_facts, kept_in=catalog.STG_FLIGHTS))
-
-
-def _stage_rows(warehouse: Warehouse, raw: DataFrame) -> None:
+    reports = _parsed_reports(warehouse, lines)
     together(
         warehouse.spark,
-        lambda: _upsert_staging(warehouse, raw),
-        lambda: warehouse[catalog.REFUSED_RAW_FLIGHTS].upsert(unkeyed_rows(raw)),
+        lambda: _rebuild_facts(warehouse, reports, kept_in=catalog.STG_FLIGHTS),
+        lambda: warehouse[catalog.REFUSED_RAW_FLIGHTS].upsert(unkeyed_rows(reports)),
     )
 
 
 def _stage_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
-    _load_lines(warehouse, number_lines(scanned), _upsert_staging)
-
+    stage_reports(warehouse, _parsed_reports(warehouse, arrived_lines(warehouse, scanned, FLIGHTS)))
 
-def _upsert_staging(warehouse: Warehouse, raw: DataFrame) -> None:
-    warehouse[catalog.STG_FLIGHTS].upsert(staged_rows(raw))
 
-
-def _load_lines(warehouse: Warehouse, lines: DataFrame, apply: Step) -> None:
-    """Parse the lines once, apply a step to their reports, and quarantine what it cannot take."""
+def _parsed_reports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Parse the lines once, quarantine the malformed ones, and return the others."""
     parsed = materialize(without_accepted_text(parse_flights(lines)))
-    together(
-        warehouse.spark,
-        lambda: apply(warehouse, accepted(parsed)),
-        lambda: warehouse[catalog.REFUSED_RAW_FLIGHTS].upsert(unkeyed_rows(accepted(parsed))),
-        lambda: warehouse[catalog.REFUSED_FLIGHT_LINES].upsert(refused(parsed)),
-    )
+    warehouse[catalog.REFUSED_FLIGHT_LINES].upsert(refused(parsed))
+    return accepted(parsed)
 
 
 def _rebuild_facts(
     warehouse: Warehouse, raw: DataFrame, kept_in: TableSpec = stream_catalog.FACT_FLIGHTS
 ) -> None:
-    """Update a table of current flights, and rebuild the days of the facts that it can affect.
+    """Update a table of current flights, and derive anew the fact rows that it can affect.
 
     Upserting the facts would not do: a correction may free a key for a flight it had displaced.
+    Such a flight has the same number and about the same day.
     """
     flights, airports = warehouse[kept_in], stored_airports(warehouse)
     staged = staged_rows(raw)
-    unplaced = refused(place_flights(handed_on(staged), airports, warehouse.shift))
-    days, *_ = together(
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return materialize(place_flights(handed_on(rows), airports, warehouse.shift))
+
+    days, numbers, *_ = together(
         warehouse.spark,
         lambda: _days_in_reach(raw),
+        lambda: broadcast_if_small(materialize(staged.select("carrier_flight_num").distinct())),
         lambda: flights.upsert(staged),
-        lambda: warehouse[catalog.REFUSED_STAGED_FLIGHTS].upsert(unplaced),
+        lambda: quarantine_unplaced(warehouse, placed(staged)),
     )
     if not days:
         return
     # The shift also carries flights into a day from the one before and the one after.
-    current = flights.read(warehouse.grain.holding(Grain.DAY.widened(days)))
-    placed = place_flights(handed_on(current), airports, warehouse.shift)
-    periods, in_reach = warehouse.grain.holding(days), F.col("_day").isin(days)
+    around = flights.read(warehouse.grain.holding(Grain.DAY.widened(days)))
+    current = placed(around.join(numbers, numbers.columns, "left_semi"))
 
     def rebuild(fact: Fact) -> None:
-        table, day = warehouse[fact.table], Grain.DAY.period(F.col(fact.time_column))
-        rebuilt = fact.rows(placed).withColumn("_day", day).where(in_reach)
-        other_days = table.read(periods).withColumn("_day", day).where(~in_reach)
-        table.rebuild_periods(periods, rebuilt, copied=other_days)
+        table = warehouse[fact.table]
+        in_reach = Grain.DAY.period(F.col(fact.time_column)).isin(days)
+        stored = table.snapshot().located(warehouse.grain.holding(days)).where(in_reach)
+        old = stored.join(numbers, numbers.columns, "left_semi")
+        table.exchange(old, fact.latest(current).where(in_reach))
 
     together(warehouse.spark, *[partial(rebuild, fact) for fact in FACTS])
 

@@ -3,13 +3,15 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from groundstop.errors import BadLayout
 from groundstop.functions.clock import timestamp
 from groundstop.schemas import Columns, struct_of
-from groundstop.sources.landing import scan_text
+from groundstop.sources.landing import Feed, Layout, list_files, number_lines, scan_text
+from groundstop.storage.location import Location
 from groundstop.storage.scratch import scratch_scope
 from groundstop.storage.warehouse import Warehouse
 
@@ -23,16 +25,31 @@ def watch_rows(spark: SparkSession, inbox: str, columns: Columns) -> DataFrame:
     return _every_file(reader).parquet(inbox)
 
 
-def watch_lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
+def watch_lines(warehouse: Warehouse, stream: str, folder: str, names: str) -> DataFrame:
     """The lines of the text files that appear under ``folder``, stamped with their batch's time.
 
-    The checkpoint records that time, so a retried batch gets the same stamp.
+    The checkpoint records that time, so a retried batch gets the same stamp. Spark reads each path
+    only once, so this raises ``BadLayout`` if a file has changed since the stream read it.
     """
+    spark = warehouse.spark
+    _refuse_changed_files(Location(spark, warehouse.stream_checkpoint(stream)), folder, names)
     seconds = F.make_dt_interval(secs=F.unix_seconds(F.current_timestamp()))
     lines = scan_text(_every_file(spark.readStream), folder, names)
     return lines.withColumn("processed_dttm", timestamp(datetime(1970, 1, 1)) + seconds)
 
 
+def arrived_lines(warehouse: Warehouse, scanned: DataFrame, *feeds: Feed) -> DataFrame:
+    """A batch of ``watch_lines``, numbered. Files outside delivery folders raise ``BadLayout``."""
+
+    def accept(layout: Layout) -> None:
+        if layout is Layout.LOOSE:
+            raise BadLayout(f"a stream would miss corrections to {layout}; load them with a job")
+        for feed in feeds:
+            warehouse.keep_layout(feed.files, layout)
+
+    return number_lines(scanned, accept)
+
+
 def start(
     warehouse: Warehouse, name: str, rows: DataFrame, apply: Step, every: str | None
 ) -> StreamingQuery:
@@ -59,3 +76,19 @@ def start(
 def _every_file(reader: DataStreamReader) -> DataStreamReader:
     """Keep a file source from skipping files that are a week older than its newest."""
     return reader.option("maxFileAge", "36500d")
+
+
+def _refuse_changed_files(checkpoint: Location, folder: str, names: str) -> None:
+    """Compare the files with the modification times that the file source has logged."""
+    spark, logs = checkpoint.spark, checkpoint / "sources"
+    if not logs.exists():
+        return
+
+    def without_scheme(uri: str) -> Column:
+        return F.regexp_replace(uri, "^[^/]*/+", "").alias("file")
+
+    reader = spark.read.schema("path string, timestamp long").option("recursiveFileLookup", True)
+    read = reader.json(logs.path).select(without_scheme("path"), "timestamp")
+    present = list_files(spark, folder, names).select(without_scheme("uri"), "path", "modified_ms")
+    if changed := present.join(read, "file").where("modified_ms != timestamp").first():
+        raise BadLayout(f"{changed.path} changed after it was read; move it to a new delivery")

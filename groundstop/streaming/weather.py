@@ -12,12 +12,12 @@ from groundstop.plans.stamps import handed_on
 from groundstop.plans.weather import clean_readings, history_entries, readings_without_airport
 from groundstop.schemas import RAW_WEATHER, READING_KEY
 from groundstop.session import together
-from groundstop.sources.landing import number_lines
+from groundstop.sources.landing import WEATHER
 from groundstop.sources.weather_files import parse_readings, station_file_names
 from groundstop.storage import catalog, stream_catalog
 from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming.run import start, watch_lines, watch_rows
+from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_rows
 
 
 def keep_history(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -30,7 +30,7 @@ def load_arriving_files(
     warehouse: Warehouse, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Work each station file into ``dds.weather`` once, as it appears in the ``weather`` folder."""
-    lines = watch_lines(warehouse.spark, folder, station_file_names())
+    lines = watch_lines(warehouse, "weather_files", folder, station_file_names())
     return start(warehouse, "weather_files", lines, _load_lines, every)
 
 
@@ -44,28 +44,25 @@ def keep_station_board(
 
 def lines_to_history(warehouse: Warehouse, lines: DataFrame) -> None:
     """Carry a batch of numbered station file lines into staging and the history."""
-    readings = _winning_readings(warehouse, lines)
-    staged = handed_on(readings.withColumn("loaded_dttm", F.col("processed_dttm")))
-    together(
-        warehouse.spark,
-        lambda: warehouse[catalog.STG_WEATHER].upsert(staged),
-        lambda: _extend_history(warehouse, readings),
-    )
+    _extend_history(warehouse, _winning_readings(warehouse, lines))
 
 
 def _extend_history(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Staging is kept too, because the reports and a rebuild start from it."""
     airports = stored_airports(warehouse)
+    staged = handed_on(readings.withColumn("loaded_dttm", F.col("processed_dttm")))
     entries = history_entries(readings, airports, warehouse.shift)
     unplaced = readings_without_airport(readings, airports)
     together(
         warehouse.spark,
+        lambda: warehouse[catalog.STG_WEATHER].upsert(staged),
         lambda: merge_into_history(warehouse[catalog.DDS_WEATHER], entries),
         lambda: warehouse[catalog.REFUSED_READINGS].upsert(unplaced),
     )
 
 
 def _load_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
-    _extend_history(warehouse, _winning_readings(warehouse, number_lines(scanned)))
+    lines_to_history(warehouse, arrived_lines(warehouse, scanned, WEATHER))
 
 
 def _winning_readings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

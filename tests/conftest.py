@@ -8,6 +8,7 @@ from groundstop.plans.stamps import stamped
 from groundstop.schemas import RAW_AIRPORTS
 from groundstop.session import build_session
 from groundstop.storage.catalog import DDS_AIRPORT
+from groundstop.storage.periods import Grain
 from groundstop.storage.warehouse import Warehouse
 from tests import awkward, made_up
 from tests.support import at, frame, write_tables
@@ -36,12 +37,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +57,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), Grain.MONTH)
 
 
 @pytest.fixture
@@ -70,3 +71,9 @@ def with_airports(spark, warehouse):
 @pytest.fixture
 def landing(tmp_path):
     return str(tmp_path / "landing")
+
+
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample set {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

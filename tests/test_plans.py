@@ -5,11 +5,16 @@ import re
 import pytest
 
 from groundstop.functions.clock import Interval
+from groundstop.jobs.trial import trial_warehouse
 from groundstop.operators import tuning
 from groundstop.plans.dataset import Dataset
+from groundstop.plans.weather import with_history_row
 from groundstop.quality import queries as quality
 from groundstop.registry import QUERIES
 from groundstop.reports import queries as reports
+from groundstop.sources.landing import WEATHER, read_lines
+from groundstop.sources.weather_files import parse_lines, refuse_repeats
+from groundstop.storage.catalog import DDS_CANCELLED, DDS_WEATHER
 from tests.support import at, physical_plan, settings
 
 REPORTS = [name for name in QUERIES if name in vars(quality) | vars(reports)]
@@ -55,3 +60,27 @@ def test_flights_meet_their_weather_by_hour_and_not_by_airport_alone(spark, samp
 def test_readings_are_thinned_to_minutes_before_their_first_shuffle(spark, sample_dir):
     plan = physical_plan(Dataset(spark, sample_dir).spans_in_force)
     assert re.search(r"WindowGroupLimit .*_minute.*Partial", plan)
+
+
+def below_last_shuffle(plan, key):
+    """The part of a plan that feeds its lowest shuffle by a key."""
+    return plan[[*re.finditer(rf"Exchange hashpartitioning\([^\n]*{key}", plan)][-1].end() :]
+
+
+def test_narrow_questions_filter_before_their_first_shuffle(spark, sample_dir):
+    one_origin = physical_plan(Dataset(spark, sample_dir).departures_from(["QDL"]))
+    assert "LeftSemi" in below_last_shuffle(one_origin, "flight_dt")
+    collisions = physical_plan(quality.weather_shift_collisions(spark, sample_dir))
+    assert "convert_timezone" in below_last_shuffle(collisions, "local_time")
+
+
+def test_the_weather_mart_shuffles_only_the_history_near_its_flights(spark, sample_dir):
+    warehouse = trial_warehouse(spark, sample_dir, DDS_CANCELLED, DDS_WEATHER)
+    facts, history = warehouse[DDS_CANCELLED].read(), warehouse[DDS_WEATHER].read()
+    plan = physical_plan(with_history_row(facts, history, "sched_dttm_local"))
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_last_shuffle(plan, "valid_from_dttm"))
+
+
+def test_weather_lines_are_split_once_and_shuffled_once(spark, sample_dir):
+    plan = physical_plan(refuse_repeats(parse_lines(read_lines(spark, sample_dir, WEATHER))))
+    assert (plan.count("split("), plan.count("Exchange")) == (1, 1)

@@ -139,7 +139,8 @@ def test_each_weather_line_is_either_loaded_or_refused(spark):
     parsed = weather_files.parse_readings(numbered(spark, files))
     loaded = tuples(weather_files.latest_readings(parsed), "local_time", "w_speed", "max_gws")
     assert loaded == [(at(noon), 4.0, None), (at(night), 3.0, None)]
-    assert tuples(weather_files.refused_lines(parsed), "delivery_id", "line_no", "problem") == [
+    refused = weather_files.refuse_repeats(parsed).where("problem IS NOT NULL")
+    assert tuples(refused, "delivery_id", "line_no", "problem") == [
         (1, 8, "repeated_key"),
         (1, 9, "repeated_key"),
         (1, 11, "bad_time"),

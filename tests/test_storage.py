@@ -209,17 +209,20 @@ def test_a_warehouse_keeps_the_settings_it_was_created_with(spark, tmp_path):
 def test_text_files_keep_their_line_order_and_are_replaced_one_by_one(spark, warehouse):
     def write(name, lines):
         rows = frame(spark, [(1, name, n, text) for n, text in enumerate(lines)], FILE_LINES)
-        warehouse.cleaned_weather.write(rows.repartition(5), ["file_name"], "line_text")
+        files.write(rows.withColumnRenamed("file_name", "icao_code").repartition(5), "line_text")
 
+    def lines_of(name, folder):
+        parts = Path(files.home.path, folder).glob(f"delivery_id=1/icao_code={name}/part-*")
+        return "".join(part.read_text() for part in sorted(parts)).split()
+
+    files = warehouse.cleaned_weather
     long_file = [str(number) for number in range(500)]
     write("long", long_file)
     write("short", ["old", "older"])
     write("short", ["new"])
-    texts = {
-        name: "".join(part.read_text() for part in sorted(Path(folder).glob("part-*"))).split()
-        for name, folder in warehouse.cleaned_weather.folders().items()
-    }
-    assert texts == {"file_name=long": long_file, "file_name=short": ["new"]}
+    texts = {name: lines_of(name, folder) for _, name, folder in files.index.read().collect()}
+    assert texts == {"long": long_file, "short": ["new"]}
+    assert len(files.unused_folders()) == 1
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):

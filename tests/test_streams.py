@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from groundstop.plans.weather import OPEN_END
 from groundstop.schemas import RAW_FLIGHTS, RAW_WEATHER
 from groundstop.storage import catalog, stream_catalog
 from groundstop.storage.table import Table
@@ -138,7 +137,7 @@ def test_a_late_reading_splits_the_interval_it_falls_into(with_airports, reading
         weather.keep_history(with_airports, readings.path).awaitTermination()
     history = tuples(with_airports[catalog.DDS_WEATHER].read(), "valid_from_dttm", "valid_to_dttm")
     starts = list(map(at, times))
-    assert history == list(zip(starts, [*starts[1:], OPEN_END], strict=True))
+    assert history == list(zip(starts, [*starts[1:], catalog.OPEN_END], strict=True))
     assert tuples(with_airports[catalog.REFUSED_READINGS].read(), "icao_code") == [("?",)]
 
 
@@ -148,7 +147,7 @@ def test_an_earlier_weather_delivery_only_fills_in_what_a_later_one_lacks(with_a
         deliver(landing, {f"{delivery}/JBBB_weather.csv": weather_file(*lines)})
         weather.load_arriving_files(with_airports, landing).awaitTermination()
     history = tuples(with_airports[catalog.DDS_WEATHER].read(), "valid_to_dttm", "w_speed")
-    assert history == [(at(LATE), 1.0), (OPEN_END, 2.0)]
+    assert history == [(at(LATE), 1.0), (catalog.OPEN_END, 2.0)]
     assert with_airports[catalog.REFUSED_WEATHER_LINES].read().count() == 1
 
 

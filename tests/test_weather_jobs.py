@@ -11,9 +11,10 @@ from groundstop.functions.clock import Interval
 from groundstop.jobs import repairs, upkeep, weather
 from groundstop.jobs.airports import file_to_dimension, stored_airports
 from groundstop.jobs.history import check_one_open_row, merge_into_history
-from groundstop.plans.weather import OPEN_END, history_entries, weather_history
+from groundstop.plans.weather import history_entries, weather_history
 from groundstop.schemas import RAW_WEATHER
 from groundstop.storage import catalog
+from groundstop.storage.catalog import OPEN_END
 from groundstop.storage.periods import Grain
 from groundstop.storage.warehouse import Warehouse
 from tests.made_up import ANCHORAGE, airport_file, deliver, reading, weather_file
@@ -46,7 +47,8 @@ def test_only_the_listed_stations_are_cleaned_and_loaded(warehouse, landing):
     assert loaded == [("JAAA", NOW), ("JCCC", NOW)]
     refused = tuples(warehouse[catalog.REFUSED_WEATHER_LINES].read(), "line_no", "problem")
     assert refused == [(9, "too_few_fields")]
-    copy = Path(warehouse.cleaned_weather.folders()["delivery_id=1/icao_code=JAAA"])
+    copies = warehouse.cleaned_weather
+    copy = Path(copies.home.path, copies.index.read().first().folder, "delivery_id=1/icao_code=JAAA")
     assert "".join(part.read_text("utf-8") for part in sorted(copy.glob("part-*"))) == (
         "JAAA;Local time;T;Ff;ff10;WW\nJAAA;31.03.2025 12:00;5.0;1.0;;Снег\n"
     )
@@ -101,7 +103,8 @@ def test_a_newly_listed_station_gets_its_readings_back_from_quarantine(with_airp
 
 
 def test_a_history_that_staging_does_not_back_is_not_rebuilt(spark, with_airports):
-    weather.repair_history(with_airports, frame(spark, [reading(NOON)], RAW_WEATHER), NOW)
+    readings, airports = frame(spark, [reading(NOON)], RAW_WEATHER), stored_airports(with_airports)
+    with_airports[catalog.DDS_WEATHER].replace(weather_history(readings, airports))
     with pytest.raises(WarehouseError, match="stg.weather is empty"):
         repairs.rebuild_conformed(with_airports, NOW)
 
