@@ -1,6 +1,7 @@
 """Every query that SQL can state returns just what its SQL definition does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -16,13 +17,26 @@ CASES = [
     if has_definition(name) and (name, folder) != ("load_flights_to_ods", "empty_dir")
 ]
 
+# The columns that consumers rely on, by query.
+PUBLISHED = dict(
+    entry.split(":")
+    for entry in Path(__file__).with_name("published_columns.txt").read_text().split("\n\n")
+)
+
+
+def with_published_columns(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if name in PUBLISHED:
+        assert result.dtypes == [tuple(column.split()) for column in PUBLISHED[name].split(",")]
+    return result
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected cases, under way side by side: one small query leaves most cores idle."""
 
     def compare(name, data_dir):
-        assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
+        assert_as_defined(with_published_columns(spark, name, data_dir), name, data_dir)
 
     selected = [
         item.callspec.params
@@ -51,4 +65,4 @@ def test_loading_a_month_needs_a_file(spark, empty_dir):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
 def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).isEmpty()
+    assert with_published_columns(spark, name, empty_dir).isEmpty()
