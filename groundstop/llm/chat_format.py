@@ -62,11 +62,11 @@ def format_chats(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, and locate each turn.
 
-    A conversation gives a row of ``conv_id``, ``part``, ``is_split``, the formatted ``text`` and its
-    ``turns``. Each has the code-point spans of the whole turn and of its text, and ``is_trained``
-    if that text is under the loss mask. Where the template defeats this, ``turns`` is null and
-    ``fault`` says why. A conversation of more than ``part_turns`` is split into parts, each rendered
-    in its own task after the part before it; their texts join up to the whole.
+    A conversation gives a row of ``conv_id``, ``part``, ``is_split``, the formatted ``text`` and
+    its ``turns``. Each has the code-point spans of the whole turn and of its text, and
+    ``is_trained`` if that text is under the loss mask. Where the template defeats this, ``turns``
+    is null and ``fault`` says why. A conversation of more than ``part_turns`` is split into parts.
+    Each is rendered on its own, with the part before it as history, and their texts join up.
 
     Null texts and roles are empty. Null turn numbers come last, and ties are ordered by role and
     text. A repeated row is a further turn. Rows without a ``conv_id`` form one conversation. Long
@@ -185,7 +185,8 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n_turns += len(turns)
                 loss_chars += len(loss)
                 chars += len(text)
-            yield chars, (conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), chars)
+            row = (conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), chars)
+            yield chars, row
 
     return _batches(digests(), _DIGESTS)
 

@@ -227,7 +227,8 @@ def _best_windows(
     hashes, weights = hashes[near], letters[near + width] - letters[near]
     docs = words.rows_at(near)
     room = words.bounds[docs + 1] - near - width + 1
-    surplus = bounds_of(weights * (np.isin(near, hits) * threshold.denominator - threshold.numerator))
+    gains = np.isin(near, hits) * threshold.denominator - threshold.numerator
+    surplus = bounds_of(weights * gains)
     promising = [
         np.flatnonzero((surplus[size:] >= surplus[:-size]) & (room[: len(room) - size + 1] >= size))
         for size in lengths[lengths <= len(near)]

@@ -77,7 +77,8 @@ def embedding_classes(
     search = partial(_search, threshold, audit)
     found = settle(map_group_pairs(*_shard_pairs(_shards(unique, shard_size)), search, _LINKS))
     components = connected_components(found.select("node", "relative"))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"), F.min("recall").alias("recall"))
+    totals = (F.sum("links").alias("links"), F.min("recall").alias("recall"))
+    links = found.groupBy("node").agg(*totals)
     classes = unique.join(links, "node").join(components, "node", "left")
     root = F.coalesce("component", "node")
     component_id = F.when(root.isNull(), F.col("vec_id")).when(~root["lacks_id"], root["id"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from groundstop.storage.scratch import scratch_folder
+from groundstop.storage.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -56,6 +56,13 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``settle`` what ``compute`` gives, and free the scratch tables that it made on the way."""
+    path = (scratch_folder(spark) / "rows").path
+    with scratch_scope():
+        return settle(compute(), path)
+
+
 def table_of(schema: pa.Schema, *columns: object) -> pa.Table:
     """Arrow or NumPy columns as a table of the given types."""
     return pa.table(list(columns), names=schema.names).cast(schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from groundstop.llm.arrays import Ragged
 from groundstop.llm.blocks import Block, TextBlocks
-from groundstop.llm.frames import is_same_document, settle, table_of
+from groundstop.llm.frames import is_same_document, settle, settle_alone, table_of
 from groundstop.llm.set_join import Members, as_fraction, link_sets
 from groundstop.llm.words import shingles, split_words
 from groundstop.operators.tuning import broadcast_if_small
@@ -34,7 +34,7 @@ _PROFILES = pa.schema(
     }
 )
 
-# A token is a shingle's frequency class above this many bits of its hash, so tokens sort rare first.
+# A token is a shingle's frequency class above so many bits of its hash: rare ones sort first.
 _HASH_BITS = 57
 _SUFFIX_PARTS = 16
 
@@ -64,13 +64,14 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
     Documents without words belong to no class, and all stay.
     """
-    is_first = (F.col("node") == F.col("component")).alias("is_first")
-    linked = _linked(docs, width, threshold).where("n_links > 0")
-    surplus = settle(
-        linked.groupBy("doc_id", F.col("node.row_hash").alias("row_hash"), is_first)
-        .count()
-        .where("count > 1 OR NOT is_first")
-    )
+
+    def later_and_repeated() -> DataFrame:
+        is_first = (F.col("node") == F.col("component")).alias("is_first")
+        linked = _linked(docs, width, threshold).where("n_links > 0")
+        rows = linked.groupBy("doc_id", F.col("node.row_hash").alias("row_hash"), is_first)
+        return rows.count().where("count > 1 OR NOT is_first")
+
+    surplus = settle_alone(docs.sparkSession, later_and_repeated)
     kept = docs.join(broadcast_if_small(surplus), is_same_document(docs, surplus), "left_anti")
     repeated = surplus.where("is_first")
     if repeated.isEmpty():

@@ -46,7 +46,7 @@ Grams = Sequence[np.ndarray]
 
 @dataclass(frozen=True)
 class Summary:
-    """What a model knows beside its tables. ``discounts[order - 1][count]`` is taken off a count."""
+    """What a model knows beside its tables. A count loses ``discounts[order - 1][count]``."""
 
     shards: int
     tokens: int

@@ -199,5 +199,5 @@ def _median_bins(
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("bytes"))
     )
     before = F.sum("bytes").over(Window.partitionBy("node").orderBy("bin")) - F.col("bytes")
-    rest = histogram.select("node", "low", "high", "bytes", (F.col("wanted") - before).alias("rest"))
-    return rest.where("rest > 0 AND rest <= bytes").toArrow()
+    bins = histogram.withColumn("rest", F.col("wanted") - before).drop("wanted", "bin")
+    return bins.where("rest > 0 AND rest <= bytes").toArrow()

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from groundstop.llm.arrays import Ragged, hash_range, look_up, mix, opens_run, spread
 from groundstop.llm.blocks import Block, TextBlocks
-from groundstop.llm.frames import is_same_document, map_groups, settle, table_of, texts_of
+from groundstop.llm.frames import (
+    is_same_document,
+    map_groups,
+    settle,
+    settle_alone,
+    table_of,
+    texts_of,
+)
 from groundstop.llm.packets import PACKETS, Post, receive
 from groundstop.llm.set_join import as_fraction, link_sets
 from groundstop.llm.words import Words, doubling_steps, shingles, split_words, window_hashes
@@ -104,14 +111,16 @@ def repeated_spans(
     blocks = TextBlocks(docs)
     post = blocks.post
 
-    parse = partial(_banded_paragraphs, min_words, width, banding)
-    colliding = settle(blocks.map_with_counts(parse, _colliding_paragraphs, _PARAGRAPHS))
-    surplus = (
-        colliding.join(link_sets(colliding, least), "digest")
-        .where("node.id != component.id OR node.row_hash != component.row_hash")
-        .select("to", "node.first", "words")
-    )
+    def surplus_paragraphs() -> DataFrame:
+        parse = partial(_banded_paragraphs, min_words, width, banding)
+        colliding = settle(blocks.map_with_counts(parse, _colliding_paragraphs, _PARAGRAPHS))
+        return (
+            colliding.join(link_sets(colliding, least), "digest")
+            .where("node.id != component.id OR node.row_hash != component.row_hash")
+            .select("to", "node.first", "words")
+        )
 
+    surplus = settle_alone(docs.sparkSession, surplus_paragraphs)
     claim = partial(_claim_runs, min_words, post)
     claims = blocks.map_with_counts(partial(_banded_runs, min_words), claim, PACKETS)
     owners = map_groups(post.deliver(claims), partial(_name_owners, post), PACKETS)

@@ -25,7 +25,8 @@ def test_shingle_hashes_are_equal_just_where_the_shingles_are(texts, width):
     found = shingles(words, width).as_sets()
     hashed = [set(found.row(at).tolist()) for at in range(len(texts))]
     plain = [shingle_set(words_of(text), width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    by_hash, by_text = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert by_hash == by_text
 
 
 @quickly

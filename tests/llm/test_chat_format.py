@@ -34,7 +34,8 @@ def test_no_text_can_forge_a_turn(turns):
 
 def test_spans_are_found_in_an_unknown_template():
     def template(turns):
-        return "<s>" + "".join(f"[{n}] {role}: {text.strip()} A" for n, (role, text) in enumerate(turns))
+        lines = (f"[{n}] {role}: {text.strip()} A" for n, (role, text) in enumerate(turns))
+        return "<s>" + "".join(lines)
 
     text, spans = template(CHAT), locate_turns(template, [], CHAT)
     assert [text[start:end] for _, start, end, _ in spans] == ["A?", "hm|A", "", "B"]

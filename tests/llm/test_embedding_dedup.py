@@ -58,7 +58,8 @@ def test_odd_vectors_link_as_stated(spark):
         *[((at, vector, 0), (at, 0, at, True)) for at, vector in enumerate(unusable * 2, 20)],
     ]
     rows, results = zip(*rows_and_results)
-    assert bag(embedding_classes(frame(spark, rows, VECTORS)).drop("audited_recall")) == bag(results)
+    found = embedding_classes(frame(spark, rows, VECTORS))
+    assert bag(found.drop("audited_recall")) == bag(results)
 
 
 def test_an_empty_table_has_no_classes(spark):

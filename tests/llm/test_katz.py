@@ -19,7 +19,8 @@ def textbook(texts, min_counts):
     for text in texts:
         tokens = [END, *words_of(text), END]
         for stop in range(2, len(tokens) + 1):
-            counts.update(tuple(tokens[a:stop]) for a in range(max(stop - len(min_counts), 0), stop))
+            starts = range(max(stop - len(min_counts), 0), stop)
+            counts.update(tuple(tokens[start:stop]) for start in starts)
     successors = defaultdict(dict)
     for order, least in enumerate(min_counts, 1):
         own = {gram: count for gram, count in counts.items() if len(gram) == order}

@@ -23,7 +23,7 @@ def by(key, value, rows):
 
 def test_bytes_are_even_despite_a_hot_source_and_a_hot_text(spark):
     chance, xs = random.Random(0), [None, math.nan, math.inf, -1e308, 1e308, 0.5]
-    texts = [f"{at % 1400} " * (at % 1400 % 30 + 1) if at % 3 else "hot " * 20 for at in range(3000)]
+    texts = [f"{n % 1400} " * (n % 1400 % 30 + 1) if n % 3 else "hot " * 20 for n in range(3000)]
     docs = [
         (doc_id, text, chance.choice(["hot", "hot", "a", "b", None]), chance.choice(xs), None)
         for doc_id, text in [*enumerate(texts), *ODD_DOCS]
@@ -44,7 +44,8 @@ def test_bytes_are_even_despite_a_hot_source_and_a_hot_text(spark):
 def test_a_square_is_cut_into_its_quarters(spark):
     docs = [(x * 20 + y, f"{x:02}{y:02}", "a", x * 1000.0, y) for x in range(20) for y in range(20)]
     rows = kd_shards(frame(spark, docs, DESCRIBED), ["source", "x", "y"], target_bytes=2000)
-    quarters = Counter((row.shard, row.doc_id // 200, row.doc_id % 20 // 10) for row in rows.collect())
+    places = rows.select("shard", "doc_id").collect()
+    quarters = Counter((shard, doc_id // 200, doc_id % 20 // 10) for shard, doc_id in places)
     assert sorted(quarters.values()) == [100] * 4
 
 

@@ -79,7 +79,8 @@ def test_decoding_copes_with_any_ids(spark, model_file):
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])
 def test_tables_without_a_word_are_encoded(spark, model_file, docs):
     found = encode_and_check(frame(spark, docs), load_piece_model(model_file))
-    assert sorted(map(tuple, found.collect())) == [(1, None, None, True), (2, [], 0, True)][: len(docs)]
+    expected = [(1, None, None, True), (2, [], 0, True)]
+    assert sorted(map(tuple, found.collect())) == expected[: len(docs)]
 
 
 def test_the_lattice_runs_in_spark_without_a_further_shuffle(spark, model_file):

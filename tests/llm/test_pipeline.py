@@ -44,7 +44,8 @@ def test_cutting_recounts_characters_and_drops_only_emptied_texts(spark, data_di
     docs = documents(spark, [(1, PASSAGE), (2, f"é {PASSAGE}"), (3, PASSAGE), (4, None), (5, "")])
     kept = corpus_pipeline.cut_repeated_passages(spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
-    assert dict(kept.select("doc_id", "n_chars").collect()) == {1: len(PASSAGE), 2: 1, 4: None, 5: 0}
+    n_chars = dict(kept.select("doc_id", "n_chars").collect())
+    assert n_chars == {1: len(PASSAGE), 2: 1, 4: None, 5: 0}
 
 
 def test_an_empty_table_passes_through_every_stage(spark, data_dir):
