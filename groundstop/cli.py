@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -85,6 +85,11 @@ def interval(text: str) -> Interval:
     return Interval(moment(start), moment(end))
 
 
+def duration(text: str) -> timedelta:
+    """A number of minutes."""
+    return timedelta(minutes=float(text))
+
+
 # How a parameter of each type is read, and how the help shows it. Others keep their defaults.
 _READERS = {
     str: (str, None),
@@ -117,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         if "warehouse" in options:
-            settings = [options.pop(name) for name in ("warehouse", "grain", "shift")]
+            settings = [options.pop(name) for name in ("warehouse", "grain", "shift", "free_after")]
             _deliver(function(Warehouse(spark, *settings), **options), output)
         else:
             _deliver(function(spark, **options), output)
@@ -146,6 +151,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--warehouse", required=True, help="its folder; created if absent")
         for flag, kind in (("--grain", Grain), ("--shift", Shift)):
             command.add_argument(flag, type=kind, choices=list(kind), help="fixed at creation")
+        freeing = "remove what this run wrote once it has been replaced for so long"
+        command.add_argument("--free-after", type=duration, metavar="MINUTES", help=freeing)
     elif parameter.annotation is bool:
         command.add_argument(f"--{parameter.name}", action="store_true")
     elif parameter.annotation in _READERS:

@@ -128,7 +128,7 @@ def load_facts(warehouse: Warehouse, interval: Interval, facts: Sequence[Fact] =
 
 
 def quarantine_unplaced(warehouse: Warehouse, placed: DataFrame) -> None:
-    """Quarantine the flights that reach neither fact, and release those that a later report mends."""
+    """Quarantine flights that reach neither fact, and release those that a later report mends."""
     table = warehouse[catalog.REFUSED_STAGED_FLIGHTS]
     stored, columns = table.snapshot(), list(table.spec.columns)
     held = stored.located(table.periods_of(placed) if stored.periods else ())

@@ -78,15 +78,19 @@ class Location:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class TemporaryFolder(Location):
+class OwnFolder(Location):
+    """A folder that this application has made, and may therefore remove."""
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._handle, True)
+        self._store.cancelDeleteOnExit(self._handle)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder that this application makes inside ``parent``, and removes when it ends."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
         super().__init__(parent.spark, (parent / f"{prefix}-{uuid4().hex}").path)
         self.make_folder()
         self._store.deleteOnExit(self._handle)
-
-    def discard(self) -> None:
-        """Remove the folder now rather than when the application ends."""
-        self._store.delete(self._handle, True)
-        self._store.cancelDeleteOnExit(self._handle)

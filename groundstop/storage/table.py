@@ -16,6 +16,7 @@ from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
 from groundstop.storage.location import Location
 from groundstop.storage.periods import Grain
+from groundstop.storage.retention import Retention
 from groundstop.storage.scratch import materialize
 
 # A task may write into this many periods. Beyond it files get small, so rows are regrouped first.
@@ -95,9 +96,12 @@ class Table:
     A write leaves alone the periods it does not touch, and publishes the others in one step.
     """
 
-    def __init__(self, root: Location, spec: TableSpec, grain: Grain) -> None:
+    def __init__(
+        self, root: Location, spec: TableSpec, grain: Grain, retention: Retention | None = None
+    ) -> None:
         self.spec = spec
         self.grain = grain
+        self._retention = retention
         self._spark = root.spark
         self._editions = Editions(root / spec.name.replace(".", "/"))
 
@@ -313,6 +317,8 @@ class Table:
         for name in target.find("period=*"):
             period = name.removeprefix("period=").removesuffix(_OPEN_SUFFIX)
             parts.setdefault(period, []).append(f"{folder}/{name}")
+        if self._retention:
+            self._retention.after_write(self._editions, parts)
         return parts
 
     def _publish(

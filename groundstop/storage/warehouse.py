@@ -1,6 +1,7 @@
 """A warehouse: one folder holding the tables of all layers."""
 
 import json
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ from groundstop.functions.zones import Shift
 from groundstop.storage.catalog import CLEANED_WEATHER
 from groundstop.storage.location import Location
 from groundstop.storage.periods import Grain
+from groundstop.storage.retention import Retention
 from groundstop.storage.scratch import scratch_folder
 from groundstop.storage.table import Table, TableSpec
 from groundstop.storage.text_files import TextFiles
@@ -21,11 +23,17 @@ class Warehouse:
     """Opens the warehouse at ``root``, creating it if need be.
 
     ``grain`` and ``shift`` are fixed at creation, because all stored rows depend on them:
-    flights and weather can only be matched if their times were shifted the same way.
+    flights and weather can only be matched if their times were shifted the same way. With
+    ``free_after``, what this object writes is removed once it has been replaced for that long.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, grain: Grain | None = None, shift: Shift | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        grain: Grain | None = None,
+        shift: Shift | None = None,
+        free_after: timedelta | None = None,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
@@ -33,6 +41,7 @@ class Warehouse:
         settings = self._settle(asked)
         self.grain = Grain(settings["grain"])
         self.shift = Shift(settings["shift"])
+        self._retention = None if free_after is None else Retention(free_after)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -48,7 +57,7 @@ class Warehouse:
         return (Location(spark, root) / _SETTINGS_FILE).exists()
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.root, spec, self.grain)
+        return Table(self.root, spec, self.grain, self._retention)
 
     @property
     def cleaned_weather(self) -> TextFiles:
@@ -60,7 +69,7 @@ class Warehouse:
         return (self.root / "streams" / stream).path
 
     def keep_layout(self, feed: str, layout: str) -> None:
-        """Record how a feed's first files lay, and raise ``BadLayout`` for any that lie otherwise."""
+        """Record how a feed's first files lay, and raise ``BadLayout`` for any other layout."""
         file = self.root / "layouts" / feed
         if not file.exists():
             file.create_text(layout)

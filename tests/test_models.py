@@ -211,7 +211,7 @@ def circuit_estimates(spark, folder, storms_ground_aircraft):
                 route = {"origin_code": origin, "dest_code": dest, "tail_num": f"N{aircraft}"}
                 route |= {"scheduled_arr_tm": f"1{2 * leg + 1}00"}
                 route |= {"cancelled_flg": float(anyway or is_grounded)}
-                reports.append(made_up.flight(aircraft, f"{day:%m/%d/%Y}", f"1{2 * leg}00", **route))
+                reports.append(made_up.flight(aircraft, f"{day:%m/%d/%Y}", f"1{2 * leg}00") | route)
     raw_flights = made_up.load("2025-03-10T00:00", *reports)
     write_tables(folder, raw_airports=airports, raw_flights=raw_flights, raw_weather=readings)
     months = queries.weather_attributable_cancellations(spark, str(folder)).toPandas()
@@ -235,6 +235,7 @@ def test_attribution_blames_neither_chance_nor_the_season(spark, tmp_path):
 
 def test_attribution_accounts_for_every_departure(spark, sample_dir):
     counts = "origin_code, flight_month, count(*), count(*) FILTER (cancelled)"
-    expected = run_sql(sample_dir, f"SELECT {counts} FROM ({definition('departures')}) GROUP BY ALL")
+    departures = definition("departures")
+    expected = run_sql(sample_dir, f"SELECT {counts} FROM ({departures}) GROUP BY ALL")
     found = queries.weather_attributable_cancellations(spark, sample_dir)
     assert tuples(found, *found.columns[:4]) == sorted(zip(*expected.to_pydict().values()))

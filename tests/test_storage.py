@@ -141,6 +141,17 @@ def test_a_reader_keeps_its_edition_while_the_table_is_replaced(table, rows):
     assert tuples(table.read(), "name") == [("new",)]
 
 
+def test_retention_frees_only_what_the_same_run_wrote_and_replaced(spark, warehouse, table, rows):
+    table.upsert(rows(("a", JANUARY, 0)))
+    inherited = table.snapshot().paths["2025-01"]
+    freeing, own = Warehouse(spark, warehouse.root.path, free_after=timedelta(0))[SPEC], []
+    for version in range(1, 6):
+        freeing.upsert(rows(("a", JANUARY, version)))
+        own += freeing.snapshot().paths["2025-01"]
+    assert [Path(path).exists() for path in inherited + own] == [True, False, False, *[True] * 3]
+    assert tuples(table.read()) == [("a", JANUARY, 5)]
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     table.replace(rows(("kept", JANUARY, 1)))
     with pytest.raises(KeyViolation, match="repeated"):

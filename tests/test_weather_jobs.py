@@ -47,8 +47,8 @@ def test_only_the_listed_stations_are_cleaned_and_loaded(warehouse, landing):
     assert loaded == [("JAAA", NOW), ("JCCC", NOW)]
     refused = tuples(warehouse[catalog.REFUSED_WEATHER_LINES].read(), "line_no", "problem")
     assert refused == [(9, "too_few_fields")]
-    copies = warehouse.cleaned_weather
-    copy = Path(copies.home.path, copies.index.read().first().folder, "delivery_id=1/icao_code=JAAA")
+    folder = warehouse.cleaned_weather.index.read().first().folder
+    copy = Path(warehouse.cleaned_weather.home.path, folder, "delivery_id=1/icao_code=JAAA")
     assert "".join(part.read_text("utf-8") for part in sorted(copy.glob("part-*"))) == (
         "JAAA;Local time;T;Ff;ff10;WW\nJAAA;31.03.2025 12:00;5.0;1.0;;Снег\n"
     )

@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 
+from groundstop.functions.flights import DELAY_CAUSES
 from groundstop.registry import QUERIES
+from groundstop.schemas import FLIGHT_FIELDS
 from tests import made_up
 from tests.made_up import ANCHORAGE, GREENWICH, load
 from tests.support import at, in_order, tuples, write_tables
@@ -15,7 +17,6 @@ AIRPORTS = made_up.AIRPORTS + [
     GREENWICH | {"row_id": n, "icao_code": f"J{code}", "iata_code": code}
     for n, code in enumerate(["CCC", "DDD", "EEE", "FFF"], 2)
 ]
-CAUSES = [f"{name}_delay_min" for name in ("carrier", "weather", "nas", "security", "late_aircraft")]
 EXAMPLES = {}
 
 
@@ -52,7 +53,7 @@ def example(name, columns, rows, flights=(), readings=(), **tables):
         report | {"carrier_flight_num": report["carrier_flight_num"] or str(n)}
         for n, report in enumerate(flights)
     ]
-    given = {"raw_airports": AIRPORTS, "raw_flights": load(LOAD, *numbered), "raw_weather": readings}
+    given = dict(raw_airports=AIRPORTS, raw_flights=load(LOAD, *numbered), raw_weather=readings)
     EXAMPLES[name] = (given | tables, columns.split(), rows)
 
 
@@ -143,7 +144,8 @@ example(
     "cancellation_knock_on_chains",
     "row_id root_row_id root_reason depth",
     [(1, 0, "weather", 1), (2, 0, "weather", 2)],
-    [lost("0800"), lost("1000", "CD", code="A"), lost("1000", "DE", 11, "A"), lost("1001", "EB", 12)],
+    [lost("0800"), lost("1000", "CD", code="A")]
+    + [lost("1000", "DE", 11, "A"), lost("1001", "EB", 12)],
 )
 example(
     "cancelled_flight_reroutes",
@@ -202,7 +204,8 @@ example(
     "row_id dest_reading_time verdict",
     [(0, on("0900"), "neither"), (1, on("1200"), "destination"), (2, None, "unknown")]
     + [(3, on("1200"), "both"), (4, None, "origin")],
-    [lost(lands="1159"), lost(lands="1200"), lost(), lost("1100", lands="1000"), lost("1100", "BX")],
+    [lost(lands="1159"), lost(lands="1200"), lost()]
+    + [lost("1100", lands="1000"), lost("1100", "BX")],
     [seen("0900"), seen("1100", 10.0), seen("0900", station="JCCC")]
     + [seen("1200", 1.0, "snow", station="JCCC")],
 )
@@ -211,14 +214,15 @@ example(
     "row_id reading_cnt precip_cnt max_w_speed temperature_change",
     [(0, 2, 1, 3, -7), (1, 0, 0, None, None)],
     [lost(), lost(route="CB")],
-    [seen("0359", 20.0), seen("0400", 3.0, "rain"), seen("1000", temperature=-2.0), seen("1001", 9.0)],
+    [seen("0359", 20.0), seen("0400", 3.0, "rain")]
+    + [seen("1000", temperature=-2.0), seen("1001", 9.0)],
 )
 example(
     "weather_delay_summary",
     "wind_band precip flight_cnt avg_delay_min",
     [("unknown", "unknown", 1, None), ("moderate", "no", 2, 50)],
     [flown("0859", weather_delay_min=5.0), flown(weather_delay_min=5.0), flown(nas_delay_min=5.0)]
-    + [flown(**dict.fromkeys(CAUSES, 10.0))],
+    + [flown(**dict.fromkeys(DELAY_CAUSES, 10.0))],
     [seen("0900", 5.0)],
 )
 example(
@@ -329,7 +333,7 @@ example(
     [("distance", 0, 0, 2, 0, None), ("tail_num", 0, 1, 3, None, 2)]
     + [
         (name, 3, 0, 0, None, None)
-        for name in made_up.FLIGHT_FIELDS.keys() - {"distance", "tail_num"}
+        for name in FLIGHT_FIELDS.keys() - {"distance", "tail_num"}
     ],
     raw_flights=load(
         LOAD,
@@ -357,7 +361,7 @@ example(
     [(0, "negative_cause", None, -1), (1, "partial_causes", None, 0)]
     + [(2, "missing_causes", None, 0), (3, "sum_differs", 15, 15)],
     [flown(nas_delay_min=-1.0), flown(nas_delay_min=-0.5), flown(arr_delay_min=15.0)]
-    + [flown(arr_delay_min=delay, **dict.fromkeys(CAUSES, 3.0)) for delay in (None, 15.0)]
+    + [flown(arr_delay_min=delay, **dict.fromkeys(DELAY_CAUSES, 3.0)) for delay in (None, 15.0)]
     + [flown(arr_delay_min=14.5)],
 )
 example(
