@@ -47,6 +47,10 @@ class Block:
     lacks_text: np.ndarray
     texts: Ragged
 
+    def __getitem__(self, rows: slice | np.ndarray) -> "Block":
+        fields = (self.row_hashes, self.ids, self.lacks_id, self.lacks_text, self.texts)
+        return Block(self.number, *(field[rows] for field in fields))
+
     @property
     def doc_ids(self) -> pa.Array:
         """The ids as they were given."""
@@ -130,6 +134,5 @@ def _deal(blocks: int, batch: pa.RecordBatch) -> Iterator[pa.Table]:
 
 def _open(number: int, parts: pa.Table) -> Block:
     *columns, texts = zip(*(unpack(payload.as_py()) for payload in parts["payload"]), strict=True)
-    fields = [*map(np.concatenate, columns), Ragged.concatenate(texts)]
-    order = np.argsort(fields[0].view(np.uint64))
-    return Block(number, *(field[order] for field in fields))
+    block = Block(number, *map(np.concatenate, columns), Ragged.concatenate(texts))
+    return block[np.argsort(block.row_hashes.view(np.uint64))]

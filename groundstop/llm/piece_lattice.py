@@ -9,8 +9,9 @@ that rules out later, so its result is the path whose sorted list of merges comp
 such lists as costs, the same fold gives exactly the ids of the BPE algorithm.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from groundstop.operators.tuning import broadcast_if_small
 
 # Larger blocks repeat fewer words between them, and this operator holds little per word.
 _BLOCK_BYTES = 10 * 2**20
-_DECODED_AT_ONCE = 2**18
+_BYTES_AT_ONCE, _IDS_AT_ONCE = 2**19, 2**18
 
 _WORDS = pa.schema({"shard": pa.int64(), "slot": pa.int32(), "word": pa.binary()})
 _ENCODED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "ids": pa.list_(pa.int32())})
@@ -62,13 +63,9 @@ def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
     """As ``encode``, but for the text: ``n_tokens``, and whether decoding ``restores`` it."""
 
     def checked(block: Block, ids: Ragged) -> pa.Table:
-        parts = portions(ids.sizes, _DECODED_AT_ONCE)
-        restores = [
-            pc.equal(model.decoded(ids[rows]).to_bytes(), block.texts[rows].to_bytes())
-            for rows in parts
-        ]
+        restores = pc.equal(model.decoded(ids).to_bytes(), block.texts.to_bytes())
         columns = _where_present(block, ids.to_lists(), pa.array(ids.sizes))
-        return table_of(_CHECKED, block.doc_ids, *columns, pa.concat_arrays(restores))
+        return table_of(_CHECKED, block.doc_ids, *columns, restores)
 
     return _map_encoded(docs, model, checked, _CHECKED)
 
@@ -116,7 +113,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE)
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
         return pa.concat_arrays([texts_of(lists[rows]) for rows in parts])
 
     return decoded(ids)
@@ -125,7 +122,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
 def _map_encoded(
     docs: DataFrame, model: PieceModel, work: Callable[[Block, Ragged], pa.Table], schema: pa.Schema
 ) -> DataFrame:
-    """The table that ``work`` makes of each block of documents and their ids."""
+    """The table that ``work`` makes of some documents and their ids, for all documents."""
     blocks = TextBlocks(docs, _BLOCK_BYTES)
     post = blocks.post
     questions = post.deliver(blocks.map(partial(_ask, model, post), PACKETS))
@@ -138,7 +135,7 @@ def _map_encoded(
     answers = map_group_pairs(questions, paths.groupBy("shard"), answer, PACKETS)
 
     def finish(block: Block, answers: pa.Table) -> pa.Table:
-        return work(block, _assemble(model, post, block, answers))
+        return pa.concat_tables(starmap(work, _assemble(model, post, block, answers)))
 
     return blocks.map_with(post.deliver(answers), finish, schema)
 
@@ -192,8 +189,17 @@ def _shards(words: Ragged, post: Post) -> np.ndarray:
     return hash_range(hash_strings(words), post.parties)
 
 
+def _split(model: PieceModel, block: Block) -> tuple[Ragged, Ragged]:
+    """A block's distinct words, and each of its texts as indexes into those."""
+    parts = (model.words(block.texts[rows]) for rows in portions(block.texts.sizes, _BYTES_AT_ONCE))
+    words, counts = zip(*((own.to_bytes(), np.diff(firsts)) for own, firsts in parts), strict=True)
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    texts = Ragged.of_sizes(encoded.indices.to_numpy(), np.concatenate(counts))
+    return Ragged.of_bytes(encoded.dictionary), texts
+
+
 def _ask(model: PieceModel, post: Post, block: Block) -> pa.Table:
-    unique, _ = model.words(block.texts)[0].distinct_rows()
+    unique, _ = _split(model, block)
     return post.send(block.number, _shards(unique, post), unique)
 
 
@@ -223,18 +229,21 @@ def _answer(
     return post.send(shard, askers, Ragged.concatenate([paths, further])[rows[slots]])
 
 
-def _assemble(model: PieceModel, post: Post, block: Block, answers: pa.Table) -> Ragged:
-    ids = Ragged.of_sizes(np.zeros(0, np.int32), np.zeros(len(block.texts), np.int64))
+def _assemble(
+    model: PieceModel, post: Post, block: Block, answers: pa.Table
+) -> Iterator[tuple[Block, Ragged]]:
+    """A block's documents and their ids, a part at a time."""
+    unique, texts = _split(model, block)
+    paths = Ragged.of_sizes(np.zeros(0, np.int32), unique.sizes[:0])
     if len(answers):
-        words, firsts = model.words(block.texts)
-        unique, slots = words.distinct_rows()
-        as_asked = np.argsort(np.argsort(_shards(unique, post), kind="stable"))
-        by_word = receive(answers)[1][as_asked][slots]
-        ids = Ragged(by_word.values, by_word.bounds[firsts])
-    if not model.byte_ids:
-        # A run of unknown characters is a single unknown piece.
-        ids = ids.where((ids.values != model.unknown_id) | opens_run(ids.values, ids.owners))
-    return ids
+        paths = receive(answers)[1][np.argsort(np.argsort(_shards(unique, post), kind="stable"))]
+    for rows in portions(block.texts.sizes, _BYTES_AT_ONCE):
+        by_word = paths[texts[rows].values]
+        ids = Ragged(by_word.values, by_word.bounds[texts[rows].bounds])
+        if not model.byte_ids:
+            # A run of unknown characters is a single unknown piece.
+            ids = ids.where((ids.values != model.unknown_id) | opens_run(ids.values, ids.owners))
+        yield block[rows], ids
 
 
 def _where_present(block: Block, *columns: pa.Array) -> list[pa.Array]:

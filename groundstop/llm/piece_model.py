@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from groundstop.llm.arrays import Ragged, portions
+from groundstop.llm.arrays import Ragged
 
 # A step of a BPE path is one number: (rank * POSITIONS + position) * ID_RANGE + id. A merge has its
 # rank and the boundary that it removes. A piece has its start and id, and ranks after every merge.
@@ -61,14 +61,11 @@ class PieceModel:
 
     def words(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
         """The normalised texts, cut wherever no piece can cross, and each text's first word."""
-        texts, starts = self._normalised(texts), []
-        for rows in portions(texts.sizes, 2**20):
-            part = texts[rows]
-            opens = np.ones(len(part.values) + 1, bool)
-            opens[1:-1] = self.is_cut[part.values[:-1].astype(np.uint16) << 8 | part.values[1:]]
-            opens[part.bounds] = True
-            starts.append(np.flatnonzero(opens[:-1]) + texts.bounds[rows.start])
-        bounds = np.concatenate([*starts, texts.bounds[-1:]])
+        texts = self._normalised(texts)
+        opens = np.ones(len(texts.values) + 1, bool)
+        opens[1:-1] = self.is_cut[texts.values[:-1].astype(np.uint16) << 8 | texts.values[1:]]
+        opens[texts.bounds] = True
+        bounds = np.flatnonzero(opens)
         return Ragged(texts.values, bounds), np.searchsorted(bounds, texts.bounds)
 
     def spelled_out(self, path: list[int]) -> list[int]:
