@@ -34,7 +34,7 @@ from groundstop.storage.scratch import scratch_scope
 
 MANIFEST = "manifest.json"
 
-_BLOCK_BYTES = 16 * 2**20
+_BLOCK_BYTES = 8 * 2**20
 _TOKENS = pa.schema({"block": pa.int64(), "tokens": pa.int64(), "payload": pa.binary()})
 _PLACE = {"shard": pa.int32(), "slot": pa.int64(), "sequence": pa.int64()}
 _PIECES = pa.schema(
@@ -103,7 +103,7 @@ def write_token_shards(
     index = [docs.sparkSession.createDataFrame(_INDEX.empty_table())]
     with scratch_scope():
         stream = settle(blocks.map(partial(_tokenize, tokenizer), _TOKENS))
-        # One number per block, that is eight bytes for 16 MB of text.
+        # One number per block, that is a byte for each megabyte of text.
         numbers, sizes = stream.select("block", "tokens").toArrow().columns
         offsets = np.zeros(blocks.count, np.int64)
         offsets[numbers.to_numpy()] = sizes.to_numpy()
