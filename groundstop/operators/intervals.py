@@ -41,6 +41,7 @@ def join_covering(
     bounds: tuple[str, str],
     how: str = "left",
     slot_minutes: Column | int = HOUR,
+    few_points: bool = False,
 ) -> DataFrame:
     """Join each point to its key's intervals with ``start <= at < end``; a null end is open.
 
@@ -53,19 +54,24 @@ def join_covering(
     interval then also appears, without a point, for each of its slots that matched none.
     ``slot_minutes`` may be one of the key's columns. Apart from the key, the two sides must not
     share a column name.
+
+    With ``few_points``, a first pass finds the points' slots, and only the copies in those are
+    shuffled. That is not for a ``right`` join.
     """
     start, end = (F.col(name) for name in bounds)
     renamed = {name: f"_interval_{name}" for name in key}
-    copies = _in_every_slot(intervals, key, bounds, slot_minutes).withColumnsRenamed(renamed)
-    point = F.col(at)
+    copies, point = _in_every_slot(intervals, key, bounds, slot_minutes), F.col(at)
+    point_place = _place(key, slot_number(point, slot_minutes))
+    if few_points:
+        copies = _at_places(copies, points.select(point_place))
     condition = [
         F.col("_point_place") == F.col("_interval_place"),
         *[F.col(name) == F.col(other) for name, other in renamed.items()],
         (start <= point) & (end.isNull() | (point < end)),
     ]
     # Spark's size estimate overlooks the copies, so it is kept from broadcasting them.
-    placed = points.withColumn("_point_place", _place(key, slot_number(point, slot_minutes)))
-    joined = placed.join(copies.hint("merge"), condition, how)
+    copies = copies.withColumnsRenamed(renamed).hint("merge")
+    joined = points.withColumn("_point_place", point_place).join(copies, condition, how)
     if how == "right":
         joined = joined.withColumns({name: F.col(other) for name, other in renamed.items()})
     return joined.drop("_point_place", "_interval_place", *renamed.values())
@@ -76,11 +82,10 @@ def near_points(
 ) -> DataFrame:
     """The intervals that touch the hour of one of their key's points. Key and start are unique.
 
-    Where points are few, this spares ``join_covering`` the shuffle of all the other intervals.
+    That cuts them down once for several joins with a few points.
     """
-    place = _place(key, slot_number(F.col(at), HOUR)).alias("_interval_place")
-    places = broadcast_if_small(materialize(points.select(place).distinct()))
-    met = _in_every_slot(intervals, key, bounds, HOUR).join(places, "_interval_place", "left_semi")
+    places = points.select(_place(key, slot_number(F.col(at), HOUR)))
+    met = _at_places(_in_every_slot(intervals, key, bounds, HOUR), places)
     return first_per_key(met, [*key, bounds[0]], ["_interval_place"]).drop("_interval_place")
 
 
@@ -97,5 +102,10 @@ def _in_every_slot(
     )
 
 
+def _at_places(copies: DataFrame, places: DataFrame) -> DataFrame:
+    places = broadcast_if_small(materialize(places.toDF("_interval_place").distinct()))
+    return copies.join(places, "_interval_place", "left_semi")
+
+
 def _place(key: Sequence[str], slot: Column) -> Column:
     return F.xxhash64(*key, F.pmod(slot, RING_SLOTS))

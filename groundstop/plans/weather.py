@@ -137,8 +137,7 @@ def with_history_row(facts: DataFrame, history: DataFrame, at: str) -> DataFrame
         *CONDITIONS,
         has_precipitation().alias("has_precip"),
     )
-    matching = (["origin_airport_dk"], at, VALIDITY)
-    return join_covering(facts, near_points(intervals, facts, *matching), *matching)
+    return join_covering(facts, intervals, ["origin_airport_dk"], at, VALIDITY, few_points=True)
 
 
 def reading_spans(readings: DataFrame, airports: DataFrame, slice_minutes: int = HOUR) -> DataFrame:
@@ -170,6 +169,7 @@ def with_weather_in_force(
     how: str = "left",
     airport: str = "origin_code",
     at: str = "sched_local",
+    few_flights: bool = False,
 ) -> DataFrame:
     """Flights with the last reading at or before their local time, however old it is."""
     intervals = (
@@ -177,7 +177,8 @@ def with_weather_in_force(
         .withColumnRenamed("iata_code", airport)
         .withColumn("has_precip", has_precipitation())
     )
-    return join_covering(flights, intervals, [airport], at, SPAN, how).drop("next_reading_time")
+    matched = join_covering(flights, intervals, [airport], at, SPAN, how, few_points=few_flights)
+    return matched.drop("next_reading_time")
 
 
 def with_weather_at_ends(utc_departures: DataFrame, spans: DataFrame, is_bad: Column) -> DataFrame:

@@ -131,7 +131,7 @@ def _revise_matches(warehouse: Warehouse, batch: DataFrame) -> None:
         *READING_VALUES,
     )
     cancellations = departures(flights.read(revised)).where("weather_cancelled")
-    matches.replace_periods(revised, with_weather_in_force(cancellations, spans))
+    matches.replace_periods(revised, with_weather_in_force(cancellations, spans, few_flights=True))
 
 
 def _outdated(matches: DataFrame, entries: DataFrame) -> DataFrame:

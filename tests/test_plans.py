@@ -78,7 +78,7 @@ def test_the_weather_mart_shuffles_only_the_history_near_its_flights(spark, samp
     warehouse = trial_warehouse(spark, sample_dir, DDS_CANCELLED, DDS_WEATHER)
     facts, history = warehouse[DDS_CANCELLED].read(), warehouse[DDS_WEATHER].read()
     plan = physical_plan(with_history_row(facts, history, "sched_dttm_local"))
-    assert re.search("BroadcastHashJoin .* LeftSemi", below_last_shuffle(plan, "valid_from_dttm"))
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_last_shuffle(plan, "_interval_place"))
 
 
 def test_weather_lines_are_split_once_and_shuffled_once(spark, sample_dir):
