@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from groundstop.storage.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A row may hold megabytes, so the Parquet writer must check its buffers from the first row on.
 _WIDE_ROWS = {
@@ -68,6 +69,15 @@ def table_of(schema: pa.Schema, *columns: object) -> pa.Table:
     return pa.table(list(columns), names=schema.names).cast(schema)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 8 MB at a time instead of 64, unless the session names a size.
+
+    Every task holds several copies of its batch, all of them outside the JVM's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.Table]], schema: pa.Schema
 ) -> DataFrame:
@@ -77,7 +87,9 @@ def map_batches(
         for batch in batches:
             for table in work(batch):
                 yield from table.to_batches()
+        _release_memory()
 
+    prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(each, from_arrow_schema(schema))
 
 
@@ -87,7 +99,9 @@ def map_groups(
     """The table that ``work`` makes of each group, given its key and its rows."""
 
     def each(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return work(key[0].as_py(), rows)
+        result = work(key[0].as_py(), rows)
+        _release_memory()
+        return result
 
     return groups.applyInArrow(each, from_arrow_schema(schema))
 
@@ -101,7 +115,9 @@ def map_group_pairs(
     """The table that ``work`` makes of each left group and the right rows with the same key."""
 
     def each(key: tuple[pa.Scalar, ...], ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        return work(key[0].as_py(), ours, theirs) if len(ours) else schema.empty_table()
+        result = work(key[0].as_py(), ours, theirs) if len(ours) else schema.empty_table()
+        _release_memory()
+        return result
 
     return left.cogroup(right).applyInArrow(each, from_arrow_schema(schema))
 
@@ -122,3 +138,8 @@ def with_positions(rows: DataFrame, key: str, order: Sequence[Column], name: str
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     numbered = ranged.join(offsets, "_range").withColumn(name, F.col("_offset") + within - 1)
     return numbered.drop("_range", "_offset")
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what it has freed from NumPy's reach."""
+    pa.default_memory_pool().release_unused()

@@ -36,6 +36,7 @@ from groundstop.operators.tuning import broadcast_if_small
 
 # Larger blocks repeat fewer words between them, and this operator holds little per word.
 _BLOCK_BYTES = 10 * 2**20
+_LATTICE_TASKS_PER_BLOCK = 3
 _BYTES_AT_ONCE, _IDS_AT_ONCE = 2**19, 2**18
 
 _WORDS = pa.schema({"shard": pa.int64(), "slot": pa.int32(), "word": pa.binary()})
@@ -129,7 +130,7 @@ def _map_encoded(
     words = map_groups(questions, _distinct_words, _WORDS)
     words = words.withColumn("word", F.col("word").cast("string"))
     # The edges of a word stay in its partition, so grouping them needs no further shuffle.
-    words = words.repartition(blocks.count, "slot", "shard")
+    words = words.repartition(_LATTICE_TASKS_PER_BLOCK * blocks.count, "slot", "shard")
     paths = best_paths(words.select("slot", "shard", "word"), model).drop("word")
     answer = partial(_answer, model, post)
     answers = map_group_pairs(questions, paths.groupBy("shard"), answer, PACKETS)
