@@ -4,6 +4,8 @@ import random
 import re
 import string
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations
 
 import pyarrow as pa
 
@@ -73,6 +75,20 @@ def components(count, pairs):
     return groups
 
 
+def all_pairs(docs, width, threshold):
+    """Each document's id, number of shingles, least relative and number of links."""
+    sets = [shingle_set(words_of(text), width) for _, text in docs]
+    links = [
+        (one, other)
+        for (one, ours), (other, theirs) in combinations(enumerate(sets), 2)
+        if (shared := len(ours & theirs))
+        and Fraction(shared, len(ours) + len(theirs) - shared) >= Fraction(str(threshold))
+    ]
+    for at, group in enumerate(components(len(docs), links)):
+        ids = [docs[member][0] for member in group if docs[member][0] is not None]
+        yield docs[at][0], len(sets[at]), min(ids, default=None), sum(at in link for link in links)
+
+
 def bag(rows):
     """A DataFrame's rows, or tuples, in no order."""
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))

@@ -1,34 +1,9 @@
 """The Jaccard join finds exactly the links that comparing all pairs finds."""
 
-from fractions import Fraction
-from itertools import combinations
-
 import pytest
 
 from groundstop.llm.jaccard_join import drop_near_copies, jaccard_classes
-from tests.llm.corpora import (
-    ODD_DOCS,
-    bag,
-    components,
-    edited,
-    frame,
-    prose,
-    shingle_set,
-    words_of,
-)
-
-
-def all_pairs(docs, width, threshold):
-    sets = [shingle_set(words_of(text), width) for _, text in docs]
-    links = [
-        (one, other)
-        for (one, ours), (other, theirs) in combinations(enumerate(sets), 2)
-        if (shared := len(ours & theirs))
-        and Fraction(shared, len(ours) + len(theirs) - shared) >= Fraction(str(threshold))
-    ]
-    for at, group in enumerate(components(len(docs), links)):
-        ids = [docs[member][0] for member in group if docs[member][0] is not None]
-        yield docs[at][0], len(sets[at]), min(ids, default=None), sum(at in link for link in links)
+from tests.llm.corpora import ODD_DOCS, all_pairs, bag, edited, frame, prose
 
 
 def corpus():
