@@ -70,5 +70,8 @@ def test_the_beam_widens_until_the_audit_passes():
     vectors = unit(np.random.default_rng(1).standard_normal((2500, 96))).astype(np.float32)
     graph = Graph.build(vectors)
     assert [len(layer) for layer in graph.layers] == [2500, 208, 17]
-    beam, recall = widened_beam(graph, vectors, 0.75, Audit(recall=0.99))
+    assert widened_beam(graph, vectors, 0.98, Audit(recall=0.9))[0] == FIRST_BEAM
+    # With most of its links cut, the graph hides its nodes from a narrow beam.
+    graph.layers[0][:, 7:] = -1
+    beam, recall = widened_beam(graph, vectors, 0.98, Audit(recall=0.99))
     assert FIRST_BEAM < beam < len(vectors) and recall >= 0.99

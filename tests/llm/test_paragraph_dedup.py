@@ -63,7 +63,7 @@ def test_cuts_match_comparing_everything(spark, tiny_blocks, monkeypatch):
 def test_cuts_keep_the_lines_and_all_other_rows_and_columns(spark):
     passage, other = " ".join(prose(1, 50)), " ".join(prose(2, 60))
     before_and_after = [
-        (1, f"é {passage} first", None),
+        (1, f"the {passage} first", None),
         (2, f"é {passage.upper()} ü", "é ü"),
         (3, f"above\n{passage}\nbelow", "above\nbelow"),
         (4, f"over\n{passage} rest", "over\nrest"),

@@ -41,7 +41,7 @@ def test_only_clean_text_is_encoded(spark, data_dir):
 
 
 def test_cutting_recounts_characters_and_drops_only_emptied_texts(spark, data_dir):
-    docs = documents(spark, [(1, PASSAGE), (2, f"é {PASSAGE}"), (3, PASSAGE), (4, None), (5, "")])
+    docs = documents(spark, [(1, PASSAGE), (2, f"é\n{PASSAGE}"), (3, PASSAGE), (4, None), (5, "")])
     kept = corpus_pipeline.cut_repeated_passages(spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
     n_chars = dict(kept.select("doc_id", "n_chars").collect())
