@@ -35,7 +35,7 @@ def load_new_files(
     """Give ``load`` the lines of the files that are new or have changed, and then record them.
 
     Later deliveries of such a file are read again with it, so that they still win. No other file
-    is opened. The paths pass through the driver, where Spark has just listed them all.
+    is opened. Their paths are collected, which takes no more room than listing the folder did.
     """
     spark, ledger = warehouse.spark, warehouse[catalog.LOADED_FILES]
     present = list_files(spark, feed_folder(spark, landing, feed), names)

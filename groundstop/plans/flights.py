@@ -48,8 +48,13 @@ def staged_rows(raw: DataFrame) -> DataFrame:
 
 
 def unkeyed_rows(raw: DataFrame) -> DataFrame:
-    """The reports that staging refuses for a null in their key."""
-    return with_lineage(raw.where(any_null(FLIGHT_KEY))).withColumn("problem", F.lit("null_key"))
+    """The reports that staging refuses for a null in their key.
+
+    A file's line is the same report however often it is loaded, so it gets no ``loaded_dttm``.
+    """
+    loaded = F.when(F.isnull("line_no"), F.col("loaded_dttm"))
+    unkeyed = with_lineage(raw.where(any_null(FLIGHT_KEY)))
+    return unkeyed.withColumns({"loaded_dttm": loaded, "problem": F.lit("null_key")})
 
 
 def staging_warnings(raw: DataFrame) -> DataFrame:

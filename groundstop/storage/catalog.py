@@ -222,7 +222,7 @@ REFUSED_WEATHER_LINES = _refused_lines("quarantine.weather_lines")
 REFUSED_AIRPORTS = TableSpec("quarantine.airports", RAW_AIRPORTS | _PROBLEM)
 REFUSED_RAW_FLIGHTS = TableSpec(
     "quarantine.raw_flights",
-    FLIGHT_FIELDS | FLIGHT_LINEAGE | _PROBLEM,
+    FLIGHT_FIELDS | FLIGHT_LINEAGE | _PROBLEM | STAMP,
     key=FLIGHT_VERSION,
     dated_by="loaded_dttm",
     key_may_be_null=True,

@@ -109,11 +109,13 @@ def test_restating_a_month_without_a_file_leaves_the_raw_table_alone(warehouse,
 
 
 def test_a_retry_quarantines_nothing_twice_and_a_correction_releases(with_airports, landing):
-    first = flight_file(flight(1, origin_code="?"), flight(2, origin_code="?"), "cut,off")
+    unplaced = [flight(number, origin_code="?") for number in (1, 2)]
+    first = flight_file(*unplaced, flight(3, carrier_code=None), "cut,off")
     flights.files_to_facts(with_airports, deliver(landing, {f"flights/2/{APRIL}": first}), NOW)
     deliver(landing, {f"flights/{n}/{APRIL}": flight_file(flight(n % 3 + 1)) for n in (1, 3)})
     flights.files_to_facts(with_airports, landing, LATER)
     assert stored(with_airports, catalog.REFUSED_FLIGHT_LINES, "line_text") == ["cut,off"]
+    assert stored(with_airports, catalog.REFUSED_RAW_FLIGHTS) == ["3"]
     assert stored(with_airports, catalog.REFUSED_STAGED_FLIGHTS) == ["2"]
 
 
