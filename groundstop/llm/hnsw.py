@@ -19,7 +19,9 @@ _EXPANSIONS_PER_STEP = 4
 _PAIR_VALUES = 2**20
 
 
-def paired_products(left: np.ndarray, one: np.ndarray, right: np.ndarray, other: np.ndarray):
+def paired_products(
+    left: np.ndarray, one: np.ndarray, right: np.ndarray, other: np.ndarray
+) -> np.ndarray:
     """The dot product of ``left[one[i]]`` and ``right[other[i]]`` for every ``i``."""
     products, step = np.empty(len(one), left.dtype), max(1, _PAIR_VALUES // left.shape[1])
     for start in range(0, len(one), step):

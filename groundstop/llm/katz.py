@@ -171,7 +171,7 @@ def _has_context(ids: np.ndarray, order: int) -> np.ndarray:
 
 
 def _text_grams(block: list, order: int) -> Grams:
-    """A block's n-grams. It ends with a boundary, which rolls round to open its first text."""
+    """A block's n-grams. It ends with a boundary, which also opens its first text."""
     ids = block[-1].values
     fits = _has_context(ids, order) if order > 2 else slice(None)
     return [np.roll(ids, back)[fits] for back in reversed(range(order))]
@@ -304,36 +304,44 @@ def _with_backoffs(
 def _evaluate(
     summary: Summary, root: Root, _: int, stored: pa.Table, packets: pa.Table
 ) -> pa.Table:
-    """Score a block's texts by Katz's recursion, for all its tokens at once."""
+    """Score a block's texts, all tokens at once."""
     block, answers = single_contents(stored), receive(packets)
     doc_ids, lacks_id, tokens = block
 
     def entries(order: int) -> list[np.ndarray]:
+        """A token too near the start of its text for this order gets an added, blank entry."""
         at, *values = _answered(answers, summary.shards, _text_grams(block, order))
         padded = np.full(len(tokens.values), -1)
         padded[_has_context(tokens.values, order)] = at
         return [padded, *(np.append(column, 0) for column in values)]
 
-    levels = {order: entries(order) for order in range(1, summary.order + 1)}
-
-    def log_probability(order: int, places: np.ndarray) -> np.ndarray:
-        if order == 0:
-            return np.full(len(places), np.log10(root.unseen))
-        at, counts, _, _ = levels[order]
-        is_seen = (counts := counts[at[places]]) > 0
-        seen, unseen = np.flatnonzero(is_seen), np.flatnonzero(~is_seen)
-        total, backoff = root.total, 0.0
-        if order > 1:
-            at, _, totals, backoffs = levels[order - 1]
-            total, backoff = totals[at[places[seen] - 1]], backoffs[at[places[unseen] - 1]]
-        result = np.empty(len(places))
-        result[seen] = np.log10(summary.discounted(order, counts[seen]) / total)
-        result[unseen] = backoff + log_probability(order - 1, places[unseen])
-        return result
-
-    at, counts, _, _ = levels[1]
+    levels = [entries(order) for order in range(1, summary.order + 1)]
+    at, counts, _, _ = levels[0]
     base = np.log10((counts + 1) / (summary.tokens + summary.distinct_tokens + 1))
-    scores = log_probability(summary.order, np.arange(len(tokens.values)))
+    scores = _log_probabilities(summary, root, levels, np.arange(len(tokens.values)))
     per_token = (np.sign(counts)[at], base[at], scores)
     sums = [np.add.reduceat(values, tokens.bounds[:-1]) for values in per_token]
     return table_of(_SCORES, pa.array(doc_ids, mask=lacks_id), tokens.sizes, *sums)
+
+
+def _log_probabilities(
+    summary: Summary, root: Root, levels: Sequence[list[np.ndarray]], places: np.ndarray
+) -> np.ndarray:
+    """Katz's recursion for the tokens at ``places``.
+
+    A seen n-gram has its discounted share of its context. Any other has the context's backoff
+    weight times its probability one order lower. ``levels`` holds each order's ``_answered``.
+    """
+    if not levels:
+        return np.full(len(places), np.log10(root.unseen))
+    *lower, (at, counts, _, _) = levels
+    is_seen = (counts := counts[at[places]]) > 0
+    seen, unseen = np.flatnonzero(is_seen), np.flatnonzero(~is_seen)
+    total, backoff = root.total, 0.0
+    if lower:
+        at, _, totals, backoffs = lower[-1]
+        total, backoff = totals[at[places[seen] - 1]], backoffs[at[places[unseen] - 1]]
+    result = np.empty(len(places))
+    result[seen] = np.log10(summary.discounted(len(levels), counts[seen]) / total)
+    result[unseen] = backoff + _log_probabilities(summary, root, lower, places[unseen])
+    return result
