@@ -78,6 +78,11 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, "8m")
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed in a worker, which outlives its tasks. Regaining it costs."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.Table]], schema: pa.Schema
 ) -> DataFrame:
@@ -87,7 +92,7 @@ def map_batches(
         for batch in batches:
             for table in work(batch):
                 yield from table.to_batches()
-        _release_memory()
+        release_memory()
 
     prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(each, from_arrow_schema(schema))
@@ -99,9 +104,7 @@ def map_groups(
     """The table that ``work`` makes of each group, given its key and its rows."""
 
     def each(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        result = work(key[0].as_py(), rows)
-        _release_memory()
-        return result
+        return work(key[0].as_py(), rows)
 
     return groups.applyInArrow(each, from_arrow_schema(schema))
 
@@ -115,9 +118,7 @@ def map_group_pairs(
     """The table that ``work`` makes of each left group and the right rows with the same key."""
 
     def each(key: tuple[pa.Scalar, ...], ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        result = work(key[0].as_py(), ours, theirs) if len(ours) else schema.empty_table()
-        _release_memory()
-        return result
+        return work(key[0].as_py(), ours, theirs) if len(ours) else schema.empty_table()
 
     return left.cogroup(right).applyInArrow(each, from_arrow_schema(schema))
 
@@ -138,8 +139,3 @@ def with_positions(rows: DataFrame, key: str, order: Sequence[Column], name: str
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     numbered = ranged.join(offsets, "_range").withColumn(name, F.col("_offset") + within - 1)
     return numbered.drop("_range", "_offset")
-
-
-def _release_memory() -> None:
-    """Workers outlive their tasks, and Arrow would keep what it has freed from NumPy's reach."""
-    pa.default_memory_pool().release_unused()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from groundstop.llm.arrays import Ragged, hash_range, opens_run, portions
 from groundstop.llm.blocks import Block, TextBlocks
-from groundstop.llm.frames import map_group_pairs, map_groups, table_of
+from groundstop.llm.frames import map_group_pairs, map_groups, release_memory, table_of
 from groundstop.llm.packets import PACKETS, Post, receive
 from groundstop.llm.piece_model import (
     ID_RANGE,
@@ -136,7 +136,9 @@ def _map_encoded(
     answers = map_group_pairs(questions, paths.groupBy("shard"), answer, PACKETS)
 
     def finish(block: Block, answers: pa.Table) -> pa.Table:
-        return pa.concat_tables(starmap(work, _assemble(model, post, block, answers)))
+        result = pa.concat_tables(starmap(work, _assemble(model, post, block, answers)))
+        release_memory()
+        return result
 
     return blocks.map_with(post.deliver(answers), finish, schema)
 
@@ -201,6 +203,8 @@ def _split(model: PieceModel, block: Block) -> tuple[Ragged, Ragged]:
 
 def _ask(model: PieceModel, post: Post, block: Block) -> pa.Table:
     unique, _ = _split(model, block)
+    # The lattice comes next, and fills the JVM's heap while the workers are idle.
+    release_memory()
     return post.send(block.number, _shards(unique, post), unique)
 
 
