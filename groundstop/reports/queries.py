@@ -15,6 +15,7 @@ from groundstop.reports import (
     flight_context,
     reroutes,
     stations,
+    taxiing,
     weather_effects,
 )
 
@@ -163,3 +164,9 @@ def weather_cancellation_correlation(spark: SparkSession, data_dir: str) -> Data
 def disruption_by_phenomenon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often flights are cancelled or delayed under each reported weather phenomenon."""
     return weather_effects.by_phenomenon(open_dataset(spark, data_dir).observed_departures)
+
+
+def taxi_out_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flown flight's wait from gate to take-off, beside the queue and weather that it met."""
+    data = open_dataset(spark, data_dir)
+    return taxiing.queues(data.departures, data.spans_in_force)
