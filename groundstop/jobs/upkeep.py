@@ -1,6 +1,11 @@
-"""Looking after a warehouse: reading and checking its tables, and finding unused folders."""
+"""Looking after a warehouse: reading and checking its tables, and freeing unused folders."""
+
+from collections.abc import Mapping
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundstop.errors import WarehouseError
 from groundstop.jobs.history import check_unbroken
@@ -51,3 +56,30 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     """
     stores = [*(warehouse[spec] for spec in TABLES.values()), warehouse.cleaned_weather]
     return [folder for store in stores for folder in store.unused_folders()]
+
+
+def free_replaced_data(warehouse: Warehouse, grace: timedelta) -> dict[str, int]:
+    """Free what this run wrote and has replaced, or failed to finish, at least ``grace`` ago.
+
+    Returns the bytes freed per table, and for the ``cleaned`` weather files. Call it between loads,
+    on a warehouse opened with ``free_after``; no other keeps track of its output. Current rows,
+    stored progress, adopted folders and whatever another run wrote are never touched.
+    """
+    stores = {name: warehouse[spec] for name, spec in TABLES.items()}
+    stores["cleaned"] = warehouse.cleaned_weather
+    return {name: store.free_replaced(grace) for name, store in stores.items()}
+
+
+def storage_census(warehouse: Warehouse, tables: Mapping[str, TableSpec]) -> DataFrame:
+    """Per ``label`` of a table, its current rows and the rows in all its files on storage."""
+
+    def census(label: str, spec: TableSpec) -> DataFrame:
+        current = warehouse[spec].read().select(F.lit(True).alias("is_read"))
+        both = current.union(warehouse[spec].rows_on_storage().select(F.lit(False)))
+        return both.agg(
+            F.lit(label).alias("label"),
+            F.count_if("is_read").alias("row_cnt"),
+            F.count_if(~F.col("is_read")).alias("stored_row_cnt"),
+        )
+
+    return reduce(DataFrame.union, [census(label, spec) for label, spec in tables.items()])

@@ -26,6 +26,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._store.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes of all files here; 0 if there are none."""
+        return self._store.getContentSummary(self._handle).getLength() if self.exists() else 0
+
     def make_folder(self) -> "Location":
         """Create this folder and its parents where they are absent."""
         self._store.mkdirs(self._handle)

@@ -1,31 +1,67 @@
-"""Freeing the output that a long run, such as a stream, has itself written and since replaced."""
+"""Freeing the output that a run has itself written, and has since replaced or abandoned."""
 
 import time
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from groundstop.storage.editions import Editions, Parts
-from groundstop.storage.location import OwnFolder
+from groundstop.storage.location import Location, OwnFolder
+
+# As a grace period: keep track of the run's output, but free it only on request.
+WHEN_ASKED = timedelta.max
 
 
 class Retention:
-    """Removes a folder of this run once no edition has named it for the time of ``grace``.
+    """Knows the folders that this run wrote under each store's ``home``, and when they fell idle.
 
-    That time must outlast the longest query on the warehouse. What earlier runs wrote is never
-    removed; ``jobs.upkeep.unused_folders`` lists it.
+    A write removes those that have been idle for the time of ``grace``, which must outlast the
+    longest query on the warehouse. What earlier runs wrote is never removed;
+    ``jobs.upkeep.unused_folders`` lists it.
     """
 
     def __init__(self, grace: timedelta) -> None:
-        self._grace_seconds = grace.total_seconds()
-        self._unused_since: dict[str, dict[str, float | None]] = {}
-
-    def after_write(self, editions: Editions, written: Parts) -> None:
-        """Free a table's folders that are due, and start watching those just written."""
-        watched, now = self._unused_since.setdefault(editions.home.path, {}), time.monotonic()
-        used = {folder for folders in editions.current().parts.values() for folder in folders}
-        for folder in watched.keys() - used:
-            if (since := watched[folder]) is None:
-                watched[folder] = now
-            elif now - since >= self._grace_seconds:
-                OwnFolder(editions.home.spark, editions.path_of(folder)).discard()
-                del watched[folder]
-        watched.update((folder, None) for folders in written.values() for folder in folders)
+        self._grace = grace
+        self._last_write: dict[str, float] = {}
+        self._idle_since: dict[str, dict[str, float | None]] = {}
+
+    @contextmanager
+    def writing(self, home: Location, folder: str) -> Iterator[None]:
+        """Count a new folder as idle if the block that fills it fails."""
+        try:
+            yield
+        except BaseException:
+            self._folders(home)[folder] = time.monotonic()
+            raise
+
+    def after_write(self, home: Location, written: Iterable[str]) -> None:
+        """Free a store's folders that are due, and start watching those just written.
+
+        What the write before this one replaced stays, because a job may still compare with it.
+        """
+        now = time.monotonic()
+        since_last_write = timedelta(seconds=now - self._last_write.get(home.path, now))
+        self.free(home, max(self._grace, since_last_write))
+        self._last_write[home.path] = now
+        self._folders(home).update(dict.fromkeys(written))
+
+    def note_used(self, home: Location, used: Collection[str]) -> None:
+        """Start the clock for every watched folder of a store but those that it uses now."""
+        folders, now = self._folders(home), time.monotonic()
+        for folder, since in folders.items():
+            if since is None and folder not in used:
+                folders[folder] = now
+
+    def free(self, home: Location, grace: timedelta) -> int:
+        """Remove a store's folders that have been idle for ``grace``. Returns the bytes freed."""
+        folders, due = self._folders(home), time.monotonic() - grace.total_seconds()
+        freed = 0
+        for folder, since in list(folders.items()):
+            if since is not None and since <= due:
+                own = OwnFolder(home.spark, (home / folder).path)
+                freed += own.size()
+                own.discard()
+                del folders[folder]
+        return freed
+
+    def _folders(self, home: Location) -> dict[str, float | None]:
+        return self._idle_since.setdefault(home.path, {})

@@ -1,8 +1,9 @@
 """A stored Parquet table: full replacement, keyed upsert and keyed delete."""
 
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,7 +140,7 @@ class Table:
         parts = self._write(self._clustered(rows))
         if not is_keyed:
             self._check_key(self._snapshot(parts).read())
-        self._editions.publish(replace(base, parts=parts))
+        self._switch(base, parts)
 
     def replace_vetted(self, vetted: DataFrame, quarantine: "Table") -> None:
         """Replace a keyless table with the rows that have no ``problem``; quarantine the others.
@@ -155,7 +156,7 @@ class Table:
         if _REFUSED in parts:
             refusals = self._snapshot({_REFUSED: parts.pop(_REFUSED)})
             quarantine.upsert(replace(refusals, columns=columns).read())
-        self._editions.publish(replace(base, parts=parts))
+        self._switch(base, parts)
 
     def replace_periods(self, periods: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the content of some periods."""
@@ -232,7 +233,7 @@ class Table:
         if self.spec.dated_by is not None:
             raise ValueError(f"{self.spec.name} is partitioned by date and cannot adopt a folder")
         parts = {_WHOLE_TABLE: [Location(self._spark, path).uri()]}
-        self._editions.publish(replace(self._editions.current(), parts=parts))
+        self._switch(self._editions.current(), parts)
 
     def check_key(self, periods: Collection[str] | None = None) -> None:
         """Raise ``KeyViolation`` unless the stored key is filled and unique."""
@@ -272,6 +273,20 @@ class Table:
         """Folders that the current edition no longer needs."""
         return self._editions.unused_folders()
 
+    def free_replaced(self, grace: timedelta) -> int:
+        """Remove this run's output that has been out of use for ``grace``; return the bytes freed.
+
+        This counts as a write, so no other may be under way.
+        """
+        if not self._retention:
+            return 0
+        self._retention.note_used(self._editions.home, _folders(self._editions.current().parts))
+        return self._retention.free(self._editions.home, grace)
+
+    def rows_on_storage(self) -> DataFrame:
+        """The rows of every finished data file in the table's folder, in use or not."""
+        return self._snapshot({_WHOLE_TABLE: self._editions.home.find("data/*/period=*")}).read()
+
     def _snapshot(self, parts: Parts) -> Snapshot:
         paths = {name: [*map(self._editions.path_of, folders)] for name, folders in parts.items()}
         return Snapshot(self._spark, self.spec.columns, paths)
@@ -310,17 +325,23 @@ class Table:
 
     def _write(self, output: DataFrame) -> Parts:
         """Write rows where no reader looks yet, and return the folders of each period."""
-        folder = self._editions.new_folder()
-        target = self._editions.home / folder
-        output.write.partitionBy("period").parquet(target.path)
+        home, folder = self._editions.home, self._editions.new_folder()
+        target = home / folder
+        with self._retention.writing(home, folder) if self._retention else nullcontext():
+            output.write.partitionBy("period").parquet(target.path)
         parts: Parts = {}
         for name in target.find("period=*"):
             period = name.removeprefix("period=").removesuffix(_OPEN_SUFFIX)
             parts.setdefault(period, []).append(f"{folder}/{name}")
         if self._retention:
-            self._retention.after_write(self._editions, parts)
+            self._retention.after_write(home, _folders(parts))
         return parts
 
+    def _switch(self, base: Edition, parts: Parts) -> None:
+        self._editions.publish(replace(base, parts=parts))
+        if self._retention:
+            self._retention.note_used(self._editions.home, _folders(parts))
+
     def _publish(
         self,
         base: Edition,
@@ -334,7 +355,7 @@ class Table:
         if stray := sorted(written.keys() & kept.keys() - set(appended)):
             raise WriteConflict(f"rows for {self.spec.name} fall into unexpected periods {stray}")
         grown = {period: kept.get(period, []) + folders for period, folders in written.items()}
-        self._editions.publish(replace(base, parts=kept | grown))
+        self._switch(base, kept | grown)
         return set(written)
 
     def _check_key(self, rows: DataFrame) -> None:
@@ -342,6 +363,10 @@ class Table:
             raise KeyViolation(f"{self.spec.name} has a null or repeated key: {fault.asDict()}")
 
 
+def _folders(parts: Parts) -> set[str]:
+    return {folder for folders in parts.values() for folder in folders}
+
+
 def _crowded(edition: Edition, periods: Collection[str]) -> set[str]:
     return {period for period in periods if len(edition.parts.get(period, ())) >= MAX_FOLDERS}
 

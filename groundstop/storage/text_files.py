@@ -1,12 +1,15 @@
 """Stored text files, for consumers that bulk-load text rather than read Parquet."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.storage.location import Location
+from groundstop.storage.retention import Retention
 from groundstop.storage.table import Table
 
 
@@ -17,22 +20,38 @@ class TextFiles:
     that, a file lies under its key, as in ``delivery_id=7/icao_code=PANC``.
     """
 
-    def __init__(self, home: Location, index: Table) -> None:
+    def __init__(self, home: Location, index: Table, retention: Retention | None = None) -> None:
         self.home = home
         self.index = index
+        self._retention = retention
 
     def write(self, lines: DataFrame, text: str) -> None:
         """Write the files that ``lines`` hold, replacing earlier copies of those files only."""
         folder, key = uuid4().hex, self.index.spec.key
-        write_lines(lines, key, text, (self.home / folder).path)
+        with self._retention.writing(self.home, folder) if self._retention else nullcontext():
+            write_lines(lines, key, text, (self.home / folder).path)
+        if self._retention:
+            self._retention.after_write(self.home, [folder])
         written = lines.select(*key).distinct().withColumn("folder", F.lit(folder))
         self.index.upsert(written, is_keyed=True)
+        if self._retention:
+            self._retention.note_used(self.home, self._used_folders())
 
     def unused_folders(self) -> list[str]:
         """Folders that hold replaced copies only."""
-        used = {folder for (folder,) in self.index.read().select("folder").distinct().collect()}
+        used = self._used_folders()
         return [(self.home / folder).path for folder in self.home.find("*") if folder not in used]
 
+    def free_replaced(self, grace: timedelta) -> int:
+        """Remove this run's folders that have been unused for ``grace``; return the bytes freed."""
+        if not self._retention:
+            return 0
+        self._retention.note_used(self.home, self._used_folders())
+        return self._retention.free(self.home, grace)
+
+    def _used_folders(self) -> set[str]:
+        return {folder for (folder,) in self.index.read().select("folder").distinct().collect()}
+
 
 def write_lines(lines: DataFrame, file_key: Sequence[str], text: str, path: str) -> None:
     """Write a folder per file in ``line_no`` order, a long file shared among several tasks."""

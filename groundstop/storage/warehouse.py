@@ -44,12 +44,12 @@ class Warehouse:
         self._retention = None if free_after is None else Retention(free_after)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, free_after: timedelta | None = None) -> "Warehouse":
         """An empty warehouse in scratch space, gone when the application ends.
 
         It takes a few loads that each span all dates, so it is partitioned by month.
         """
-        return cls(spark, scratch_folder(spark).path, Grain.MONTH)
+        return cls(spark, scratch_folder(spark).path, Grain.MONTH, free_after=free_after)
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -62,7 +62,7 @@ class Warehouse:
     @property
     def cleaned_weather(self) -> TextFiles:
         """The cleaned copies of the weather files."""
-        return TextFiles(self.root / "cleaned/weather", self[CLEANED_WEATHER])
+        return TextFiles(self.root / "cleaned/weather", self[CLEANED_WEATHER], self._retention)
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records which input it has worked into this warehouse."""
