@@ -16,12 +16,23 @@ from pyspark.sql.streaming import StreamingQuery
 from groundstop.errors import WarehouseError
 from groundstop.functions.clock import Interval, run_start, utc_now
 from groundstop.functions.zones import Shift
-from groundstop.jobs import airports, catch_up, flights, full_run, marts, repairs, upkeep, weather
+from groundstop.jobs import (
+    airports,
+    catch_up,
+    flights,
+    full_run,
+    ledger,
+    marts,
+    repairs,
+    rollback,
+    upkeep,
+    weather,
+)
 from groundstop.registry import QUERIES
 from groundstop.session import build_session
 from groundstop.storage.periods import Grain
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming import both_feeds
+from groundstop.streaming import both_feeds, republished
 from groundstop.streaming import flights as flight_streams
 from groundstop.streaming import weather as weather_streams
 
@@ -32,6 +43,8 @@ JOBS = {
     "weather": weather.files_to_history,
     "new-flights": flights.new_files_to_facts,
     "new-weather": weather.new_files_to_history,
+    "new-deliveries": ledger.load_new_deliveries,
+    "ledger": ledger.delivery_ledger,
     "marts": marts.refresh_marts,
     "stale-marts": marts.refresh_stale_periods,
     "weather-mart-changes": marts.refresh_and_list_changes,
@@ -49,6 +62,7 @@ JOBS = {
     "weather-to-stg": weather.stage_weather,
     "weather-to-dds": weather.update_history,
     "restate-month": flights.restate_month,
+    "roll-back": rollback.roll_back_load,
     "reconcile-facts": repairs.reconcile_facts,
     "recover-flights": repairs.recover_flights,
     "recover-readings": repairs.recover_readings,
@@ -61,6 +75,7 @@ JOBS = {
 
 STREAMS = {
     "warehouse": both_feeds.keep_warehouse,
+    "republished-files": republished.stage_republished_files,
     "flight-files": flight_streams.stage_arriving_files,
     "flight-staging": flight_streams.keep_staging,
     "flight-facts": flight_streams.keep_facts,
@@ -96,6 +111,7 @@ _READERS = {
     str | None: (str, None),
     Sequence[str]: (str.split, '"A B ..."'),
     datetime: (moment, "TIME"),
+    timedelta: (duration, "MINUTES"),
     Interval: (interval, "START/END"),
 }
 
@@ -122,8 +138,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         if "warehouse" in options:
-            settings = [options.pop(name) for name in ("warehouse", "grain", "shift", "free_after")]
-            _deliver(function(Warehouse(spark, *settings), **options), output)
+            settings = [options.pop(name) for name in ("warehouse", "grain", "shift")]
+            grace = options.pop("free_after")
+            warehouse = Warehouse(spark, *settings, free_after=grace)
+            _deliver(function(warehouse, **options), output)
+            if grace is not None:
+                upkeep.free_replaced_data(warehouse, grace)
         else:
             _deliver(function(spark, **options), output)
     except WarehouseError as error:

@@ -106,6 +106,14 @@ class Interval:
             if bound != run_start(bound):
                 raise ValueError(f"{bound} is not on a {RUN_MINUTES}-minute mark")
 
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()}/{self.end.isoformat()}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Interval":
+        """The interval that ``str`` shows as this text."""
+        return cls(*map(datetime.fromisoformat, text.split("/")))
+
     @classmethod
     def around(cls, moment: datetime) -> "Interval":
         """The run interval that holds ``moment``."""

@@ -4,33 +4,29 @@ Each layer records how far it has come only after all its writes are published.
 are idempotent, a run that stops anywhere is simply started again.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import Interval
+from groundstop.functions.weather import has_precipitation
 from groundstop.jobs.flights import load_facts, stage_flights, staging_to_facts
 from groundstop.jobs.hand_over import mark_taken, taken_until
-from groundstop.jobs.weather import stage_weather, staging_to_history, update_history
+from groundstop.jobs.weather import stage_readings, staging_to_history, update_history
 from groundstop.plans.facts import FACTS
+from groundstop.session import together
 from groundstop.storage import catalog
+from groundstop.storage.table import Table, TableSpec
 from groundstop.storage.warehouse import Warehouse
 
 
 def catch_up_staging(warehouse: Warehouse, until: datetime) -> None:
-    """Stage the raw flights loaded before ``until`` that are not staged yet.
-
-    Progress holds for one edition of the raw table. A load that appears after the clock, or a
-    run, has passed its stamp is a new edition, and so is staged all the same.
-    """
+    """Stage the raw flights loaded before ``until`` that are not staged yet."""
     raw, table = warehouse[catalog.ODS_FLIGHTS], warehouse[catalog.STG_FLIGHTS]
-    edition = raw.edition()
-    if (start := taken_until(table, edition)) >= until:
-        return
-    if not raw.read().where(Interval(start, until).holds()).isEmpty():
-        stage_flights(warehouse, Interval(start, until))
-        mark_taken(table, edition, until)
+    _stage_the_rest(raw, table, until, partial(stage_flights, warehouse))
 
 
 def catch_up_facts(warehouse: Warehouse, until: datetime = datetime.max) -> None:
@@ -39,23 +35,36 @@ def catch_up_facts(warehouse: Warehouse, until: datetime = datetime.max) -> None
         load_facts(warehouse, waiting)
 
 
-def catch_up_weather(warehouse: Warehouse, until: datetime) -> None:
-    """Stage a raw weather load made before ``until``, and work what waits into the history."""
+def catch_up_flights(warehouse: Warehouse, until: datetime) -> None:
+    """Stage the raw flights loaded before ``until``, and load what waits into the facts."""
+    catch_up_staging(warehouse, until)
+    catch_up_facts(warehouse)
+
+
+def catch_up_readings(warehouse: Warehouse, until: datetime) -> None:
+    """Stage the raw readings loaded before ``until`` that are not staged yet."""
     raw, table = warehouse[catalog.ODS_WEATHER], warehouse[catalog.STG_WEATHER]
-    if taken_until(table, edition := raw.edition()) == datetime.min:
-        (newest,) = raw.read().agg(F.max("processed_dttm")).first()
-        if newest is not None and newest < until:
-            stage_weather(warehouse, Interval.around(newest).end)
-            mark_taken(table, edition, until)
+
+    def stage(interval: Interval) -> None:
+        stage_readings(warehouse, raw.read().where(interval.holds()))
+
+    _stage_the_rest(raw, table, until, stage)
+
+
+def catch_up_weather(warehouse: Warehouse, until: datetime) -> None:
+    """Stage the raw readings loaded before ``until``, and work what waits into the history."""
+    catch_up_readings(warehouse, until)
     if waiting := staging_to_history(warehouse).waiting():
         update_history(warehouse, waiting)
 
 
 def catch_up(warehouse: Warehouse, until: datetime) -> None:
     """Bring staging, the facts and the history up to date with the raw loads before ``until``."""
-    catch_up_staging(warehouse, until)
-    catch_up_facts(warehouse)
-    catch_up_weather(warehouse, until)
+    together(
+        warehouse.spark,
+        lambda: catch_up_flights(warehouse, until),
+        lambda: catch_up_weather(warehouse, until),
+    )
 
 
 def flight_census(warehouse: Warehouse) -> DataFrame:
@@ -72,3 +81,38 @@ def flight_census(warehouse: Warehouse) -> DataFrame:
     return rows.groupBy("table_name", "processed_dttm", "carrier_code").agg(
         F.count("*").alias("row_cnt"), F.count_distinct("origin").alias("origin_cnt")
     )
+
+
+def weather_census(warehouse: Warehouse) -> DataFrame:
+    """What weather staging holds per station, and the history per airport, at this moment."""
+
+    def census(spec: TableSpec, is_open: Column) -> DataFrame:
+        airport, time = spec.key
+        label = F.lit(spec.name.replace(".", "_")).alias("table_name")
+        by_airport = warehouse[spec].read().groupBy(label, F.col(airport).alias("airport_code"))
+        return by_airport.agg(
+            F.count("*").alias("row_cnt"),
+            F.count_if(has_precipitation()).alias("precip_cnt"),
+            F.count_if(is_open).alias("open_cnt"),
+            F.max(time).alias("last_time"),
+            F.avg("w_speed").alias("avg_w_speed"),
+        )
+
+    staged = census(catalog.STG_WEATHER, F.lit(False))
+    return staged.unionByName(census(catalog.DDS_WEATHER, catalog.is_open_ended()))
+
+
+def _stage_the_rest(
+    raw: Table, staging: Table, until: datetime, stage: Callable[[Interval], object]
+) -> None:
+    """Stage the interval from the recorded progress to ``until``, and record that.
+
+    Progress holds for one edition of the raw table. A load that appears after the clock, or a
+    run, has passed its stamp is a new edition, and so is staged all the same.
+    """
+    edition = raw.edition()
+    if (start := taken_until(staging, edition)) >= until:
+        return
+    if not raw.read().where(Interval(start, until).holds()).isEmpty():
+        stage(Interval(start, until))
+        mark_taken(staging, edition, until)

@@ -1,6 +1,5 @@
 """Delivered files as one warehouse sees them: in a single layout, and loaded or still new."""
 
-import re
 from collections.abc import Callable
 from functools import partial
 
@@ -12,9 +11,8 @@ from groundstop.sources.landing import (
     Feed,
     feed_folder,
     list_files,
-    number_lines,
     read_lines,
-    scan_text,
+    read_listed,
 )
 from groundstop.storage import catalog
 from groundstop.storage.scratch import materialize
@@ -35,7 +33,7 @@ def load_new_files(
     """Give ``load`` the lines of the files that are new or have changed, and then record them.
 
     Later deliveries of such a file are read again with it, so that they still win. No other file
-    is opened. Their paths are collected, which takes no more room than listing the folder did.
+    is opened.
     """
     spark, ledger = warehouse.spark, warehouse[catalog.LOADED_FILES]
     present = list_files(spark, feed_folder(spark, landing, feed), names)
@@ -46,7 +44,6 @@ def load_new_files(
         .withColumn("is_wanted", F.bool_or(F.isnull("is_known")).over(up_to_here))
         .where("is_wanted")
     )
-    if paths := [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for (path,) in wanted[["path"]].collect()]:
-        accept = partial(warehouse.keep_layout, feed.files)
-        load(number_lines(scan_text(spark.read, paths, names), accept))
+    if not wanted.isEmpty():
+        load(read_listed(wanted, names, partial(warehouse.keep_layout, feed.files)))
         ledger.upsert(wanted, is_keyed=True)

@@ -12,6 +12,7 @@ from groundstop.functions.clock import Interval, timestamp
 from groundstop.jobs.airports import stored_airports
 from groundstop.jobs.deliveries import delivered_lines, load_new_files
 from groundstop.jobs.hand_over import HandOver
+from groundstop.jobs.rollback import without_withdrawn
 from groundstop.operators.keys import differing, key_faults, latest_per_key, side_by_side, upsert
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import refused
@@ -62,12 +63,13 @@ def stage_flights(warehouse: Warehouse, interval: Interval, strict: bool = False
     ``audit.flight_warnings``. With ``strict``, a key that is null or repeats within a run raises
     ``KeyViolation`` before anything is written. Returns the staging periods that were touched.
     """
-    raw = warehouse[catalog.ODS_FLIGHTS].read().where(interval.holds())
+    loaded = warehouse[catalog.ODS_FLIGHTS].read().where(interval.holds())
+    raw = without_withdrawn(warehouse, loaded)
     if strict and (fault := key_faults(handed_on(raw), catalog.STG_FLIGHT_BATCHES.key).first()):
         raise KeyViolation(f"a run holds a null or repeated flight key: {fault.asDict()}")
     touched, _ = together(
         warehouse.spark,
-        lambda: stage_reports(warehouse, raw),
+        lambda: stage_reports(warehouse, loaded),
         lambda: warehouse[catalog.FLIGHT_WARNINGS].upsert(staging_warnings(raw), is_keyed=True),
     )
     return touched
@@ -75,6 +77,7 @@ def stage_flights(warehouse: Warehouse, interval: Interval, strict: bool = False
 
 def stage_reports(warehouse: Warehouse, raw: DataFrame) -> set[str]:
     """Upsert raw flights into staging, hand them on to the facts, and quarantine null keys."""
+    raw = without_withdrawn(warehouse, raw)
     staged = staged_rows(raw)
     touched, (first, last), *_ = together(
         warehouse.spark,
@@ -118,7 +121,7 @@ def load_facts(warehouse: Warehouse, interval: Interval, facts: Sequence[Fact] =
     """
     with staging_to_facts(warehouse, facts).taking(interval), scratch_scope():
         batches = warehouse[catalog.STG_FLIGHT_BATCHES].read_between(interval.start, interval.end)
-        staged = handed_on(batches.where(interval.holds()))
+        staged = handed_on(batches.where(interval.holds()).select(*catalog.FACT_INPUTS))
         placed = materialize(place_flights(staged, stored_airports(warehouse), warehouse.shift))
         together(
             warehouse.spark,

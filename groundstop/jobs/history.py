@@ -17,12 +17,15 @@ from groundstop.storage.scratch import materialize
 from groundstop.storage.table import SMALL_TABLE_BYTES, Snapshot, Table
 
 
-def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
+def merge_into_history(table: Table, entries: DataFrame, are_current: bool = False) -> set[str]:
     """Upsert history entries, closing and splitting the stored intervals they fall into.
 
     Only the periods that gain a row, or hold one whose end may move, are touched and returned.
     If they are large, just the rows among their airport's entries are read on and exchanged. Of
     the rows that follow, just the first times are needed: as fences that end the rows before them.
+
+    Of two versions of a reading the later stamp wins, unless the entries ``are_current``: then
+    staging has already picked them, and they replace what is stored.
     """
     stored = table.snapshot()
     latest = latest_per_key(entries, table.spec.key, HISTORY_ORDER)
@@ -49,7 +52,8 @@ def merge_into_history(table: Table, entries: DataFrame) -> set[str]:
         .unionByName(latest.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
         .unionByName(fences.select(*table.spec.key), allowMissingColumns=True)
     )
-    closed = close_intervals(rows.drop("valid_to_dttm"), ties=[*HISTORY_ORDER, "_incoming"])
+    order = ["local_time"] if are_current else HISTORY_ORDER
+    closed = close_intervals(rows.drop("valid_to_dttm"), ties=[*order, "_incoming"])
     closed = closed.where("_incoming IS NOT NULL")
     if is_large:
         table.exchange(moving, closed)

@@ -6,14 +6,25 @@ tables and also serves as the landing folder.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import RUN_LENGTH, Interval, timestamp, utc_now
-from groundstop.jobs import airports, catch_up, flights, full_run, marts, repairs, weather
-from groundstop.jobs.trial import trial_warehouse
+from groundstop.jobs import (
+    airports,
+    catch_up,
+    flights,
+    full_run,
+    ledger,
+    marts,
+    repairs,
+    rollback,
+    upkeep,
+    weather,
+)
+from groundstop.jobs.trial import partial_landing, trial_warehouse
 from groundstop.plans.dataset import Dataset, open_dataset
 from groundstop.plans.facts import CANCELLED, COMPLETED, Fact, both_facts
 from groundstop.plans.weather import history_listing
@@ -24,6 +35,7 @@ from groundstop.schemas import (
     FLIGHT_LINEAGE,
     READING_FIELDS,
 )
+from groundstop.sources.tables import table_path
 from groundstop.storage.catalog import (
     DDS_AIRPORT,
     DDS_CANCELLED,
@@ -42,6 +54,7 @@ from groundstop.storage.catalog import (
     STG_FLIGHTS,
     STG_WEATHER,
 )
+from groundstop.storage.retention import WHEN_ASKED
 from groundstop.storage.warehouse import Warehouse
 
 EVERY_RUN = Interval()
@@ -149,6 +162,16 @@ def warehouse_resume_after_stop(
     return catch_up.flight_census(resumed)
 
 
+def flights_load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    interval: Interval = Interval.around(datetime(2025, 3, 11, 14, 20)),
+) -> DataFrame:
+    """The fact rows deleted or given back to an earlier report when one load is withdrawn."""
+    tables = (DDS_AIRPORT, STG_FLIGHTS, STG_FLIGHT_BATCHES, DDS_COMPLETED, DDS_CANCELLED)
+    return rollback.roll_back_load(trial_warehouse(spark, data_dir, *tables), interval)
+
+
 def fact_status_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows deleted because a later report changed their flight's status."""
     tables = (DDS_AIRPORT, STG_FLIGHTS, DDS_COMPLETED, DDS_CANCELLED)
@@ -221,6 +244,30 @@ def weather_history_late_repair(
     return weather.repair_history(warehouse, late_readings, utc_now())
 
 
+def weather_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = datetime(2025, 2, 1, 9, 30),
+    late: Interval = Interval(datetime(2024, 12, 1), datetime(2025, 1, 1)),
+) -> DataFrame:
+    """A census of the weather tables at a stop between layers, and after a restart.
+
+    The first run stages the interval that ends at ``stopped_at``, but its readings do not reach the
+    history. Only then do the loads of ``late`` appear. The second run knows just the folder.
+    """
+    stopped = trial_warehouse(spark, data_dir, DDS_AIRPORT)
+    on_time = Dataset(spark, data_dir).raw_weather.where(~late.holds())
+    stopped[ODS_WEATHER].replace(on_time, is_keyed=True)
+    catch_up.catch_up_weather(stopped, stopped_at - RUN_LENGTH)
+    catch_up.catch_up_readings(stopped, stopped_at)
+    before = catch_up.weather_census(stopped).select(F.lit("stopped").alias("moment"), "*")
+    stopped[ODS_WEATHER].adopt(table_path(data_dir, "raw_weather"))
+
+    resumed = Warehouse(spark, stopped.root.path)
+    catch_up.catch_up_weather(resumed, EVERY_RUN.end)
+    return before.union(catch_up.weather_census(resumed).select(F.lit("resumed"), "*"))
+
+
 def weather_files_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after newly delivered files are worked in, marking the files' rows."""
     warehouse = trial_warehouse(spark, data_dir, DDS_AIRPORT, STG_WEATHER, DDS_WEATHER)
@@ -291,6 +338,47 @@ def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[DM_CANCELLED_DUE_WEATHER].read()
 
 
+def warehouse_load_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of two runs that each carry only the files not loaded yet through to the marts.
+
+    The first finds the middle half of each file's deliveries, and the second all of them.
+    """
+    warehouse = Warehouse.temporary(spark)
+    for landing in (partial_landing(spark, data_dir, after=0.25, up_to=0.75), data_dir):
+        ledger.load_new_deliveries(warehouse, landing, utc_now())
+    return ledger.delivery_ledger(warehouse).drop("staged_cnt")
+
+
+def warehouse_free_replaced_data(
+    spark: SparkSession,
+    data_dir: str,
+    reloaded_at: datetime = datetime(2025, 3, 1),
+    grace: timedelta = timedelta(0),
+) -> DataFrame:
+    """Per table, its rows, those left on storage and the bytes freed after a load and a reload."""
+    raw_tables = (ODS_AIRPORT, ODS_FLIGHTS, ODS_WEATHER)
+    warehouse = trial_warehouse(spark, data_dir, *raw_tables, free_after=WHEN_ASKED)
+    for until in (reloaded_at, EVERY_RUN.end):
+        airports.rebuild_dimension(warehouse, utc_now())
+        catch_up.catch_up(warehouse, until)
+        marts.refresh_marts(warehouse)
+    freed = upkeep.free_replaced_data(warehouse, grace)
+
+    tables = {
+        "load_airports_to_dds": DDS_AIRPORT,
+        "load_flights_to_stg": STG_FLIGHTS,
+        "load_completed_flights": DDS_COMPLETED,
+        "load_cancelled_flights": DDS_CANCELLED,
+        "load_weather_to_stg": STG_WEATHER,
+        "load_weather_to_dds": DDS_WEATHER,
+        "refresh_cancelled_base": DM_CANCELLED_BASE,
+        "refresh_cancelled_due_weather": DM_CANCELLED_DUE_WEATHER,
+    }
+    census = upkeep.storage_census(warehouse, tables).withColumnRenamed("label", "loaded_by")
+    sizes = [F.when(F.col("loaded_by") == job, freed[spec.name]) for job, spec in tables.items()]
+    return census.withColumn("freed_bytes", F.coalesce(*sizes).cast("long"))
+
+
 def _loaded_fact(spark: SparkSession, data_dir: str, fact: Fact, interval: Interval) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, DDS_AIRPORT, STG_FLIGHT_BATCHES)
     flights.load_facts(warehouse, interval, [fact])

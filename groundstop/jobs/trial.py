@@ -1,21 +1,26 @@
 """A temporary warehouse, filled from a data folder as far as one job needs it."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from groundstop.functions.clock import RUN_LENGTH, Interval
+from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import refused
 from groundstop.plans.dataset import Dataset
 from groundstop.plans.facts import CANCELLED, COMPLETED
 from groundstop.plans.flights import staged_rows
 from groundstop.plans.stamps import stamped
 from groundstop.plans.weather import refused_readings, staged_readings
+from groundstop.schemas import FILE_KEY
 from groundstop.session import together
+from groundstop.sources.landing import AIRPORTS, FLIGHTS, WEATHER, Feed, read_lines
 from groundstop.sources.tables import table_path
 from groundstop.storage import catalog
+from groundstop.storage.scratch import materialize, scratch_folder
 from groundstop.storage.table import TableSpec
 from groundstop.storage.warehouse import Warehouse
 
@@ -36,13 +41,14 @@ def trial_warehouse(
     *tables: TableSpec,
     loads: Interval | None = None,
     staged_at: datetime = LONG_AGO,
+    free_after: timedelta | None = None,
 ) -> Warehouse:
     """A temporary warehouse whose ``tables`` stand as the raw rows of ``loads`` would leave them.
 
     Each table is derived straight from the raw tables, skipping the layers in between. The
     ``ods`` tables are the raw tables themselves, with all their loads.
     """
-    warehouse, data = Warehouse.temporary(spark), Dataset(spark, data_dir, loads)
+    warehouse, data = Warehouse.temporary(spark, free_after), Dataset(spark, data_dir, loads)
     contents: dict[TableSpec, Callable[[], DataFrame]] = {
         catalog.DDS_AIRPORT: lambda: stamped(data.dimension, staged_at),
         catalog.STG_FLIGHTS: lambda: staged_rows(data.raw_flights),
@@ -65,3 +71,23 @@ def trial_warehouse(
 
     together(spark, *[partial(fill, spec) for spec in tables])
     return warehouse
+
+
+def partial_landing(spark: SparkSession, landing: str, after: float, up_to: float) -> str:
+    """A temporary landing folder with the airport list and some deliveries of each other file.
+
+    Of a name's deliveries, in order, it has those past the share ``after`` and within ``up_to``.
+    """
+    folder, same_name = scratch_folder(spark).path, Window.partitionBy("file_name")
+    share = F.cume_dist().over(same_name.orderBy("delivery_id"))
+
+    def fill(feed: Feed) -> None:
+        lines = read_lines(spark, landing, feed)
+        if feed != AIRPORTS:
+            files = lines.select(*FILE_KEY).distinct()
+            found = files.withColumn("found", (share > after) & (share <= up_to)).where("found")
+            lines = lines.join(broadcast_if_small(materialize(found)), list(FILE_KEY), "left_semi")
+        lines.write.parquet(table_path(folder, feed.packed))
+
+    together(spark, *[partial(fill, feed) for feed in (AIRPORTS, FLIGHTS, WEATHER)])
+    return folder

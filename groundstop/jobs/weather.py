@@ -14,7 +14,7 @@ from groundstop.jobs.history import check_one_open_row, history_changes, merge_i
 from groundstop.operators.keys import latest_per_key
 from groundstop.operators.vetting import accepted, refused, without_accepted_text
 from groundstop.plans import weather
-from groundstop.plans.stamps import stamped
+from groundstop.plans.stamps import handed_on, stamped
 from groundstop.session import together
 from groundstop.sources import weather_files
 from groundstop.sources.landing import WEATHER, require_lines
@@ -68,6 +68,21 @@ def stage_weather(warehouse: Warehouse, end: datetime) -> None:
     _stage(warehouse, warehouse[catalog.ODS_WEATHER].read(), end)
 
 
+def stage_readings(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Upsert raw readings into staging as their own five-minute runs would, and hand them on.
+
+    Each is stamped by the time of its load, so one that appears late replaces no later version.
+    """
+    staged = weather.staged_by_load(raw)
+    _, (first, last) = together(
+        warehouse.spark,
+        lambda: warehouse[catalog.STG_WEATHER].upsert(staged),
+        staged.agg(F.min("processed_dttm"), F.max("processed_dttm")).first,
+    )
+    if first is not None:
+        staging_to_history(warehouse).offer(first, last)
+
+
 def staging_to_history(warehouse: Warehouse) -> HandOver:
     """The staged readings that wait for the history."""
     return HandOver(warehouse[catalog.STG_WEATHER], [warehouse[catalog.DDS_WEATHER]])
@@ -98,7 +113,7 @@ def update_history(warehouse: Warehouse, interval: Interval) -> set[str]:
         entries = weather.history_entries(readings, airports, warehouse.shift)
         touched, _ = together(
             warehouse.spark,
-            lambda: merge_into_history(warehouse[catalog.DDS_WEATHER], entries),
+            lambda: merge_into_history(warehouse[catalog.DDS_WEATHER], entries, are_current=True),
             lambda: _quarantine_readings(warehouse, readings, airports),
         )
     return touched
@@ -189,7 +204,7 @@ def _stage(warehouse: Warehouse, raw: DataFrame, end: datetime) -> None:
 
 
 def _staged_batch(warehouse: Warehouse, interval: Interval) -> DataFrame:
-    return stamped(warehouse[catalog.STG_WEATHER].read().where(interval.holds()), interval.end)
+    return handed_on(warehouse[catalog.STG_WEATHER].read().where(interval.holds()))
 
 
 def _quarantine_readings(warehouse: Warehouse, readings: DataFrame, airports: DataFrame) -> None:

@@ -13,6 +13,7 @@ from groundstop.functions.zones import Shift, near_clock_change
 from groundstop.operators.intervals import join_covering, near_points, with_interval_end
 from groundstop.operators.keys import latest_per_key
 from groundstop.plans.airports import join_airport
+from groundstop.plans.stamps import handed_on
 from groundstop.schemas import READING_KEY, READING_MEASURES, READING_VALUES
 from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER, OPEN_END
 
@@ -45,6 +46,11 @@ def staged_readings(raw: DataFrame, end: datetime) -> DataFrame:
     return clean_readings(raw).withColumns(stamps)
 
 
+def staged_by_load(raw: DataFrame) -> DataFrame:
+    """``staged_readings``, each stamped with the end of the run interval that loaded it."""
+    return handed_on(clean_readings(raw).withColumn("loaded_dttm", F.col("processed_dttm")))
+
+
 def at_airports(readings: DataFrame, airports: DataFrame, how: str = "inner") -> DataFrame:
     """The readings of usable airports, with the airport's ``iata_code`` and ``time_zone``."""
     columns = {name: name for name in ("icao_code", "iata_code", "time_zone")}

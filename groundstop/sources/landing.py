@@ -14,6 +14,7 @@ Instead of a feed's files, the folder may hold them packed into a Parquet table
 line: ``airport_lines``, ``flight_lines`` or ``weather_lines``. Every load takes either form.
 """
 
+import re
 from collections.abc import Callable
 from enum import StrEnum
 from typing import NamedTuple
@@ -48,6 +49,7 @@ class Layout(StrEnum):
 
     NUMBERED = "numbered delivery folders"
     LOOSE = "files outside delivery folders"
+    EDITIONS = "the counted editions of overwritten files"
 
 
 AIRPORTS = Feed("airports.csv", "airport_lines")
@@ -66,15 +68,19 @@ def read_lines(
 
     The columns are ``delivery_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
     """
-    packed = Location(spark, table_path(landing, feed.packed))
-    if packed.exists():
-        lines = spark.read.schema(struct_of(FILE_LINES)).parquet(packed.path)
+    if is_packed(spark, landing, feed):
+        lines = spark.read.schema(struct_of(FILE_LINES)).parquet(table_path(landing, feed.packed))
         if feed == AIRPORTS:
             lines = lines.fillna({"delivery_id": 0, "file_name": feed.files})
         return lines.where(matches(F.col("file_name"), names))
     return number_lines(scan_text(spark.read, feed_folder(spark, landing, feed), names), accept)
 
 
+def is_packed(spark: SparkSession, landing: str, feed: Feed) -> bool:
+    """Whether the landing folder holds a feed as a table of lines rather than as files."""
+    return Location(spark, table_path(landing, feed.packed)).exists()
+
+
 def feed_folder(spark: SparkSession, landing: str, feed: Feed) -> str:
     """Where a feed's files lie. Raises ``MissingDelivery`` if there is no such place."""
     files = Location(spark, landing) / feed.files
@@ -97,6 +103,17 @@ def list_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
     )
 
 
+def read_listed(
+    listed: DataFrame, names: str, accept: Callable[[Layout], None] | None = None
+) -> DataFrame:
+    """``read_lines`` of just the files whose ``path`` is listed. There must be at least one.
+
+    The paths are collected, which takes no more room than listing their folder did.
+    """
+    paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for (path,) in listed[["path"]].collect()]
+    return number_lines(scan_text(listed.sparkSession.read, paths, names), accept)
+
+
 def require_lines(lines: DataFrame, description: str) -> None:
     """Raise ``MissingDelivery`` if there are no lines, before a reload empties its table."""
     if lines.isEmpty():

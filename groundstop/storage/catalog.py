@@ -78,9 +78,10 @@ STG_FLIGHTS = TableSpec(
 )
 # The rows that each run interval staged. The facts read these rather than stg.flights, so that a
 # fact load which falls behind still sees the versions that later intervals have overwritten.
+# A rollback restores those versions from here.
 STG_FLIGHT_BATCHES = TableSpec(
     "stg.flight_batches",
-    FACT_INPUTS,
+    STG_FLIGHTS.columns,
     key=("processed_dttm", *FLIGHT_KEY),
     version=FLIGHT_VERSION,
     dated_by="processed_dttm",
@@ -236,6 +237,12 @@ REFUSED_STAGED_FLIGHTS = TableSpec(
     dated_by=scheduled_time,
     costly_batches=True,
 )
+WITHDRAWN_FLIGHTS = TableSpec(
+    "quarantine.withdrawn_flights",
+    STG_FLIGHTS.columns | _PROBLEM,
+    key=STG_FLIGHT_BATCHES.key,
+    dated_by="processed_dttm",
+)
 REFUSED_READINGS = TableSpec(
     "quarantine.readings",
     RAW_WEATHER | _PROBLEM,
@@ -265,6 +272,20 @@ FLIGHT_FILE_VERDICTS = TableSpec(
 LOADED_FILES = TableSpec(
     "audit.loaded_files", {"path": TEXT, "modified_ms": LONG, "size": LONG}, key=("path",)
 )
+DELIVERIES = TableSpec(
+    "audit.deliveries",
+    {
+        "feed": TEXT,
+        **pick(FILE_LINES, *FILE_KEY),
+        "modified_ms": LONG,
+        "size": LONG,
+        "run_no": INT,
+        "read_cnt": LONG,
+        "rejected_cnt": LONG,
+        "applied_cnt": LONG,
+    },
+    key=("feed", *FILE_KEY),
+)
 CLEANED_WEATHER = TableSpec(
     "audit.cleaned_weather",
     {"delivery_id": LONG, "icao_code": TEXT, "folder": TEXT},

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from groundstop.functions.clock import DAY, interval_end, minutes, timestamp
 from groundstop.functions.flights import scheduled_time
 from groundstop.jobs.airports import stored_airports
+from groundstop.jobs.arrivals import lines_to_facts, lines_to_history
 from groundstop.jobs.history import entry_spans, merge_into_history, valid_during
 from groundstop.jobs.marts import refresh_stale_periods
 from groundstop.plans.flights import departures, versions
@@ -23,9 +24,7 @@ from groundstop.storage import stream_catalog
 from groundstop.storage.catalog import OPEN_END
 from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
-from groundstop.streaming.flights import lines_to_facts
 from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_rows
-from groundstop.streaming.weather import lines_to_history
 
 # A row loaded more than this many days after its event counts as late.
 LATE_DAYS = 45

@@ -1,28 +1,16 @@
 """Streams of flight reports into staging, the facts and daily counts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundstop.functions.flights import scheduled_time
-from groundstop.jobs.airports import stored_airports
-from groundstop.jobs.flights import quarantine_unplaced, stage_reports
-from groundstop.operators.tuning import broadcast_if_small
-from groundstop.operators.vetting import accepted, refused, without_accepted_text
-from groundstop.plans.facts import FACTS, Fact, place_flights
-from groundstop.plans.flights import departures, staged_rows, unkeyed_rows, versions
-from groundstop.plans.stamps import handed_on
+from groundstop.jobs.arrivals import rebuild_facts, stage_flight_lines
+from groundstop.jobs.flights import stage_reports
+from groundstop.plans.flights import departures, versions
 from groundstop.reports.cancellations import daily_counts
 from groundstop.schemas import RAW_FLIGHTS
-from groundstop.session import together
-from groundstop.sources.flight_files import monthly_file_names, parse_flights
+from groundstop.sources.flight_files import monthly_file_names
 from groundstop.sources.landing import FLIGHTS
-from groundstop.storage import catalog, stream_catalog
-from groundstop.storage.periods import Grain
-from groundstop.storage.scratch import materialize
-from groundstop.storage.table import TableSpec
+from groundstop.storage import stream_catalog
 from groundstop.storage.warehouse import Warehouse
 from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_rows
 
@@ -44,7 +32,7 @@ def stage_arriving_files(
 def keep_facts(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep both facts current, moving a flight between them when its status is corrected."""
     rows = watch_rows(warehouse.spark, inbox, stream_catalog.RAW_FACT_INPUTS)
-    return start(warehouse, "flight_facts", rows, _rebuild_facts, every)
+    return start(warehouse, "flight_facts", rows, rebuild_facts, every)
 
 
 def keep_daily_counts(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -53,70 +41,8 @@ def keep_daily_counts(warehouse: Warehouse, inbox: str, every: str | None = None
     return start(warehouse, "daily_cancellations", rows, _recount_days, every)
 
 
-def lines_to_facts(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Carry a batch of numbered flight file lines through staging into both facts."""
-    reports = _parsed_reports(warehouse, lines)
-    together(
-        warehouse.spark,
-        lambda: _rebuild_facts(warehouse, reports, kept_in=catalog.STG_FLIGHTS),
-        lambda: warehouse[catalog.REFUSED_RAW_FLIGHTS].upsert(unkeyed_rows(reports)),
-    )
-
-
 def _stage_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
-    stage_reports(warehouse, _parsed_reports(warehouse, arrived_lines(warehouse, scanned, FLIGHTS)))
-
-
-def _parsed_reports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Parse the lines once, quarantine the malformed ones, and return the others."""
-    parsed = materialize(without_accepted_text(parse_flights(lines)))
-    warehouse[catalog.REFUSED_FLIGHT_LINES].upsert(refused(parsed))
-    return accepted(parsed)
-
-
-def _rebuild_facts(
-    warehouse: Warehouse, raw: DataFrame, kept_in: TableSpec = stream_catalog.FACT_FLIGHTS
-) -> None:
-    """Update a table of current flights, and derive anew the fact rows that it can affect.
-
-    Upserting the facts would not do: a correction may free a key for a flight it had displaced.
-    Such a flight has the same number and about the same day.
-    """
-    flights, airports = warehouse[kept_in], stored_airports(warehouse)
-    staged = staged_rows(raw)
-
-    def placed(rows: DataFrame) -> DataFrame:
-        return materialize(place_flights(handed_on(rows), airports, warehouse.shift))
-
-    days, numbers, *_ = together(
-        warehouse.spark,
-        lambda: _days_in_reach(raw),
-        lambda: broadcast_if_small(materialize(staged.select("carrier_flight_num").distinct())),
-        lambda: flights.upsert(staged),
-        lambda: quarantine_unplaced(warehouse, placed(staged)),
-    )
-    if not days:
-        return
-    # The shift also carries flights into a day from the one before and the one after.
-    around = flights.read(warehouse.grain.holding(Grain.DAY.widened(days)))
-    current = placed(around.join(numbers, numbers.columns, "left_semi"))
-
-    def rebuild(fact: Fact) -> None:
-        table = warehouse[fact.table]
-        in_reach = Grain.DAY.period(F.col(fact.time_column)).isin(days)
-        stored = table.snapshot().located(warehouse.grain.holding(days)).where(in_reach)
-        old = stored.join(numbers, numbers.columns, "left_semi")
-        table.exchange(old, fact.latest(current).where(in_reach))
-
-    together(warehouse.spark, *[partial(rebuild, fact) for fact in FACTS])
-
-
-def _days_in_reach(raw: DataFrame) -> set[str]:
-    """The days of the facts that reports can change: no zone shifts a flight by over a day."""
-    due = F.col("due")
-    timed = raw.select(scheduled_time().alias("due"))
-    (days,) = timed.agg(F.collect_set(F.when(due.isNotNull(), Grain.DAY.period(due)))).first()
-    return Grain.DAY.widened(days)
+    stage_flight_lines(warehouse, arrived_lines(warehouse, scanned, FLIGHTS))
 
 
 def _recount_days(warehouse: Warehouse, raw: DataFrame) -> None:

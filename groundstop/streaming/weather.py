@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundstop.functions.weather import has_precipitation
-from groundstop.jobs.airports import stored_airports
-from groundstop.jobs.history import merge_into_history
-from groundstop.operators.vetting import accepted, refused, without_accepted_text
-from groundstop.plans.stamps import handed_on
-from groundstop.plans.weather import clean_readings, history_entries, readings_without_airport
-from groundstop.schemas import RAW_WEATHER, READING_KEY
-from groundstop.session import together
+from groundstop.jobs.arrivals import extend_history, lines_to_history
+from groundstop.plans.weather import clean_readings
+from groundstop.schemas import RAW_WEATHER
 from groundstop.sources.landing import WEATHER
-from groundstop.sources.weather_files import parse_readings, station_file_names
-from groundstop.storage import catalog, stream_catalog
-from groundstop.storage.scratch import materialize
+from groundstop.sources.weather_files import station_file_names
+from groundstop.storage import stream_catalog
 from groundstop.storage.warehouse import Warehouse
 from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_rows
 
@@ -23,7 +18,7 @@ from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_ro
 def keep_history(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep ``dds.weather`` current, closing open intervals and splitting them for late readings."""
     readings = clean_readings(watch_rows(warehouse.spark, inbox, RAW_WEATHER))
-    return start(warehouse, "weather_history", readings, _extend_history, every)
+    return start(warehouse, "weather_history", readings, extend_history, every)
 
 
 def load_arriving_files(
@@ -42,43 +37,10 @@ def keep_station_board(
     return start(warehouse, "station_conditions", readings, _redraw_board, every)
 
 
-def lines_to_history(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Carry a batch of numbered station file lines into staging and the history."""
-    _extend_history(warehouse, _winning_readings(warehouse, lines))
-
-
-def _extend_history(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Staging is kept too, because the reports and a rebuild start from it."""
-    airports = stored_airports(warehouse)
-    staged = handed_on(readings.withColumn("loaded_dttm", F.col("processed_dttm")))
-    entries = history_entries(readings, airports, warehouse.shift)
-    unplaced = readings_without_airport(readings, airports)
-    together(
-        warehouse.spark,
-        lambda: warehouse[catalog.STG_WEATHER].upsert(staged),
-        lambda: merge_into_history(warehouse[catalog.DDS_WEATHER], entries),
-        lambda: warehouse[catalog.REFUSED_READINGS].upsert(unplaced),
-    )
-
-
 def _load_lines(warehouse: Warehouse, scanned: DataFrame) -> None:
     lines_to_history(warehouse, arrived_lines(warehouse, scanned, WEATHER))
 
 
-def _winning_readings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """An earlier delivery may arrive after a later one, so each reading's line stays on record."""
-    parsed = materialize(without_accepted_text(parse_readings(lines)))
-    delivered = warehouse[stream_catalog.DELIVERED_READINGS]
-    touched, _ = together(
-        warehouse.spark,
-        lambda: delivered.upsert(accepted(parsed)),
-        lambda: warehouse[catalog.REFUSED_WEATHER_LINES].upsert(refused(parsed)),
-    )
-    line = [*READING_KEY, *delivered.spec.version]
-    winners = accepted(parsed).join(delivered.read(touched), line, "left_semi")
-    return materialize(winners.select(*RAW_WEATHER))
-
-
 def _redraw_board(warehouse: Warehouse, batch: DataFrame) -> None:
     """A correction can withdraw precipitation, so earlier readings must stay at hand.
 

@@ -54,7 +54,7 @@ def test_a_load_published_late_into_a_covered_interval_reaches_both_facts(with_a
 
 
 def test_weather_resumes_after_a_stop_between_staging_and_history(with_airports, monkeypatch):
-    def die(*_):
+    def die(*_, **__):
         raise ConnectionError("the application was lost")
 
     put(with_airports, catalog.ODS_WEATHER, [reading(NOON, 1.0, loaded="2025-05-01T10:07")])
@@ -67,6 +67,16 @@ def test_weather_resumes_after_a_stop_between_staging_and_history(with_airports,
     assert weather.staging_to_history(with_airports).waiting() is None
 
 
+def test_a_late_weather_load_replaces_only_the_versions_loaded_before_it(with_airports):
+    early, late, newest = (f"2025-05-0{day}T10:00" for day in (1, 2, 3))
+    on_time = [reading(NOON, 1.0, loaded=early), reading(NIGHT, 3.0, loaded=newest)]
+    for rows in (on_time, [reading(time, 2.0, loaded=late) for time in (NOON, NIGHT)]):
+        put(with_airports, catalog.ODS_WEATHER, rows)
+        catch_up.catch_up(with_airports, at("2025-05-04T00:00"))
+    assert stored(with_airports, catalog.STG_WEATHER, "w_speed") == [2.0, 3.0]
+    assert stored(with_airports, catalog.DDS_WEATHER, "w_speed") == [2.0, 3.0]
+
+
 def test_the_incremental_mart_follows_intervals_run_out_of_order(with_airports):
     early, late = (Interval.around(at(f"2025-05-01T{hour}:00")) for hour in (10, 11))
     rows = load("2025-05-01T10:00", cancellation(1)) + load("2025-05-01T11:00", cancellation(2))

@@ -16,6 +16,8 @@ CASES = [
     for name in QUERIES
     if has_definition(name) and (name, folder) != ("load_flights_to_ods", "empty_dir")
 ]
+STORAGE_CENSUS = "warehouse_free_replaced_data"
+ESTIMATES = [name for name in QUERIES if not has_definition(name) and name != STORAGE_CENSUS]
 
 # The columns that consumers rely on, by query.
 PUBLISHED = dict(
@@ -63,6 +65,11 @@ def test_loading_a_month_needs_a_file(spark, empty_dir):
         QUERIES["load_flights_to_ods"](spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
+def test_the_storage_census_lists_empty_tables(spark, empty_dir):
+    census = with_published_columns(spark, STORAGE_CENSUS, empty_dir)
+    assert [row[1:] for row in census.collect()] == [(0, 0, 0)] * 8
+
+
+@pytest.mark.parametrize("name", ESTIMATES)
 def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, name):
     assert with_published_columns(spark, name, empty_dir).isEmpty()
