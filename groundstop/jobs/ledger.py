@@ -133,6 +133,8 @@ def stage_new_editions(warehouse: Warehouse, landing: str, loaded_at: datetime)
     Keys that an edition lacks stay. Its number is reserved before it is read, so that what a
     failed run has staged of it cannot outrank the edition after it.
     """
+    if any(is_packed(warehouse.spark, landing, intake.feed) for intake in _INTAKES):
+        raise BadLayout(f"{landing} holds packed lines, which do not show when a file changed")
     ledger = warehouse[catalog.DELIVERIES]
 
     def load(intake: _Intake, files: DataFrame) -> DataFrame:

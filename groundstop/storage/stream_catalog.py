@@ -1,4 +1,4 @@
-"""The tables that only streams write: their own ``state``, and the ``live`` figures they serve."""
+"""The ``state`` that lets batches arrive in any order, and the streams' ``live`` figures."""
 
 from groundstop.functions.flights import scheduled_time
 from groundstop.schemas import (

@@ -100,3 +100,8 @@ def test_a_half_loaded_edition_does_not_outrank_the_next(warehouse, landing, mon
     deliver(landing, {f"flights/7/{APRIL}": flight_file()})
     with pytest.raises(BadLayout, match="more than one"):
         ledger.stage_new_editions(warehouse, landing, NOW)
+
+
+def test_packed_lines_have_no_editions(warehouse, empty_dir):
+    with pytest.raises(BadLayout, match="packed lines"):
+        ledger.stage_new_editions(warehouse, empty_dir, NOW)

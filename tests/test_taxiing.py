@@ -2,7 +2,7 @@
 
 from groundstop.reports.queries import taxi_out_queues
 from tests.made_up import AIRPORTS, flight, load, reading
-from tests.support import at, tuples, write_tables
+from tests.support import tuples, write_tables
 
 
 def taxiing(number, delay, left, airborne, **changes):
