@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from groundstop.llm.arrays import Ragged, distinct, hash_range, opens_run, tally
@@ -45,10 +45,12 @@ class Block:
     ids: np.ndarray
     lacks_id: np.ndarray
     lacks_text: np.ndarray
+    is_marked: np.ndarray
     texts: Ragged
 
     def __getitem__(self, rows: slice | np.ndarray) -> "Block":
-        fields = (self.row_hashes, self.ids, self.lacks_id, self.lacks_text, self.texts)
+        flags = (self.lacks_id, self.lacks_text, self.is_marked)
+        fields = (self.row_hashes, self.ids, *flags, self.texts)
         return Block(self.number, *(field[rows] for field in fields))
 
     @property
@@ -62,10 +64,13 @@ class TextBlocks:
 
     A block's content does not depend on how the input is partitioned or ordered, so a block that
     is computed again after a lost executor still fits the answers to its first computation.
+    The blocks know which rows meet the condition ``marked``; a null does not meet it.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        rows = texts_of(docs)
+    def __init__(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, marked: Column | bool = False
+    ) -> None:
+        rows = texts_of(docs, F.lit(marked).eqNullSafe(True).alias("is_marked"))
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
         total = rows.agg(F.sum(size)).first()[0] or 0
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -124,7 +129,8 @@ class TextBlocks:
 def _deal(blocks: int, batch: pa.RecordBatch) -> Iterator[pa.Table]:
     ids, texts, hashes = batch["doc_id"], batch["text"], batch["row_hash"].to_numpy()
     nulls = [column.is_null().to_numpy(zero_copy_only=False) for column in (ids, texts)]
-    fields = [hashes, ids.fill_null(_LAST_ID).to_numpy(), *nulls, Ragged.of_bytes(texts)]
+    marks = batch["is_marked"].to_numpy(zero_copy_only=False)
+    fields = [hashes, ids.fill_null(_LAST_ID).to_numpy(), *nulls, marks, Ragged.of_bytes(texts)]
     numbers = hash_range(hashes.view(np.uint64), blocks)
     order = np.argsort(numbers)
     firsts = np.flatnonzero(opens_run(numbers[order]))

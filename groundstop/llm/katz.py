@@ -13,15 +13,30 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundstop.llm.arrays import GOLDEN, distinct, hash_range, look_up, mix, opens_run, sort_hashes
 from groundstop.llm.blocks import TextBlocks
-from groundstop.llm.frames import map_batches, map_group_pairs, map_groups, settle, table_of
-from groundstop.llm.packets import PACKETS, Post, receive, single_contents, single_packet, unpack
-from groundstop.llm.vocabulary import BOUNDARY, numbered_texts, vocabulary_of
+from groundstop.llm.frames import (
+    map_batches,
+    map_group_pairs,
+    map_groups,
+    settle,
+    settle_alone,
+    table_of,
+)
+from groundstop.llm.packets import (
+    PACKETS,
+    Post,
+    pack,
+    receive,
+    single_contents,
+    single_packet,
+    unpack,
+)
+from groundstop.llm.vocabulary import BOUNDARY, SplitCorpus
 from groundstop.storage.location import Location
 from groundstop.storage.scratch import scratch_folder, scratch_scope
 
@@ -30,7 +45,9 @@ DISCOUNT_LIMIT = 5
 
 # How many n-grams have each count is kept for so many counts; the last stands for all greater ones.
 _SPECTRUM = DISCOUNT_LIMIT + 3
-_COUNTS = pa.schema([*PACKETS, ("tokens", pa.int64()), ("spectrum", pa.list_(pa.int64()))])
+_COUNTS = pa.schema(
+    [*PACKETS, ("holders", pa.binary()), ("tokens", pa.int64()), ("spectrum", pa.list_(pa.int64()))]
+)
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -69,8 +86,19 @@ class Root:
     unseen: float
 
 
+@dataclass(frozen=True)
+class _Training:
+    """A new model, its numbered texts, and per order which blocks hold which table entries."""
+
+    summary: Summary
+    root: Root
+    corpus: DataFrame
+    tables: dict[int, DataFrame]
+    holders: dict[int, DataFrame]
+
+
 class KatzModel:
-    """A model stored under ``path``, by ``train_katz``."""
+    """A model stored under ``path``, by ``train_katz`` or ``train_and_score``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Location(spark, path)
@@ -92,15 +120,18 @@ class KatzModel:
         tables = {order: self._table(f"ngrams/order={order}") for order in orders}
         blocks, results = TextBlocks(docs), scratch_folder(docs.sparkSession)
         post = Post.among(max(blocks.count, summary.shards))
-        evaluate, scores = partial(_evaluate, summary, self._root), []
+
+        def numbered() -> DataFrame:
+            return SplitCorpus(blocks).numbered(self._table("vocabulary"), summary.shards)
+
+        def scored(in_pass: Column) -> DataFrame:
+            part = corpus.where(in_pass)
+            entries = _entries(part, _text_grams, tables, summary.shards, post)
+            return _scores(summary, self._root, part, entries)
+
         with scratch_scope():
-            corpus = settle(numbered_texts(blocks, self._table("vocabulary"), summary.shards))
-            for numbers in np.array_split(np.arange(blocks.count), min(passes, blocks.count)):
-                part = corpus.where(F.col("to").between(int(numbers[0]), int(numbers[-1])))
-                entries = _entries(part, _text_grams, tables, summary.shards, post)
-                scored = map_group_pairs(part.groupBy("to"), entries, evaluate, _SCORES)
-                scores.append(settle(scored, (results / str(numbers[0])).path))
-        return reduce(DataFrame.union, scores)
+            corpus = settle_alone(docs.sparkSession, numbered)
+            return _in_passes(scored, blocks.count, passes, results)
 
     def _table(self, name: str) -> DataFrame:
         reader = self._folder.spark.read.schema(from_arrow_schema(PACKETS))
@@ -117,29 +148,41 @@ def train_katz(
     backoff, as Katz proposes for trigrams seen once. Null texts count as empty, and repeated rows
     count each time. Without any row the model knows no token and gives every text a score of 0.
     """
-    if not min_counts or min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
-        raise ValueError("min_counts start at 1 and never fall")
     spark = docs.sparkSession
     folder = Location(spark, path) if path else scratch_folder(spark)
-    blocks = TextBlocks(docs)
     with scratch_scope():
-        vocabulary = settle(vocabulary_of(blocks), (folder / "vocabulary").path)
-        corpus = settle(numbered_texts(blocks, vocabulary, blocks.count))
-        counted = [
-            settle(_count(corpus, order, least, blocks.post))
-            for order, least in enumerate(min_counts, 1)
-        ]
-        summary, root = _summarise(counted, blocks.count)
-        tables = {order: table.select(PACKETS.names) for order, table in enumerate(counted, 1)}
-        for order in tables:
-            if order < summary.order:
-                tables[order] = _with_backoffs(tables, order, summary, root, blocks.post)
-            tables[order] = settle(tables[order], (folder / f"ngrams/order={order}").path)
-    stored = {"summary": asdict(summary), "root": asdict(root)}
-    (folder / "model.json").create_text(json.dumps(stored))
+        _train(TextBlocks(docs), min_counts, folder)
     return KatzModel(spark, folder.path)
 
 
+def train_and_score(
+    docs: DataFrame,
+    held_out: Column | bool = False,
+    min_counts: Sequence[int] = (1, 1, 2),
+    path: str | None = None,
+    passes: int = 3,
+) -> tuple[KatzModel, DataFrame]:
+    """``train_katz`` on the rows that are not ``held_out``, and that model's scores of all rows.
+
+    The result is that of the two steps, but each text is split once and its n-grams travel once:
+    a table shard notes which blocks hold its entries, and sends these back when they are complete.
+    A row for which the condition is null is learned from.
+    """
+    spark = docs.sparkSession
+    folder = Location(spark, path) if path else scratch_folder(spark)
+    blocks, results = TextBlocks(docs, marked=held_out), scratch_folder(spark)
+
+    def scored(in_pass: Column) -> DataFrame:
+        entries = reduce(DataFrame.union, returned).where(in_pass).groupBy("to")
+        return _scores(training.summary, training.root, training.corpus.where(in_pass), entries)
+
+    with scratch_scope():
+        training = _train(blocks, min_counts, folder)
+        orders = reversed(training.tables)
+        returned = [settle(_returned_entries(training, order, blocks.post)) for order in orders]
+        return KatzModel(spark, folder.path), _in_passes(scored, blocks.count, passes, results)
+
+
 def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
     """What is taken off the counts 0 to ``DISCOUNT_LIMIT + 1``, given how many n-grams have each.
 
@@ -157,9 +200,55 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
     return [*discounts, 0.0]
 
 
+def _train(blocks: TextBlocks, min_counts: Sequence[int], folder: Location) -> _Training:
+    """Store the model of the texts that are not marked."""
+    if not min_counts or min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
+        raise ValueError("min_counts start at 1 and never fall")
+
+    def numbered() -> DataFrame:
+        split = SplitCorpus(blocks)
+        vocabulary = settle(split.vocabulary(), (folder / "vocabulary").path)
+        return split.numbered(vocabulary, blocks.count)
+
+    corpus, notes = settle_alone(folder.spark, numbered), scratch_folder(folder.spark)
+    with scratch_scope():
+        counted = [
+            settle(_count(corpus, order, least, blocks.post))
+            for order, least in enumerate(min_counts, 1)
+        ]
+        summary, root = _summarise(counted, blocks.count)
+        tables = {order: table.select(PACKETS.names) for order, table in enumerate(counted, 1)}
+        for order in tables:
+            if order < summary.order:
+                tables[order] = _with_backoffs(tables, order, summary, root, blocks.post)
+            tables[order] = settle(tables[order], (folder / f"ngrams/order={order}").path)
+        holders = {
+            order: settle(table.select("to", "holders"), (notes / str(order)).path)
+            for order, table in enumerate(counted, 1)
+        }
+    stored = {"summary": asdict(summary), "root": asdict(root)}
+    (folder / "model.json").create_text(json.dumps(stored))
+    return _Training(summary, root, corpus, tables, holders)
+
+
+def _in_passes(
+    scored: Callable[[Column], DataFrame], blocks: int, passes: int, results: Location
+) -> DataFrame:
+    """Store the scores of one range of blocks after the other."""
+    parts = []
+    for numbers in np.array_split(np.arange(blocks), min(passes, blocks)):
+        in_pass = F.col("to").between(int(numbers[0]), int(numbers[-1]))
+        parts.append(settle(scored(in_pass), (results / str(numbers[0])).path))
+    return reduce(DataFrame.union, parts)
+
+
 def _keys(grams: Grams) -> np.ndarray:
-    unsigned = (ids.view(np.uint64) for ids in grams)
-    return mix(reduce(lambda keys, ids: keys * GOLDEN + ids, unsigned))
+    """A multiplicative hash. Shards and sorting rely on its high bits, which are well mixed."""
+    keys = grams[0].view(np.uint64) * GOLDEN
+    for ids in grams[1:]:
+        keys += ids.view(np.uint64)
+        keys *= GOLDEN
+    return keys
 
 
 def _has_context(ids: np.ndarray, order: int) -> np.ndarray:
@@ -170,37 +259,79 @@ def _has_context(ids: np.ndarray, order: int) -> np.ndarray:
     return fits
 
 
+def _gram_ends(ids: np.ndarray, order: int) -> np.ndarray | slice:
+    return _has_context(ids, order) if order > 2 else slice(None)
+
+
 def _text_grams(block: list, order: int) -> Grams:
     """A block's n-grams. It ends with a boundary, which also opens its first text."""
     ids = block[-1].values
-    fits = _has_context(ids, order) if order > 2 else slice(None)
-    return [np.roll(ids, back)[fits] for back in reversed(range(order))]
+    ends, wrapped = _gram_ends(ids, order), np.pad(ids, (order - 1, 0), constant_values=BOUNDARY)
+    return [wrapped[at : at + len(ids)][ends] for at in range(order)]
 
 
 def _count(corpus: DataFrame, order: int, least: int, post: Post) -> DataFrame:
-    """Table shards of word ids, count, spare count and log10 backoff weight; the last two are 0."""
+    """Table shards of word ids, count, spare count and log10 backoff weight; the last two are 0.
+
+    The n-grams of marked texts add nothing to a count, but their blocks are noted as holders.
+    """
 
     def in_blocks(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for number, payload in zip(batch["to"], batch["payload"], strict=True):
-            grams = _text_grams(unpack(payload.as_py()), order)
-            firsts, ranks = distinct(keys := _keys(grams))
-            shards, unique = hash_range(keys[firsts], post.parties), [ids[firsts] for ids in grams]
-            yield post.send(number.as_py(), shards, *unique, np.bincount(ranks))
+            *_, is_marked, tokens = block = unpack(payload.as_py())
+            grams = _text_grams(block, order)
+            firsts, ranks = distinct(_keys(grams))
+            is_counted = np.repeat(~is_marked, tokens.sizes)[_gram_ends(tokens.values, order)]
+            counts = np.bincount(ranks[is_counted], minlength=len(firsts))
+            unique = [ids[firsts] for ids in grams]
+            shards = hash_range(_keys(unique), post.parties)
+            yield post.send(number.as_py(), shards, *unique, counts)
 
     def in_shard(shard: int, packets: pa.Table) -> pa.Table:
-        _, *grams, counts = receive(packets)
+        senders, *grams, counts = receive(packets)
         firsts, ranks = distinct(_keys(grams))
         counts = np.bincount(ranks, counts).astype(np.int64)
         spectrum = np.bincount(np.minimum(counts, _SPECTRUM - 1), minlength=_SPECTRUM)
-        figures = [[counts.sum()], [spectrum]]
-        kept, counts = firsts[counts >= least], counts[counts >= least]
+        spectrum[0] = 0
+        is_kept = counts >= least
+        notes = [[_note_holders(senders, ranks, is_kept)], [counts.sum()], [spectrum]]
+        kept, counts = firsts.compress(is_kept), counts.compress(is_kept)
         blank = [np.zeros(len(kept), bool), np.zeros(len(kept))]
         packet = single_packet(shard, [*(ids[kept] for ids in grams), counts, *blank])
-        return table_of(_COUNTS, *packet.columns, *figures)
+        return table_of(_COUNTS, *packet.columns, *notes)
 
     return map_groups(post.deliver(map_batches(corpus, in_blocks, PACKETS)), in_shard, _COUNTS)
 
 
+def _note_holders(senders: np.ndarray, ranks: np.ndarray, is_kept: np.ndarray) -> bytes:
+    """For each n-gram that a shard received: its block, whether it has an entry, and which.
+
+    A block sends its n-grams in the table's order, so the steps from entry to entry are small.
+    They wrap around from one block to the next.
+    """
+    has_entry = is_kept[ranks]
+    entries = (np.cumsum(is_kept) - 1)[ranks.compress(has_entry)]
+    steps = np.diff(entries, prepend=0)
+    steps[steps < 0] += np.count_nonzero(is_kept)
+    firsts = np.flatnonzero(opens_run(senders))
+    return pack([senders[firsts], np.diff(firsts, append=len(senders)), has_entry, steps])
+
+
+def _returned_entries(training: _Training, order: int, post: Post) -> DataFrame:
+    """The packets that ``_entries`` would give the training's blocks for one order."""
+    shards = training.summary.shards
+
+    def answer(shard: int, noted: pa.Table, stored: pa.Table) -> pa.Table:
+        blocks, sizes, has_entry, steps = unpack(noted["holders"][0].as_py())
+        columns, entries = single_contents(stored)[order:], np.full(len(has_entry), -1)
+        entries[np.flatnonzero(has_entry)] = np.cumsum(steps) % len(columns[0])
+        found = [np.pad(column, (0, 1))[entries] for column in columns]
+        return post.send(order * shards + shard, np.repeat(blocks, sizes), *found)
+
+    noted, stored = (by_order[order] for by_order in (training.holders, training.tables))
+    return post.route(map_group_pairs(noted.groupBy("to"), stored.groupBy("to"), answer, PACKETS))
+
+
 def _summarise(counted: Sequence[DataFrame], shards: int) -> tuple[Summary, Root]:
     sums = [F.sum("tokens"), *(F.sum(F.col("spectrum")[count]) for count in range(_SPECTRUM))]
     figures = [[value or 0 for value in table.agg(*sums).first()] for table in counted]
@@ -301,12 +432,17 @@ def _with_backoffs(
     return map_group_pairs(tables[order].groupBy("to"), post.deliver(sums), weigh, PACKETS)
 
 
+def _scores(summary: Summary, root: Root, corpus: DataFrame, entries: GroupedData) -> DataFrame:
+    evaluate = partial(_evaluate, summary, root)
+    return map_group_pairs(corpus.groupBy("to"), entries, evaluate, _SCORES)
+
+
 def _evaluate(
     summary: Summary, root: Root, _: int, stored: pa.Table, packets: pa.Table
 ) -> pa.Table:
     """Score a block's texts, all tokens at once."""
     block, answers = single_contents(stored), receive(packets)
-    doc_ids, lacks_id, tokens = block
+    doc_ids, lacks_id, _, tokens = block
 
     def entries(order: int) -> list[np.ndarray]:
         """A token too near the start of its text for this order gets an added, blank entry."""

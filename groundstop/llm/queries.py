@@ -9,7 +9,7 @@ from groundstop.llm.byte_bpe import ByteBpe
 from groundstop.llm.decontamination import benchmark_matches, contamination_report
 from groundstop.llm.embedding_dedup import embedding_classes
 from groundstop.llm.jaccard_join import jaccard_classes
-from groundstop.llm.katz import train_katz
+from groundstop.llm.katz import train_and_score
 from groundstop.llm.kd_sharding import kd_shards
 from groundstop.llm.language_id import train_language_model
 from groundstop.llm.paragraph_dedup import cut_report, repeated_spans
@@ -44,8 +44,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under Katz trigrams learned from six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(2, 7)
-    model = train_katz(docs.where(~held_out))
-    return model.score(docs).select(
+    model, scores = train_and_score(docs, held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -1,56 +1,90 @@
 """Numbering a corpus's words, so that an n-gram takes a few bytes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from groundstop.llm.arrays import Ragged, distinct, hash_range, look_up, tally
+from groundstop.llm.arrays import Ragged, distinct, hash_range, look_up
 from groundstop.llm.blocks import Block, TextBlocks
-from groundstop.llm.frames import map_group_pairs, map_groups
-from groundstop.llm.packets import PACKETS, Post, receive, single_contents, single_packet
+from groundstop.llm.frames import map_batches, map_group_pairs, map_groups, settle, table_of
+from groundstop.llm.packets import (
+    PACKETS,
+    Post,
+    pack,
+    receive,
+    single_contents,
+    single_packet,
+    unpack,
+)
 from groundstop.llm.words import split_words
 
 UNKNOWN, BOUNDARY = 0, 1
 
+_INDEXED = pa.schema([*PACKETS, ("words", pa.binary())])
+
+
+class SplitCorpus:
+    """Texts split once, and stored as indexes into the distinct words of their block."""
+
+    def __init__(self, blocks: TextBlocks) -> None:
+        self._blocks, self._rows = blocks.count, settle(blocks.map(_index, _INDEXED))
+
+    def vocabulary(self) -> DataFrame:
+        """A shard per block of sorted word hashes and their numbers, small for frequent words.
+
+        Words that only marked texts hold are left out.
+        """
+        shards = self._blocks
+
+        def number(shard: int, packets: pa.Table) -> pa.Table:
+            _, hashes, counts = receive(packets)
+            hashes, counts = hashes[counts > 0], counts[counts > 0]
+            firsts, ranks = distinct(hashes)
+            places = np.argsort(np.argsort(-np.bincount(ranks, counts), kind="stable"))
+            return single_packet(shard, [hashes[firsts], BOUNDARY + 1 + shard + places * shards])
+
+        return map_groups(self._words_by_shard(Post.among(shards), shards), number, PACKETS)
 
-def vocabulary_of(blocks: TextBlocks) -> DataFrame:
-    """Shards of sorted word hashes and their numbers. Frequent words get small numbers."""
-    post = blocks.post
+    def numbered(self, vocabulary: DataFrame, shards: int) -> DataFrame:
+        """A packet per block: its ids, which of them are null, which rows are marked, and tokens.
 
-    def count(block: Block) -> pa.Table:
-        hashes, counts = tally(split_words(block.texts).hashes.values)
-        return post.send(block.number, hash_range(hashes, post.parties), hashes, counts)
+        A text's tokens are the numbers of its words and a ``BOUNDARY``.
+        """
+        post = Post.among(max(self._blocks, shards))
 
-    def number(shard: int, packets: pa.Table) -> pa.Table:
-        _, hashes, counts = receive(packets)
-        firsts, ranks = distinct(hashes)
-        places = np.argsort(np.argsort(-np.bincount(ranks, counts), kind="stable"))
-        return single_packet(shard, [hashes[firsts], BOUNDARY + 1 + shard + places * post.parties])
+        def answer(shard: int, questions: pa.Table, stored: pa.Table) -> pa.Table:
+            askers, hashes, _ = receive(questions)
+            if not len(stored):
+                return post.send(shard, askers, np.full(len(hashes), UNKNOWN))
+            return post.send(shard, askers, *look_up(hashes, *single_contents(stored)))
 
-    return map_groups(post.deliver(blocks.map(count, PACKETS)), number, PACKETS)
+        questions = self._words_by_shard(post, shards)
+        answers = map_group_pairs(questions, vocabulary.groupBy("to"), answer, PACKETS)
+        texts = self._rows.select(PACKETS.names).groupBy("to")
+        return map_group_pairs(texts, post.deliver(answers), _translate, PACKETS)
 
+    def _words_by_shard(self, post: Post, shards: int) -> GroupedData:
+        def send(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+            for number, words in zip(batch["to"], batch["words"], strict=True):
+                hashes, counts = unpack(words.as_py())
+                yield post.send(number.as_py(), hash_range(hashes, shards), hashes, counts)
 
-def numbered_texts(blocks: TextBlocks, vocabulary: DataFrame, shards: int) -> DataFrame:
-    """A packet per block: ids, which are null, and each text's word numbers and a ``BOUNDARY``."""
-    post = Post.among(max(blocks.count, shards))
+        return post.deliver(map_batches(self._rows.select("to", "words"), send, PACKETS))
 
-    def ask(block: Block) -> pa.Table:
-        hashes, _ = tally(split_words(block.texts).hashes.values)
-        return post.send(block.number, hash_range(hashes, shards), hashes)
 
-    def answer(shard: int, questions: pa.Table, stored: pa.Table) -> pa.Table:
-        askers, hashes = receive(questions)
-        if not len(stored):
-            return post.send(shard, askers, np.full(len(hashes), UNKNOWN))
-        return post.send(shard, askers, *look_up(hashes, *single_contents(stored)))
+def _index(block: Block) -> pa.Table:
+    words = split_words(block.texts).hashes
+    firsts, ranks = distinct(words.values)
+    counts = np.bincount(ranks[np.repeat(~block.is_marked, words.sizes)], minlength=len(firsts))
+    texts = [block.ids, block.lacks_id, block.is_marked, Ragged(ranks, words.bounds)]
+    packet = single_packet(block.number, texts)
+    return table_of(_INDEXED, *packet.columns, [pack([words.values[firsts], counts])])
 
-    def translate(block: Block, answers: pa.Table) -> pa.Table:
-        words = split_words(block.texts).hashes
-        numbers = receive(answers)[1] if len(answers) else np.zeros(0, np.int64)
-        ended = np.insert(numbers[distinct(words.values)[1]], words.bounds[1:], BOUNDARY)
-        tokens = Ragged.of_sizes(ended, words.sizes + 1)
-        return single_packet(block.number, [block.ids, block.lacks_id, tokens])
 
-    questions = post.deliver(blocks.map(ask, PACKETS))
-    answers = map_group_pairs(questions, vocabulary.groupBy("to"), answer, PACKETS)
-    return blocks.map_with(post.deliver(answers), translate, PACKETS)
+def _translate(number: int, stored: pa.Table, answers: pa.Table) -> pa.Table:
+    *rows, ranks = single_contents(stored)
+    numbers = receive(answers)[1] if len(answers) else np.zeros(0, np.int64)
+    ended = np.insert(numbers[ranks.values], ranks.bounds[1:], BOUNDARY)
+    return single_packet(number, [*rows, Ragged.of_sizes(ended, ranks.sizes + 1)])

@@ -6,8 +6,9 @@ from functools import cache
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
-from groundstop.llm.katz import KatzModel, good_turing_discounts, train_katz
+from groundstop.llm.katz import KatzModel, good_turing_discounts, train_and_score, train_katz
 from tests.llm.corpora import ODD_DOCS, frame, words_of
 
 END = " "
@@ -94,6 +95,21 @@ def test_a_model_of_many_shards_can_be_opened_again(spark, tiny_blocks, tmp_path
     assert_scores(model.score(frame(spark, docs)), expected_scores(training, docs, (1, 1, 2)))
 
 
+def test_held_out_rows_are_scored_but_not_learned_from(spark, tiny_blocks):
+    docs = sentences(1, 90) + ODD_DOCS + [(3000, "words of a held out text alone " * 3)]
+    training = [(doc_id, text) for doc_id, text in docs if doc_id is None or doc_id % 3]
+    model, scores = train_and_score(frame(spark, docs), F.col("doc_id") % 3 == 0)
+    assert model.summary.shards > 1
+    assert_scores(scores, expected_scores(training, docs, (1, 1, 2)))
+
+
+def test_holding_out_every_row_gives_an_empty_model(spark):
+    model, scores = train_and_score(frame(spark, [(1, "a b"), (2, None)]), held_out=True)
+    assert (model.summary.tokens, model.summary.distinct_tokens) == (0, 0)
+    assert_scores(scores, [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)])
+    assert train_and_score(frame(spark, []))[1].collect() == []
+
+
 def test_the_probabilities_after_any_context_sum_to_one():
     unigrams, probability = textbook([text for _, text in sentences(1, 150)], (1, 1, 2))
     for context in [(), (END,), ("w0", "w1"), ("w0", "always"), ("new", "w3"), ("w3", "new")]:
