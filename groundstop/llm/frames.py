@@ -22,7 +22,7 @@ _WIDE_ROWS = {
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """Just ``doc_id``, ``text`` and ``more``, so that no other column clashes with a working one."""
+    """Just ``doc_id``, ``text`` and ``more``: no other column can clash with a working one."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 

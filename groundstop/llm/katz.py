@@ -88,11 +88,10 @@ class Root:
 
 @dataclass(frozen=True)
 class _Training:
-    """A new model, its numbered texts, and per order which blocks hold which table entries."""
+    """A new model, and per order which blocks hold which table entries."""
 
     summary: Summary
     root: Root
-    corpus: DataFrame
     tables: dict[int, DataFrame]
     holders: dict[int, DataFrame]
 
@@ -148,10 +147,11 @@ def train_katz(
     backoff, as Katz proposes for trigrams seen once. Null texts count as empty, and repeated rows
     count each time. Without any row the model knows no token and gives every text a score of 0.
     """
-    spark = docs.sparkSession
+    _check_min_counts(min_counts)
+    spark, blocks = docs.sparkSession, TextBlocks(docs)
     folder = Location(spark, path) if path else scratch_folder(spark)
     with scratch_scope():
-        _train(TextBlocks(docs), min_counts, folder)
+        _learn_ngrams(_learn_words(blocks, folder), min_counts, blocks.post, folder)
     return KatzModel(spark, folder.path)
 
 
@@ -160,7 +160,7 @@ def train_and_score(
     held_out: Column | bool = False,
     min_counts: Sequence[int] = (1, 1, 2),
     path: str | None = None,
-    passes: int = 3,
+    passes: int = 4,
 ) -> tuple[KatzModel, DataFrame]:
     """``train_katz`` on the rows that are not ``held_out``, and that model's scores of all rows.
 
@@ -168,18 +168,23 @@ def train_and_score(
     a table shard notes which blocks hold its entries, and sends these back when they are complete.
     A row for which the condition is null is learned from.
     """
+    _check_min_counts(min_counts)
     spark = docs.sparkSession
     folder = Location(spark, path) if path else scratch_folder(spark)
     blocks, results = TextBlocks(docs, marked=held_out), scratch_folder(spark)
 
     def scored(in_pass: Column) -> DataFrame:
         entries = reduce(DataFrame.union, returned).where(in_pass).groupBy("to")
-        return _scores(training.summary, training.root, training.corpus.where(in_pass), entries)
+        return _scores(training.summary, training.root, corpus.where(in_pass), entries)
 
     with scratch_scope():
-        training = _train(blocks, min_counts, folder)
-        orders = reversed(training.tables)
-        returned = [settle(_returned_entries(training, order, blocks.post)) for order in orders]
+        corpus, inbox = _learn_words(blocks, folder), scratch_folder(spark)
+        with scratch_scope():
+            training = _learn_ngrams(corpus, min_counts, blocks.post, folder)
+            returned = [
+                settle(_returned_entries(training, order, blocks.post), (inbox / str(order)).path)
+                for order in reversed(training.tables)
+            ]
         return KatzModel(spark, folder.path), _in_passes(scored, blocks.count, passes, results)
 
 
@@ -200,27 +205,36 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
     return [*discounts, 0.0]
 
 
-def _train(blocks: TextBlocks, min_counts: Sequence[int], folder: Location) -> _Training:
-    """Store the model of the texts that are not marked."""
+def _check_min_counts(min_counts: Sequence[int]) -> None:
     if not min_counts or min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
         raise ValueError("min_counts start at 1 and never fall")
 
+
+def _learn_words(blocks: TextBlocks, folder: Location) -> DataFrame:
+    """Store the vocabulary of the texts that are not marked, and give all texts in its numbers."""
+
     def numbered() -> DataFrame:
         split = SplitCorpus(blocks)
         vocabulary = settle(split.vocabulary(), (folder / "vocabulary").path)
         return split.numbered(vocabulary, blocks.count)
 
-    corpus, notes = settle_alone(folder.spark, numbered), scratch_folder(folder.spark)
+    return settle_alone(folder.spark, numbered)
+
+
+def _learn_ngrams(
+    corpus: DataFrame, min_counts: Sequence[int], post: Post, folder: Location
+) -> _Training:
+    """Store the tables of the texts that are not marked, and last the model's summary."""
+    notes = scratch_folder(folder.spark)
     with scratch_scope():
         counted = [
-            settle(_count(corpus, order, least, blocks.post))
-            for order, least in enumerate(min_counts, 1)
+            settle(_count(corpus, order, least, post)) for order, least in enumerate(min_counts, 1)
         ]
-        summary, root = _summarise(counted, blocks.count)
+        summary, root = _summarise(counted, post.parties)
         tables = {order: table.select(PACKETS.names) for order, table in enumerate(counted, 1)}
         for order in tables:
             if order < summary.order:
-                tables[order] = _with_backoffs(tables, order, summary, root, blocks.post)
+                tables[order] = _with_backoffs(tables, order, summary, root, post)
             tables[order] = settle(tables[order], (folder / f"ngrams/order={order}").path)
         holders = {
             order: settle(table.select("to", "holders"), (notes / str(order)).path)
@@ -228,7 +242,7 @@ def _train(blocks: TextBlocks, min_counts: Sequence[int], folder: Location) -> _
         }
     stored = {"summary": asdict(summary), "root": asdict(root)}
     (folder / "model.json").create_text(json.dumps(stored))
-    return _Training(summary, root, corpus, tables, holders)
+    return _Training(summary, root, tables, holders)
 
 
 def _in_passes(

@@ -27,13 +27,16 @@ Field = np.ndarray | Ragged
 # An array's type, byte planes, length and least value; a plane's compressed size.
 _ARRAY_HEADER, _PLANE_HEADER = "<cBIQ", "<I"
 
+# A field is one array, values and row sizes, or the values that are not zero and a mask of them.
+_PLAIN, _RAGGED, _SPARSE = b"p", b"r", b"s"
+
 
 def pack(fields: Sequence[Field]) -> bytes:
     """Compress arrays, each as its least value and the byte planes of what lies above that."""
     out, compressor = io.BytesIO(), zstandard.ZstdCompressor(level=1)
     for field in fields:
-        arrays = (field.values, field.sizes) if isinstance(field, Ragged) else (field,)
-        out.write(bytes([len(arrays)]))
+        kind, *arrays = _as_arrays(field)
+        out.write(kind)
         for array in arrays:
             bits = array.view(f"u{array.itemsize}")
             least, most = (int(bits.min()), int(bits.max())) if len(bits) else (0, 0)
@@ -66,12 +69,30 @@ def unpack(payload: bytes) -> list[Field]:
         return bits.view(dtype)
 
     fields: list[Field] = []
-    while arrays := source.read(1):
+    while kind := source.read(1):
         values = next_array()
-        fields.append(Ragged.of_sizes(values, next_array()) if arrays[0] == 2 else values)
+        if kind == _SPARSE:
+            values = _with_zeros(values, next_array())
+        fields.append(Ragged.of_sizes(values, next_array()) if kind == _RAGGED else values)
     return fields
 
 
+def _as_arrays(field: Field) -> tuple:
+    """A field's kind and arrays. Zeros among floats would otherwise be coded in every plane."""
+    if isinstance(field, Ragged):
+        return _RAGGED, field.values, field.sizes
+    if field.dtype.kind == "f":
+        is_filled = field.view(f"u{field.itemsize}") != 0
+        return _SPARSE, field.compress(is_filled), is_filled
+    return _PLAIN, field
+
+
+def _with_zeros(values: np.ndarray, is_filled: np.ndarray) -> np.ndarray:
+    whole = np.zeros(len(is_filled), values.dtype)
+    whole[np.flatnonzero(is_filled)] = values
+    return whole
+
+
 def single_packet(owner: int, fields: Sequence[Field]) -> pa.Table:
     """Arrays as one row that stays with its owner, such as a shard of a stored table."""
     return table_of(PACKETS, [owner], [owner], [pack(fields)])
