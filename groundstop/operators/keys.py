@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.functions.values import any_null, any_of, labels_where
+from groundstop.operators.tuning import never_broadcast
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -45,12 +46,14 @@ def split_by_keys(
     """The stored rows whose key the batch may hold, and those whose key it does not.
 
     Keys are compared by a 64-bit hash, so ``broadcast`` sends 8 bytes per batch row however long
-    they are. A collision merely puts a harmless row into the first part.
+    they are. Without it the hashes are shuffled, whatever size Spark estimates for them. A
+    collision merely puts a harmless row into the first part.
     """
-    hashes = batch.select(F.xxhash64(*key).alias("_key_hash"))
-    hashes = F.broadcast(hashes) if broadcast else hashes.distinct()
-    is_met = F.xxhash64(*key) == F.col("_key_hash")
-    return stored.join(hashes, is_met, "left_semi"), stored.join(hashes, is_met, "left_anti")
+    key_hash = F.xxhash64(*key).alias("_key_hash")
+    hashed, hashes = stored.select("*", key_hash), batch.select(key_hash)
+    hashes = F.broadcast(hashes) if broadcast else never_broadcast(hashes.distinct())
+    met, others = (hashed.join(hashes, "_key_hash", how) for how in ("left_semi", "left_anti"))
+    return met.drop("_key_hash"), others.drop("_key_hash")
 
 
 def key_faults(rows: DataFrame, key: Sequence[str]) -> DataFrame:

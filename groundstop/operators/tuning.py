@@ -28,6 +28,15 @@ def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None)
     return F.broadcast(rows) if estimated_bytes(bound) <= BROADCAST_LIMIT_BYTES else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that the join shuffles.
+
+    Spark would judge a few columns of a compressed file by their share of its size, and so take
+    millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
+
 def join_per_key(rows: DataFrame, figures: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same key, such that Spark can split a hot key.
 
