@@ -1,18 +1,19 @@
 """The earliest arrival still open to the passengers of a cancelled flight.
 
-The search advances all journeys one leg at a time. From any airport only the flight that reaches
-each neighbour soonest can be of use, and a journey keeps only its earliest arrival at each
-airport. It takes only routes from whose end the carrier can still reach the destination in the legs
-left. Its work therefore depends on the number of such routes, not on the number of flights.
+The search tries one leg, then two, and so on, each time only for an arrival before the best so far.
+It works from both ends: from the stops that a journey can reach, and from the last legs that would
+land in time. Its work therefore depends on the flights at the two ends within those hours, not on
+the size of the carrier's network.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundstop.functions.clock import DAY, HOUR, just_before, minutes, whole_minutes
+from groundstop.functions.clock import DAY, HOUR, just_after, just_before, minutes, whole_minutes
 from groundstop.operators.intervals import join_covering
 from groundstop.operators.keys import first_per_key
-from groundstop.operators.tuning import broadcast_if_small
+from groundstop.operators.sieve import sift
+from groundstop.operators.tuning import never_broadcast
 from groundstop.storage.scratch import materialize
 
 _JOURNEY = ["carrier_code", "origin_code", "dest_code", "dep_utc"]
@@ -21,6 +22,9 @@ _JOURNEY = ["carrier_code", "origin_code", "dest_code", "dep_utc"]
 # short slots and rare ones in long slots, so that no route has more than a few dozen in either.
 _SHORT_SLOT, _LONG_SLOT = 30, 12 * HOUR
 
+# The slots in which a journey meets all flights from or to one airport.
+_AIRPORT_SLOT = 3 * HOUR
+
 
 def best_reroutes(
     utc_departures: DataFrame, max_legs: int = 3, connection_min: int = 45, within_min: int = DAY
@@ -36,18 +40,11 @@ def best_reroutes(
     cancellations = timed.where("cancelled")
     timetable = materialize(_timetable(timed.where("NOT cancelled"), within_min))
 
-    stops = cancellations.select(*_JOURNEY).distinct().withColumns(
-        {
-            "airport": F.col("origin_code"),
-            "landed": F.col("dep_utc") - minutes(connection_min),
-            "leg_cnt": F.lit(0),
-        }
-    )
-    for ways in reversed(_useful_routes(timetable, cancellations, max_legs)):
-        stops = materialize(_fly_on(stops, ways, timetable, connection_min, within_min))
+    journeys = _direct(cancellations, timetable, within_min)
+    if max_legs > 1:
+        journeys = _with_changes(journeys, timetable, max_legs, minutes(connection_min))
 
-    best = stops.select(*_JOURNEY, F.col("landed").alias("best_arr_utc"), "leg_cnt")
-    return cancellations.join(best, _JOURNEY, "left").select(
+    return cancellations.join(never_broadcast(journeys), _JOURNEY, "left").select(
         "row_id",
         "carrier_code",
         "origin_code",
@@ -84,40 +81,100 @@ def _timetable(flown: DataFrame, within_min: int) -> DataFrame:
     )
 
 
-def _useful_routes(timetable: DataFrame, journeys: DataFrame, max_legs: int) -> list[DataFrame]:
-    """For 0, 1, ... further legs: the routes after which a ``dest_code`` is within so many."""
-    routes = timetable.select("carrier_code", "airport", "neighbour", "slot_min").distinct()
-    goals = journeys.select("carrier_code", F.col("dest_code").alias("neighbour"), "dest_code")
-    ways, ends = [], goals
-    for _ in range(max_legs):
-        ways.append(materialize(routes.join(ends.distinct(), ["carrier_code", "neighbour"])))
-        ends = goals.union(ways[-1].select("carrier_code", "airport", "dest_code"))
-    return ways
+def _direct(cancellations: DataFrame, timetable: DataFrame, within_min: int) -> DataFrame:
+    """Each numbered ``journey`` with its best single flight, and the arrival time ``to_beat``."""
+    waiting = cancellations.select(*_JOURNEY).distinct().withColumn("neighbour", F.col("dest_code"))
+    too_late = just_after(F.col("dep_utc") + minutes(within_min))
+    boarded = _board(_at_origin(waiting), timetable).where(F.col("lands") < too_late)
+    return materialize(
+        waiting.join(never_broadcast(boarded.select(*_JOURNEY, "lands")), _JOURNEY, "left").select(
+            F.monotonically_increasing_id().alias("journey"),
+            *_JOURNEY,
+            F.col("lands").alias("best_arr_utc"),
+            F.when(F.isnotnull("lands"), 1).alias("leg_cnt"),
+            F.least("lands", too_late).alias("to_beat"),
+        )
+    )
 
 
-def _fly_on(
-    stops: DataFrame, ways: DataFrame, timetable: DataFrame, connection_min: int, within_min: int
+def _with_changes(
+    journeys: DataFrame, timetable: DataFrame, max_legs: int, connection: Column
 ) -> DataFrame:
-    """Take every unfinished journey one leg further, along the ``ways`` to its destination."""
-    arrived = (F.col("airport") == F.col("dest_code")) & (F.col("leg_cnt") > 0)
-    ready = just_before(F.col("landed") + minutes(connection_min))
-    waiting = stops.where(~arrived).withColumn("ready", ready)
-    waiting = waiting.join(broadcast_if_small(ways), ["carrier_code", "airport", "dest_code"])
-    route, boarding = ["carrier_code", "airport", "neighbour", "slot_min"], ("missed", "leaves")
-    reached = (
-        join_covering(waiting, timetable, route, "ready", boarding, "inner", F.col("slot_min"))
-        .where(F.col("lands") <= F.col("dep_utc") + minutes(within_min))
-        .select(
-            *_JOURNEY,
-            F.col("neighbour").alias("airport"),
-            F.col("lands").alias("landed"),
-            (F.col("leg_cnt") + 1).alias("leg_cnt"),
+    """The journeys after trying the itineraries of two to ``max_legs`` legs."""
+    stops = materialize(_fly_anywhere(_at_origin(journeys), timetable, connection))
+    last_legs = materialize(_last_legs(journeys, timetable, connection))
+    changes = stops.withColumnRenamed("airport", "neighbour").join(
+        never_broadcast(last_legs), ["journey", "neighbour"]
+    )
+    journeys = _improved(journeys, changes.where("ready <= last_leaves"), 2)
+
+    for leg_cnt in range(3, max_legs + 1):
+        bounds = never_broadcast(journeys.select("journey", "to_beat"))
+        if leg_cnt > 3:
+            reached = _fly_anywhere(stops.join(bounds, "journey"), timetable, connection)
+            stops = materialize(first_per_key(reached, ["journey", "airport"], ["ready"]))
+        sooner = last_legs.join(bounds, "journey").where("arrives < to_beat")
+        gaps = stops.join(never_broadcast(sooner), "journey").where(
+            F.col("ready") + connection <= F.col("last_leaves")
         )
-        .unionByName(stops.where(arrived))
+        bridged = _board(gaps, timetable).where(F.col("lands") + connection <= F.col("last_leaves"))
+        journeys = _improved(journeys, bridged, leg_cnt)
+    return journeys
+
+
+def _at_origin(journeys: DataFrame) -> DataFrame:
+    return journeys.withColumns({"airport": F.col("origin_code"), "ready": F.col("dep_utc")})
+
+
+def _board(waiting: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Add the flight to take from ``airport`` to ``neighbour`` once ``ready``, if there is one."""
+    route, boarding = ["carrier_code", "airport", "neighbour", "slot_min"], ("missed", "leaves")
+    points = waiting.withColumn("_at", just_before(F.col("ready"))).withColumn(
+        "slot_min", F.explode(F.lit([_SHORT_SLOT, _LONG_SLOT]))
+    )
+    served = sift(points, materialize(timetable.select(route).distinct()), route)
+    return join_covering(served, timetable, route, "_at", boarding, "inner", F.col("slot_min"))
+
+
+def _fly_anywhere(stops: DataFrame, timetable: DataFrame, connection: Column) -> DataFrame:
+    """The stops one leg further at which a journey is ``ready`` again before the time to beat."""
+    place, hours = ["carrier_code", "airport"], ("ready", "to_beat")
+    waiting = stops.select("journey", *place, *hours)
+    ready_again = F.col("lands") + connection
+    return (
+        join_covering(timetable, waiting, place, "leaves", hours, "inner", _AIRPORT_SLOT)
+        .where((F.col("missed") < F.col("ready")) & (ready_again < F.col("to_beat")))
+        .withColumns({"airport": F.col("neighbour"), "ready": ready_again})
+        .select("journey", *place, "ready")
+    )
+
+
+def _last_legs(journeys: DataFrame, timetable: DataFrame, connection: Column) -> DataFrame:
+    """The flights from any ``neighbour`` that reach a destination before the time to beat."""
+    place, hours = ["carrier_code", "dest_code"], ("dep_utc", "to_beat")
+    inbound = timetable.select(
+        "carrier_code",
+        F.col("neighbour").alias("dest_code"),
+        F.col("airport").alias("neighbour"),
+        F.col("leaves").alias("last_leaves"),
+        F.col("lands").alias("arrives"),
     )
+    waiting = journeys.select("journey", *place, *hours)
+    return (
+        join_covering(inbound, waiting, place, "arrives", hours, "inner", _AIRPORT_SLOT)
+        .where(F.col("dep_utc") + connection <= F.col("last_leaves"))
+        .select("journey", "neighbour", "last_leaves", "arrives")
+    )
+
 
-    # A stop is worth leaving only before the best arrival found so far.
-    earliest = first_per_key(reached, [*_JOURNEY, "airport"], ["landed", "leg_cnt"])
-    to_beat = F.min(F.when(arrived, F.col("landed"))).over(Window.partitionBy(*_JOURNEY))
-    hopeful = F.isnull("to_beat") | (ready < F.col("to_beat"))
-    return earliest.withColumn("to_beat", to_beat).where(arrived | hopeful).drop("to_beat")
+def _improved(journeys: DataFrame, itineraries: DataFrame, leg_cnt: int) -> DataFrame:
+    """The journeys with the soonest of these itineraries, where that beats what they had."""
+    soonest = itineraries.groupBy("journey").agg(F.min("arrives").alias("arrives"))
+    arrives = F.col("arrives")
+    found = {"best_arr_utc": arrives, "leg_cnt": F.lit(leg_cnt), "to_beat": arrives}
+    better = {
+        name: F.when(arrives < F.col("to_beat"), value).otherwise(F.col(name))
+        for name, value in found.items()
+    }
+    joined = journeys.join(never_broadcast(soonest), "journey", "left")
+    return materialize(joined.withColumns(better).drop("arrives"))
