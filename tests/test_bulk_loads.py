@@ -10,6 +10,7 @@ from tests.support import assert_as_defined, physical_plan, write_tables
 
 UPSERTING_STREAMS = [
     "stream_flights_to_stg",
+    "stream_daily_cancellations",
 ]
 
 
