@@ -15,6 +15,7 @@ from groundstop.jobs.flights import quarantine_unplaced, stage_reports
 from groundstop.jobs.history import merge_into_history
 from groundstop.jobs.rollback import without_withdrawn
 from groundstop.jobs.weather import stage_readings
+from groundstop.operators.sieve import is_bulk, latest_in_bulk
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import accepted, refused, without_accepted_text
 from groundstop.plans.facts import FACTS, Fact, place_flights
@@ -83,43 +84,54 @@ def rebuild_facts(
     """Update a table of current flights, and derive anew the fact rows that it can affect.
 
     Upserting the facts would not do: a correction may free a key for a flight it had displaced.
-    Such a flight has the same number and about the same day.
+    Such a flight has the same number and about the same day. A few derived rows are compared with
+    the stored ones, so that only the difference is written. For many, a rewrite is cheaper.
     """
     flights, airports = warehouse[kept_in], stored_airports(warehouse)
     staged = staged_rows(without_withdrawn(warehouse, raw))
+    due_in, days = _reach(raw, warehouse.grain)
 
     def placed(rows: DataFrame) -> DataFrame:
-        return materialize(place_flights(handed_on(rows), airports, warehouse.shift))
+        return place_flights(handed_on(rows), airports, warehouse.shift)
 
-    days, numbers, *_ = together(
+    numbers, *_ = together(
         warehouse.spark,
-        lambda: _days_in_reach(raw),
-        lambda: broadcast_if_small(materialize(staged.select("carrier_flight_num").distinct())),
+        lambda: materialize(staged.select(F.col("carrier_flight_num").alias("_number")).distinct()),
         lambda: flights.upsert(staged),
-        lambda: quarantine_unplaced(warehouse, placed(staged)),
+        lambda: quarantine_unplaced(warehouse, placed(staged), due_in),
     )
     if not days:
         return
+    numbers, periods = broadcast_if_small(numbers), warehouse.grain.holding(days)
+    same_number = F.col("carrier_flight_num") == F.col("_number")
     # The shift also carries flights into a day from the one before and the one after.
     around = flights.read(warehouse.grain.holding(Grain.DAY.widened(days)))
-    current = placed(around.join(numbers, numbers.columns, "left_semi"))
+    current = placed(around.join(numbers, same_number, "left_semi"))
 
     def rebuild(fact: Fact) -> None:
-        table = warehouse[fact.table]
+        table, derived = warehouse[fact.table], materialize(fact.rows(current))
         in_reach = Grain.DAY.period(F.col(fact.time_column)).isin(days)
-        stored = table.snapshot().located(warehouse.grain.holding(days)).where(in_reach)
-        old = stored.join(numbers, numbers.columns, "left_semi")
-        table.exchange(old, fact.latest(current).where(in_reach))
+        new = latest_in_bulk(derived, fact.table.key, fact.table.version).where(in_reach)
+        stored, is_old = table.snapshot(), same_number & in_reach
+        if is_bulk(derived):
+            others = stored.read(periods).join(numbers, is_old, "left_anti")
+            table.rewrite_periods(periods, new.unionByName(others))
+        else:
+            table.exchange(stored.located(periods).join(numbers, is_old, "left_semi"), new)
 
     together(warehouse.spark, *[partial(rebuild, fact) for fact in FACTS])
 
 
-def _days_in_reach(raw: DataFrame) -> set[str]:
-    """The days of the facts that reports can change: no zone shifts a flight by over a day."""
+def _reach(raw: DataFrame, grain: Grain) -> tuple[set[str], set[str]]:
+    """The periods in which reports are due, and the days of the facts that they can change.
+
+    No zone shifts a flight by over a day.
+    """
     due = F.col("due")
-    timed = raw.select(scheduled_time().alias("due"))
-    (days,) = timed.agg(F.collect_set(F.when(due.isNotNull(), Grain.DAY.period(due)))).first()
-    return Grain.DAY.widened(days)
+    timed = raw.select(scheduled_time().cast("date").alias("due")).distinct()
+    days = timed.select(Grain.DAY.period(due), due.isNotNull()).distinct().collect()
+    in_reach = Grain.DAY.widened(day for day, is_known in days if is_known)
+    return grain.holding(day for day, _ in days), in_reach
 
 
 def _vetted_flights(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading flight files, staging their rows, and upserting the two facts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -130,11 +130,18 @@ def load_facts(warehouse: Warehouse, interval: Interval, facts: Sequence[Fact] =
         )
 
 
-def quarantine_unplaced(warehouse: Warehouse, placed: DataFrame) -> None:
-    """Quarantine flights that reach neither fact, and release those that a later report mends."""
+def quarantine_unplaced(
+    warehouse: Warehouse, placed: DataFrame, periods: Collection[str] | None = None
+) -> None:
+    """Quarantine flights that reach neither fact, and release those that a later report mends.
+
+    A caller that knows the ``periods`` in which the flights are due saves a pass over them.
+    """
     table = warehouse[catalog.REFUSED_STAGED_FLIGHTS]
     stored, columns = table.snapshot(), list(table.spec.columns)
-    held = stored.located(table.periods_of(placed) if stored.periods else ())
+    if periods is None:
+        periods = table.periods_of(placed) if stored.periods else ()
+    held = stored.located(periods)
     suspects = materialize(held.select(columns).union(refused(placed).select(columns)))
     rivals = placed.where("problem IS NULL").join(
         broadcast_if_small(suspects), list(FLIGHT_KEY), "left_semi"

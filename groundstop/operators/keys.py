@@ -1,6 +1,6 @@
 """Picking, replacing, checking and comparing rows by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,17 +27,22 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str] = ()
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = latest_per_key,
 ) -> DataFrame:
     """``stored`` after each batch row has replaced the row with its key, or been added.
 
     With ``version`` columns the greatest version wins, wherever it stands: the batch may repeat
-    a key, and batches may come in any order. Without them the batch always wins.
+    a key, and batches may come in any order. Without them the batch always wins. ``pick`` is
+    ``latest_per_key`` or another way to the same rows.
     """
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(
         batch.select(*stored.columns, F.lit(True).alias("_incoming"))
     )
-    return latest_per_key(both, key, [*version, "_incoming"]).drop("_incoming")
+    return pick(both, key, [*version, "_incoming"]).drop("_incoming")
 
 
 def split_by_keys(

@@ -13,15 +13,39 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.operators.tuning import with_computed_once
+from groundstop.operators.keys import latest_per_key
+from groundstop.operators.tuning import scanned_bytes, with_computed_once
 from groundstop.storage.scratch import materialize
 
+# Up to this size of files, shuffling every row is cheaper than finding those that need it.
+BULK_BYTES = 8 * 2**20
+
 # The filter grows with its keys up to this many words. Beyond that it lets more rows through.
 MAX_WORDS = 2**19
 
 _KEYS_PER_WORD, _WORD_BITS = 8, 64
 
 
+def is_bulk(rows: DataFrame) -> bool:
+    """Whether the rows come from files large enough that saving a shuffle is worth a pass."""
+    return scanned_bytes(rows) > BULK_BYTES
+
+
+def split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that certainly do not."""
+    counts = rows.groupBy(F.xxhash64(*key).alias("_hash")).count()
+    repeated = materialize(counts.where("count > 1").select("_hash"))
+    return _split(rows, key, repeated, repeated.count())
+
+
+def latest_in_bulk(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``latest_per_key``, which in a large table sorts and shuffles only the repeated keys."""
+    if not is_bulk(rows):
+        return latest_per_key(rows, key, version)
+    contested, alone = split_repeats(rows, key)
+    return alone.unionByName(latest_per_key(contested, key, version))
+
+
 def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is among the ``others``, and a few more. The key's types must agree."""
     hashes = others.select(F.xxhash64(*key).alias("_hash"))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from groundstop.errors import KeyViolation, WriteConflict
 from groundstop.functions.values import any_null
-from groundstop.operators.keys import differs, key_faults, side_by_side, split_by_keys, upsert
+from groundstop.operators.keys import (
+    differs,
+    key_faults,
+    latest_per_key,
+    side_by_side,
+    split_by_keys,
+    upsert,
+)
+from groundstop.operators.sieve import latest_in_bulk
 from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, broadcast_if_small, scanned_bytes
 from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
@@ -162,6 +170,10 @@ class Table:
         """Make ``rows`` the content of some periods."""
         self._publish(self._editions.current(), self._clustered(rows), replaced=periods)
 
+    def rewrite_periods(self, periods: Collection[str], rows: DataFrame) -> None:
+        """``replace_periods`` for so many rows that few periods need no regrouping."""
+        self._publish(self._editions.current(), self._in_bulk(rows, periods), replaced=periods)
+
     def exchange(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` rows in place of ``old`` ones, which come from ``Snapshot.located``.
 
@@ -311,6 +323,11 @@ class Table:
         output = self._with_period(self._conformed(rows))
         return output if self.spec.dated_by is None else output.hint("rebalance", "period")
 
+    def _in_bulk(self, rows: DataFrame, periods: Collection[str]) -> DataFrame:
+        """Rows that fill their tasks, with their period. They are regrouped only for many."""
+        is_narrow = len(periods) <= FEW_PERIODS
+        return self._with_period(self._conformed(rows)) if is_narrow else self._clustered(rows)
+
     def _is_narrow(self, batch: DataFrame) -> bool:
         """Whether a first batch, whose periods are not known yet, can go without regrouping."""
         if scanned_bytes(batch) <= SMALL_TABLE_BYTES:
@@ -320,7 +337,8 @@ class Table:
 
     def _merged(self, stored: DataFrame, batch: DataFrame, is_narrow: bool) -> DataFrame:
         """The upserted rows with their period. Within few periods, one shuffle is all it takes."""
-        merged = upsert(stored, batch, self.spec.key, self.spec.version)
+        pick = latest_per_key if self.spec.costly_batches else latest_in_bulk
+        merged = upsert(stored, batch, self.spec.key, self.spec.version, pick)
         return self._with_period(merged) if is_narrow else self._clustered(merged)
 
     def _write(self, output: DataFrame) -> Parts:

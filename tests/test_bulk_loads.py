@@ -2,16 +2,23 @@
 
 import pytest
 
+from groundstop.operators import keys, sieve
 from groundstop.registry import QUERIES
 from groundstop.storage.table import Table
 from tests import made_up
 from tests.made_up import cancellation, flight, load, reading
-from tests.support import assert_as_defined, physical_plan, write_tables
+from tests.support import assert_as_defined, physical_plan, tuples, write_tables
 
 UPSERTING_STREAMS = [
     "stream_flights_to_stg",
     "stream_daily_cancellations",
 ]
+LOADS = [
+    "stream_flight_facts",
+]
+
+# Well above the number of corrected flights, and well below that of either fact.
+FEW = 30
 
 
 def numbered(lines, **file):
@@ -45,6 +52,7 @@ def data_dir(tmp_path_factory):
 def as_if_large(monkeypatch):
     monkeypatch.setattr("groundstop.storage.table.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr("groundstop.storage.table.SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(sieve, "BULK_BYTES", 0)
 
 
 @pytest.fixture
@@ -64,9 +72,36 @@ def calls_of(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def sort_sizes(monkeypatch):
+    """The number of rows in each sort that picks one row per key."""
+    sizes, first_per_key = [], keys.first_per_key
+
+    def counting(rows, key, order):
+        sizes.append(rows.count())
+        return first_per_key(rows, key, order)
+
+    monkeypatch.setattr(keys, "first_per_key", counting)
+    return sizes
+
+
 @pytest.mark.parametrize("name", UPSERTING_STREAMS)
 def test_the_keys_of_a_large_batch_are_not_broadcast(spark, data_dir, as_if_large, calls_of, name):
     surveys = calls_of(Table, "periods_of")
     assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
     plans = "".join(physical_plan(rows) for _, rows in surveys)
     assert "LeftSemi" in plans and "Broadcast" not in plans
+
+
+@pytest.mark.parametrize("name", LOADS)
+def test_only_flights_that_share_a_key_are_sorted(spark, data_dir, as_if_large, sort_sizes, name):
+    assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
+    assert max(sort_sizes) < FEW
+
+
+@pytest.mark.parametrize("max_words", [1, 4, 1000], ids=["overrun", "crowded", "roomy"])
+def test_the_size_of_the_sieve_changes_no_result(spark, as_if_large, monkeypatch, max_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    rows = spark.range(1000).selectExpr("nullif(id % 900, 7) AS key", "id AS version")
+    latest = sieve.latest_in_bulk(rows, ["key"], ["version"])
+    assert tuples(latest, "version") == [(version,) for version in range(100, 1000)]
