@@ -11,7 +11,8 @@ from groundstop.functions.values import any_of
 from groundstop.jobs.airports import stored_airports
 from groundstop.jobs.marts import refresh_stale_periods
 from groundstop.operators.keys import latest_per_key, side_by_side
-from groundstop.operators.tuning import broadcast_if_small
+from groundstop.operators.sieve import with_keys
+from groundstop.operators.tuning import broadcast_if_small, never_broadcast
 from groundstop.operators.vetting import refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.stamps import handed_on
@@ -49,19 +50,19 @@ def roll_back_load(warehouse: Warehouse, interval: Interval) -> DataFrame:
 
     _record(warehouse, interval, logged)
     rivals = _rivals(warehouse, logged)
-    restored = materialize(latest_per_key(_matching(rivals, staged), FLIGHT_KEY, FLIGHT_VERSION))
+    restored, in_load = _heirs(rivals, staged, FLIGHT_KEY), interval.holds("loaded_dttm")
     _, *changes = together(
         spark,
         lambda: _restore_quarantine(warehouse, staged, restored),
         *[
-            partial(_restore_fact, warehouse, fact, former, rivals)
+            partial(_restore_fact, warehouse, fact, in_load, former, rivals)
             for fact, former in zip(FACTS, in_facts, strict=True)
         ],
     )
     together(
-        spark, lambda: staging.exchange(staged, restored), lambda: refresh_stale_periods(warehouse)
+        spark, lambda: staging.withdraw(in_load, restored), lambda: refresh_stale_periods(warehouse)
     )
-    batches.delete(logged)
+    batches.withdraw(in_load)
     return reduce(DataFrame.unionByName, changes)
 
 
@@ -108,8 +109,9 @@ def _rivals(warehouse: Warehouse, withdrawn: DataFrame) -> DataFrame:
     )
 
 
-def _matching(rows: DataFrame, others: DataFrame, key: tuple[str, ...] = FLIGHT_KEY) -> DataFrame:
-    return rows.join(broadcast_if_small(others), list(key), "left_semi")
+def _heirs(rivals: DataFrame, withdrawn: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The latest of the rivals for each withdrawn key."""
+    return materialize(latest_per_key(with_keys(rivals, withdrawn, key), key, FLIGHT_VERSION))
 
 
 def _placed(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -118,23 +120,23 @@ def _placed(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def _restore_quarantine(warehouse: Warehouse, staged: DataFrame, restored: DataFrame) -> None:
     table = warehouse[catalog.REFUSED_STAGED_FLIGHTS]
-    held = _matching(table.snapshot().located(table.periods_of(staged)), staged)
+    held = with_keys(table.snapshot().located(table.periods_of(staged)), staged, FLIGHT_KEY)
     table.exchange(held, refused(_placed(warehouse, restored)))
 
 
 def _restore_fact(
-    warehouse: Warehouse, fact: Fact, former: DataFrame, rivals: DataFrame
+    warehouse: Warehouse, fact: Fact, in_load: Column, former: DataFrame, rivals: DataFrame
 ) -> DataFrame:
     key = fact.table.key
-    restored = materialize(_matching(fact.latest(_placed(warehouse, rivals)), former, key))
-    warehouse[fact.table].exchange(former, restored)
+    restored = _heirs(fact.rows(_placed(warehouse, rivals)), former, key)
+    warehouse[fact.table].withdraw(in_load, restored)
 
     def of_restored(name: str, kind: str) -> Column:
         return (F.col(f"new.{name}") if name in fact.table.columns else F.lit(None)).cast(kind)
 
     # Only one of the two facts has the carrier in its key.
-    sides = [rows.withColumn("carrier", F.col("carrier_code")) for rows in (former, restored)]
-    return fact.labelled(side_by_side(*sides, key, "left")).select(
+    old, new = (rows.withColumn("carrier", F.col("carrier_code")) for rows in (former, restored))
+    return fact.labelled(side_by_side(old, never_broadcast(new), key, "left")).select(
         "fact",
         "carrier_flight_num",
         "event_dttm",

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundstop.functions.clock import RUN_LENGTH, Interval
+from groundstop.operators.sieve import is_bulk
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import refused
 from groundstop.plans.dataset import Dataset
-from groundstop.plans.facts import CANCELLED, COMPLETED
+from groundstop.plans.facts import CANCELLED, COMPLETED, Fact
 from groundstop.plans.flights import staged_rows
 from groundstop.plans.stamps import stamped
 from groundstop.plans.weather import refused_readings, staged_readings
@@ -33,6 +34,7 @@ _RAW_TABLES = {
     catalog.ODS_WEATHER: "raw_weather",
 }
 _ALREADY_KEYED = (catalog.DDS_AIRPORT, catalog.DDS_WEATHER)
+_OF_PLACED_FLIGHTS = {catalog.DDS_COMPLETED, catalog.DDS_CANCELLED, catalog.REFUSED_STAGED_FLIGHTS}
 
 
 def trial_warehouse(
@@ -49,13 +51,19 @@ def trial_warehouse(
     ``ods`` tables are the raw tables themselves, with all their loads.
     """
     warehouse, data = Warehouse.temporary(spark, free_after), Dataset(spark, data_dir, loads)
+    placed = data.placed_flights if _OF_PLACED_FLIGHTS.intersection(tables) else None
+
+    def rows_of(fact: Fact) -> DataFrame:
+        # An upsert reads a bulk load several times, and placing flights is costly.
+        return materialize(fact.rows(placed)) if is_bulk(placed) else fact.rows(placed)
+
     contents: dict[TableSpec, Callable[[], DataFrame]] = {
         catalog.DDS_AIRPORT: lambda: stamped(data.dimension, staged_at),
         catalog.STG_FLIGHTS: lambda: staged_rows(data.raw_flights),
         catalog.STG_FLIGHT_BATCHES: lambda: staged_rows(data.raw_flights),
-        catalog.DDS_COMPLETED: lambda: COMPLETED.rows(data.placed_flights),
-        catalog.DDS_CANCELLED: lambda: CANCELLED.rows(data.placed_flights),
-        catalog.REFUSED_STAGED_FLIGHTS: lambda: refused(data.placed_flights),
+        catalog.DDS_COMPLETED: lambda: rows_of(COMPLETED),
+        catalog.DDS_CANCELLED: lambda: rows_of(CANCELLED),
+        catalog.REFUSED_STAGED_FLIGHTS: lambda: refused(placed),
         catalog.STG_WEATHER: lambda: staged_readings(data.raw_weather, staged_at),
         catalog.REFUSED_READINGS: lambda: refused_readings(
             stamped(data.readings, staged_at + RUN_LENGTH), data.airports, data.shift

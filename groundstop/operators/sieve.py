@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.operators.keys import latest_per_key
-from groundstop.operators.tuning import scanned_bytes, with_computed_once
+from groundstop.operators.tuning import (
+    BROADCAST_LIMIT_ROWS,
+    never_broadcast,
+    scanned_bytes,
+    with_computed_once,
+)
 from groundstop.storage.scratch import materialize
 
 # Up to this size of files, shuffling every row is cheaper than finding those that need it.
@@ -52,6 +57,23 @@ def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     return _split(rows, key, hashes, others.count())[0]
 
 
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the ``others``: a semi join that leaves the rest unshuffled."""
+    candidates, _, keys = _candidates(rows, others, key)
+    return candidates.join(keys, list(key), "left_semi")
+
+
+def _candidates(
+    rows: DataFrame, others: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that may meet the ``others``, those that cannot, and the keys to join them to."""
+    keys = others.select([F.col(name).try_cast(rows.schema[name].dataType) for name in key])
+    if (key_cnt := keys.count()) <= BROADCAST_LIMIT_ROWS:
+        return rows, rows.limit(0), F.broadcast(keys)
+    hashes = keys.select(F.xxhash64(*key).alias("_hash"))
+    return *_split(rows, key, hashes, key_cnt), never_broadcast(keys)
+
+
 def _split(
     rows: DataFrame, key: Sequence[str], hashes: DataFrame, hash_cnt: int
 ) -> tuple[DataFrame, DataFrame]:

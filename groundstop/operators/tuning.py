@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
+# A broadcast key takes about 64 bytes of memory, however well its file compresses.
+BROADCAST_LIMIT_ROWS = BROADCAST_LIMIT_BYTES // 64
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which rests on the size of the files read."""

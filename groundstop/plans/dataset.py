@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from groundstop.errors import WarehouseError
 from groundstop.functions.clock import Interval
 from groundstop.functions.zones import Shift
-from groundstop.operators.keys import latest_per_key, split_by_keys
+from groundstop.operators.keys import split_by_keys
+from groundstop.operators.sieve import latest_in_bulk
 from groundstop.plans import airports, flights, weather
 from groundstop.plans.facts import Fact, place_flights
 from groundstop.plans.stamps import handed_on
@@ -102,7 +103,7 @@ class Dataset:
         """Every version that a staging run hands on to the facts, placed and vetted."""
         batches = catalog.STG_FLIGHT_BATCHES
         staged = flights.staged_rows(self.raw_flights)
-        winners = latest_per_key(staged, batches.key, batches.version)
+        winners = latest_in_bulk(staged, batches.key, batches.version)
         return place_flights(handed_on(winners), self.airports)
 
     def departures_from(self, origins: Sequence[str]) -> DataFrame:

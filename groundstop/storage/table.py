@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.errors import KeyViolation, WriteConflict
-from groundstop.functions.values import any_null
+from groundstop.functions.values import any_null, is_true
 from groundstop.operators.keys import (
     differs,
     key_faults,
@@ -240,6 +240,20 @@ class Table:
             kept = stored.join(keys, list(self.spec.key), "left_anti")
             self._publish(base, self._clustered(kept), replaced=touched)
 
+    def withdraw(self, condition: Column, heirs: DataFrame | None = None) -> None:
+        """Delete the rows that meet a condition, and give some of their keys to ``heirs``.
+
+        Just the folders that lose a row are copied, without a shuffle however many they lose.
+        """
+        base = self._editions.current()
+        leaving = self._snapshot(base.parts).located(base.parts).where(condition)
+        if losing := {folder for (folder,) in leaving.select("_folder").distinct().collect()}:
+            copied, kept = _parted(base.parts, losing)
+            output = self._with_period(self._snapshot(copied).read().where(~is_true(condition)))
+            if heirs is not None:
+                output = output.unionByName(self._clustered(heirs))
+            self._publish(replace(base, parts=kept), output, appended=copied)
+
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the content of an undated table, without copying it."""
         if self.spec.dated_by is not None:

@@ -15,6 +15,7 @@ UPSERTING_STREAMS = [
 ]
 LOADS = [
     "stream_flight_facts",
+    "flights_load_rollback",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
@@ -53,6 +54,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr("groundstop.storage.table.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr("groundstop.storage.table.SMALL_BATCH_ROWS", 0)
     monkeypatch.setattr(sieve, "BULK_BYTES", 0)
+    monkeypatch.setattr(sieve, "BROADCAST_LIMIT_ROWS", 0)
 
 
 @pytest.fixture
