@@ -1,6 +1,6 @@
 """Hints that change how Spark runs a plan, never what it returns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
@@ -8,6 +8,8 @@ BROADCAST_LIMIT_BYTES = 16 * 2**20
 # A broadcast key takes about 64 bytes of memory, however well its file compresses.
 BROADCAST_LIMIT_ROWS = BROADCAST_LIMIT_BYTES // 64
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which rests on the size of the files read."""
@@ -56,3 +58,15 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     mention. It cannot push one below a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def write_by(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer with a folder per value of the column, which sorts no rows for a few values.
+
+    By default a task sorts all it writes, to have one file open at a time. Unless the session has
+    its own setting, this allows it 16, for later writes too.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_OPEN_FILES, None) is None:
+        conf.set(_OPEN_FILES, 16)
+    return rows.write.partitionBy(column)

@@ -13,8 +13,10 @@ from groundstop.functions.flights import cancellation_reason, minute_of_day, sch
 from groundstop.functions.values import any_null, any_of, is_true, to_int_half_even
 from groundstop.functions.zones import to_local, to_utc
 from groundstop.operators.keys import latest_per_key
+from groundstop.operators.sieve import is_bulk, split_repeats
 from groundstop.operators.tuning import with_computed_once
 from groundstop.plans.airports import join_airport
+from groundstop.plans.stamps import handed_on
 from groundstop.schemas import FLIGHT_KEY, FLIGHT_LINEAGE, FLIGHT_MEASURES
 
 LOAD_ORDER = ("processed_dttm", "row_id")
@@ -62,9 +64,12 @@ def staging_warnings(raw: DataFrame) -> DataFrame:
     lost_measure = any_of(
         F.isnotnull(name) & to_int_half_even(name).isNull() for name in FLIGHT_MEASURES
     )
+    reports, key = handed_on(raw.where(~any_null(FLIGHT_KEY))), ["processed_dttm", *FLIGHT_KEY]
+    if is_bulk(raw):
+        contested, alone = split_repeats(reports, key)
+        reports = contested.unionByName(alone.where(lost_measure))
     return (
-        raw.where(~any_null(FLIGHT_KEY))
-        .groupBy(interval_end(F.col("processed_dttm")).alias("processed_dttm"), *FLIGHT_KEY)
+        reports.groupBy(key)
         .agg(F.count("*").alias("row_cnt"), F.count_if(lost_measure).alias("out_of_range_cnt"))
         .where("row_cnt > 1 OR out_of_range_cnt > 0")
     )

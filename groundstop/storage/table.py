@@ -20,7 +20,12 @@ from groundstop.operators.keys import (
     upsert,
 )
 from groundstop.operators.sieve import latest_in_bulk
-from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, broadcast_if_small, scanned_bytes
+from groundstop.operators.tuning import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_if_small,
+    scanned_bytes,
+    write_by,
+)
 from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
 from groundstop.storage.location import Location
@@ -360,7 +365,7 @@ class Table:
         home, folder = self._editions.home, self._editions.new_folder()
         target = home / folder
         with self._retention.writing(home, folder) if self._retention else nullcontext():
-            output.write.partitionBy("period").parquet(target.path)
+            write_by(output, "period").parquet(target.path)
         parts: Parts = {}
         for name in target.find("period=*"):
             period = name.removeprefix("period=").removesuffix(_OPEN_SUFFIX)

@@ -2,7 +2,9 @@
 
 import pytest
 
-from groundstop.operators import keys, sieve
+from groundstop.operators import keys, sieve, tuning
+from groundstop.plans.dataset import Dataset
+from groundstop.plans.flights import staging_warnings
 from groundstop.registry import QUERIES
 from groundstop.storage.table import Table
 from tests import made_up
@@ -16,6 +18,7 @@ UPSERTING_STREAMS = [
 LOADS = [
     "stream_flight_facts",
     "flights_load_rollback",
+    "load_flights_to_stg",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
@@ -107,3 +110,21 @@ def test_the_size_of_the_sieve_changes_no_result(spark, as_if_large, monkeypatch
     rows = spark.range(1000).selectExpr("nullif(id % 900, 7) AS key", "id AS version")
     latest = sieve.latest_in_bulk(rows, ["key"], ["version"])
     assert tuples(latest, "version") == [(version,) for version in range(100, 1000)]
+
+
+def test_a_bulk_load_counts_only_suspects_for_its_warnings(spark, awkward_dir, monkeypatch):
+    raw = Dataset(spark, awkward_dir).raw_flights
+    expected = tuples(staging_warnings(raw))
+    monkeypatch.setattr(sieve, "BULK_BYTES", 0)
+    warnings = staging_warnings(raw)
+    assert expected and tuples(warnings) == expected
+    assert "LeftSemi" in physical_plan(warnings)
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, "16"), ("0", "0")])
+def test_a_write_keeps_files_open_unless_the_session_says_otherwise(spark, own, used):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if own:
+        session.conf.set(setting, own)
+    tuning.write_by(session.range(3), "id")
+    assert session.conf.get(setting) == used
