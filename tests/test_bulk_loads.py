@@ -14,6 +14,7 @@ from tests.support import assert_as_defined, physical_plan, tuples, write_tables
 UPSERTING_STREAMS = [
     "stream_flights_to_stg",
     "stream_daily_cancellations",
+    "stream_station_conditions",
 ]
 LOADS = [
     "stream_flight_facts",
