@@ -63,6 +63,12 @@ def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return candidates.join(keys, list(key), "left_semi")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the ``others``: an anti join that shuffles few of them."""
+    candidates, unmet, keys = _candidates(rows, others, key)
+    return unmet.unionByName(candidates.join(keys, list(key), "left_anti"))
+
+
 def _candidates(
     rows: DataFrame, others: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

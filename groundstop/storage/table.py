@@ -19,13 +19,8 @@ from groundstop.operators.keys import (
     split_by_keys,
     upsert,
 )
-from groundstop.operators.sieve import latest_in_bulk
-from groundstop.operators.tuning import (
-    BROADCAST_LIMIT_BYTES,
-    broadcast_if_small,
-    scanned_bytes,
-    write_by,
-)
+from groundstop.operators.sieve import latest_in_bulk, without_keys
+from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, scanned_bytes, write_by
 from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
 from groundstop.storage.location import Location
@@ -200,7 +195,8 @@ class Table:
         touched, losing = map(set, zip(*places, strict=True))
         losing.update(folder for name in _crowded(base, touched) for folder in base.parts[name])
         copied, kept = _parted(base.parts, losing)
-        others = self._snapshot(copied).read().join(broadcast_if_small(changes), key, "left_anti")
+        leaving = changes.where("_folder IS NOT NULL")
+        others = without_keys(self._snapshot(copied).read(), leaving, key)
         output = self._clustered(changes.where("_stays")).unionByName(self._with_period(others))
         self._publish(replace(base, parts=kept), output, appended=touched)
 

@@ -6,7 +6,8 @@ from groundstop.operators import keys, sieve, tuning
 from groundstop.plans.dataset import Dataset
 from groundstop.plans.flights import staging_warnings
 from groundstop.registry import QUERIES
-from groundstop.storage.table import Table
+from groundstop.schemas import LONG
+from groundstop.storage.table import Table, TableSpec
 from tests import made_up
 from tests.made_up import cancellation, flight, load, reading
 from tests.support import assert_as_defined, physical_plan, tuples, write_tables
@@ -25,6 +26,8 @@ LOADS = [
 # Well above the number of corrected flights, and well below that of either fact.
 FEW = 30
 
+NUMBERS = TableSpec("test.numbers", {"id": LONG, "value": LONG}, key=("id",))
+
 
 def numbered(lines, **file):
     return [file | {"line_no": n, "line_text": text} for n, text in enumerate(lines, 1)]
@@ -129,3 +132,22 @@ def test_a_write_keeps_files_open_unless_the_session_says_otherwise(spark, own,
         session.conf.set(setting, own)
     tuning.write_by(session.range(3), "id")
     assert session.conf.get(setting) == used
+
+
+def test_a_load_and_a_reload_sort_only_repeated_flights(spark, data_dir, as_if_large, sort_sizes):
+    census = QUERIES["warehouse_free_replaced_data"](spark, data_dir)
+    counts = {row.loaded_by: row[1:3] for row in census.collect()}
+    assert counts["load_flights_to_stg"] == (203, 203)
+    assert max(sort_sizes) < FEW
+
+
+def test_a_large_exchange_copies_untouched_rows_past_its_join(
+    spark, warehouse, as_if_large, calls_of
+):
+    table, writes = warehouse[NUMBERS], calls_of(Table, "_write")
+    table.upsert(spark.range(500).selectExpr("id", "0L AS value"))
+    stored = table.snapshot()
+    old = stored.located(stored.periods).where("id < 20")
+    table.exchange(old, spark.range(10).selectExpr("id", "1L AS value"))
+    assert tuples(table.read()) == [(n, int(n < 10)) for n in [*range(10), *range(20, 500)]]
+    assert "_bits" in physical_plan(writes[-1][1]).partition("SortMergeJoin")[0]
