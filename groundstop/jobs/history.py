@@ -9,7 +9,8 @@ from groundstop.errors import KeyViolation
 from groundstop.functions.clock import as_text
 from groundstop.functions.values import is_true
 from groundstop.operators.keys import differs, latest_per_key, side_by_side
-from groundstop.operators.tuning import broadcast_if_small, scanned_bytes
+from groundstop.operators.sieve import is_bulk
+from groundstop.operators.tuning import BROADCAST_LIMIT_ROWS, broadcast_if_small, scanned_bytes
 from groundstop.plans.weather import HISTORY_ORDER, close_intervals, history_listing, still_valid
 from groundstop.storage.catalog import CONDITIONS, DDS_WEATHER, is_open_ended
 from groundstop.storage.periods import Grain
@@ -21,8 +22,9 @@ def merge_into_history(table: Table, entries: DataFrame, are_current: bool = Fal
     """Upsert history entries, closing and splitting the stored intervals they fall into.
 
     Only the periods that gain a row, or hold one whose end may move, are touched and returned.
-    If they are large, just the rows among their airport's entries are read on and exchanged. Of
-    the rows that follow, just the first times are needed: as fences that end the rows before them.
+    If they are large, just the rows among their airport's entries are read on and exchanged,
+    unless those are most of them. Of the rows that follow, just the first times are needed: as
+    fences that end the rows before them.
 
     Of two versions of a reading the later stamp wins, unless the entries ``are_current``: then
     staging has already picked them, and they replace what is stored.
@@ -36,9 +38,12 @@ def merge_into_history(table: Table, entries: DataFrame, are_current: bool = Fal
 
     moving = stored.read(rewritten)
     later = stored.read({name for name in stored.periods - rewritten if name > min(rewritten)})
-    if is_large := scanned_bytes(moving) > SMALL_TABLE_BYTES:
+    if is_patch := scanned_bytes(moving) > SMALL_TABLE_BYTES:
         spans = broadcast_if_small(materialize(entry_spans(entries)))
         present = stored.located(rewritten).join(spans, "airport_rk")
+        met_cnt = present.where(_meets_entries()).count()
+        is_patch = met_cnt <= BROADCAST_LIMIT_ROWS or 2 * met_cnt <= moving.count()
+    if is_patch:
         moving = materialize(present.where(_meets_entries()))
         later = later.join(spans, "airport_rk", "left_semi")
         beyond = present.where("valid_from_dttm > last_entry")
@@ -55,8 +60,10 @@ def merge_into_history(table: Table, entries: DataFrame, are_current: bool = Fal
     order = ["local_time"] if are_current else HISTORY_ORDER
     closed = close_intervals(rows.drop("valid_to_dttm"), ties=[*order, "_incoming"])
     closed = closed.where("_incoming IS NOT NULL")
-    if is_large:
+    if is_patch:
         table.exchange(moving, closed)
+    elif is_bulk(moving):
+        table.rewrite_periods(rewritten, closed)
     else:
         table.replace_periods(rewritten, closed)
     return rewritten

@@ -17,6 +17,9 @@ UPSERTING_STREAMS = [
     "stream_daily_cancellations",
     "stream_station_conditions",
 ]
+HISTORY_STREAMS = [
+    "stream_weather_history",
+]
 LOADS = [
     "stream_flight_facts",
     "flights_load_rollback",
@@ -41,7 +44,7 @@ def data_dir(tmp_path_factory):
     first += [flight(200, day, origin_code="CCC"), flight(201, day, origin_code="CCC")]
     later = [flight(0, day), cancellation(1, day=day), flight(3, day, tail_num="N2")]
     later += [flight(3, day), flight(201, day), cancellation(2, day=day, carrier_code="YY")]
-    readings = [reading(f"2025-03-05T{hour:02}:00") for hour in range(24)]
+    readings = [reading(f"2025-03-{n:02}T10:00") for n in range(1, 29)]
     restated = made_up.flight_file(*later, *[flight(n, day) for n in range(300, 400)])
     archive = made_up.weather_file(*readings)
     return write_tables(
@@ -60,6 +63,8 @@ def data_dir(tmp_path_factory):
 def as_if_large(monkeypatch):
     monkeypatch.setattr("groundstop.storage.table.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr("groundstop.storage.table.SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr("groundstop.jobs.history.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("groundstop.jobs.history.BROADCAST_LIMIT_ROWS", 0)
     monkeypatch.setattr(sieve, "BULK_BYTES", 0)
     monkeypatch.setattr(sieve, "BROADCAST_LIMIT_ROWS", 0)
 
@@ -151,3 +156,12 @@ def test_a_large_exchange_copies_untouched_rows_past_its_join(
     table.exchange(old, spark.range(10).selectExpr("id", "1L AS value"))
     assert tuples(table.read()) == [(n, int(n < 10)) for n in [*range(10), *range(20, 500)]]
     assert "_bits" in physical_plan(writes[-1][1]).partition("SortMergeJoin")[0]
+
+
+@pytest.mark.parametrize("name", HISTORY_STREAMS)
+def test_readings_among_most_stored_ones_are_not_exchanged_by_key(
+    spark, data_dir, as_if_large, calls_of, name
+):
+    exchanges = calls_of(Table, "exchange")
+    assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
+    assert not exchanges
