@@ -16,7 +16,7 @@ from groundstop.jobs.history import merge_into_history
 from groundstop.jobs.rollback import without_withdrawn
 from groundstop.jobs.weather import stage_readings
 from groundstop.operators.sieve import is_bulk, latest_in_bulk
-from groundstop.operators.tuning import broadcast_if_small
+from groundstop.operators.tuning import broadcast_if_small, never_broadcast
 from groundstop.operators.vetting import accepted, refused, without_accepted_text
 from groundstop.plans.facts import FACTS, Fact, place_flights
 from groundstop.plans.flights import staged_rows, unkeyed_rows
@@ -153,5 +153,5 @@ def _vetted_readings(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame,
         lambda: warehouse[catalog.REFUSED_WEATHER_LINES].upsert(refused(parsed)),
     )
     line = [*READING_KEY, *delivered.spec.version]
-    winners = accepted(parsed).join(delivered.read(touched), line, "left_semi")
+    winners = accepted(parsed).join(never_broadcast(delivered.read(touched)), line, "left_semi")
     return parsed, materialize(winners.select(*RAW_WEATHER))

@@ -24,6 +24,7 @@ LOADS = [
     "stream_flight_facts",
     "flights_load_rollback",
     "load_flights_to_stg",
+    "stream_warehouse",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
