@@ -13,7 +13,8 @@ from groundstop.jobs.airports import stored_airports
 from groundstop.jobs.deliveries import delivered_lines, load_new_files
 from groundstop.jobs.hand_over import HandOver
 from groundstop.jobs.rollback import without_withdrawn
-from groundstop.operators.keys import differing, key_faults, latest_per_key, side_by_side, upsert
+from groundstop.operators.keys import differing, key_faults, side_by_side, upsert
+from groundstop.operators.sieve import latest_in_bulk
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
@@ -192,7 +193,7 @@ def restate_month(
         _replace_raw_flights(warehouse, lines, loaded_at)
         touched = stage_flights(warehouse, Interval.around(loaded_at))
         raw = warehouse[catalog.ODS_FLIGHTS].read()
-    restated = latest_per_key(staged_rows(raw), FLIGHT_KEY, FLIGHT_VERSION)
+    restated = latest_in_bulk(staged_rows(raw), FLIGHT_KEY, FLIGHT_VERSION)
     # A row's reporting month need not be that of its flight date, so any period may hold some.
     year, month = (int(part) for part in year_month.split("-"))
     in_month = (F.col("year") == year) & (F.col("month") == month)

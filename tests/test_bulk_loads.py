@@ -25,6 +25,7 @@ LOADS = [
     "flights_load_rollback",
     "load_flights_to_stg",
     "stream_warehouse",
+    "flights_month_restatement",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
