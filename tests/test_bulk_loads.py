@@ -26,6 +26,7 @@ LOADS = [
     "load_flights_to_stg",
     "stream_warehouse",
     "flights_month_restatement",
+    "warehouse_resume_after_stop",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
