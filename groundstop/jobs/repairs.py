@@ -11,6 +11,8 @@ from groundstop.functions.clock import Interval
 from groundstop.jobs.airports import file_to_dimension, stored_airports
 from groundstop.jobs.history import merge_into_history
 from groundstop.operators.keys import differs, side_by_side
+from groundstop.operators.sieve import with_keys
+from groundstop.operators.tuning import never_broadcast
 from groundstop.operators.vetting import refused
 from groundstop.plans import weather
 from groundstop.plans.facts import FACTS, Fact, place_flights
@@ -35,9 +37,9 @@ def reconcile_facts(warehouse: Warehouse) -> DataFrame:
     def sweep(fact: Fact) -> DataFrame:
         table = warehouse[fact.table]
         unsupported = table.read().join(fact.rows(placed), list(fact.table.key), "left_anti")
-        stale = materialize(
-            unsupported.select("*", report).join(staged.select(report), "report", "left_anti")
-        )
+        suspects = materialize(unsupported.select("*", report))
+        current = with_keys(staged.select(report), suspects, ["report"])
+        stale = materialize(suspects.join(never_broadcast(current), "report", "left_anti"))
         table.delete(stale)
         return fact.labelled(stale).select(
             "fact",

@@ -19,7 +19,7 @@ from groundstop.operators.keys import (
     split_by_keys,
     upsert,
 )
-from groundstop.operators.sieve import latest_in_bulk, without_keys
+from groundstop.operators.sieve import is_bulk, latest_in_bulk, without_keys
 from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, scanned_bytes, write_by
 from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
@@ -238,8 +238,9 @@ class Table:
         base = self._editions.current()
         if touched := self.periods_of(keys) & set(base.parts):
             stored = self._snapshot(base.parts).read(touched)
-            kept = stored.join(keys, list(self.spec.key), "left_anti")
-            self._publish(base, self._clustered(kept), replaced=touched)
+            kept = without_keys(stored, keys, self.spec.key)
+            output = self._in_bulk(kept, touched) if is_bulk(stored) else self._clustered(kept)
+            self._publish(base, output, replaced=touched)
 
     def withdraw(self, condition: Column, heirs: DataFrame | None = None) -> None:
         """Delete the rows that meet a condition, and give some of their keys to ``heirs``.

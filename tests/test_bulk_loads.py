@@ -27,6 +27,7 @@ LOADS = [
     "stream_warehouse",
     "flights_month_restatement",
     "warehouse_resume_after_stop",
+    "fact_status_reconcile",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
