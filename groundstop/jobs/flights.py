@@ -14,7 +14,7 @@ from groundstop.jobs.deliveries import delivered_lines, load_new_files
 from groundstop.jobs.hand_over import HandOver
 from groundstop.jobs.rollback import without_withdrawn
 from groundstop.operators.keys import differing, key_faults, side_by_side, upsert
-from groundstop.operators.sieve import latest_in_bulk
+from groundstop.operators.sieve import latest_in_bulk, with_keys
 from groundstop.operators.tuning import broadcast_if_small
 from groundstop.operators.vetting import refused
 from groundstop.plans.facts import FACTS, Fact, place_flights
@@ -144,9 +144,7 @@ def quarantine_unplaced(
         periods = table.periods_of(placed) if stored.periods else ()
     held = stored.located(periods)
     suspects = materialize(held.select(columns).union(refused(placed).select(columns)))
-    rivals = placed.where("problem IS NULL").join(
-        broadcast_if_small(suspects), list(FLIGHT_KEY), "left_semi"
-    )
+    rivals = with_keys(placed.where("problem IS NULL"), suspects, FLIGHT_KEY)
     table.exchange(held, refused(upsert(suspects, rivals, FLIGHT_KEY, FLIGHT_VERSION)))
 
 
