@@ -20,7 +20,7 @@ from groundstop.operators.keys import (
     upsert,
 )
 from groundstop.operators.sieve import is_bulk, latest_in_bulk, without_keys
-from groundstop.operators.tuning import BROADCAST_LIMIT_BYTES, scanned_bytes, write_by
+from groundstop.operators.tuning import BROADCAST_LIMIT_ROWS, scanned_bytes, write_by
 from groundstop.schemas import Columns, struct_of
 from groundstop.storage.editions import Edition, Editions, Parts
 from groundstop.storage.location import Location
@@ -34,8 +34,8 @@ FEW_PERIODS = 8
 # Up to this size, doing all the work is cheaper than a pass that finds out which can be spared.
 SMALL_TABLE_BYTES = 32 * 2**20
 
-# The keys of a batch are broadcast, as 8-byte hashes, if it has no more rows than this.
-SMALL_BATCH_ROWS = BROADCAST_LIMIT_BYTES // 8
+# The keys of a batch are broadcast, as hashes, if it has no more rows than this.
+SMALL_BATCH_ROWS = BROADCAST_LIMIT_ROWS
 
 # A period that has gathered this many appended folders is rewritten as one.
 MAX_FOLDERS = 32

@@ -7,6 +7,7 @@ from groundstop.plans.dataset import Dataset
 from groundstop.plans.flights import staging_warnings
 from groundstop.registry import QUERIES
 from groundstop.schemas import LONG
+from groundstop.storage import table as table_module
 from groundstop.storage.table import Table, TableSpec
 from tests import made_up
 from tests.made_up import cancellation, flight, load, reading
@@ -170,3 +171,18 @@ def test_readings_among_most_stored_ones_are_not_exchanged_by_key(
     exchanges = calls_of(Table, "exchange")
     assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
     assert not exchanges
+
+
+def test_half_a_million_rows_are_no_small_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_TABLE_BYTES", 0)
+    table, broadcasts = warehouse[NUMBERS], []
+
+    def recording(stored, batch, key, broadcast):
+        broadcasts.append(broadcast)
+        return keys.split_by_keys(stored, batch, key, broadcast)
+
+    monkeypatch.setattr(table_module, "split_by_keys", recording)
+    for value, size in enumerate((10, 10, 500_000)):
+        table.upsert(spark.range(size).selectExpr("id", f"{value}L AS value"))
+    assert broadcasts == [True, False]
+    assert tuples(table.read().groupBy("value").count()) == [(2, 500_000)]
