@@ -67,7 +67,8 @@ def recover_flights(warehouse: Warehouse, landing: str, loaded_at: datetime) ->
     released = materialize(placed.where("problem IS NULL"))
 
     staged = staging.read(staging.periods_of(released)).select(*FLIGHT_KEY, *FLIGHT_VERSION)
-    still_current = side_by_side(staged, released, FLIGHT_KEY, "inner").where(
+    met = with_keys(staged, released, FLIGHT_KEY)
+    still_current = side_by_side(met, never_broadcast(released), FLIGHT_KEY, "inner").where(
         ~differs(FLIGHT_VERSION)
     )
     recovered = materialize(still_current.select(*FLIGHT_KEY, "new.*"))

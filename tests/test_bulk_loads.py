@@ -31,6 +31,7 @@ LOADS = [
     "fact_status_reconcile",
     "load_completed_flights",
     "load_cancelled_flights",
+    "late_airport_backfill",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
