@@ -32,6 +32,7 @@ LOADS = [
     "load_completed_flights",
     "load_cancelled_flights",
     "late_airport_backfill",
+    "cancelled_mart_incremental_refresh",
 ]
 
 # Well above the number of corrected flights, and well below that of either fact.
