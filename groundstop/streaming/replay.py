@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from groundstop.operators.tuning import write_by
 from groundstop.schemas import FILE_KEY
 from groundstop.storage.location import Location
 from groundstop.storage.scratch import scratch_folder
@@ -25,7 +26,7 @@ class Recording:
     def of_rows(cls, rows: DataFrame, identity: Sequence[str]) -> "Recording":
         """Record a table as Parquet. The ``identity`` columns decide a row's batch."""
         recording = cls(scratch_folder(rows.sparkSession))
-        _dealt(rows, identity).write.partitionBy("batch").parquet(recording._waiting.path)
+        write_by(_dealt(rows, identity), "batch").parquet(recording._waiting.path)
         return recording
 
     @classmethod

@@ -20,6 +20,7 @@ UPSERTING_STREAMS = [
 ]
 HISTORY_STREAMS = [
     "stream_weather_history",
+    "stream_cancellations_with_weather",
 ]
 LOADS = [
     "stream_flight_facts",
