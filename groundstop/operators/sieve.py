@@ -51,12 +51,6 @@ def latest_in_bulk(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return alone.unionByName(latest_per_key(contested, key, version))
 
 
-def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is among the ``others``, and a few more. The key's types must agree."""
-    hashes = others.select(F.xxhash64(*key).alias("_hash"))
-    return _split(rows, key, hashes, others.count())[0]
-
-
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is among the ``others``: a semi join that leaves the rest unshuffled."""
     candidates, _, keys = _candidates(rows, others, key)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from groundstop.functions.clock import DAY, HOUR, just_after, just_before, minutes, whole_minutes
 from groundstop.operators.intervals import join_covering
 from groundstop.operators.keys import first_per_key
-from groundstop.operators.sieve import sift
 from groundstop.operators.tuning import never_broadcast
 from groundstop.storage.scratch import materialize
 
@@ -132,8 +131,7 @@ def _board(waiting: DataFrame, timetable: DataFrame) -> DataFrame:
     points = waiting.withColumn("_at", just_before(F.col("ready"))).withColumn(
         "slot_min", F.explode(F.lit([_SHORT_SLOT, _LONG_SLOT]))
     )
-    served = sift(points, materialize(timetable.select(route).distinct()), route)
-    return join_covering(served, timetable, route, "_at", boarding, "inner", F.col("slot_min"))
+    return join_covering(points, timetable, route, "_at", boarding, "inner", F.col("slot_min"))
 
 
 def _fly_anywhere(stops: DataFrame, timetable: DataFrame, connection: Column) -> DataFrame:
