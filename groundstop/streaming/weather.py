@@ -6,11 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from groundstop.functions.weather import has_precipitation
 from groundstop.jobs.arrivals import extend_history, lines_to_history
+from groundstop.operators.keys import split_by_keys
+from groundstop.operators.sieve import is_bulk
+from groundstop.operators.tuning import BROADCAST_LIMIT_ROWS
 from groundstop.plans.weather import clean_readings
-from groundstop.schemas import RAW_WEATHER
+from groundstop.schemas import RAW_WEATHER, READING_KEY
 from groundstop.sources.landing import WEATHER
 from groundstop.sources.weather_files import station_file_names
 from groundstop.storage import stream_catalog
+from groundstop.storage.scratch import materialize
 from groundstop.storage.warehouse import Warehouse
 from groundstop.streaming.run import arrived_lines, start, watch_lines, watch_rows
 
@@ -51,10 +55,24 @@ def _redraw_board(warehouse: Warehouse, batch: DataFrame) -> None:
     if touched := readings.upsert(batch):
         precip_time = F.when(has_precipitation(), F.col("local_time"))
         marked = readings.read(touched).withColumn("last_precip_time", precip_time)
+        if is_bulk(marked):
+            marked = _decisive(marked, readings.period)
         summaries.replace_periods(touched, _newest(marked, readings.period))
         warehouse[stream_catalog.STATION_BOARD].replace(_newest(summaries.read()))
 
 
+def _decisive(readings: DataFrame, period: Column) -> DataFrame:
+    """Per station and period, the newest reading and the newest with precipitation.
+
+    Picking a whole row makes each task sort all it reads. Picking a time does not.
+    """
+    times = F.array(F.max("local_time"), F.max("last_precip_time")).alias("times")
+    ends = readings.groupBy("icao_code", period).agg(times)
+    keys = materialize(ends.select("icao_code", F.explode("times").alias("local_time")))
+    met, _ = split_by_keys(readings, keys, READING_KEY, keys.count() <= BROADCAST_LIMIT_ROWS)
+    return met
+
+
 def _newest(readings: DataFrame, *within: Column) -> DataFrame:
     return (
         readings.groupBy("icao_code", *within)

@@ -9,6 +9,7 @@ from groundstop.registry import QUERIES
 from groundstop.schemas import LONG
 from groundstop.storage import table as table_module
 from groundstop.storage.table import Table, TableSpec
+from groundstop.streaming import weather
 from tests import made_up
 from tests.made_up import cancellation, flight, load, reading
 from tests.support import assert_as_defined, physical_plan, tuples, write_tables
@@ -190,3 +191,22 @@ def test_half_a_million_rows_are_no_small_batch(spark, warehouse, monkeypatch):
         table.upsert(spark.range(size).selectExpr("id", f"{value}L AS value"))
     assert broadcasts == [True, False]
     assert tuples(table.read().groupBy("value").count()) == [(2, 500_000)]
+
+
+def test_the_board_sorts_two_readings_per_station_and_period(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    sizes, newest = [], weather._newest
+
+    def counting(readings, *within):
+        sizes.append(readings.count())
+        return newest(readings, *within)
+
+    monkeypatch.setattr(weather, "_newest", counting)
+    readings = [
+        reading(f"2025-03-{day:02}T10:00") | {"w_phenomena": "Snow" if day < 10 else None}
+        for day in range(1, 29)
+    ]
+    name, folder = "stream_station_conditions", write_tables(tmp_path, raw_weather=readings)
+    assert_as_defined(QUERIES[name](spark, folder), name, folder)
+    assert max(sizes) == 2
