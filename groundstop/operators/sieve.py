@@ -82,18 +82,25 @@ def _split(
         return rows.limit(0), rows
     if hash_cnt > MAX_WORDS * _WORD_BITS:
         return rows, rows.limit(0)
-    word, mask = _marks(F.col("_hash"), min(hash_cnt // _KEYS_PER_WORD + 1, MAX_WORDS))
+    word_cnt = min(hash_cnt // _KEYS_PER_WORD + 1, MAX_WORDS)
+    word, bits = _marks(F.col("_hash"), word_cnt)
+    mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
     words = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    is_marked = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
+
+    def is_marked(key_hash: Column) -> list[Column]:
+        word, bits = _marks(key_hash, word_cnt)
+        return [word == F.col("_word"), *[F.col("_bits").bitwiseAND(bit) != 0 for bit in bits]]
+
+    # Few rows are marked. With no generator before the test, Spark computes the other columns only
+    # for them.
+    marked = rows.join(words, is_marked(F.xxhash64(*key)), "left_semi")
     hashed = with_computed_once(rows, "_hash", F.xxhash64(*key))
-    marked, others = (hashed.join(words, is_marked, how) for how in ("left_semi", "left_anti"))
-    return marked.drop("_hash"), others.drop("_hash")
+    return marked, hashed.join(words, is_marked(F.col("_hash")), "left_anti").drop("_hash")
 
 
-def _marks(key_hash: Column, word_cnt: int) -> tuple[Column, Column]:
+def _marks(key_hash: Column, word_cnt: int) -> tuple[Column, list[Column]]:
     """The word that the upper half of a hash picks, and the three bits that its lower half does."""
     word = F.shiftright(F.shiftrightunsigned(key_hash, 32) * word_cnt, 32)
     places = [F.shiftright(key_hash, by).bitwiseAND(_WORD_BITS - 1) for by in (0, 6, 12)]
     one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
-    return word, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    return word, [F.call_function("shiftleft", one, place.cast("int")) for place in places]

@@ -210,3 +210,10 @@ def test_the_board_sorts_two_readings_per_station_and_period(
     name, folder = "stream_station_conditions", write_tables(tmp_path, raw_weather=readings)
     assert_as_defined(QUERIES[name](spark, folder), name, folder)
     assert max(sizes) == 2
+
+
+def test_the_sieve_tests_a_key_before_the_other_columns_are_computed(spark):
+    costly = "if(id % 10 = 0, id, raise_error('computed for a lone key')) AS costly"
+    rows = spark.range(11).selectExpr("id % 10 AS key", costly)
+    contested, _ = sieve.split_repeats(rows, ["key"])
+    assert tuples(contested) == [(0, 0), (0, 10)]
