@@ -98,7 +98,7 @@ def rebuild_facts(
         warehouse.spark,
         lambda: materialize(staged.select(F.col("carrier_flight_num").alias("_number")).distinct()),
         lambda: flights.upsert(staged),
-        lambda: quarantine_unplaced(warehouse, placed(staged), due_in),
+        lambda: quarantine_unplaced(warehouse, handed_on(staged), refused(placed(staged)), due_in),
     )
     if not days:
         return

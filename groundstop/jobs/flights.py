@@ -123,28 +123,34 @@ def load_facts(warehouse: Warehouse, interval: Interval, facts: Sequence[Fact] =
     with staging_to_facts(warehouse, facts).taking(interval), scratch_scope():
         batches = warehouse[catalog.STG_FLIGHT_BATCHES].read_between(interval.start, interval.end)
         staged = handed_on(batches.where(interval.holds()).select(*catalog.FACT_INPUTS))
-        placed = materialize(place_flights(staged, stored_airports(warehouse), warehouse.shift))
+        placed = place_flights(staged, stored_airports(warehouse), warehouse.shift)
+        is_wanted = F.col("fact").isin([fact.name for fact in facts])
+        kept = materialize(placed.where(is_wanted | F.isnotnull("problem")).drop("sched_local"))
         together(
             warehouse.spark,
-            *[partial(warehouse[fact.table].upsert, fact.rows(placed)) for fact in facts],
-            lambda: quarantine_unplaced(warehouse, placed),
+            *[partial(warehouse[fact.table].upsert, fact.rows(kept)) for fact in facts],
+            lambda: quarantine_unplaced(warehouse, staged, refused(kept)),
         )
 
 
 def quarantine_unplaced(
-    warehouse: Warehouse, placed: DataFrame, periods: Collection[str] | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    unplaced: DataFrame,
+    periods: Collection[str] | None = None,
 ) -> None:
-    """Quarantine flights that reach neither fact, and release those that a later report mends.
+    """Quarantine the ``unplaced`` among staged flights; release those that a later report mends.
 
     A caller that knows the ``periods`` in which the flights are due saves a pass over them.
     """
     table = warehouse[catalog.REFUSED_STAGED_FLIGHTS]
     stored, columns = table.snapshot(), list(table.spec.columns)
     if periods is None:
-        periods = table.periods_of(placed) if stored.periods else ()
+        periods = table.periods_of(staged) if stored.periods else ()
     held = stored.located(periods)
-    suspects = materialize(held.select(columns).union(refused(placed).select(columns)))
-    rivals = with_keys(placed.where("problem IS NULL"), suspects, FLIGHT_KEY)
+    suspects = materialize(held.select(columns).union(unplaced.select(columns)))
+    met, airports = with_keys(staged, suspects, FLIGHT_KEY), stored_airports(warehouse)
+    rivals = place_flights(met, airports, warehouse.shift).where("problem IS NULL")
     table.exchange(held, refused(upsert(suspects, rivals, FLIGHT_KEY, FLIGHT_VERSION)))
 
 

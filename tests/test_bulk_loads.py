@@ -2,11 +2,16 @@
 
 import pytest
 
+from groundstop.functions.clock import Interval
+from groundstop.jobs import flights
+from groundstop.jobs.trial import trial_warehouse
 from groundstop.operators import keys, sieve, tuning
 from groundstop.plans.dataset import Dataset
+from groundstop.plans.facts import CANCELLED
 from groundstop.plans.flights import staging_warnings
 from groundstop.registry import QUERIES
 from groundstop.schemas import LONG
+from groundstop.storage import catalog
 from groundstop.storage import table as table_module
 from groundstop.storage.table import Table, TableSpec
 from groundstop.streaming import weather
@@ -217,3 +222,20 @@ def test_the_sieve_tests_a_key_before_the_other_columns_are_computed(spark):
     rows = spark.range(11).selectExpr("id % 10 AS key", costly)
     contested, _ = sieve.split_repeats(rows, ["key"])
     assert tuples(contested) == [(0, 0), (0, 10)]
+
+
+def test_a_load_of_cancellations_sets_no_flown_flights_aside(spark, data_dir, monkeypatch):
+    sizes, materialize = [], flights.materialize
+
+    def counting(rows):
+        sizes.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(flights, "materialize", counting)
+    warehouse = trial_warehouse(spark, data_dir, catalog.DDS_AIRPORT, catalog.STG_FLIGHT_BATCHES)
+    flights.load_facts(warehouse, Interval(), [CANCELLED])
+    cancelled_cnt, unplaced_cnt = 102, 2
+    assert max(sizes) == cancelled_cnt + unplaced_cnt
+    # A flown report still mends flight 201.
+    quarantined = warehouse[catalog.REFUSED_STAGED_FLIGHTS].read()
+    assert tuples(quarantined, "carrier_flight_num") == [("200",)]
