@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.flights import REASONS
 from groundstop.jobs.history import valid_during
 from groundstop.operators.keys import differs, side_by_side
+from groundstop.operators.sieve import is_bulk
 from groundstop.plans.airports import usable_airports
 from groundstop.plans.dataset import Dataset, StoredDataset
 from groundstop.plans.marts import airport_dashboard, cancelled_base, cancelled_due_weather
@@ -137,7 +138,9 @@ def _rebuild_stale(
     built_from = mart.built_from()
     changed = {period for period, state in inputs.items() if built_from.get(period) != state}
     if stale := changed | (mart.snapshot().periods - inputs.keys()):
-        mart.replace_periods(stale, rows_of(stale))
+        rows = rows_of(stale)
+        write = mart.rewrite_periods if is_bulk(rows) else mart.replace_periods
+        write(stale, rows)
         mart.mark_built(inputs)
     return stale
 

@@ -239,3 +239,11 @@ def test_a_load_of_cancellations_sets_no_flown_flights_aside(spark, data_dir, mo
     # A flown report still mends flight 201.
     quarantined = warehouse[catalog.REFUSED_STAGED_FLIGHTS].read()
     assert tuples(quarantined, "carrier_flight_num") == [("200",)]
+
+
+def test_a_large_mart_is_refreshed_without_regrouping(spark, data_dir, as_if_large, calls_of):
+    name, writes = "cancelled_mart_incremental_refresh", calls_of(Table, "_write")
+    assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
+    mart, rows = writes[-1]
+    assert mart.spec is catalog.DM_CANCELLED_BASE
+    assert "Exchange hashpartitioning" not in physical_plan(rows)
