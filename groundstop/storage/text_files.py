@@ -8,10 +8,20 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.functions.values import or_zero
 from groundstop.storage.location import Location
 from groundstop.storage.retention import Retention
 from groundstop.storage.table import Table
 
+# A task sorts about this much, however many lines there are and however well they compress.
+PART_BYTES = 32 * 2**20
+
+# What a line takes in a sort beside its text: its file's key, its number and a pointer.
+_LINE_OVERHEAD_BYTES = 128
+
+# Spark numbers parts with five digits, so more would not be in name order.
+_MAX_PARTS = 100_000
+
 
 class TextFiles:
     """A set of text files, each a folder whose parts, in name order, hold its lines in order.
@@ -54,6 +64,20 @@ class TextFiles:
 
 
 def write_lines(lines: DataFrame, file_key: Sequence[str], text: str, path: str) -> None:
-    """Write a folder per file in ``line_no`` order, a long file shared among several tasks."""
-    ordered = lines.select(*file_key, "line_no", text).orderBy(*file_key, "line_no")
+    """Write a folder per file in ``line_no`` order, a long file shared among several tasks.
+
+    The lines are measured first, so that more of them make more tasks rather than larger ones.
+    """
+    order = [*file_key, "line_no"]
+    lines = lines.select(*order, text)
+    if (part_cnt := _part_count(lines, text)) > 1:
+        ordered = lines.repartitionByRange(part_cnt, *order).sortWithinPartitions(*order)
+    else:
+        ordered = lines.orderBy(*order)
     ordered.drop("line_no").write.partitionBy(*file_key).text(path)
+
+
+def _part_count(lines: DataFrame, text: str) -> int:
+    line_bytes = or_zero(F.octet_length(text)) + _LINE_OVERHEAD_BYTES
+    (total_bytes,) = lines.agg(or_zero(F.sum(line_bytes))).first()
+    return min(total_bytes // PART_BYTES + 1, _MAX_PARTS)
